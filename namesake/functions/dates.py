@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from namesake.functions.text import WHITE_SPACE_CLASS, strip
+from namesake.plans.layout import bind
 
 _MONTHS = (
     "january february march april may june july august september october november december"
@@ -84,7 +85,7 @@ def parse_date(text: Column | str) -> Column:
         F.when(value.rlike(pattern), F.regexp_replace(value, pattern, _FULL))
         for pattern in (rf"(?i)^{form}\z" for form in _STRICT_FORMS)
     ]
-    return _bind(F.coalesce(*spelled), _date_of)
+    return bind(F.coalesce(*spelled), _date_of)
 
 
 def find_date(text: Column | str, today: date) -> Column:
@@ -118,7 +119,7 @@ def find_date(text: Column | str, today: date) -> Column:
         return F.when(day.isNotNull(), _reading(day, reading["precision"]))
 
     tidy = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}]+", " "))
-    return _bind(_bind(tidy, wording), resolve)
+    return bind(bind(tidy, wording), resolve)
 
 
 def _reading(day: Column, precision: Column) -> Column:
@@ -132,8 +133,3 @@ def _date_of(year_month_day: Column) -> Column:
     lookup = F.str_to_map(F.lit(",".join(f"{name}:{n}" for name, n in numbers.items())))
     month = F.coalesce(F.try_element_at(lookup, F.lower(F.substring(month, 1, 3))), month)
     return F.concat_ws("-", year, month, day).try_cast("date")
-
-
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` evaluated once however often `use` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from namesake.functions.names import token_set
+from namesake.plans.layout import bind
 
 SCORE_DECIMALS = 9
 # Searches widen their bounds by this much, so that floating-point error cannot lose a pair.
@@ -39,9 +41,9 @@ class Scoring:
             return 0.0
         return (self.threshold - self.edit_weight) / self.token_weight
 
-    def blend(self, token_overlap: Column, edit_likeness: Column) -> Column:
+    def blend(self, by_tokens: Column, by_edits: Column) -> Column:
         """The fuzzy score from its two parts."""
-        return self.token_weight * token_overlap + self.edit_weight * edit_likeness
+        return self.token_weight * by_tokens + self.edit_weight * by_edits
 
 
 DEFAULT_SCORING = Scoring()
@@ -68,13 +70,14 @@ def token_jaccard(one: Column | str, other: Column | str) -> Column:
     return jaccard(token_set(one), token_set(other))
 
 
-def edit_similarity(
-    one: Column | str, other: Column | str, distance: Column | str | None = None
-) -> Column:
+def edit_likeness(distance: Column, one_length: Column, other_length: Column) -> Column:
     """One minus the edit distance per mean length; below zero for very unlike keys."""
-    if distance is None:
-        distance = F.levenshtein(one, other)
-    return 1 - F.try_divide(distance, (F.length(one) + F.length(other)) / 2)
+    return 1 - F.try_divide(distance, (one_length + other_length) / 2)
+
+
+def edit_similarity(one: Column | str, other: Column | str) -> Column:
+    """The `edit_likeness` of two keys."""
+    return edit_likeness(F.levenshtein(one, other), F.length(one), F.length(other))
 
 
 def blend_score(
@@ -103,15 +106,19 @@ def is_subsequence(short: Column, long: Column) -> Column:
 def fingerprint(elements: Column | str) -> Column:
     """A set in 128 bits, as a struct of two longs: each element switches on one bit."""
 
-    def add(bits: Column, position: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), position)
-        return F.struct(
-            bits["low"].bitwiseOR(F.when(position < 64, bit).otherwise(0)).alias("low"),
-            bits["high"].bitwiseOR(F.when(position >= 64, bit).otherwise(0)).alias("high"),
+    def word(hashes: Column, half: Callable[[Column], Column]) -> Column:
+        # A hash's sign picks the word, and its lowest six bits the place in it.
+        return F.aggregate(
+            hashes,
+            F.expr("0L"),
+            lambda bits, n: bits.bitwiseOR(F.call_function("shiftleft", half(n).cast("long"), n)),
         )
 
-    positions = F.transform(elements, lambda element: F.pmod(F.hash(element), F.lit(128)))
-    return F.aggregate(positions, F.expr("struct(0L AS low, 0L AS high)"), add)
+    def both_words(hashes: Column) -> Column:
+        low, high = word(hashes, lambda n: n < 0), word(hashes, lambda n: n >= 0)
+        return F.struct(low.alias("low"), high.alias("high"))
+
+    return bind(F.transform(elements, lambda element: F.hash(element)), both_words)
 
 
 def min_difference(one: str, other: str) -> Column:

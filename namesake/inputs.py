@@ -28,9 +28,9 @@ class Inputs:
         return read_table(self.spark, self.data_dir, name)
 
     def spread_table(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, spread by its id if it has few splits."""
+        """A table whose rows are costly to process, spread over the cluster if it has few splits."""
         table = self.table(name)
-        return spread_scan(table, table.columns[0])
+        return spread_scan(table, *table.columns[:2])
 
     @cached_property
     def records(self) -> DataFrame:

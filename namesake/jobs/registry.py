@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake import schemas
-from namesake.functions.dates import utc_date
+from namesake.functions.dates import date_array, utc_date
 from namesake.functions.urls import WORKBOOK_NAME
 from namesake.jobs.archive import archive_downloads
 from namesake.operators.downloads import with_download
 from namesake.operators.history import extend_periods, insurer_entries, periods
-from namesake.operators.ingest import parse_workbooks
+from namesake.operators.ingest import DecodedWorkbooks, parse_workbooks
 from namesake.operators.keys import source_names
 from namesake.operators.links import first_matching_link
 from namesake.operators.registry import CATEGORY, clean_registry, on_date, snapshot_dates
@@ -39,13 +39,20 @@ _AUDIT = (
 )
 
 
+def quarantine_downloads(decoded: DecodedWorkbooks, folder: str) -> DataFrame:
+    """List the unreadable downloads with their reasons, in place of those of the same dates."""
+    table = VersionedTable(decoded.unreadable.sparkSession, folder, schemas.QUARANTINE)
+    other_dates = table.read().where(~F.array_contains(date_array(decoded.dates), F.col("snapshot_dt")))
+    return table.replace(other_dates.unionByName(decoded.unreadable))
+
+
 def ingest_workbooks(
     downloads: DataFrame, target: str, quarantine: str, formats: Collection[str] = XLSX_ONLY
 ) -> DatedTable:
     """Load every download into the registry under its UTC date; set unreadable ones aside."""
     spark = downloads.sparkSession
     parsed = parse_workbooks(downloads, formats)
-    DatedTable(spark, quarantine, schemas.QUARANTINE).replace(parsed.unreadable, parsed.dates)
+    quarantine_downloads(parsed, quarantine)
     registry = DatedTable(spark, target, schemas.INGESTED_REGISTRY)
     registry.replace(parsed.rows, parsed.dates)
     return registry

@@ -16,7 +16,7 @@ from namesake.functions.names import name_canonical, token_set
 from namesake.learning.features import PAIR_FEATURES, with_pair_features
 from namesake.operators.registry import CATEGORY, in_category
 from namesake.plans.joins import balanced_join
-from namesake.plans.layout import once
+from namesake.plans.layout import once, spread
 from namesake.plans.staging import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ class MatchModel:
         verdicts = labels.dropna(subset="is_match").groupBy(
             "source_name", "registry_name", F.col("is_match").alias("label")
         )
-        _fit_and_save(verdicts.count(), _pair_vectors, path)
+        _fit_and_save(spread(verdicts.count(), "source_name", "registry_name"), _pair_vectors, path)
         return cls.load(path)
 
     @classmethod
@@ -71,7 +71,7 @@ def rank_for_review(queue: DataFrame, model: MatchModel) -> DataFrame:
     Spellings with the same key ask the same question, so only the commonest, which `is_lead`,
     has a priority above zero, and it carries the records of them all.
     """
-    scored = materialize(model.score(queue))
+    scored = materialize(model.score(spread(queue, "source_name")))
     questions = scored.groupBy("source_key").agg(
         F.expr("min_by(source_name, struct(-n_records, source_name)) AS lead_name"),
         F.expr("sum(n_records) AS at_stake"),

@@ -17,7 +17,7 @@ from namesake.functions.scores import (
     Scoring,
     blend_score,
     comparable,
-    edit_similarity,
+    edit_likeness,
     either_is_prefix,
     overlap_ratio,
 )
@@ -34,6 +34,7 @@ def with_pair_keys(pairs: DataFrame) -> DataFrame:
 def with_pair_scores(pairs: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Add the fuzzy `score` and all its parts. They are null if either name has no key."""
     both_keyed = F.expr("source_key IS NOT NULL AND registry_key IS NOT NULL")
+    lengths = F.length("source_key"), F.length("registry_key")
     counts = ("shared_tokens", "source_tokens", "registry_tokens")
     return (
         with_pair_keys(pairs)
@@ -47,7 +48,7 @@ def with_pair_scores(pairs: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> Da
         .withColumn("shared_tokens", F.array_intersect("source_tokens", "registry_tokens"))
         .withColumns({name: F.array_size(name) for name in counts})
         .withColumn("jaccard", overlap_ratio(*map(F.col, counts)))
-        .withColumn("edit_similarity", edit_similarity("source_key", "registry_key", "distance"))
+        .withColumn("edit_similarity", edit_likeness(F.col("distance"), *lengths))
         .withColumn("score", scoring.blend(F.col("jaccard"), F.col("edit_similarity")))
     )
 

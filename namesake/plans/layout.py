@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,15 +20,18 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all cores ahead of work that is heavy for their size.
 
     Adaptive execution sizes tasks by bytes, and would give a few megabytes of keys to one core.
+    The number of tasks differs from the configured one on purpose: otherwise Spark would take a
+    preceding aggregation's shuffle in place of this one, and merge its partitions after all.
     """
-    return frame.repartition(task_count(frame.sparkSession), *by)
+    spark = frame.sparkSession
+    tasks = max(task_count(spark) + 1, 2 * spark.sparkContext.defaultParallelism)
+    return frame.repartition(tasks, *by)
 
 
-def spread_scan(table: DataFrame, by: str) -> DataFrame:
+def spread_scan(table: DataFrame, *by: str) -> DataFrame:
     """Spread a table scan only if it has too few splits to occupy the cluster."""
-    if table.rdd.getNumPartitions() > table.sparkSession.sparkContext.defaultParallelism:
-        return table
-    return spread(table, by)
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, *by)
 
 
 def once(value: Column) -> Column:
@@ -39,6 +43,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` as one expression, in which `value` is computed once however often it occurs."""
+    return F.transform(F.array(value), use)[0]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

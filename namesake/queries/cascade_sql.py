@@ -10,10 +10,11 @@ from namesake.queries.shared_sql import (
     STAGED_SOURCE,
     keyed,
     score,
+    upper,
     words,
 )
 
-_BEST_FIRST = "round(score, 9) DESC, upper(registry_name), registry_name"
+_BEST_FIRST = f"round(score, 9) DESC, {upper('registry_name')}, registry_name"
 
 # Every step of the cascade; DuckDB evaluates only those that a statement goes on to use.
 CASCADE_STEPS = f"""

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from namesake import schemas
 from namesake.inputs import Inputs
 from namesake.jobs.archive import archive_downloads
-from namesake.jobs.registry import daily_load, ingest_workbooks
+from namesake.jobs.registry import daily_load, ingest_workbooks, quarantine_downloads
 from namesake.operators import downloads, links, sheets
 from namesake.operators.ingest import decode_workbooks
 from namesake.plans.staging import scratch_path
 from namesake.queries import RUN_DATE
 from namesake.sources.files import land_downloads, read_landed
-from namesake.sources.stores import VersionedTable
 from namesake.sources.tables import read_table
 from namesake.sources.workbooks import ALL_FORMATS, XLS_ONLY, XLSX_ONLY
 
@@ -123,8 +122,7 @@ def registry_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(inputs: Inputs, formats: Collection[str]) -> DataFrame:
     decoded = decode_workbooks(inputs.spread_table("workbook_files"), formats)
-    quarantine = scratch_path(inputs.spark, "quarantine")
-    VersionedTable(inputs.spark, quarantine, schemas.QUARANTINE).replace(decoded.unreadable)
+    quarantine_downloads(decoded, scratch_path(inputs.spark, "quarantine"))
     return decoded.grid.dropna(subset="row_idx").select("file_id", "row_idx", "cells")
 
 

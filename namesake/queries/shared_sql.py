@@ -22,8 +22,13 @@ def utc_date(moment: str) -> str:
     return f"CAST(make_timestamp(epoch_us({moment})) AS DATE)"
 
 
+def upper(text: str) -> str:
+    """DuckDB has a capital sharp s where the full Unicode rule gives SS."""
+    return f"upper(replace({text}, 'ß', 'SS'))"
+
+
 def canonical(name: str) -> str:
-    spelled = f"replace(upper({name}), '&', ' AND ')"
+    spelled = f"replace({upper(name)}, '&', ' AND ')"
     unpunctuated = rf"""translate({spelled}, '.,''"/\()[]{{}}:-', repeat(' ', 14))"""
     return f"trim(regexp_replace({unpunctuated}, '{SPACE}+', ' ', 'g'), ' ')"
 

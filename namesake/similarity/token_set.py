@@ -2,31 +2,23 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.bit_vectors import common_subsequence_length
 from namesake.functions.names import token_set
 from namesake.functions.scores import TOLERANCE, comparable, fingerprint, min_difference
-from namesake.plans.layout import once, ship_with_tasks
-
-ship_with_tasks(__name__)
+from namesake.plans.layout import once, spread
 
 
 def with_letters(keys: DataFrame, side: str) -> DataFrame:
     """Add what `token_set_matches` needs of one side: its words' length and their letters."""
     text = F.array_join(token_set(f"{side}_key"), " ")
-    numbered = F.transform(
-        "_letters", lambda letter, n: F.struct(letter, n - F.array_position("_letters", letter))
-    )
-    return (
-        keys.withColumn("_letters", once(F.sort_array(F.split(text, ""))))
-        .withColumns(
-            {f"{side}_size": F.array_size("_letters"), f"{side}_bits": fingerprint(numbered)}
-        )
-        .drop("_letters")
+    in_order = F.array_join(F.sort_array(F.split(text, "")), "")
+    # Repeated letters become distinct elements: AAB gives AA, A and B.
+    letters = F.regexp_extract_all(in_order, F.lit(r"(?s)(?=((.)\2{0,7}))."), 1)
+    return spread(keys, f"{side}_key").withColumns(
+        {f"{side}_size": F.length(text), f"{side}_bits": fingerprint(letters)}
     )
 
 
@@ -48,7 +40,7 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
         words = F.sort_array(F.array_except(f"{side}_tokens", f"{other_side}_tokens"))
         return F.array_join(F.array_prepend(words, ""), " ")
 
-    common = F.pandas_udf(_common_subsequence_lengths, "int")(
+    common = common_subsequence_length(
         other_words("source", "registry"), other_words("registry", "source")
     )
     return (
@@ -57,19 +49,3 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
         .withColumn("ratio", once(F.greatest(with_shared, 2 * (shared_size + common) / both_sizes)))
         .where(comparable("ratio") >= threshold)
     )
-
-
-def common_subsequence_length(one: str, other: str) -> int:
-    """The length of the longest common subsequence, by the bit-vector method (Hyyrö, 2004)."""
-    positions = defaultdict(int)
-    for index, character in enumerate(one):
-        positions[character] |= 1 << index
-    unmatched = everything = (1 << len(one)) - 1
-    for character in other:
-        hits = unmatched & positions[character]
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    return len(one) - unmatched.bit_count()
-
-
-def _common_subsequence_lengths(ones: pd.Series, others: pd.Series) -> pd.Series:
-    return pd.Series(map(common_subsequence_length, ones, others), dtype="int32")

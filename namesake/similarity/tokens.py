@@ -7,13 +7,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.bit_vectors import bulk_levenshtein
 from namesake.functions.names import token_set
 from namesake.functions.scores import (
     DEFAULT_SCORING,
     TOLERANCE,
     Scoring,
     comparable,
-    edit_similarity,
+    edit_likeness,
     overlap_ratio,
 )
 from namesake.plans.joins import balanced_join
@@ -131,27 +132,28 @@ class TokenIndex:
 
     def _reaching_floor(self, keys: DataFrame, source_columns: list[str]) -> DataFrame:
         """Score the pairs that reach their key's `floor`; a null floor lets all pairs through."""
-        scoring = self._scoring
-        floor = F.col("floor") - TOLERANCE
-        # A pair first met at some word shares at most that word and the later ones.
-        best_overlap = (F.array_size("later_tokens") + 1) / F.col("n_tokens")
-        hopeful = floor.isNull() | (scoring.blend(best_overlap, F.lit(1.0)) >= floor)
 
-        # Given the overlap, the floor leaves a budget of edits, and counting stops beyond it.
-        total_length = F.col("source_length") + F.col("registry_length")
-        slack = scoring.blend(F.col("jaccard"), F.lit(1.0)) - floor
-        edits = F.floor(F.try_divide(slack * total_length / 2, F.lit(scoring.edit_weight)))
+        def reaches(score: Column) -> Column:
+            return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
+
+        blend = self._scoring.blend
+        # A pair first met at some word shares at most that word and the later ones.
+        best_overlap = F.expr("(array_size(later_tokens) + 1) / n_tokens")
+        fewest_edits = F.expr("abs(source_length - registry_length)")
         return (
-            self._join(_probes(keys).where(hopeful))
-            .withColumn("budget", F.least(edits, total_length).cast("int"))
-            .where("budget >= abs(source_length - registry_length)")
-            .withColumn("distance", once(F.expr("levenshtein(source_key, registry_key, budget)")))
-            .where("distance >= 0")
-            .select(*source_columns, *self._columns, self._score("distance").alias("score"))
+            self._join(_probes(keys).where(reaches(blend(best_overlap, F.lit(1.0)))))
+            .where(reaches(self._score(fewest_edits)))
+            .select(*source_columns, *self._columns, "floor", once(self._score()).alias("score"))
+            .where(reaches(F.col("score")))
+            .drop("floor")
         )
 
-    def _score(self, distance: str | None = None) -> Column:
-        likeness = edit_similarity("source_key", "registry_key", distance)
+    def _score(self, distance: Column | None = None) -> Column:
+        if distance is None:
+            # Starting Python workers pays only where there are many pairs.
+            count_edits = bulk_levenshtein if self._has_large_blocks else F.levenshtein
+            distance = count_edits("source_key", "registry_key")
+        likeness = edit_likeness(distance, F.col("source_length"), F.col("registry_length"))
         return self._scoring.blend(F.col("jaccard"), likeness)
 
 
@@ -167,7 +169,8 @@ def _describe(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _describe_source(source: DataFrame) -> DataFrame:
-    described = _describe(spread(source, *source.columns), "source")
+    identity = "source_name" if "source_name" in source.columns else "source_key"
+    described = _describe(spread(source, identity), "source")
     return described.withColumn("n_tokens", F.array_size("source_tokens"))
 
 
