@@ -13,7 +13,8 @@ from namesake.operators.cascade import Cascade
 from namesake.operators.two_pass import TwoPassMatcher
 from namesake.plans.layout import spread_scan
 from namesake.plans.staging import materialize
-from namesake.sources.tables import read_table
+from namesake.sources.filesystem import Folder
+from namesake.sources.tables import read_table, table_path
 
 
 class Inputs:
@@ -27,6 +28,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A table, or None if the folder does not have it."""
+        present = Folder(self.spark, table_path(self.data_dir, name)).exists()
+        return self.table(name) if present else None
+
     def spread_table(self, name: str) -> DataFrame:
         """A table whose rows are costly to process, spread over the cluster if it has few splits."""
         table = self.table(name)

@@ -45,9 +45,9 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self) -> None:
-        """Process the files that have landed since the last run, then stop."""
-        self.start().awaitTermination()
+    def run(self, interval: str | None = None) -> None:
+        """`start` the job and wait until it stops."""
+        self.start(interval).awaitTermination()
 
     def _arrivals(self, schema: str, subfolder: str = "") -> DataFrame:
         return self.spark.readStream.schema(schema).parquet(f"{self.inbox}/{subfolder}")

@@ -23,7 +23,7 @@ def replay(
     for delivery in range(deliveries):
         for subfolder, rows in parts.items():
             rows[delivery].write.parquet(f"{job.inbox}/{subfolder}", mode="append")
-        job.catch_up()
+        job.run()
     return job.result()
 
 
