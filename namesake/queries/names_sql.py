@@ -9,6 +9,7 @@ from namesake.queries.shared_sql import (
     canonical,
     distance,
     score,
+    utc_date,
     words,
 )
 
@@ -29,6 +30,14 @@ SOURCE_DATABASE_EXTRACT = """
     SELECT source_name, count(*) AS n_rows
     FROM carrier_records WHERE source_name IS NOT NULL GROUP BY ALL"""
 
+# The counts that the sketches estimate.
+EXACT_DISTINCT_NAMES = f"""
+    SELECT ['office_month', 'office', 'month', 'total'][grouping(office, received_month) + 1],
+           office, date_trunc('month', {utc_date("received_at")})::DATE AS received_month,
+           count(DISTINCT source_name), count(DISTINCT source_key)
+    FROM carrier_records JOIN ({KEYED_NAMES}) USING (source_name)
+    GROUP BY CUBE (office, received_month)"""
+
 # One edit leaves either the first or the last three characters of a long key as they are.
 _LINKS = f"""
     WITH keys AS MATERIALIZED (SELECT DISTINCT source_key AS k FROM ({KEYED_NAMES})),

@@ -6,11 +6,17 @@ import os
 import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from namesake.queries.intake_sql import CELL_DATE, HEADER_PROMOTE
+from namesake.queries.shared_sql import cleaned
+from namesake.schemas import REGISTRY_FIELDS
 from namesake.session import build_session
 from tests.support import odd_tables
+from tests.support.compare import duckdb_over
 from tests.support.settings import large_data_methods
+from tests.support.workbooks import expected_grid
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +62,28 @@ def either_method(request, spark):
     else:
         with large_data_methods(spark):
             yield
+
+
+@pytest.fixture(scope="session")
+def odd_registry(odd_dir):
+    """DuckDB over the odd tables, with a table `loaded` of the clean rows that their workbooks hold.
+
+    It is worked out from the sheets that the workbooks were written from, not from their bytes.
+    """
+    connection = duckdb_over(odd_dir)
+    written = [
+        {"sheet_id": file_id, "row_idx": row_idx, "cells": cells, "kind": kind}
+        for file_id, (kind, sheet) in odd_tables.OddTables().sheets.items()
+        for row_idx, cells in expected_grid(sheet)
+    ]
+    connection.register("sheet_rows", pa.Table.from_pylist(written))
+    connection.sql(
+        f"""
+        CREATE TABLE loaded AS
+        SELECT file_id, row_idx, fetched_at::DATE AS snapshot_dt, {", ".join(REGISTRY_FIELDS)},
+               update_dt, kind
+        FROM ({cleaned(HEADER_PROMOTE)}) JOIN sheet_rows USING (sheet_id, row_idx)
+        JOIN ({CELL_DATE}) USING (sheet_id) JOIN workbook_files ON file_id = sheet_id"""
+    )
+    connection.sql("CREATE VIEW from_xlsx AS SELECT * EXCLUDE kind FROM loaded WHERE kind = 'xlsx'")
+    return connection

@@ -1,4 +1,4 @@
-"""Reading tables into Python and comparing results."""
+"""Moving rows between Python and Spark, and comparing results."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,3 +44,21 @@ def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
         for row in rows
     ]
     return sorted(plain, key=lambda row: repr([v for v in row if not isinstance(v, float)]))
+
+
+def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, schema: str) -> list:
+    """The value of an expression for each input, which is a value or a tuple of them."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    return [row[0] for row in frame(spark, rows, schema).select(expression).collect()]
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of the rows; those that are too short are filled with nulls."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -247,7 +247,7 @@ class OddTables:
             html = f"<a href='/'>Home</a><A title='a > b' HREF = \"{href}\">{text}</A>"
             pages.append((n, self._pick((f"{site}/lists?page=1",) * 9 + ("lists",)), at, html))
             url = {"//": "https:"}.get(href[:2], site if href[0] == "/" else "") + href
-            for delay in self._random.choices((-1, 0, 2400, 3600, 3601), k=n % 3):
+            for delay in self._random.choices((-1, 0, 2400, 3600, 3601), k=n % 4):
                 file_id = len(downloads)
                 downloads.append((file_id, url, at + timedelta(seconds=delay), self._content(file_id)))
         downloads += [
