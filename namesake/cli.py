@@ -11,7 +11,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesake import schemas
 from namesake.functions.scores import DEFAULT_SCORING, Scoring
 from namesake.functions.urls import WORKBOOK_NAME
 from namesake.inputs import Inputs
@@ -26,7 +25,6 @@ from namesake.queries.catalog import QUERIES
 from namesake.session import build_session
 from namesake.sources.database import Database
 from namesake.sources.files import read_workbook_folder
-from namesake.sources.stores import VersionedTable
 from namesake.sources.workbooks import ALL_FORMATS, XLSX_ONLY
 from namesake.streaming.downloads import DownloadWatch
 from namesake.streaming.manual import ManualEditor
@@ -209,7 +207,7 @@ def match(spark: SparkSession, args: Namespace) -> None:
 @_command("--mapping", "--quarantine", "--url", "--properties", "--table")
 def publish_database(spark: SparkSession, args: Namespace) -> None:
     """Recreate a database table with a published mapping."""
-    published = VersionedTable(spark, args.mapping, schemas.MAPPING)
+    published = mapping.mapping_table(spark, args.mapping)
     if not published.exists():
         raise FileNotFoundError(f"No mapping is published in {args.mapping}.")
     database.publish_to_database(

@@ -71,7 +71,9 @@ class Inputs:
 
     @cached_property
     def eligible_in_all_loads(self) -> DataFrame:
-        return registry.eligible(self.all_loads, self.category)
+        """The clean rows of every load whose type mentions the category."""
+        rows = registry.clean_registry(self.spread_table("registry_rows"))
+        return registry.eligible(rows, self.category)
 
     @cached_property
     def eligible(self) -> DataFrame:

@@ -6,14 +6,13 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from namesake import schemas
 from namesake.functions.scores import DEFAULT_SCORING, Scoring
 from namesake.jobs.rules import override_table, seed_stopwords, stopword_table
-from namesake.operators.cascade import Cascade, with_listings
+from namesake.operators.cascade import Cascade, listings_by_key, with_listings
 from namesake.operators.keys import Stopwords, both_sides, one_side, registry_names, source_names
-from namesake.plans.staging import stage
+from namesake.plans.layout import side_by_side
 from namesake.sources.stores import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -33,6 +32,16 @@ class CascadeResult:
     review_queue: DataFrame
 
 
+def match_table(spark: SparkSession, output_folder: str) -> VersionedTable:
+    """The accepted matches with their registry rows."""
+    return VersionedTable(spark, f"{output_folder}/matches", _ENRICHED_MATCHES)
+
+
+def review_table(spark: SparkSession, output_folder: str) -> VersionedTable:
+    """The weak matches, in files that follow each other in order of `source_name`."""
+    return VersionedTable(spark, f"{output_folder}/review_queue", schemas.MATCHES)
+
+
 def stage_names(
     records: DataFrame, registry: DataFrame, stopwords: Stopwords, target: str
 ) -> DataFrame:
@@ -57,22 +66,22 @@ def run_cascade(
     """
     spark = records.sparkSession
     stopwords = Stopwords(seed_stopwords(stopword_table(spark, rules_folder), initial_stop_terms))
-    overrides = override_table(spark, rules_folder).ensure(initial_overrides)
-    names = stage_names(records, registry, stopwords, f"{output_folder}/names")
-
-    cascade = Cascade(one_side(names, "registry"), scoring)
-    is_accepted = cascade.is_accepted()
-    decided = stage(
-        cascade.decide(one_side(names, "source"), overrides), n_accepted=F.count_if(is_accepted)
+    overrides, names, listings = side_by_side(
+        spark,
+        lambda: override_table(spark, rules_folder).ensure(initial_overrides),
+        lambda: stage_names(records, registry, stopwords, f"{output_folder}/names"),
+        lambda: listings_by_key(registry, stopwords),
     )
-    n_accepted = decided.measures["n_accepted"]
-    log.info("Cascade: %d names accepted, %d to review.", n_accepted, decided.n_rows - n_accepted)
-
-    matches = with_listings(decided.frame.where(is_accepted), registry, stopwords)
-    queue = decided.frame.where(~is_accepted).orderBy("source_name")
-    return CascadeResult(
-        VersionedTable(spark, f"{output_folder}/matches", _ENRICHED_MATCHES).replace(matches),
-        VersionedTable(spark, f"{output_folder}/review_queue", schemas.MATCHES)
-        .replace(queue)
-        .orderBy("source_name"),
+    cascade = Cascade(one_side(names, "registry"), scoring)
+    best = cascade.best(one_side(names, "source"), overrides)
+    accepted = with_listings(best.where(cascade.is_accepted()), listings, stopwords)
+    weak = best.where(~cascade.is_accepted()).orderBy("source_name")
+
+    matches, queue = side_by_side(
+        spark,
+        lambda: match_table(spark, output_folder).replace(accepted),
+        lambda: review_table(spark, output_folder).replace(weak),
     )
+    if log.isEnabledFor(logging.INFO):
+        log.info("Stored %d matched rows and %d names to review.", matches.count(), queue.count())
+    return CascadeResult(matches, queue.orderBy("source_name"))

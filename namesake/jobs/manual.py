@@ -27,7 +27,7 @@ class ManualMappings:
 
     def read(self) -> DataFrame:
         """The current table."""
-        applied = self._versions.last_batch_id()
+        applied = self._versions.last_number()
         return self._versions.read(lambda n: n == applied) if applied >= 0 else self._original
 
     def rejected(self) -> DataFrame:
@@ -36,11 +36,11 @@ class ManualMappings:
 
     def apply(self, edits: DataFrame) -> DataFrame:
         """Log the edits, store the table that results, and return it."""
-        self._rejected.append(self._rejected.last_batch_id() + 1, edits.where(~is_valid_edit()))
-        logged = self._log.last_batch_id() + 1
+        self._rejected.append(self._rejected.last_number() + 1, edits.where(~is_valid_edit()))
+        logged = self._log.last_number() + 1
         self._log.append(logged, edits.where(is_valid_edit()))
 
-        applied = self._versions.last_batch_id()
+        applied = self._versions.last_number()
         if applied < 0:
             table = apply_edits(self._original, self._log.read())
         else:

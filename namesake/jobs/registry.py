@@ -21,7 +21,7 @@ from namesake.operators.links import first_matching_link
 from namesake.operators.registry import CATEGORY, clean_registry, on_date, snapshot_dates
 from namesake.operators.registry_reports import audit_loads
 from namesake.plans.joins import balanced_join
-from namesake.plans.layout import spread_scan
+from namesake.plans.layout import side_by_side, spread_scan
 from namesake.plans.staging import stage
 from namesake.sources.stores import DatedTable, VersionedTable
 from namesake.sources.workbooks import XLSX_ONLY
@@ -39,25 +39,48 @@ _AUDIT = (
 )
 
 
-def quarantine_downloads(decoded: DecodedWorkbooks, folder: str) -> DataFrame:
-    """List the unreadable downloads with their reasons, in place of those of the same dates."""
-    table = VersionedTable(decoded.unreadable.sparkSession, folder, schemas.QUARANTINE)
-    other_dates = table.read().where(~F.array_contains(date_array(decoded.dates), F.col("snapshot_dt")))
-    return table.replace(other_dates.unionByName(decoded.unreadable))
+def registry_table(spark: SparkSession, target: str) -> DatedTable:
+    """The table that `ingest_workbooks` and `daily_load` write."""
+    return DatedTable(spark, target, schemas.INGESTED_REGISTRY)
+
+
+def snapshot_table(spark: SparkSession, target: str) -> DatedTable:
+    """The table that `backfill_snapshots` writes."""
+    return DatedTable(spark, target, schemas.REGISTRY_ROWS)
+
+
+def quarantine_downloads(decoded: DecodedWorkbooks, quarantine: str) -> None:
+    """List the downloads that could not be read, with their reasons, in the table `unreadable`."""
+    _list_findings(decoded.unreadable, f"{quarantine}/unreadable", schemas.QUARANTINE, decoded.dates)
 
 
 def ingest_workbooks(
     downloads: DataFrame, target: str, quarantine: str, formats: Collection[str] = XLSX_ONLY
 ) -> DatedTable:
-    """Load every download into the registry under its UTC date; set unreadable ones aside."""
-    spark = downloads.sparkSession
+    """Load every download into the registry under its UTC date.
+
+    Below `quarantine`, the table `unreadable` lists those that were set aside, and `warnings` those
+    that were loaded although their header or their date was not found.
+    """
     parsed = parse_workbooks(downloads, formats)
-    quarantine_downloads(parsed, quarantine)
-    registry = DatedTable(spark, target, schemas.INGESTED_REGISTRY)
-    registry.replace(parsed.rows, parsed.dates)
+    registry = registry_table(downloads.sparkSession, target)
+    doubtful = parsed.sheets.where("NOT detected OR update_dt IS NULL")
+    side_by_side(
+        registry.spark,
+        lambda: registry.replace(parsed.rows, parsed.dates),
+        lambda: quarantine_downloads(parsed, quarantine),
+        lambda: _list_findings(doubtful, f"{quarantine}/warnings", schemas.SHEETS, parsed.dates),
+    )
     return registry
 
 
+def _list_findings(findings: DataFrame, path: str, schema: str, dates: Iterable[date]) -> None:
+    """Store a run's findings in place of earlier ones about the same dates."""
+    table = VersionedTable(findings.sparkSession, path, schema)
+    is_rerun = F.array_contains(date_array(dates), F.col("snapshot_dt"))
+    table.replace(table.read().where(~is_rerun).unionByName(findings))
+
+
 def daily_load(
     pages: DataFrame,
     downloads: DataFrame,
@@ -85,11 +108,15 @@ def daily_load(
     )
 
     to_archive = balanced_join(downloads, chosen, "file_id").withColumn("as_of", F.explode("dates"))
-    archive_downloads(to_archive, archive_folder, dates)
     to_parse = balanced_join(spread_scan(downloads, "file_id"), chosen, "file_id", "semi")
-    parsed = parse_workbooks(to_parse, formats)
-    rows = balanced_join(parsed.rows, chosen, "file_id").withColumn("snapshot_dt", F.explode("dates"))
-    DatedTable(pages.sparkSession, target, schemas.INGESTED_REGISTRY).replace(rows, dates)
+    _, parsed = side_by_side(
+        pages.sparkSession,
+        lambda: archive_downloads(to_archive, archive_folder, dates),
+        lambda: parse_workbooks(to_parse, formats),
+    )
+    rows = balanced_join(parsed.rows, chosen, "file_id")
+    dated_rows = rows.withColumn("snapshot_dt", F.explode("dates"))
+    registry_table(pages.sparkSession, target).replace(dated_rows, dates)
 
     report = stage(
         _page_report(visits.frame, parsed.sheets),
@@ -101,7 +128,7 @@ def daily_load(
 
 
 def _page_report(visits: DataFrame, sheets: DataFrame) -> DataFrame:
-    return balanced_join(visits, sheets, "file_id", "left").selectExpr(
+    return balanced_join(visits, sheets.drop("snapshot_dt"), "file_id", "left").selectExpr(
         "page_id",
         "snapshot_dt",
         "link",
@@ -109,15 +136,10 @@ def _page_report(visits: DataFrame, sheets: DataFrame) -> DataFrame:
         "CASE WHEN link IS NULL THEN 'no_link' WHEN file_id IS NULL THEN 'no_download'"
         " WHEN n_rows IS NULL THEN 'unreadable' ELSE 'loaded' END AS status",
         "coalesce(n_rows, 0) AS n_rows",
-        "update_dt",
+        "IF(n_rows > 0, update_dt, NULL) AS update_dt",
     )
 
 
-def snapshot_table(spark: SparkSession, target: str) -> DatedTable:
-    """The table of clean registry copies that `backfill_snapshots` writes."""
-    return DatedTable(spark, target, schemas.REGISTRY_ROWS)
-
-
 def backfill_snapshots(
     raw_rows: DataFrame,
     target: str,
@@ -127,16 +149,15 @@ def backfill_snapshots(
 ) -> list[date]:
     """Store a clean copy of each load that is not finished yet, oldest first; return their dates.
 
-    A date is sealed once it is written, so a restart skips it and redoes any half-written one.
-    `max_dates` ends the run early, and dates in `reload` are written even if they are sealed.
+    A restart loses at most one write of `dates_per_write` loads, and redoes it. `max_dates` ends
+    the run early, and dates in `reload` are written even if they are finished.
     """
     table = snapshot_table(raw_rows.sparkSession, target)
-    finished = set(table.sealed_dates()) - set(reload)
+    finished = table.folders().keys() - set(reload)
     pending = [day for day in snapshot_dates(raw_rows) if day not in finished][:max_dates]
     for start in range(0, len(pending), dates_per_write):
         dates = pending[start : start + dates_per_write]
         table.replace(clean_registry(raw_rows.where(F.col("snapshot_dt").isin(dates))))
-        table.seal(dates)
         log.info("Stored %d loads, from %s to %s.", len(dates), dates[0], dates[-1])
     return pending
 

@@ -6,27 +6,22 @@ Source tables have distinct `source_name` values with their `source_key`. Matche
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.scores import DEFAULT_SCORING, Scoring, comparable
 from namesake.operators.keys import Stopwords, distinct_names
 from namesake.plans.joins import balanced_join
-from namesake.plans.layout import spread
+from namesake.plans.layout import once, side_by_side, spread
 from namesake.plans.ranking import keep_first, top_per_key, top_rows
-from namesake.plans.staging import stage
+from namesake.plans.staging import Staged, stage
 from namesake.similarity.prefixes import prefix_pairs
 from namesake.similarity.tokens import TokenIndex
 
-log = logging.getLogger(__name__)
-
 # The methods by which a match can come about.
 EXACT, PREFIX, FUZZY, OVERRIDE = "EXACT_NORM", "STARTS_WITH", "FUZZY", "OVERRIDE"
 MATCH_COLUMNS = ("source_name", "registry_name", "score", "method")
+_LISTING = ("file_id", "row_idx", "company", "address", "phone", "state")
 
 
 class Cascade:
@@ -39,6 +34,7 @@ class Cascade:
     def __init__(self, registry: DataFrame, scoring: Scoring = DEFAULT_SCORING):
         self.registry = registry.select("registry_name", "registry_key").dropna()
         self.scoring = scoring
+        self._index: TokenIndex | None = None
 
     def equal_pairs(self, source: DataFrame) -> DataFrame:
         """All pairs of names with the same key, which is returned as `match_key`."""
@@ -105,82 +101,86 @@ class Cascade:
 
     def fuzzy_pairs(self, source: DataFrame) -> DataFrame:
         """All scored pairs of the open names, however weak."""
-        pairs = TokenIndex(self.registry, self.scoring).scored(self.open_names(source))
-        return _tag(pairs, FUZZY).select(*MATCH_COLUMNS)
+        open_names, index = self._open_names_and_index(source, self.registry)
+        return _tag(index.scored(open_names), FUZZY).select(*MATCH_COLUMNS)
 
     def top_fuzzy_pairs(self, source: DataFrame, n: int = 100_000) -> DataFrame:
         """The `n` highest-scoring fuzzy pairs overall, numbered in `place`."""
-        pairs = TokenIndex(self.registry, self.scoring).strongest(self.open_names(source), n)
-        ranked = pairs.select("source_name", "registry_name", "score").withColumn(
-            "rounded", comparable("score")
-        )
-        return top_rows(ranked, [F.desc("rounded"), "source_name", "registry_name"], n).drop("rounded")
+        open_names, index = self._open_names_and_index(source, self.registry)
+        names = ("source_name", "registry_name")
+        pairs = index.strongest(open_names, n).select(*names, once(F.col("score")).alias("score"))
+        ranked = pairs.withColumn("standing", comparable("score"))
+        return top_rows(ranked, [F.desc("standing"), *names], n).drop("standing")
 
     def leading_fuzzy_pairs(self, source: DataFrame, n: int) -> DataFrame:
         """The `n` best registry names of each open `source_key`, numbered in `place`."""
         contenders = top_per_key(self.registry, ["registry_key"], _alphabetical(), n).drop("place")
-        pairs = TokenIndex(contenders, self.scoring).leading(_keys(self.open_names(source)), n)
-        return top_per_key(pairs, ["source_key"], _best_first(), n)
-
-    def best(self, source: DataFrame) -> DataFrame:
-        """Add the best match to each row that has any; ties go to the alphabet.
+        open_names, index = self._open_names_and_index(source, contenders)
+        return top_per_key(index.leading(_keys(open_names), n), ["source_key"], _best_first(), n)
 
-        The matched name's `registry_key` is added too. Rows need only a `source_key`.
-        """
-        return self._best(source, lambda keys: self._index.leading(keys, 1))
-
-    def accepted(self, source: DataFrame) -> DataFrame:
-        """The rows of `best` that reach the threshold, found without scoring weak pairs."""
-        threshold = self.scoring.threshold
-        best = self._best(source, lambda keys: self._index.scored_at_least(keys, threshold))
-        return best.where(self.is_accepted())
+    def best(
+        self, source: DataFrame, overrides: DataFrame | None = None, keep_weak: bool = True
+    ) -> DataFrame:
+        """Add the best match, and its `registry_key`, to each row with a `source_key` that has any.
 
-    def decide(self, source: DataFrame, overrides: DataFrame, keep_weak: bool = True) -> DataFrame:
-        """One match per name: its locked override if it has one, otherwise its best match.
-
-        Split the result with `is_accepted`, or leave out the weak matches, which is far cheaper.
+        A locked override, if `overrides` are given, beats every pass; other ties go to the
+        alphabet. Split the result with `is_accepted`, or turn `keep_weak` off, which is far
+        cheaper because weak pairs are then never scored.
         """
-        names = balanced_join(source, _locked(overrides), "source_key", "left")
-        undecided = names.where("locked IS NULL").select("source_name", "source_key")
-        automatic = self.best(undecided) if keep_weak else self.accepted(undecided)
-        overridden = _tag(names.where("locked"), OVERRIDE, 1.0)
-        return overridden.select(*MATCH_COLUMNS).union(automatic.select(*MATCH_COLUMNS))
+        keys = _keys(source)
+        settled, index = side_by_side(
+            source.sparkSession, lambda: stage(self._settle(keys, overrides)), self.prepare
+        )
+        open_keys = balanced_join(keys, settled.select("source_key"), "source_key", "anti")
+        if keep_weak:
+            scored = index.leading(open_keys, 1)
+        else:
+            scored = index.scored_at_least(open_keys, self.scoring.threshold)
+        fuzzy = _tag(keep_first(scored, ["source_key"], _best_first()), FUZZY)
+        by_key = settled.frame.unionByName(fuzzy).where(self.is_accepted() | keep_weak)
+        return balanced_join(source, by_key, "source_key")
 
     def is_accepted(self) -> Column:
         """Whether a match is final. All others go to the review queue."""
         return (F.col("method") == OVERRIDE) | (comparable("score") >= self.scoring.threshold)
 
-    def prepare(self) -> None:
-        """Stage the registry's index now, so that it outlives any later `scratch_scope`."""
-        log.info("The fuzzy index has %d blocks.", self._index.block_sizes.n_rows)
+    def prepare(self) -> TokenIndex:
+        """Stage the index that `best` uses, once. Call it ahead of any `scratch_scope`."""
+        if self._index is None:
+            self._index = TokenIndex(self._first_names(), self.scoring)
+        return self._index
 
-    @cached_property
     def _first_names(self) -> DataFrame:
         return keep_first(self.registry, ["registry_key"], _alphabetical())
 
-    @cached_property
-    def _index(self) -> TokenIndex:
-        return TokenIndex(self._first_names, self.scoring)
-
-    def _best(self, source: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        keys = _keys(source)
+    def _settle(self, keys: DataFrame, overrides: DataFrame | None) -> DataFrame:
+        """The match of each key that does not need the fuzzy pass."""
         is_equal = F.expr("source_key = registry_key")
-        related = prefix_pairs(keys, self._first_names).withColumns(
+        matches = prefix_pairs(keys, self._first_names()).withColumns(
             {
                 "score": F.when(is_equal, 1.0).otherwise(self.scoring.prefix_score),
                 "method": F.when(is_equal, EXACT).otherwise(PREFIX),
             }
         )
-        settled = stage(keep_first(related, ["source_key"], [~is_equal, *_alphabetical()]))
-        scored = search(balanced_join(keys, settled.select("source_key"), "source_key", "anti"))
-        fuzzy = _tag(keep_first(scored, ["source_key"], _best_first()), FUZZY)
-        return balanced_join(source, settled.frame.unionByName(fuzzy), "source_key")
+        if overrides is not None:
+            matches = matches.unionByName(_locked(overrides), allowMissingColumns=True)
+        precedence = F.array_position(F.lit([OVERRIDE, EXACT, PREFIX]), F.col("method"))
+        return keep_first(matches, ["source_key"], [precedence, *_alphabetical()])
+
+    def _open_names_and_index(
+        self, source: DataFrame, registry: DataFrame
+    ) -> tuple[DataFrame, TokenIndex]:
+        open_names, index = side_by_side(
+            source.sparkSession,
+            lambda: self.open_names(source),
+            lambda: TokenIndex(registry, self.scoring),
+        )
+        return open_names, index
 
 
 def override_matches(source: DataFrame, overrides: DataFrame) -> DataFrame:
     """The names whose key has a locked override. Its target may be null or unlisted."""
-    overridden = balanced_join(source, _locked(overrides), "source_key")
-    return _tag(overridden, OVERRIDE, 1.0).select(*MATCH_COLUMNS)
+    return balanced_join(source, _locked(overrides), "source_key").select(*MATCH_COLUMNS)
 
 
 def without_override(source: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -188,19 +188,22 @@ def without_override(source: DataFrame, overrides: DataFrame) -> DataFrame:
     return balanced_join(source, _locked(overrides).select("source_key"), "source_key", "anti")
 
 
-def with_listings(matches: DataFrame, registry_rows: DataFrame, stopwords: Stopwords) -> DataFrame:
+def listings_by_key(registry_rows: DataFrame, stopwords: Stopwords) -> Staged:
+    """Clean registry rows under their company's `key`, for `with_listings`."""
+    keyed = stopwords.with_key(registry_rows.select(*_LISTING), "company", "key")
+    return stage(keyed.dropna(subset="key"))
+
+
+def with_listings(matches: DataFrame, listings: Staged, stopwords: Stopwords) -> DataFrame:
     """One row per match and registry row that has the matched name's key; nulls if none has."""
-    listing = ("file_id", "row_idx", "company", "address", "phone", "state")
-    return balanced_join(
-        stopwords.with_key(matches, "registry_name", "key"),
-        stopwords.with_key(registry_rows.select(*listing), "company", "key").dropna(subset="key"),
-        "key",
-        "left",
-    ).select("source_name", *listing, "score", "method")
+    keyed = stopwords.with_key(spread(matches, "source_name"), "registry_name", "key")
+    return balanced_join(keyed, listings, "key", "left").select(
+        "source_name", *_LISTING, "score", "method"
+    )
 
 
 def _locked(overrides: DataFrame) -> DataFrame:
-    return overrides.where("locked").select("source_key", "registry_name", "locked")
+    return _tag(overrides.where("locked").select("source_key", "registry_name"), OVERRIDE, 1.0)
 
 
 def _keys(source: DataFrame) -> DataFrame:

@@ -160,29 +160,26 @@ def addresses_as_of(
     )
 
 
-def merge_mapping(stored: DataFrame, fresh: DataFrame, run_date: date) -> DataFrame:
-    """Merge a fresh mapping into a stored one, recording each name's `outcome` and `merged_dt`.
+def mapping_changes(stored: DataFrame, fresh: DataFrame, run_date: date) -> DataFrame:
+    """The rows that turn a stored mapping into a fresh one, each with its `outcome`.
 
-    Only inserted and updated rows get a new `update_dt`. Deleted rows stay, marked as such, until
-    the merge of a later day. Repeating a day's merge keeps the outcomes of its first run.
+    `inserted` and `updated` rows have the new values and the run date as `update_dt`; `deleted`
+    rows have the old values and date.
     """
     values = F.struct(*MAPPED_FIELDS)
-    today = F.lit(run_date)
-    earlier_outcome = F.when(F.col("merged_dt") == today, F.col("outcome"))
-    kept = stored.where((F.col("outcome") != "deleted") | earlier_outcome.isNotNull())
-    outcome = (
-        F.when(F.isnull("new"), "deleted")
-        .when(F.expr("old IS NULL OR earlier = 'deleted'"), "inserted")
-        .when(F.expr("old != new"), "updated")
-        .otherwise(F.coalesce("earlier", F.lit("unchanged")))
-    )
-    is_written = F.col("outcome").isin("inserted", "updated")
+    is_gone = F.isnull("new")
+    outcome = F.when(is_gone, "deleted").when(F.isnull("old"), "inserted").otherwise("updated")
     return (
-        kept.select("source_name", values.alias("old"), "update_dt", earlier_outcome.alias("earlier"))
+        stored.select("source_name", values.alias("old"), "update_dt")
         .join(fresh.select("source_name", values.alias("new")), "source_name", "full")
-        .withColumns({"outcome": outcome, "values": F.coalesce("new", "old"), "merged_dt": today})
-        .withColumn("update_dt", F.when(is_written, today).otherwise(F.col("update_dt")))
-        .select("source_name", "values.*", "update_dt", "outcome", "merged_dt")
+        .where("NOT old <=> new")
+        .withColumn("values", F.coalesce("new", "old"))
+        .select(
+            "source_name",
+            "values.*",
+            F.when(is_gone, F.col("update_dt")).otherwise(run_date).alias("update_dt"),
+            outcome.alias("outcome"),
+        )
     )
 
 

@@ -56,13 +56,13 @@ def audit_overrides(
     `n_contradicted` counts the names whose accepted automatic match is another company.
     """
     usage = names_per_key(source, "source_key", "source_key", "n_names")
-    automatic = cascade.accepted(overrides.select("source_key")).select("source_key", "registry_key")
+    automatic = cascade.best(overrides.select("source_key"), keep_weak=False)
     keyed = stopwords.with_key(overrides, "source_name", "fresh_key")
     keyed = stopwords.with_key(keyed, "registry_name", "key")
     return (
         balanced_join(keyed, _listed_keys(cascade.registry), "key", "left")
         .join(usage, "source_key", "left")
-        .join(automatic, "source_key", "left")
+        .join(automatic.select("source_key", "registry_key"), "source_key", "left")
         .selectExpr(
             "source_key",
             "locked",

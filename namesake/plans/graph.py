@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.plans.joins import balanced_join
+from namesake.plans.joins import balanced_join, fits_broadcast
 from namesake.plans.layout import ship_with_tasks
 from namesake.plans.staging import Staged, materialize, stage
 
 ship_with_tasks(__name__)
 
-# An edge is two 16-byte ids, so a task holds some tens of megabytes.
+# The number of edges that one task holds in memory.
 EDGES_PER_TASK = 1_000_000
 
 
@@ -32,11 +32,9 @@ def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> Dat
     """
     one, other = links.columns
     edges = stage(_both_ways(links.select(_node_id(one), _node_id(other))))
-    min_tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = _task_count(edges, all_cores=True)
     labelled = rows.withColumn("component", _node_id(node))
     while edges.n_rows:
-        tasks = max(min_tasks, math.ceil(edges.n_rows / EDGES_PER_TASK))
-        min_tasks = 1
         # Ranges over both ends keep a node's edges together, yet cut up those of a hub.
         pieces = materialize(
             edges.frame.repartitionByRange(tasks, "node", "neighbour").mapInArrow(
@@ -49,40 +47,42 @@ def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> Dat
             .withColumn("component", F.coalesce("parent", "component"))
             .drop("parent")
         )
+        if not fits_broadcast(parents):
+            labelled = materialize(labelled)
         if tasks == 1:
             break
-        labelled = materialize(labelled)
         touching = balanced_join(pieces, parents, "component").where("piece != parent")
         edges = stage(_both_ways(touching.select("piece", "parent")).distinct())
+        tasks = _task_count(edges, all_cores=False)
     return labelled
 
 
 def nearest_seeds(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Search outward from all seeds at once, along links without direction.
 
-    Returns `node`, `hops`, `lowest_seed` and `highest_seed` for every node that is reached; the
-    last two bracket the seeds at that least distance. `seeds` has one column of distinct nodes.
+    Returns `node`, `lowest_seed`, `highest_seed` and `hops` for every node that is reached; the two
+    seeds bracket those at that least distance. `seeds` has one text column of distinct nodes.
+
+    Components that fit a task are searched within tasks, however deep they are. Only a larger one
+    is searched across the cluster, which takes one step per hop.
     """
-    edges = materialize(_both_ways(links))
-    starts = seeds.toDF("node").selectExpr("node", "node AS lowest_seed", "node AS highest_seed")
-    layers = [stage(starts.withColumn("hops", F.lit(0)))]
-    while layers[-1].n_rows:
-        hops = len(layers)
-        reached = balanced_join(edges, layers[-1], "node").selectExpr(
-            "neighbour AS node", "lowest_seed", "highest_seed", "hops + 1 AS hops"
-        )
-        # Without direction, a neighbour of the newest layer is new or in one of the last two.
-        merged = (
-            reduce(DataFrame.unionByName, [layer.frame for layer in layers[-2:]], reached)
-            .groupBy("node")
-            .agg(
-                F.expr("min(lowest_seed) AS lowest_seed"),
-                F.expr("max(highest_seed) AS highest_seed"),
-                F.expr("min(hops) AS hops"),
-            )
-        )
-        layers.append(stage(merged.where(f"hops = {hops}")))
-    return reduce(DataFrame.unionByName, [layer.frame for layer in layers])
+    links = materialize(links)
+    # A seed is a row without a neighbour.
+    rows = _both_ways(links).unionByName(seeds.toDF("node"), allowMissingColumns=True)
+    labelled = stage(with_component(rows, "node", links))
+    sizes = labelled.frame.groupBy("component").count()
+    large = stage(sizes.where(F.col("count") > EDGES_PER_TASK).select("component"))
+
+    small = balanced_join(labelled.frame, large, "component", "anti")
+    found = (
+        small.repartition(_task_count(labelled, all_cores=True), "component")
+        .select("node", "neighbour")
+        .mapInArrow(_search_partition, "node string, lowest_seed string, highest_seed string, hops int")
+    )
+    if not large.n_rows:
+        return found
+    in_large = materialize(balanced_join(labelled.frame, large, "component", "semi"))
+    return found.unionByName(_search_by_layers(in_large))
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:
@@ -125,14 +125,39 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
 
 
+def _task_count(edges: Staged, all_cores: bool) -> int:
+    cores = edges.frame.sparkSession.sparkContext.defaultParallelism
+    return max(cores if all_cores else 1, math.ceil(edges.n_rows / EDGES_PER_TASK))
+
+
+def _search_by_layers(rows: DataFrame) -> DataFrame:
+    starts = rows.where("neighbour IS NULL").selectExpr(
+        "node", "node AS lowest_seed", "node AS highest_seed", "0 AS hops"
+    )
+    layers = [stage(starts)]
+    while layers[-1].n_rows:
+        reached = balanced_join(rows.dropna(subset="neighbour"), layers[-1], "node").selectExpr(
+            "neighbour AS node", "lowest_seed", "highest_seed", "hops + 1 AS hops"
+        )
+        # Without direction, a neighbour of the newest layer is new or in one of the last two.
+        merged = (
+            reduce(DataFrame.unionByName, [layer.frame for layer in layers[-2:]], reached)
+            .groupBy("node")
+            .agg(
+                F.expr("min(lowest_seed) AS lowest_seed"),
+                F.expr("max(highest_seed) AS highest_seed"),
+                F.expr("min(hops) AS hops"),
+            )
+        )
+        layers.append(stage(merged.where(F.col("hops") == len(layers))))
+    return reduce(DataFrame.unionByName, [layer.frame for layer in layers])
+
+
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pair each node of a partition's edges with the lowest node that they connect it to."""
-    held = list(batches)
-    if not held:
+    if not (held := list(batches)):
         return
-    sources, targets = pa.Table.from_batches(held).columns
-    nodes = pc.unique(pa.chunked_array(sources.chunks + targets.chunks)).sort()
-    ends = np.stack([pc.index_in(side, nodes).to_numpy() for side in (sources, targets)])
+    nodes, ends = _number_nodes(held)
     lowest = np.arange(len(nodes))
     while ends.size:
         np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
@@ -140,4 +165,35 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             lowest = lowest[lowest]
         ends = lowest[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch([nodes, nodes.take(lowest)], names=["component", "piece"])
+    yield pa.record_batch({"component": nodes, "piece": nodes.take(lowest)})
+
+
+def _search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """`nearest_seeds` for a partition of whole components."""
+    if not (held := list(batches)):
+        return
+    nodes, (sources, targets) = _number_nodes(held)
+    lowest, highest, hops = (np.full(len(nodes), start) for start in (len(nodes), -1, -1))
+    seeds = sources[targets < 0]
+    lowest[seeds], highest[seeds], hops[seeds] = seeds, seeds, 0
+    while (crossing := (hops[sources] >= 0) & (targets >= 0) & (hops[targets] < 0)).any():
+        known, new = sources[crossing], targets[crossing]
+        np.minimum.at(lowest, new, lowest[known])
+        np.maximum.at(highest, new, highest[known])
+        hops[new] = hops[known] + 1
+    reached = np.flatnonzero(hops >= 0)
+    yield pa.record_batch(
+        {
+            "node": nodes.take(reached),
+            "lowest_seed": nodes.take(lowest[reached]),
+            "highest_seed": nodes.take(highest[reached]),
+            "hops": pa.array(hops[reached], pa.int32()),
+        }
+    )
+
+
+def _number_nodes(edges: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The sorted nodes, and both ends of every edge as positions among them; -1 for null."""
+    sides = pa.Table.from_batches(edges).columns
+    nodes = pc.unique(pa.chunked_array(sides[0].chunks + sides[1].chunks)).drop_null().sort()
+    return nodes, np.stack([pc.index_in(side, nodes).fill_null(-1).to_numpy() for side in sides])

@@ -1,11 +1,14 @@
-"""Control over where and how often costly per-row work runs."""
+"""Control over where, when and how often costly work runs."""
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,15 @@ def spread_scan(table: DataFrame, *by: str) -> DataFrame:
     return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, *by)
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at the same time, so that each fills the cores the others leave idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [run.result() for run in runs]
+
+
 def once(value: Column) -> Column:
     """`value`, computed once per row. Use at most one per `select`.
 

@@ -83,7 +83,7 @@ def mapping_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best matches that are too weak to accept unseen, sorted by carrier name."""
     inputs = Inputs(spark, data_dir)
-    best = inputs.cascade.best(without_override(inputs.source, inputs.overrides))
+    best = inputs.cascade.best(inputs.source, inputs.overrides)
     return best.where(~inputs.cascade.is_accepted()).select(*MATCH_COLUMNS).orderBy("source_name")
 
 
@@ -126,4 +126,4 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_matches(inputs: Inputs) -> DataFrame:
-    return inputs.cascade.decide(inputs.source, inputs.overrides, keep_weak=False)
+    return inputs.cascade.best(inputs.source, inputs.overrides, keep_weak=False)

@@ -11,7 +11,7 @@ from namesake.inputs import Inputs
 from namesake.jobs.archive import archive_downloads
 from namesake.jobs.registry import daily_load, ingest_workbooks, quarantine_downloads
 from namesake.operators import downloads, links, sheets
-from namesake.operators.ingest import decode_workbooks
+from namesake.operators.ingest import decode_workbooks, parse_workbooks
 from namesake.plans.staging import scratch_path
 from namesake.queries import RUN_DATE
 from namesake.sources.files import land_downloads, read_landed
@@ -65,6 +65,12 @@ def workbook_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_workbooks(files, ALL_FORMATS).unreadable
 
 
+def workbook_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each readable download's header row, publication date and number of rows."""
+    files = Inputs(spark, data_dir).spread_table("workbook_files")
+    return parse_workbooks(files, ALL_FORMATS).sheets
+
+
 def header_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row at which each sheet's header stands, below its title block."""
     return _sheets(spark, data_dir).select("sheet_id", "header_idx", "detected", "n_hits")

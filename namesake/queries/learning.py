@@ -11,7 +11,6 @@ from namesake.inputs import Inputs
 from namesake.learning import classifiers, evaluation
 from namesake.learning.abbreviations import mine_abbreviations
 from namesake.learning.linkage import link_without_verdicts
-from namesake.operators.cascade import without_override
 from namesake.operators.keys import record_counts
 from namesake.plans.staging import materialize, scratch_path
 from namesake.queries import TEST_FROM
@@ -77,7 +76,7 @@ def linkage_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_queue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue, led by the pairs whose verdicts would teach the match model most."""
     inputs = Inputs(spark, data_dir)
-    best = inputs.cascade.best(without_override(inputs.source, inputs.overrides))
+    best = inputs.cascade.best(inputs.source, inputs.overrides)
     queue = (
         best.where(~inputs.cascade.is_accepted())
         .select("source_name", "source_key", "registry_name", "score")

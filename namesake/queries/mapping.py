@@ -86,7 +86,7 @@ def mapping_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         previous, latest = inputs.load_dates[-2:]
         known_then = inputs.records.where(utc_date("received_at") < latest)
         registry = on_date(inputs.eligible_in_all_loads, previous)
-        jobs.merge_into_mapping(known_then, registry, inputs.aliases, target, previous)
+        jobs.merge_into_mapping(known_then, registry, inputs.aliases, target, previous, "start")
     return jobs.merge_into_mapping(inputs.records, inputs.eligible, inputs.aliases, target, RUN_DATE)
 
 

@@ -64,3 +64,7 @@ INGESTED_REGISTRY = (
 MAPPING = f"source_name string, {text_columns(MAPPED_FIELDS)}, update_dt date"
 MATCHES = "source_name string, registry_name string, score double, method string"
 QUARANTINE = "file_id bigint, snapshot_dt date, problem string, detail string"
+SHEETS = (
+    "file_id bigint, snapshot_dt date, header_idx bigint, detected boolean, update_dt date, "
+    "n_rows bigint"
+)

@@ -5,38 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.plans.joins import balanced_join
-from namesake.plans.staging import stage
+from namesake.plans.joins import balanced_join, fits_broadcast
+from namesake.plans.layout import spread
+from namesake.plans.staging import Staged, stage
 
 # The exponent of the largest power of two that does not exceed the key's length.
 _LEVEL = "length(bin(length(key))) - 1"
+# Making every prefix of a key takes time in the square of its length.
+_MAX_PLAIN_CUTS = 2_000
 
 
 def prefix_pairs(source: DataFrame, registry: DataFrame) -> DataFrame:
     """Join rows whose `source_key` and `registry_key` are equal, or one a prefix of the other.
 
-    Written as a join condition this is a nested loop. Instead, every key is filed under its stem,
-    its longest prefix whose length is a power of two. A key looks up its few possible stems to
-    learn at which lengths the other side has keys, and joins its own prefixes of those lengths
-    to them. No pair is formed that is not a result.
+    Written as a join condition this is a nested loop. Instead, the prefixes of each key are joined
+    to the other side's whole keys, so no pair is formed that is not a result.
     """
     sides = source.selectExpr("true AS is_source", "source_key AS key", "struct(*) AS source")
     sides = sides.unionByName(
         registry.selectExpr("false AS is_source", "registry_key AS key", "struct(*) AS registry"),
         allowMissingColumns=True,
     )
-    keys = stage(sides.dropna(subset="key"))
-
-    lengths_by_stem = keys.frame.groupBy(
-        F.expr("NOT is_source AS is_source"), F.expr(f"left(key, shiftleft(1, {_LEVEL})) AS stem")
-    ).agg(F.expr("collect_set(length(key)) AS lengths"))
-    stems = keys.frame.selectExpr("*", f"explode(sequence(0, {_LEVEL})) AS level").selectExpr(
-        "*", "left(key, shiftleft(1, level)) AS stem"
-    )
+    keys = stage(sides.dropna(subset="key"), longest=F.expr("coalesce(max(length(key)), 0)"))
     prefixes = (
-        balanced_join(stems, lengths_by_stem, ["is_source", "stem"])
-        .selectExpr("is_source", "key", "source", "registry", "explode(lengths) AS cut")
-        .where("cut < length(key) OR (cut = length(key) AND is_source)")
+        _with_cuts(keys)
+        # Equal keys are found from the source's side only.
+        .selectExpr("*", "length(key) - int(NOT is_source) AS longest")
+        .selectExpr("*", "explode(cuts) AS cut")
+        .where("cut <= longest")
         .selectExpr("is_source", "source", "registry", "left(key, cut) AS prefix")
     )
     shorter = keys.select(
@@ -52,3 +48,23 @@ def prefix_pairs(source: DataFrame, registry: DataFrame) -> DataFrame:
         )
         .select("source.*", "registry.*")
     )
+
+
+def _with_cuts(keys: Staged) -> DataFrame:
+    """Add `cuts`, the lengths of the prefixes to look up.
+
+    Against a broadcast table, that is simply all of them. Where they must be shuffled, every key
+    is first filed under its stem, its longest prefix whose length is a power of two. A key's few
+    possible stems then tell at which lengths the other side has keys that begin like it.
+    """
+    if fits_broadcast(keys) and keys.measures["longest"] <= _MAX_PLAIN_CUTS:
+        return spread(keys.frame, "source", "registry").selectExpr(
+            "*", "sequence(1, length(key)) AS cuts"
+        )
+    cuts_by_stem = keys.frame.groupBy(
+        F.expr("NOT is_source AS is_source"), F.expr(f"left(key, shiftleft(1, {_LEVEL})) AS stem")
+    ).agg(F.expr("collect_set(length(key)) AS cuts"))
+    stems = keys.frame.selectExpr("*", f"explode(sequence(0, {_LEVEL})) AS level").selectExpr(
+        "*", "left(key, shiftleft(1, level)) AS stem"
+    )
+    return balanced_join(stems, cuts_by_stem, ["is_source", "stem"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from namesake.functions.scores import (
 from namesake.plans.joins import balanced_join
 from namesake.plans.layout import once, spread
 from namesake.plans.ranking import top_per_key
-from namesake.plans.staging import Staged, materialize, stage
+from namesake.plans.staging import materialize, stage
 
 # While no block lists more keys than this, scoring every pair is cheaper than pruning.
 SMALL_BLOCK = 256
@@ -45,6 +43,11 @@ class TokenIndex:
         self._columns = registry.columns
         postings = _describe(registry, "registry")
         self._postings = stage(postings.withColumn("token", F.explode("registry_tokens")))
+        blocks = self._postings.frame.groupBy(*_BLOCK).agg(
+            F.expr("count(*) AS count"), F.expr("collect_set(registry_length) AS lengths")
+        )
+        self._blocks = stage(blocks, largest=F.max("count"))
+        self._has_large_blocks = (self._blocks.measures["largest"] or 0) > SMALL_BLOCK
 
     def candidates(self, source: DataFrame) -> DataFrame:
         """Every pair, unscored, with `source_tokens` and `registry_tokens`."""
@@ -58,8 +61,7 @@ class TokenIndex:
 
     def scored_at_least(self, source: DataFrame, floor: float) -> DataFrame:
         """The pairs that reach `floor`. For a high floor, only a key's rarest words are probed."""
-        keys = self._rarest_first(source).withColumn("floor", F.lit(floor))
-        return self._reaching_floor(keys, source.columns).where(comparable("score") >= floor)
+        return self._at_least(self._rarest_first(source), floor, source.columns)
 
     def leading(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best of every source row, and any that tie with them.
@@ -70,7 +72,7 @@ class TokenIndex:
         if not self._has_large_blocks:
             return self.scored(source)
         row = source.columns
-        keys = spread(materialize(self._rarest_first(source)), *row)
+        keys = self._rarest_first(source)
         promise = [F.desc("jaccard"), F.expr("abs(source_length - registry_length)")]
         seeds = top_per_key(self._join(_probes(keys).where("rank = 0")), row, promise, n + _SEEDS)
         scores = F.sort_array(F.collect_list(self._score()), asc=False)
@@ -80,43 +82,37 @@ class TokenIndex:
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best overall, and any that tie with them."""
         if self._has_large_blocks:
+            keys = self._rarest_first(source)
             for floor in _FALLING_FLOORS:
-                found = stage(self.scored_at_least(source, floor))
+                found = stage(self._at_least(keys, floor, source.columns))
                 if found.n_rows >= n:
                     return found.frame
         return self.scored(source)
 
     def keys_with_candidates(self, source: DataFrame) -> DataFrame:
         """The distinct `source_key` values that are in any pair, found without forming pairs."""
-        lengths = self._postings.frame.groupBy(*_BLOCK).agg(
-            F.collect_set("registry_length").alias("lengths")
-        )
         gap = self._scoring.max_length_gap
         return (
-            balanced_join(_probes(_describe_source(source)), lengths, _BLOCK)
+            balanced_join(_probes(_describe_source(source)), self._blocks, _BLOCK)
             .where(f"exists(lengths, n -> abs(n - source_length) <= {gap})")
             .select("source_key")
             .distinct()
         )
 
-    @cached_property
-    def block_sizes(self) -> Staged:
-        """The `count` of rows in each block, staged on first use."""
-        return stage(self._postings.frame.groupBy(*_BLOCK).count(), largest=F.max("count"))
-
-    @property
-    def _has_large_blocks(self) -> bool:
-        return (self.block_sizes.measures["largest"] or 0) > SMALL_BLOCK
-
     def _rarest_first(self, source: DataFrame) -> DataFrame:
         """Described source rows whose `source_tokens` are those with a block, smallest first."""
         keys = _describe_source(source)
         words = keys.withColumn("token", F.explode("source_tokens"))
-        return (
-            balanced_join(words, self.block_sizes, _BLOCK)
+        ordered = (
+            balanced_join(words, self._blocks.select(*_BLOCK, "count"), _BLOCK)
             .groupBy(*keys.drop("source_tokens").columns)
             .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS source_tokens"))
         )
+        return _spread_rows(materialize(ordered)) if self._has_large_blocks else ordered
+
+    def _at_least(self, keys: DataFrame, floor: float, source_columns: list[str]) -> DataFrame:
+        pairs = self._reaching_floor(keys.withColumn("floor", F.lit(floor)), source_columns)
+        return pairs.where(comparable("score") >= floor)
 
     def _join(self, probes: DataFrame) -> DataFrame:
         shared = F.expr("1 + array_size(array_intersect(registry_tokens, later_tokens))")
@@ -168,9 +164,12 @@ def _describe(rows: DataFrame, side: str) -> DataFrame:
     )
 
 
+def _spread_rows(source: DataFrame) -> DataFrame:
+    return spread(source, "source_name" if "source_name" in source.columns else "source_key")
+
+
 def _describe_source(source: DataFrame) -> DataFrame:
-    identity = "source_name" if "source_name" in source.columns else "source_key"
-    described = _describe(spread(source, identity), "source")
+    described = _describe(_spread_rows(source), "source")
     return described.withColumn("n_tokens", F.array_size("source_tokens"))
 
 

@@ -23,19 +23,15 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def subfolders_with(self, file_pattern: str) -> list[str]:
-        """Sorted names of the direct subfolders that hold a file matching the glob pattern."""
-        found = self._system.globStatus(self._make_path(self._path, f"*/{file_pattern}")) or []
-        return sorted({status.getPath().getParent().getName() for status in found})
-
-    def subfolders(self, pattern: str) -> list[str]:
-        """Sorted names of the direct children that match the glob pattern."""
+    def glob(self, pattern: str) -> list[list[str]]:
+        """The sorted paths below the folder that match the pattern, each as its segments."""
         found = self._system.globStatus(self._make_path(self._path, pattern)) or []
-        return sorted(status.getPath().getName() for status in found)
+        depth = pattern.count("/") + 1
+        return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
 
     def touch(self, relative_path: str) -> None:
-        """Write an empty file."""
-        self._system.create(self._make_path(self._path, relative_path), True).close()
+        """Write a new, empty file."""
+        self._system.create(self._make_path(self._path, relative_path), False).close()
 
 
 class OwnFolder(Folder):

@@ -1,7 +1,8 @@
-"""Output tables as Parquet folders with fixed schemas.
+"""Output tables as Parquet folders with fixed schemas, for one writer at a time.
 
-Plain Parquet has no transactions, so each class is a folder convention that makes one kind of
-write safe to stop and repeat: replacing a table, replacing dates, appending or merging batches.
+Overwriting Parquet in place loses the table if the run stops half-way. Here every write goes to a
+new numbered folder, `part=00000007_...`, which counts once Spark has put `_SUCCESS` into it. The
+classes differ only in which of these folders make up the table. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -10,8 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from namesake.sources.filesystem import Folder
@@ -31,57 +31,56 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
+        self._dated_by = dated_by
         self._folder = Folder(spark, self.path)
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return conform(self.spark.range(0).limit(0), self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*self.schema.names)
-
+    def last_number(self) -> int:
+        """The highest number of a complete write, or -1."""
+        return max(self._parts(), default=-1)
 
-class _NumberedTable(_Table):
-    """Every write goes to a new numbered folder, which counts once Spark has marked it complete."""
+    def _parts(self) -> dict[int, str]:
+        """The folders of the complete writes by number, in ascending order."""
+        names = (name for name, _ in self._folder.glob("part=*/_SUCCESS"))
+        return {int(name.removeprefix("part=").split("_")[0]): name for name in names}
 
-    def _complete(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix("part=").split("_")[0]): f"{self.path}/{name}"
-            for name in self._folder.subfolders_with("_SUCCESS")
-            if name.startswith("part=")
-        }
+    @staticmethod
+    def _new_part(number: int) -> str:
+        return f"part={number:08d}_{uuid.uuid4().hex[:8]}"
 
-    def _write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        path = f"{self.path}/part={number:08d}_{uuid.uuid4().hex[:8]}"
+    def _write(self, part: str, rows: DataFrame) -> None:
         rows = conform(rows, self.schema)
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+        if self._dated_by:
+            # Gathers a small date into one file, and still splits a large one over many tasks.
+            rows = rows.hint("rebalance", self._dated_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
-        return path
+        writer.parquet(f"{self.path}/{part}", mode="append", partitionBy=self._dated_by)
 
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return conform(self.spark.range(0).limit(0), self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(self.schema.names)
 
-class VersionedTable(_NumberedTable):
-    """A table that is replaced whole, by one writer at a time.
 
-    Readers see the newest complete version, so a write that stops half-way changes nothing, and
-    new contents may be computed from the current ones. Older versions are kept.
-    """
+class VersionedTable(_Table):
+    """A table that is replaced whole: its contents are those of the last complete write."""
 
     def exists(self) -> bool:
-        return bool(self._complete())
+        return bool(self._parts())
 
     def read(self) -> DataFrame:
         """The current contents; no rows if the table was never written."""
-        versions = self._complete()
-        return self._scan([versions[max(versions)]] if versions else [])
+        return self._scan(list(self._parts().values())[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store `rows` as the new contents and return them as read back."""
-        return self._scan([self._write(max(self._complete(), default=0) + 1, rows)])
+        """Store `rows`, which may derive from the current contents, and return them as read back."""
+        part = self._new_part(self.last_number() + 1)
+        self._write(part, rows)
+        return self._scan([part])
 
     def ensure(self, initial: DataFrame | None = None) -> DataFrame:
         """Create the table, empty or with `initial` rows, unless it exists; return its contents."""
@@ -90,29 +89,45 @@ class VersionedTable(_NumberedTable):
         return self.replace(self.read() if initial is None else initial)
 
 
-class BatchTable(_NumberedTable):
-    """A table that grows by numbered batches. Appending a batch again does nothing."""
+class DatedTable(_Table):
+    """A table with one copy per date: that of the last complete write to cover the date."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ):
-        super().__init__(spark, path, schema)
-        self._partition_by = partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str = "snapshot_dt"):
+        super().__init__(spark, path, schema, dated_by)
+
+    def folders(self) -> dict[date, str]:
+        """The folder of each date's current copy, relative to the table."""
+        complete = set(self._parts().values())
+        return {
+            date.fromisoformat(dated.partition("=")[2]): f"{part}/{dated}"
+            for part, dated in self._folder.glob(f"part=*/{self._dated_by}=*")
+            if part in complete
+        }
+
+    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of some dates, for which no other date's files are touched."""
+        folders = self.folders()
+        wanted = folders.keys() if dates is None else folders.keys() & set(dates)
+        return self._scan([folders[day] for day in sorted(wanted)])
+
+    def replace(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
+        """Replace the dates in `rows`, all at once. Dates in `covering` without rows are emptied."""
+        part = self._new_part(self.last_number() + 1)
+        for day in self.folders().keys() & set(covering):
+            self._folder.touch(f"{part}/{self._dated_by}={day}/_REPLACES")
+        self._write(part, rows)
 
-    def batch_ids(self) -> list[int]:
-        return sorted(self._complete())
 
-    def last_batch_id(self) -> int:
-        """The highest id of a complete batch, or -1."""
-        return max(self._complete(), default=-1)
+class BatchTable(_Table):
+    """A table that grows by numbered batches. Appending a batch again does nothing."""
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        if batch_id not in self._complete():
-            self._write(batch_id, rows, self._partition_by)
+        if not self._folder.glob(f"part={batch_id:08d}_*/_SUCCESS"):
+            self._write(self._new_part(batch_id), rows)
 
     def read(self, wanted: Callable[[int], bool] = lambda batch_id: True) -> DataFrame:
         """The rows of all complete batches, or of those whose id is `wanted`."""
-        return self._scan([path for n, path in self._complete().items() if wanted(n)])
+        return self._scan([part for batch_id, part in self._parts().items() if wanted(batch_id)])
 
 
 class MergedTable:
@@ -136,65 +151,20 @@ class MergedTable:
         self._merge = merge
         self._compact_every = compact_every
 
+    def last_number(self) -> int:
+        """The highest id of a stored batch, or -1."""
+        return self._changes.last_number()
+
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Merge in the newest batch. Doing so again with the same id does nothing."""
         self._changes.append(batch_id, self._merge(rows))
-        if (batch_id + 1) % self._compact_every == 0:
-            self._states.append(batch_id, self.read(through=batch_id))
+        if batch_id - self._states.last_number() >= self._compact_every:
+            self._states.append(batch_id, self.read())
 
-    def read(self, through: float = float("inf")) -> DataFrame:
-        """The merged contents, now or as they were after batch `through`."""
-        compacted = max((n for n in self._states.batch_ids() if n <= through), default=-1)
-        rows = self._changes.read(lambda n: compacted < n <= through)
+    def read(self) -> DataFrame:
+        """The merged contents."""
+        compacted = self._states.last_number()
+        rows = self._changes.read(lambda n: n > compacted)
         if compacted >= 0:
             rows = rows.unionByName(self._states.read(lambda n: n == compacted))
         return conform(self._merge(rows), self._changes.schema)
-
-
-class DatedTable(_Table):
-    """A table partitioned by a date column. A write replaces its own dates and keeps the others."""
-
-    _SEAL = "_SEALED"
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, column: str = "snapshot_dt"):
-        super().__init__(spark, path, schema)
-        self.column = column
-
-    def dates(self) -> list[date]:
-        return _dates_of(self._folder.subfolders(f"{self.column}=*"))
-
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of some dates, for which no other date's files are touched."""
-        if dates is None:
-            return self._scan([self.path] if self._folder.exists() else [])
-        return self._scan([self._path_of(day) for day in sorted({*dates} & {*self.dates()})])
-
-    def replace(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
-        """Replace the dates in `rows`. Dates in `covering` that now have no rows are emptied."""
-        covered = set(covering)
-        stored_before = covered & set(self.dates()) if covered else set()
-        written = Observation()
-        (
-            conform(rows, self.schema)
-            .hint("rebalance", self.column)
-            .observe(written, F.collect_set(self.column).alias("dates"))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy=self.column)
-        )
-        if stored_before:
-            for day in stored_before - set(written.get["dates"]):
-                self._scan([]).drop(self.column).write.parquet(self._path_of(day), "overwrite")
-
-    def seal(self, dates: Iterable[date]) -> None:
-        """Mark dates as completely written. Replacing a date takes its mark away."""
-        for day in dates:
-            self._folder.touch(f"{self.column}={day}/{self._SEAL}")
-
-    def sealed_dates(self) -> list[date]:
-        return _dates_of(self._folder.subfolders_with(self._SEAL))
-
-    def _path_of(self, day: date) -> str:
-        return f"{self.path}/{self.column}={day}"
-
-
-def _dates_of(partition_names: Iterable[str]) -> list[date]:
-    return [date.fromisoformat(name.partition("=")[2]) for name in partition_names]

@@ -12,7 +12,6 @@ from namesake.functions.dates import utc_date
 from namesake.operators.cascade import Cascade
 from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
 from namesake.operators.two_pass import TwoPassMatcher, with_addresses
-from namesake.plans.staging import materialize
 from namesake.sources.stores import BatchTable, MergedTable
 from namesake.streaming.base import StreamJob
 
@@ -133,7 +132,7 @@ class ReviewFeeder(StreamJob):
         self._seen.append(batch_id, self._stopwords.with_key(unseen, "source_name", "source_key"))
 
         new_names = self._seen.read(lambda n: n == batch_id)
-        decided = materialize(self._cascade.decide(new_names, self._overrides))
+        decided = self._cascade.best(new_names, self._overrides)
         self.accepted.append(batch_id, decided.where(self._cascade.is_accepted()))
         self.queue.append(batch_id, decided.where(~self._cascade.is_accepted()))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from namesake import schemas
 from namesake.operators.ingest import parse_workbooks
 from namesake.operators.registry import clean_registry
-from namesake.plans.layout import spread_scan
+from namesake.plans.layout import side_by_side, spread_scan
 from namesake.sources.stores import BatchTable, MergedTable
 from namesake.sources.workbooks import XLSX_ONLY
 from namesake.streaming.base import StreamJob
@@ -30,7 +30,7 @@ class WorkbookLoader(StreamJob):
         super().__init__(spark, inbox, folder)
         self._formats = formats
         self._registry = BatchTable(
-            spark, f"{folder}/registry", schemas.INGESTED_REGISTRY, partition_by=["snapshot_dt"]
+            spark, f"{folder}/registry", schemas.INGESTED_REGISTRY, dated_by="snapshot_dt"
         )
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", schemas.QUARANTINE)
 
@@ -39,8 +39,11 @@ class WorkbookLoader(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_workbooks(spread_scan(batch, "file_id"), self._formats)
-        self.quarantine.append(batch_id, parsed.unreadable)
-        self._registry.append(batch_id, parsed.rows)
+        side_by_side(
+            self.spark,
+            lambda: self.quarantine.append(batch_id, parsed.unreadable),
+            lambda: self._registry.append(batch_id, parsed.rows),
+        )
 
     def result(self) -> DataFrame:
         return self._registry.read()

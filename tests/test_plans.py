@@ -79,10 +79,12 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, either_meth
     assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, {*groups.values()}))
 
 
-def test_nearest_seeds_bracket_ties(spark):
+@pytest.mark.parametrize("edges_per_task", [1000, 5], ids=["within_tasks", "by_layers"])
+def test_nearest_seeds_bracket_ties(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", edges_per_task)
     links = frame(spark, ["ab", "cb", "cd", "de", "cf", "xy", "ab"], "one string, other string")
     seeds = frame(spark, "aez", "node string")
-    found = graph.nearest_seeds(seeds, links).select("node", "lowest_seed", "highest_seed", "hops")
+    found = graph.nearest_seeds(seeds, links)
     hops = {"aaa": 0, "eee": 0, "zzz": 0, "baa": 1, "dee": 1, "cae": 2, "fae": 3}
     assert_same_rows(found, [(*nodes, n) for nodes, n in hops.items()])
 

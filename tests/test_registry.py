@@ -1,7 +1,5 @@
 """Cleaning the registry, and storing its copies and its history."""
 
-from datetime import date
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,13 +59,14 @@ def test_backfill_skips_finished_dates_and_redoes_a_half_written_one(spark, inpu
     table = snapshot_table(spark, target)
     assert backfill_snapshots(raw, target, max_dates=2) == list(LOADS[:2])
     table.replace(on_date(inputs.all_loads, LOADS[2]).limit(3))
+    max(tmp_path.glob("*/_SUCCESS")).unlink()
 
     assert backfill_snapshots(raw, target, dates_per_write=1) == list(LOADS[2:])
     assert backfill_snapshots(raw, target) == []
-    older_files = set(tmp_path.glob(f"snapshot_dt={LOADS[0]}/*"))
+    before = table.folders()
     assert backfill_snapshots(raw, target, reload=LOADS[-1:]) == [LOADS[-1]]
 
-    assert set(tmp_path.glob(f"snapshot_dt={LOADS[0]}/*")) == older_files
+    assert [day for day, folder in table.folders().items() if folder != before[day]] == [LOADS[-1]]
     assert_same_rows(table.read(), inputs.all_loads.collect())
     assert all(str(LOADS[1]) in path for path in table.read([LOADS[1]]).inputFiles())
 
@@ -86,8 +85,7 @@ def test_history_is_the_same_built_at_once_or_load_by_load(inputs, odd_dir, tmp_
     assert_same_rows(update_history(newest, target), expected)
 
 
-def test_auditing_again_doubles_no_rows(spark, inputs, tmp_path):
+def test_auditing_again_doubles_no_rows(inputs, tmp_path):
     first = record_load_audit(inputs.raw_registry, inputs.records, str(tmp_path)).collect()
     assert {"missing", "shrunk"} <= {row.alert for row in first}
-    record_load_audit(inputs.raw_registry, inputs.records, str(tmp_path))
-    assert spark.read.parquet(str(tmp_path)).count() == len(first)
+    assert_same_rows(record_load_audit(inputs.raw_registry, inputs.records, str(tmp_path)), first)

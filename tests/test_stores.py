@@ -23,7 +23,7 @@ def test_a_stopped_replacement_leaves_the_earlier_table(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.replace(spark.range(100).selectExpr("IF(id = 99, raise_error('stopped'), id) AS id"))
     # A run that was killed leaves its files behind, without the mark of completion.
-    killed = tmp_path / "part=00000002_killed"
+    killed = tmp_path / "part=00000001_killed"
     spark.range(100).write.parquet(str(killed))
     (killed / "_SUCCESS").unlink()
     assert_same_rows(table.read(), [(0,), (1,)])
