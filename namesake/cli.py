@@ -6,6 +6,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -44,6 +45,7 @@ _OPTIONS = {
     "--quarantine": dict(required=True, help="folder for rejected input"),
     "--rules": dict(required=True, help="folder of the stopword and override tables"),
     "--files": dict(required=True, help="folder of workbook files"),
+    "--registry": dict(help="folder of a loaded registry, to use in place of registry_rows"),
     "--mapping": dict(required=True, help="folder of a published mapping table"),
     "--run-date": dict(type=date.fromisoformat, help="YYYY-MM-DD; today in UTC by default"),
     "--dates": dict(type=date.fromisoformat, nargs="+", required=True, help="YYYY-MM-DD"),
@@ -55,11 +57,13 @@ _OPTIONS = {
     "--url": dict(required=True, help="JDBC url"),
     "--properties": dict(type=Path, help="JSON file of JDBC properties, such as the login"),
     "--table": dict(required=True, help="database table"),
+    "--text-type": dict(default="VARCHAR", help="type of text columns, such as NVARCHAR"),
     "--column": dict(default="source_name", help="column of the names (%(default)s)"),
     "--split-by": dict(help="integer column by which to read in parallel"),
     "--inbox": dict(required=True, help="folder in which Parquet files land"),
     "--interval": dict(help="such as '1 minute'; without it, stop after the files that are there"),
 }
+_MATCHING = ("--data", "--registry", "--category")
 _STREAM = ("--inbox", "--target", "--interval")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -154,16 +158,18 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     registry.record_load_audit(inputs.raw_registry, inputs.records, args.target, args.category)
 
 
-@_command("--data", "--target", "--run-date", "--category")
+@_command(*_MATCHING, "--target", "--run-date")
 def map_names(spark: SparkSession, args: Namespace) -> None:
     """Replace the name-to-address table, matching by exact name and then by key."""
-    inputs = Inputs(spark, args.data, args.category)
+    inputs = _matching_inputs(spark, args)
     mapping.publish_mapping(
         inputs.records, inputs.eligible, inputs.aliases, args.target, args.run_date
     )
 
 
-@_command("--data", "--archive", "--quarantine", "--target", "--run-date", "--formats", "--category")
+@_command(
+    "--data", "--archive", "--quarantine", "--target", "--run-date", "--formats", "--category"
+)
 def map_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Replace the name-to-address table, starting from the raw downloads."""
     inputs = Inputs(spark, args.data)
@@ -180,19 +186,19 @@ def map_workbooks(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("--data", "--target", "--run-date", "--category")
+@_command(*_MATCHING, "--target", "--run-date")
 def merge_mapping(spark: SparkSession, args: Namespace) -> None:
     """Merge today's matches into a stored mapping, keeping the dates of unchanged rows."""
-    inputs = Inputs(spark, args.data, args.category)
+    inputs = _matching_inputs(spark, args)
     mapping.merge_into_mapping(
         inputs.records, inputs.eligible, inputs.aliases, args.target, args.run_date
     )
 
 
-@_command("--data", "--rules", "--target", "--threshold", "--category")
+@_command(*_MATCHING, "--rules", "--target", "--threshold")
 def match(spark: SparkSession, args: Namespace) -> None:
     """Run the scored cascade, and store its matches and its review queue."""
-    inputs = Inputs(spark, args.data, args.category)
+    inputs = _matching_inputs(spark, args)
     cascade.run_cascade(
         inputs.records,
         inputs.strictly_eligible,
@@ -204,15 +210,14 @@ def match(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("--mapping", "--quarantine", "--url", "--properties", "--table")
+@_command("--mapping", "--quarantine", "--url", "--properties", "--table", "--text-type")
 def publish_database(spark: SparkSession, args: Namespace) -> None:
     """Recreate a database table with a published mapping."""
     published = mapping.mapping_table(spark, args.mapping)
     if not published.exists():
         raise FileNotFoundError(f"No mapping is published in {args.mapping}.")
-    database.publish_to_database(
-        published.read(), args.table, args.quarantine, _database(spark, args)
-    )
+    destination = replace(_database(spark, args), text_type=args.text_type)
+    database.publish_to_database(published.read(), args.table, args.quarantine, destination)
 
 
 @_command("--url", "--properties", "--table", "--column", "--split-by", "--output")
@@ -278,24 +283,24 @@ def stream_names(spark: SparkSession, args: Namespace) -> None:
     NameTracker(spark, args.inbox, args.target).run(args.interval)
 
 
-@_command(*_STREAM, "--data", "--category")
+@_command(*_STREAM, *_MATCHING)
 def stream_addresses(spark: SparkSession, args: Namespace) -> None:
     """Attach addresses to records as they land."""
-    matcher = Inputs(spark, args.data, args.category).two_pass
+    matcher = _matching_inputs(spark, args).two_pass
     RecordEnricher(spark, args.inbox, args.target, matcher).run(args.interval)
 
 
-@_command(*_STREAM, "--data", "--category")
+@_command(*_STREAM, *_MATCHING)
 def stream_match_rate(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily share of matched records per office."""
-    matcher = Inputs(spark, args.data, args.category).two_pass
+    matcher = _matching_inputs(spark, args).two_pass
     MatchRateMonitor(spark, args.inbox, args.target, matcher).run(args.interval)
 
 
-@_command(*_STREAM, "--data", "--threshold", "--category")
+@_command(*_STREAM, *_MATCHING, "--threshold")
 def stream_review(spark: SparkSession, args: Namespace) -> None:
     """Run the cascade on new names as records land, and queue the weak matches."""
-    inputs = Inputs(spark, args.data, args.category)
+    inputs = _matching_inputs(spark, args)
     matcher = Cascade(materialize(inputs.companies), Scoring(threshold=args.threshold))
     job = ReviewFeeder(spark, args.inbox, args.target, matcher, inputs.stopwords, inputs.overrides)
     job.run(args.interval)
@@ -308,6 +313,15 @@ def stream_edits(spark: SparkSession, args: Namespace) -> None:
     ManualEditor(spark, args.inbox, args.target, initial).run(args.interval)
 
 
+def _matching_inputs(spark: SparkSession, args: Namespace) -> Inputs:
+    if not args.registry:
+        return Inputs(spark, args.data, args.category)
+    table = registry.registry_table(spark, args.registry)
+    if not (dates := table.folders()):
+        raise FileNotFoundError(f"No registry is loaded in {args.registry}.")
+    return Inputs(spark, args.data, args.category, table.read([max(dates)]))
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
     return Database(spark, args.url, properties)

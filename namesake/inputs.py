@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
@@ -13,17 +14,20 @@ from namesake.operators.cascade import Cascade
 from namesake.operators.two_pass import TwoPassMatcher
 from namesake.plans.layout import spread_scan
 from namesake.plans.staging import materialize
+from namesake.schemas import SHEET_ORDER
 from namesake.sources.filesystem import Folder
 from namesake.sources.tables import read_table, table_path
 
 
+@dataclass
 class Inputs:
     """The tables in `data_dir`. Each view is built when it is first used, and only once."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, category: str = registry.CATEGORY):
-        self.spark = spark
-        self.data_dir = data_dir
-        self.category = category
+    spark: SparkSession
+    data_dir: str
+    category: str = registry.CATEGORY
+    # Clean, dated rows to match against in place of the folder's own `registry_rows`.
+    loaded_registry: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -34,7 +38,7 @@ class Inputs:
         return self.table(name) if present else None
 
     def spread_table(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, spread over the cluster if it has few splits."""
+        """A table whose rows are costly to process, spread out if it has few splits."""
         table = self.table(name)
         return spread_scan(table, *table.columns[:2])
 
@@ -62,6 +66,8 @@ class Inputs:
     @cached_property
     def all_loads(self) -> DataFrame:
         """The clean rows of every load."""
+        if self.loaded_registry is not None:
+            return self.loaded_registry
         return registry.clean_registry(self.raw_registry)
 
     @cached_property
@@ -72,8 +78,7 @@ class Inputs:
     @cached_property
     def eligible_in_all_loads(self) -> DataFrame:
         """The clean rows of every load whose type mentions the category."""
-        rows = registry.clean_registry(self.spread_table("registry_rows"))
-        return registry.eligible(rows, self.category)
+        return spread_scan(registry.eligible(self.all_loads, self.category), *SHEET_ORDER)
 
     @cached_property
     def eligible(self) -> DataFrame:

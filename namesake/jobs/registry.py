@@ -51,7 +51,8 @@ def snapshot_table(spark: SparkSession, target: str) -> DatedTable:
 
 def quarantine_downloads(decoded: DecodedWorkbooks, quarantine: str) -> None:
     """List the downloads that could not be read, with their reasons, in the table `unreadable`."""
-    _list_findings(decoded.unreadable, f"{quarantine}/unreadable", schemas.QUARANTINE, decoded.dates)
+    path = f"{quarantine}/unreadable"
+    _list_findings(decoded.unreadable, path, schemas.QUARANTINE, decoded.dates)
 
 
 def ingest_workbooks(
@@ -166,22 +167,41 @@ def update_history(raw_rows: DataFrame, target: str) -> DataFrame:
     """Bring the stored history of every insurer up to date with the given loads, and return it.
 
     A new table is built from all loads at once. An existing one takes the loads from its last
-    merged date on, so giving it that load again is harmless and older loads are ignored.
+    merged date on, so giving it that load again is harmless and older loads are ignored. A merge
+    writes only the periods that are open or that it closes.
     """
-    table = VersionedTable(raw_rows.sparkSession, target, _HISTORY)
+    table = _history_table(raw_rows.sparkSession, target)
     dates = snapshot_dates(raw_rows)
     entries = insurer_entries(clean_registry(raw_rows))
-    history = table.read()
-    merged = history.select("merged_dt").first()
 
-    if merged is None and dates:
-        built = periods(entries, "naic", dates)
-        history = table.replace(built.withColumn("merged_dt", F.lit(dates[-1])))
-    elif merged is not None:
-        for day in (day for day in dates if day >= merged.merged_dt):
-            extended = extend_periods(history.drop("merged_dt"), on_date(entries, day), "naic", day)
-            history = table.replace(extended.withColumn("merged_dt", F.lit(day)))
-    return history.drop("merged_dt")
+    def store(history: DataFrame, day: date) -> None:
+        table.replace(history.withColumn("merged_dt", F.lit(day)), covering=[day])
+
+    if merged := max(table.folders(), default=None):
+        for day in [day for day in dates if day >= merged]:
+            last_merge = table.read([merged]).drop("merged_dt")
+            base = last_merge if day == merged else last_merge.where("valid_to IS NULL")
+            store(extend_periods(base, on_date(entries, day), "naic", day), day)
+            merged = day
+    elif dates:
+        store(periods(entries, "naic", dates), dates[-1])
+    return read_history(table.spark, target)
+
+
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    """The periods that any merge closed, and those that the last one left open."""
+    table = _history_table(spark, target)
+    is_last_merge = F.col("merged_dt") == max(table.folders(), default=None)
+    return table.read().where(F.isnotnull("valid_to") | is_last_merge).drop("merged_dt")
+
+
+def _history_table(spark: SparkSession, target: str) -> DatedTable:
+    return DatedTable(spark, target, _HISTORY, dated_by="merged_dt")
+
+
+def audit_table(spark: SparkSession, target: str) -> DatedTable:
+    """The table that `record_load_audit` writes."""
+    return DatedTable(spark, target, _AUDIT)
 
 
 def record_load_audit(
@@ -189,6 +209,6 @@ def record_load_audit(
 ) -> DataFrame:
     """Store an audit row per publisher and load, replacing earlier audits of the same loads."""
     dates = snapshot_dates(raw_rows)
-    table = DatedTable(raw_rows.sparkSession, target, _AUDIT)
+    table = audit_table(raw_rows.sparkSession, target)
     table.replace(audit_loads(clean_registry(raw_rows), source_names(records), dates, category))
     return table.read(dates)

@@ -57,7 +57,8 @@ def load_override_requests(
     stored = table.ensure()
     new = requests.join(stored, ["request_id", "source_key"], "anti")
     is_valid = F.array_size("violations") == 0
-    checked = stage(with_violations(new, stored, OVERRIDE_CONSTRAINTS), n_valid=F.count_if(is_valid))
+    violations = with_violations(new, stored, OVERRIDE_CONSTRAINTS)
+    checked = stage(violations, n_valid=F.count_if(is_valid))
     n_valid = checked.measures["n_valid"]
     log.info("Override requests: %d valid, %d rejected.", n_valid, checked.n_rows - n_valid)
 

@@ -19,9 +19,11 @@ def mine_abbreviations(labels: DataFrame, min_pairs: int = 2) -> DataFrame:
     share among all expansions of the short one. One dropped letter is a typo, not an abbreviation.
     """
     short, long = F.col("short_token"), F.col("long_token")
-    abbreviates = F.expr(
-        "length(short_token) + 2 <= length(long_token) AND left(short_token, 1) = left(long_token, 1)"
-    ) & is_subsequence(short, long)
+    abbreviates = (
+        (F.length(short) + 2 <= F.length(long))
+        & (F.substring(short, 1, 1) == F.substring(long, 1, 1))
+        & is_subsequence(short, long)
+    )
     support = materialize(
         labels.where("is_match")
         .withColumn("typed", once(tokens(name_canonical("source_name"))))
@@ -29,7 +31,8 @@ def mine_abbreviations(labels: DataFrame, min_pairs: int = 2) -> DataFrame:
         .where("array_size(typed) = array_size(listed) AND typed != listed")
         .select("typed", "listed")
         .distinct()
-        .selectExpr("inline(array_distinct(arrays_zip(typed, listed))) AS (short_token, long_token)")
+        .selectExpr("inline(array_distinct(arrays_zip(typed, listed)))")
+        .toDF("short_token", "long_token")
         .where(abbreviates)
         .groupBy(short, long)
         .agg(F.expr("count(*) AS n_pairs"))

@@ -74,7 +74,8 @@ def fit_linkage(levels: DataFrame) -> LinkageModel:
     patterns, counts = table[:, :-1].T, table[:, -1]
 
     def level_shares(weights: np.ndarray) -> np.ndarray:
-        totals = np.array([np.bincount(row, weights, _N_LEVELS) for row in patterns]) + _PSEUDO_COUNT
+        totals = np.array([np.bincount(row, weights, _N_LEVELS) for row in patterns], float)
+        totals += _PSEUDO_COUNT
         return totals / totals.sum(axis=1, keepdims=True)
 
     def likelihood(shares: np.ndarray) -> np.ndarray:

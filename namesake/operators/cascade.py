@@ -68,8 +68,8 @@ class Cascade:
         """
         gap = self.scoring.max_length_gap
         in_reach = (
-            self.registry.selectExpr("left(registry_key, 1) AS initial", "length(registry_key) AS n")
-            .groupBy("initial", "n")
+            self.registry.selectExpr("left(registry_key, 1) AS initial", "registry_key")
+            .groupBy("initial", F.length("registry_key").alias("n"))
             .count()
             .selectExpr("initial", "count", f"explode(sequence(n - {gap}, n + {gap})) AS length")
             .groupBy("initial", "length")
@@ -82,7 +82,8 @@ class Cascade:
         return counted.select(*source.columns, "n_candidates").fillna(0, "n_candidates")
 
     def candidate_preview(self, source: DataFrame, n: int = 5) -> DataFrame:
-        """The first `n` candidate pairs by name, which all belong to the first `n` names with any."""
+        """The first `n` candidate pairs by name; only the first `n` names with any are joined."""
+        gap = self.scoring.max_length_gap
         first_names = (
             self.candidate_counts(source)
             .where("n_candidates > 0")
@@ -93,7 +94,7 @@ class Cascade:
         registry = self.registry.selectExpr("*", "left(registry_key, 1) AS initial")
         return (
             balanced_join(registry, first_names, "initial")
-            .where(f"abs(length(source_key) - length(registry_key)) <= {self.scoring.max_length_gap}")
+            .where(f"abs(length(source_key) - length(registry_key)) <= {gap}")
             .select("source_name", "registry_name", "source_key", "registry_key")
             .orderBy("source_name", "registry_name")
             .limit(n)

@@ -88,7 +88,9 @@ def extend_periods(history: DataFrame, entries: DataFrame, key: str, day: date)
     before = history.where(F.col("valid_from") < today).withColumn(
         "valid_to", F.nullif("valid_to", today)
     )
-    current = before.where("valid_to IS NULL").select(key, "valid_from", F.struct(*fields).alias("old"))
+    current = before.where("valid_to IS NULL").select(
+        key, "valid_from", F.struct(*fields).alias("old")
+    )
     differs = F.expr("NOT old <=> new")
     old_and_new = F.stack(
         F.lit(2),
@@ -126,10 +128,9 @@ def former_names(clean_rows: DataFrame, latest: date | None, source: DataFrame)
         .join(current, "naic")
     )
     usage = names_per_key(source, "source_key", "former_key", "n_source_names")
-    return (
-        balanced_join(given_up, usage, "former_key", "left")
-        .select("naic", "former_key", "former_name", "current_name", "last_listed", "n_source_names")
-        .fillna(0, "n_source_names")
+    counted = balanced_join(given_up, usage, "former_key", "left").fillna(0, "n_source_names")
+    return counted.select(
+        "naic", "former_key", "former_name", "current_name", "last_listed", "n_source_names"
     )
 
 

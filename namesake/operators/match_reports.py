@@ -21,6 +21,8 @@ from namesake.similarity.tokens import TokenIndex
 _SKETCH_BITS = 14
 # Quantiles are off by at most one in this many ranks.
 _QUANTILE_ACCURACY = 10_000
+# The levels of a cube over office and month, by grouping id.
+_GRAINS = ["office_month", "office", "month", "total"]
 
 
 def unmatched_names(source: DataFrame, cascade: Cascade, all_companies: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def unmatched_names(source: DataFrame, cascade: Cascade, all_companies: DataFram
 def review_suggestions(
     source: DataFrame, cascade: Cascade, registry_rows: DataFrame, n: int = 3
 ) -> DataFrame:
-    """For each source row whose best match is weak, its `n` best candidates with their addresses."""
+    """For each name whose best match is weak, its `n` best candidates with their addresses."""
     best_score = F.max(comparable("score")).over(Window.partitionBy("source_key"))
     weak = (
         cascade.leading_fuzzy_pairs(source, n)
@@ -147,7 +149,7 @@ def spelling_variety(records: DataFrame) -> DataFrame:
     return (
         sketches.cube("office", "received_month")
         .agg(
-            F.expr("array('office_month', 'office', 'month', 'total')[int(grouping_id())] AS grain"),
+            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
             F.hll_sketch_estimate(F.hll_union_agg("names")).alias("n_names"),
             F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("n_keys"),
         )

@@ -21,6 +21,8 @@ ship_with_tasks(__name__)
 # The number of edges that one task holds in memory.
 EDGES_PER_TASK = 1_000_000
 
+_NEAREST_SEEDS = "node string, lowest_seed string, highest_seed string, hops int"
+
 
 def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> DataFrame:
     """Add `component`, an opaque id shared by the nodes that chains of links connect.
@@ -77,7 +79,7 @@ def nearest_seeds(seeds: DataFrame, links: DataFrame) -> DataFrame:
     found = (
         small.repartition(_task_count(labelled, all_cores=True), "component")
         .select("node", "neighbour")
-        .mapInArrow(_search_partition, "node string, lowest_seed string, highest_seed string, hops int")
+        .mapInArrow(_search_partition, _NEAREST_SEEDS)
     )
     if not large.n_rows:
         return found

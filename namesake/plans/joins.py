@@ -48,7 +48,7 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "i
 def block_sizes(left: DataFrame, right: DataFrame, block: Column) -> DataFrame:
     """Rows on each side per value of `block`: `block`, `n_left`, `n_right`."""
     block = block.alias("block")
-    sides = left.select(block, F.lit(True).alias("is_left")).union(right.select(block, F.lit(False)))
+    sides = left.select(block, F.expr("true AS is_left")).union(right.select(block, F.lit(False)))
     return sides.groupBy("block").agg(
         F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
     )

@@ -38,11 +38,10 @@ def spread_scan(table: DataFrame, *by: str) -> DataFrame:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at the same time, so that each fills the cores the others leave idle."""
+    """Run independent steps at once, so that each fills the cores that the others leave idle."""
+    with_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        runs = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        runs = [pool.submit(copy_context().run, with_job_group(step)) for step in steps]
     return [run.result() for run in runs]
 
 

@@ -91,7 +91,9 @@ def review_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best candidates of every queued name, with addresses and the records at stake."""
     inputs = Inputs(spark, data_dir)
     undecided = without_override(inputs.source, inputs.overrides)
-    suggestions = match_reports.review_suggestions(undecided, inputs.cascade, inputs.strictly_eligible)
+    suggestions = match_reports.review_suggestions(
+        undecided, inputs.cascade, inputs.strictly_eligible
+    )
     return suggestions.join(record_counts(inputs.records), "source_name")
 
 

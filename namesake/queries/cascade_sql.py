@@ -68,8 +68,9 @@ CANDIDATE_PREVIEW = f"""{CASCADE_STEPS}
     FROM candidates ORDER BY source_name, registry_name LIMIT 5"""
 
 TOP_SCORED = f"""{CASCADE_STEPS}
-    SELECT source_name, registry_name, score,
-           row_number() OVER (ORDER BY round(score, 9) DESC, source_name, registry_name)::INT AS place
+    SELECT source_name, registry_name, score, row_number() OVER (
+               ORDER BY round(score, 9) DESC, source_name, registry_name
+           )::INT AS place
     FROM fuzzy_pairs QUALIFY place <= 100000"""
 
 MAPPING_CASCADE = f"""{CASCADE_STEPS}

@@ -60,7 +60,8 @@ HEADER_PROMOTE = f"""
 
 CELL_DATE = rf"""
     WITH date_cells AS (
-        SELECT sheet_id, max(cells[2]) FILTER (row_idx = 3) AS raw_value FROM sheet_rows GROUP BY ALL
+        SELECT sheet_id, max(cells[2]) FILTER (row_idx = 3) AS raw_value
+        FROM sheet_rows GROUP BY ALL
     )
     SELECT sheet_id, raw_value, CAST(CASE
         WHEN text SIMILAR TO '\d{{4}}-\d\d-\d\d( \d\d:\d\d:\d\d)?'

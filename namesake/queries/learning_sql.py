@@ -49,7 +49,8 @@ BLOCKING_RECALL = f"""{_DECIDED}
 
 def _f1(subset: str) -> str:
     either = f"count(*) FILTER ({subset} AND accepted) + count(*) FILTER ({subset} AND is_match)"
-    return f"coalesce(2 * count(*) FILTER ({subset} AND accepted AND is_match) / nullif({either}, 0), 0)"
+    both = f"count(*) FILTER ({subset} AND accepted AND is_match)"
+    return f"coalesce(2 * {both} / nullif({either}, 0), 0)"
 
 
 BLEND_TUNING = f"""{_DECIDED}, trials AS (

@@ -87,7 +87,9 @@ def mapping_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         known_then = inputs.records.where(utc_date("received_at") < latest)
         registry = on_date(inputs.eligible_in_all_loads, previous)
         jobs.merge_into_mapping(known_then, registry, inputs.aliases, target, previous, "start")
-    return jobs.merge_into_mapping(inputs.records, inputs.eligible, inputs.aliases, target, RUN_DATE)
+    return jobs.merge_into_mapping(
+        inputs.records, inputs.eligible, inputs.aliases, target, RUN_DATE
+    )
 
 
 def mapping_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ MATCH_RAW = f"""
 
 _PAIRS_BY_LOAD = f"""
     WITH targets AS MATERIALIZED ({keyed(ALIAS_RESOLVE, "target", "target_key")}),
-    listed AS MATERIALIZED (FROM ({keyed(CLEAN_ROWS, "company", "company_key")}) WHERE {IN_CATEGORY}),
+    listed AS (FROM ({keyed(CLEAN_ROWS, "company", "company_key")}) WHERE {IN_CATEGORY}),
     pass1 AS (SELECT 1 AS pass, * FROM targets JOIN listed ON source_name = company),
     pass2 AS (SELECT 2 AS pass, * FROM targets JOIN listed ON target_key = company_key)
     FROM pass1 UNION ALL FROM pass2 ANTI JOIN pass1 USING (source_name, snapshot_dt)"""
@@ -73,7 +73,7 @@ MAPPING_RUN_COUNTS = f"""
     mapped AS (SELECT DISTINCT source_name, pass, tagged FROM pairs),
     remaining AS (FROM ({ALIAS_RESOLVE}) ANTI JOIN (FROM pairs WHERE pass = 1) USING (source_name))
     """ + " UNION ALL ".join(
-    f"SELECT '{measure}' AS measure, count(*) AS n FROM {rows}" for measure, rows in _COUNTED.items()
+    f"SELECT '{name}' AS measure, count(*) AS n FROM {rows}" for name, rows in _COUNTED.items()
 )
 
 RECORD_ADDRESS_ENRICH = f"""
@@ -94,12 +94,14 @@ MAPPING_INCREMENTAL_MERGE = f"""
         SELECT source_name, snapshot_dt, struct_pack(registry_name, {CONTACT}) AS fields
         FROM ({_MAPPING_BY_LOAD})
     ), earlier AS (
-        FROM by_load WHERE snapshot_dt = (SELECT max(previous_dt) FROM ({LOADS})) AND source_name IN (
+        FROM by_load
+        WHERE snapshot_dt = (SELECT max(previous_dt) FROM ({LOADS})) AND source_name IN (
             SELECT source_name FROM carrier_records WHERE {utc_date("received_at")} < {_LATEST_DATE}
         )
     ), later AS (FROM by_load WHERE snapshot_dt = {_LATEST_DATE})
     SELECT source_name, unnest(fields),
-           IF(outcome IN ('inserted', 'updated'), DATE '{RUN_DATE}', snapshot_dt) AS update_dt, outcome
+           IF(outcome IN ('inserted', 'updated'), DATE '{RUN_DATE}', snapshot_dt) AS update_dt,
+           outcome
     FROM (
         SELECT source_name, coalesce(later.fields, earlier.fields) AS fields, earlier.snapshot_dt,
                CASE WHEN earlier.snapshot_dt IS NULL THEN 'inserted'

@@ -75,5 +75,6 @@ MATCH_PROPAGATION = f"""
         SELECT DISTINCT other, r.anchor, r.hops + 1 FROM reached r JOIN links USING (k)
         ANTI JOIN recurring.reached seen ON seen.k = other AND seen.anchor = r.anchor
     )
-    SELECT DISTINCT ON (k) k AS source_key, min(anchor) AS anchor_key, hops, count(*) > 1 AS ambiguous
+    SELECT DISTINCT ON (k) k AS source_key, min(anchor) AS anchor_key, hops,
+           count(*) > 1 AS ambiguous
     FROM reached GROUP BY k, hops ORDER BY hops"""

@@ -20,7 +20,9 @@ REGISTRY_CLEAN = CLEAN_ROWS
 
 UPDATE_DATE_FILL = """
     SELECT file_id, row_idx, IF(filled, snapshot_dt, update_dt) AS update_dt, filled
-    FROM (SELECT *, count(update_dt) OVER (PARTITION BY file_id) = 0 AS filled FROM registry_rows)"""
+    FROM (
+        SELECT *, count(update_dt) OVER (PARTITION BY file_id) = 0 AS filled FROM registry_rows
+    )"""
 
 REGISTRY_ELIGIBLE = f"SELECT * EXCLUDE (snapshot_dt, publisher, update_dt) FROM ({ELIGIBLE_ROWS})"
 
@@ -55,7 +57,8 @@ LOAD_AUDIT = f"""
     SELECT *, CASE
         WHEN n_rows = 0 THEN 'missing' WHEN n_kept = 0 THEN 'no_category'
         WHEN n_matched = 0 THEN 'no_matches'
-        WHEN n_rows < lag(n_rows) OVER (PARTITION BY publisher ORDER BY snapshot_dt) / 2 THEN 'shrunk'
+        WHEN n_rows < lag(n_rows) OVER (PARTITION BY publisher ORDER BY snapshot_dt) / 2
+            THEN 'shrunk'
         END AS alert
     FROM counts"""
 
@@ -111,7 +114,8 @@ COMPANY_GROUPS = f"""
         SELECT company, company FROM listed
         UNION SELECT other, origin FROM reached JOIN links USING (company) WHERE origin < other
     )
-    SELECT company, min(origin) AS group_name, count(*) OVER (PARTITION BY min(origin)) AS n_companies
+    SELECT company, min(origin) AS group_name,
+           count(*) OVER (PARTITION BY min(origin)) AS n_companies
     FROM reached GROUP BY company"""
 
 _ENTRIES = f"""

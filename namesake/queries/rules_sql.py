@@ -52,7 +52,8 @@ ALIAS_AUDIT = f"""
     used AS (FROM won ANTI JOIN companies ON source_name = registry_name),
     matchable AS (FROM used SEMI JOIN companies ON own_key = registry_key),
     rules AS (
-        SELECT rule_id AS id, EXISTS (FROM companies WHERE registry_key = target_key) AS target_found
+        SELECT rule_id AS id,
+               EXISTS (FROM companies WHERE registry_key = target_key) AS target_found
         FROM ({keyed("FROM alias_rules", "target", "target_key")})
     )
     SELECT id AS rule_id, (SELECT count(*) FROM applications WHERE rule_id = id) AS n_applies,
@@ -95,7 +96,8 @@ OVERRIDE_UPSERT_REVIEWS = f"""
         SELECT DISTINCT ON (source_key) * FROM verdicts WHERE is_match
         ORDER BY reviewed_at DESC, label_id DESC
     ), written AS (
-        SELECT source_key, w.source_name, w.registry_name, true AS locked, reviewed_at AS updated_at,
+        SELECT source_key, w.source_name, w.registry_name, true AS locked,
+               reviewed_at AS updated_at,
                IF(o.source_key IS NULL, 'inserted', 'replaced') AS outcome
         FROM winners w LEFT JOIN name_overrides o USING (source_key)
         WHERE o.source_key IS NULL OR (NOT o.locked AND o.updated_at < reviewed_at)

@@ -54,7 +54,8 @@ def words(key: str) -> str:
 
 
 def trigrams(key: str) -> str:
-    runs = f"list_transform(range(1, length({key}) + 2), lambda i: substr('  ' || {key} || ' ', i, 3))"
+    padded = f"'  ' || {key} || ' '"
+    runs = f"list_transform(range(1, length({key}) + 2), lambda i: substr({padded}, i, 3))"
     return f"list_distinct({runs})"
 
 
@@ -65,7 +66,8 @@ def jaccard(one: str, other: str) -> str:
 
 def distance(one: str, other: str) -> str:
     """DuckDB counts bytes, so wide characters are first swapped for ones that no key holds."""
-    wide = f"array_to_string(list_distinct(regexp_extract_all({one} || {other}, '[^[:ascii:]]')), '')"
+    found = f"regexp_extract_all({one} || {other}, '[^[:ascii:]]')"
+    wide = f"array_to_string(list_distinct({found}), '')"
     spare = "'abcdefghijklmnopqrstuvwxyz.,/()[]:-&'"
     return f"levenshtein(translate({one}, {wide}, {spare}), translate({other}, {wide}, {spare}))"
 
@@ -108,7 +110,9 @@ def runs_of_equal_values(entries: str, key: str, fields: str) -> str:
         SELECT {key}, min(snapshot_dt) AS valid_from,
                last(next_dt ORDER BY snapshot_dt) AS valid_to, {fields}
         FROM (
-            SELECT *, load_no - row_number() OVER (PARTITION BY {key}, {fields} ORDER BY load_no) AS run
+            SELECT *, load_no - row_number() OVER (
+                PARTITION BY {key}, {fields} ORDER BY load_no
+            ) AS run
             FROM ({entries}) JOIN ({LOADS}) USING (snapshot_dt)
         )
         GROUP BY {key}, {fields}, run"""
@@ -131,7 +135,8 @@ NAMES = "SELECT DISTINCT source_name FROM carrier_records WHERE source_name IS N
 RECORD_COUNTS = """
     SELECT source_name, count(DISTINCT record_id) AS n_records
     FROM carrier_records WHERE source_name IS NOT NULL GROUP BY ALL"""
-_COMPANIES = f"SELECT DISTINCT company AS registry_name FROM ({ELIGIBLE_ROWS}) WHERE company NOTNULL"
+_COMPANIES = f"""
+    SELECT DISTINCT company AS registry_name FROM ({ELIGIBLE_ROWS}) WHERE company IS NOT NULL"""
 
 # Both sides under the built-in stopwords, and as the cascade stages them.
 KEYED_NAMES = keyed(NAMES, "source_name", "source_key")

@@ -26,6 +26,7 @@ SMALL_BLOCK = 256
 _SEEDS = 8
 # The floors that the search for the strongest pairs overall tries in turn.
 _FALLING_FLOORS = (0.6, 0.45, 0.35)
+_SCORE_BINS = 10_000
 
 _BLOCK = ["initial", "token"]
 
@@ -86,7 +87,7 @@ class TokenIndex:
             for floor in _FALLING_FLOORS:
                 found = stage(self._at_least(keys, floor, source.columns))
                 if found.n_rows >= n:
-                    return found.frame
+                    return _near_the_top(found.frame, n)
         return self.scored(source)
 
     def keys_with_candidates(self, source: DataFrame) -> DataFrame:
@@ -153,6 +154,17 @@ class TokenIndex:
         return self._scoring.blend(F.col("jaccard"), likeness)
 
 
+def _near_the_top(pairs: DataFrame, n: int) -> DataFrame:
+    """Keep the highest bins of a score histogram that together hold at least `n` pairs."""
+    score_bin = F.floor(comparable("score") * _SCORE_BINS)
+    remaining = n
+    for lowest_bin, count in sorted(pairs.groupBy(score_bin).count().collect(), reverse=True):
+        remaining -= count
+        if remaining <= 0:
+            return pairs.where(score_bin >= lowest_bin)
+    return pairs
+
+
 def _describe(rows: DataFrame, side: str) -> DataFrame:
     key = f"{side}_key"
     return rows.withColumns(

@@ -24,13 +24,14 @@ _MANIFEST = "file_id bigint, url string, fetched_at timestamp, file_name string"
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Write each row's `content` to its relative `file_name` from the executors; count them.
+    """Write each non-null `content` to its relative `file_name` from the executors; count them.
 
     A file gets its name only once it is whole, so a lost or repeated task leaves no partial one.
     """
     # Arrow knows S3 only under its plain scheme.
     uri = re.sub("^s3[an]:", "s3:", Folder(files.sparkSession, folder).uri)
-    counts = files.select("file_name", "content").mapInArrow(partial(_write, uri), "n bigint")
+    with_content = files.select("file_name", "content").dropna()
+    counts = with_content.mapInArrow(partial(_write, uri), "n bigint")
     return counts.agg(F.sum("n")).first()[0] or 0
 
 
@@ -39,7 +40,7 @@ def land_downloads(downloads: DataFrame, folder: str) -> None:
     named = downloads.withColumn(
         "file_name", F.expr("IF(length(content) > 0, concat(file_id, '.download'), NULL)")
     )
-    write_files(named.dropna(subset="file_name"), f"{folder}/files")
+    write_files(named, f"{folder}/files")
     _manifest(downloads.sparkSession, folder).replace(named)
 
 

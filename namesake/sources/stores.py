@@ -63,7 +63,8 @@ class _Table:
         if not folders:
             return conform(self.spark.range(0).limit(0), self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders)).select(self.schema.names)
+        paths = (f"{self.path}/{name}" for name in folders)
+        return reader.parquet(*paths).select(*self.schema.names)
 
 
 class VersionedTable(_Table):
@@ -77,7 +78,7 @@ class VersionedTable(_Table):
         return self._scan(list(self._parts().values())[-1:])
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store `rows`, which may derive from the current contents, and return them as read back."""
+        """Store `rows`, which may derive from the current contents; return them as read back."""
         part = self._new_part(self.last_number() + 1)
         self._write(part, rows)
         return self._scan([part])
@@ -111,7 +112,7 @@ class DatedTable(_Table):
         return self._scan([folders[day] for day in sorted(wanted)])
 
     def replace(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
-        """Replace the dates in `rows`, all at once. Dates in `covering` without rows are emptied."""
+        """Replace the dates in `rows` all at once. Dates in `covering` without rows are emptied."""
         part = self._new_part(self.last_number() + 1)
         for day in self.folders().keys() & set(covering):
             self._folder.touch(f"{part}/{self._dated_by}={day}/_REPLACES")

@@ -75,7 +75,7 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
 
 
 def _without_download(pages: DataFrame, slots: DataFrame) -> DataFrame:
-    """A window covers the end of one slot and the start of the next, so two times per slot decide."""
+    """A window is the end of one slot and the start of the next, so two times per slot decide."""
     probes = pages.selectExpr("*", f"explode(array({_SLOT}, {_SLOT} + 1)) AS slot")
     return (
         balanced_join(probes, slots, ["link", "slot"], "left")

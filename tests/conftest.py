@@ -66,7 +66,7 @@ def either_method(request, spark):
 
 @pytest.fixture(scope="session")
 def odd_registry(odd_dir):
-    """DuckDB over the odd tables, with a table `loaded` of the clean rows that their workbooks hold.
+    """DuckDB over the odd tables, with a table `loaded` of their workbooks' clean rows.
 
     It is worked out from the sheets that the workbooks were written from, not from their bytes.
     """

@@ -32,7 +32,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     """The same rows as often, in any order, with floats equal up to rounding error."""
     rows = actual.collect() if isinstance(actual, DataFrame) else actual
     tolerant = [
-        tuple(pytest.approx(value, abs=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(v, abs=1e-9) if isinstance(v, float) else v for v in row)
         for row in _in_order(expected)
     ]
     assert _in_order(rows) == tolerant

@@ -29,7 +29,7 @@ _CATEGORIES = ("Property & Casualty",) * 8 + (
     "\tPROPERTY & CASUALTY ", "Foreign Property & Casualty", "Life", "", "<NA>", None,
 )
 _DATE_CELLS = (
-    "2025-03-05", "2025-03-05 18:00:00", "2025-03-05 25:00:00", "2025-3-5", " 3/5/2025 ",
+    "2025-03-05", "2025-03-05 18:00:00", "2025-03-05 25:00:00", "2025-3-5", "\u00a03/5/2025 ",
     "2/30/2025", "3/5/25", "MARCH 5, 2025", "sep 05, 2025", "5-Mar-2025", "Updated 3/5/2025",
     "45721", "", None,
 )
@@ -92,7 +92,7 @@ class OddTables:
         return self._pick(
             (
                 name.upper(),
-                f"The {name}\t",
+                f"The\u00a0{name}\t",
                 name[:at] + name[at + 1 :],
                 name[:at] + self._pick(("x", "é", "xy")) + name[at + 1 :],
                 name[:at] + "z" + name[at:],
@@ -127,7 +127,7 @@ class OddTables:
     def _listing(self, n: int) -> list:
         code = self._pick((f"{n % 50:03}", f"#{n % 50:03}-1", f"{n}.0", "007", "pending", None))
         name = self.companies[n % len(self.companies)]
-        company = self._pick((name,) * 8 + (f" {name}\n", self._pick(_JUNK)))
+        company = self._pick((name,) * 8 + (f"\u2003{name}\n", self._pick(_JUNK)))
         return [self._pick(_CATEGORIES), code, company, *self._contact()]
 
     def _registry_rows(self) -> list[tuple]:
@@ -135,13 +135,16 @@ class OddTables:
         for load, day in enumerate(LOADS):
             for n, listing in enumerate(usual):
                 publisher = n % 4
-                if publisher == load or self._random.random() < (0.7 if publisher > load > 1 else 0.1):
+                # In each load one publisher is missing, and in one load another is cut short.
+                dropped = 0.7 if (load, publisher) == (2, 3) else 0.1
+                if publisher == load or self._random.random() < dropped:
                     continue
                 other = self._listing(n + 1)
                 other[2] = self._company()
-                values = [new if self._random.random() < 0.05 else old for old, new in zip(listing, other)]
+                values = [self._maybe(new, 0.95) or old for old, new in zip(listing, other)]
                 update_dt = self._maybe(day - timedelta(2), nulls=publisher / 3)
-                rows.append((10 * load + publisher, 200 - n, day, f"p{publisher}", *values, update_dt))
+                file_id = 10 * load + publisher
+                rows.append((file_id, 200 - n, day, f"p{publisher}", *values, update_dt))
         return rows
 
     def _carrier_records(self) -> list[tuple]:
@@ -220,7 +223,7 @@ class OddTables:
     def _sheet(self, n: int) -> dict[int, list]:
         columns = self._random.sample(range(8), self._pick((3, 4, 8, 8, 8, 8)))
         labels = [list(HEADER_LABELS)[column] for column in columns]
-        labels = [self._pick((label,) * 6 + (f" {label} ", label.lower())) for label in labels]
+        labels = [self._pick((label,) * 6 + (f"\u00a0{label} ", label.lower())) for label in labels]
         header = self._pick((0, 5, 5, 5, 39, 40))
         sheet = {0: ["Title"], 3: ["As of", _DATE_CELLS[n % len(_DATE_CELLS)]]}
         for row in range(n % 9):
@@ -243,15 +246,15 @@ class OddTables:
         for n in range(40):
             site, href = f"https://p{n % 2}.example:8443", self._pick(_LINKS)
             at = START + timedelta(days=n % 3, minutes=self._pick((0, 30, 600, 1410, 1440)))
-            text = self._pick(("LICENSED&nbsp;or <b>Approved</b>\n Companies&#46;xls",) * 5 + ("Map",))
+            text = self._maybe("LICENSED&nbsp;or <b>Approved</b>\n Companies&#46;xls") or "Map"
             html = f"<a href='/'>Home</a><A title='a > b' HREF = \"{href}\">{text}</A>"
             pages.append((n, self._pick((f"{site}/lists?page=1",) * 9 + ("lists",)), at, html))
             url = {"//": "https:"}.get(href[:2], site if href[0] == "/" else "") + href
             for delay in self._random.choices((-1, 0, 2400, 3600, 3601), k=n % 4):
-                file_id = len(downloads)
-                downloads.append((file_id, url, at + timedelta(seconds=delay), self._content(file_id)))
+                file_id, fetched_at = len(downloads), at + timedelta(seconds=delay)
+                downloads.append((file_id, url, fetched_at, self._content(file_id)))
         downloads += [
-            (200 + n, "https://busy.example/list", START + timedelta(hours=n // 2), bytes([content]))
+            (200 + n, "https://busy.example/l", START + timedelta(hours=n // 2), bytes([content]))
             for n, content in enumerate(self._random.choices(range(4), k=30))
         ]
         return pages, downloads

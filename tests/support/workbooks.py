@@ -99,7 +99,9 @@ def xlsx_parts(sheet: dict[int, list], uses_1904: bool = False) -> dict[str, str
         data = "".join(row(index + 1, values) for index, values in sorted(rows.items()))
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>'
 
-    formats = "".join(f"<numFmt numFmtId='{n}' formatCode='{c}'/>" for n, c in _CUSTOM_FORMATS.items())
+    formats = "".join(
+        f"<numFmt numFmtId='{n}' formatCode='{code}'/>" for n, code in _CUSTOM_FORMATS.items()
+    )
     styles = "".join(f'<xf numFmtId="{n}"/>' for n in _STYLE_FORMATS)
     return {
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
@@ -136,7 +138,8 @@ def xls_bytes(sheet: dict[int, list], uses_1904: bool = False) -> bytes:
         place = pack("<HHH", row, column, 0)
         if isinstance(value, Formula):
             if isinstance(value.result, str):
-                return _record(0x06, place + pack("<6xh8x", -1)) + _record(0x207, _text(value.result))
+                text_follows = _record(0x06, place + pack("<6xh8x", -1))
+                return text_follows + _record(0x207, _text(value.result))
             if isinstance(value.result, bool):
                 return _record(0x06, place + pack("<Bx?3xh8x", 1, value.result, -1))
             return _record(0x06, place + pack("<d8x", value.result))
@@ -208,7 +211,8 @@ def _compound_file(stream: bytes) -> bytes:
     header = bytes.fromhex("d0cf11e0a1b11ae1") + pack(
         "<22xHH10xii4xIiiiii", 9, 6, 1, 1, 4096, 2, 1, -2, 0, 0
     )
-    directory = entry("Root Entry", 3, len(body)) + entry("Workbook", 0 if is_small else 3, len(stream))
+    directory = entry("Root Entry", 3, len(body))
+    directory += entry("Workbook", 0 if is_small else 3, len(stream))
     return b"".join(
         (
             header.ljust(512, b"\xff"),

@@ -42,7 +42,6 @@ def test_a_failed_run_ends_with_status_one(run, caplog):
     "command",
     [
         "query name_key --data DATA --output TMP/out",
-        "backfill --data DATA --target TMP/out",
         "history --data DATA --target TMP/out",
         "audit --data DATA --target TMP/out --category Life",
         "map-workbooks --data DATA --archive TMP/a --quarantine TMP/q --target TMP/out",
@@ -82,12 +81,20 @@ def test_load_then_export_the_archive(run, tmp_path):
     assert has_rows(tmp_path / "registry") and list(tmp_path.glob("out/*/*/*_03012025.*"))
 
 
+def test_map_against_a_loaded_registry(run, tmp_path):
+    command = "map-names --data DATA --registry TMP/registry --target TMP/out"
+    assert run(command) == 1
+    assert run("backfill --data DATA --target TMP/registry") == 0
+    assert run(command) == 0 and has_rows(tmp_path / "out")
+
+
 def test_ingest_a_folder_of_files_in_both_formats(spark, run, tmp_path):
     sheet = {0: ["Company", "City", "State", "Zip"], 1: ["Alder", "Quincy", "ma", 10001]}
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "misnamed.xls").write_bytes(xlsx_bytes(sheet))
     (tmp_path / "files" / "legacy.xls").write_bytes(xls_bytes(sheet))
-    assert run("ingest --files TMP/files --target TMP/out --quarantine TMP/q --formats xlsx xls") == 0
+    command = "ingest --files TMP/files --target TMP/out --quarantine TMP/q --formats xlsx xls"
+    assert run(command) == 0
     stored = spark.read.parquet(str(tmp_path / "out")).select("company", "state", "zip")
     assert stored.collect() == [("Alder", "MA", "10001")] * 2
 

@@ -9,14 +9,16 @@ from tests.support.settings import session_settings
 
 MARCH_5 = date(2025, 3, 5)
 STRICT = (
-    "2025-03-05", "2025-03-05 23:59:59", "3/5/2025", " 03/05/2025\n", "March 5, 2025",
+    "2025-03-05", "2025-03-05 23:59:59", "3/5/2025", "\u00a003/05/2025\n", "March 5, 2025",
     "MAR 05, 2025", "5-mar-2025",
 )
 NOT_STRICT = (
     "Updated 3/5/2025", "2025-3-5", "3/5/25", "5 March 2025", "45721", "20250305", "5-Mar-25",
     "As of the 5th day of March, 2025", "Wed, Mar. 5th 2025 at 10:30", "2025-03-05T10:30:00Z",
 )
-NO_DATE = ("2/30/2025", "2025-13-01", "0000-01-01", "TBD", "NAIC 13963", "12798", "Mayday", "", None)
+NO_DATE = (
+    "2/30/2025", "2025-13-01", "0000-01-01", "TBD", "NAIC 13963", "12798", "Mayday", "", None,
+)
 
 
 def test_a_whole_cell_in_a_usual_form_is_a_date(spark):

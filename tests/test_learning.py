@@ -29,7 +29,7 @@ def test_match_model_is_accurate_on_later_verdicts_and_blind_to_them(spark, medi
     assert sorted(row.label_id for row in scored) == sorted(later)
     assert all(0 <= p <= 1 and predicted == (p >= 0.5) for _, p, predicted in scored)
 
-    decided = [(later[label_id], *rest) for label_id, *rest in scored if later[label_id] is not None]
+    decided = [(later[n], *rest) for n, *rest in scored if later[n] is not None]
     answers, probabilities, predictions = zip(*decided)
     assert area_under_roc(answers, probabilities) >= 0.86
     assert np.equal(answers, predictions).mean() >= 0.82

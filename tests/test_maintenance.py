@@ -30,9 +30,8 @@ def edited_table(data_dir):
 
 def test_insert_then_update_then_delete(spark):
     start = [("Alder", "Quincy", "1", 0), (None, "Salem", "2", 0)]
-    table = insert_rows(
-        frame(spark, start, CONTACTS), frame(spark, [("New", "Lynn", "3")], CONTACTS), added=F.lit(7)
-    )
+    new_rows = frame(spark, [("New", "Lynn", "3")], CONTACTS)
+    table = insert_rows(frame(spark, start, CONTACTS), new_rows, added=F.lit(7))
     changes = frame(spark, [("NEW  ", None, "4"), (None, None, "5")], CONTACTS)
     table = update_rows(table, changes, "name")
     assert_same_rows(table, [*start, ("New", "Lynn", "4", 7)])

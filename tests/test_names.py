@@ -23,7 +23,7 @@ KEYS = {
     "Zinc": "ZINC",
     "Theory Co": "THEORY",
     "A+ 100% Co": "A+ 100%",
-    "Straße \tCafé Inc\n": "STRASSE CAFÉ",
+    "Straße\u00a0\tCafé\u2003Inc\n": "STRASSE CAFÉ",
     "The Insurance Company": None,
     "The": None,
     "...": None,
@@ -31,7 +31,7 @@ KEYS = {
     None: None,
 }
 
-PIECES = st.sampled_from([*BUILT_IN_STOPWORDS, *"ab ß&.-\\]\t é🚗%_", " ", "the ", " co "])
+PIECES = st.sampled_from([*BUILT_IN_STOPWORDS, *"ab ß&.-\\]\t\u00a0é🚗%_", " ", "the ", " co "])
 NAMES = st.lists(st.lists(PIECES, max_size=8).map("".join), min_size=50, max_size=50)
 
 

@@ -75,8 +75,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, either_meth
 
     nodes = spark.range(1400).selectExpr("id", "string(id) AS node")
     edges = frame(spark, [map(str, link) for link in links], "a string, b string")
-    found = graph.with_component(nodes, "node", edges).groupBy("component").agg(F.collect_list("id"))
-    assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, {*groups.values()}))
+    labelled = graph.with_component(nodes, "node", edges)
+    found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id")))
+    assert_same_rows(found.drop("component"), [(sorted(group),) for group in set(groups.values())])
 
 
 @pytest.mark.parametrize("edges_per_task", [1000, 5], ids=["within_tasks", "by_layers"])

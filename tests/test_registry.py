@@ -30,8 +30,8 @@ CLEANED = [
     ("naic", "pending", None),
     ("city", " <NA>", None),
     ("city", "none", "none"),
-    ("city", "\t ", ""),
-    ("company", "\tAlder  Co ", "Alder  Co"),
+    ("city", "\t\u00a0", ""),
+    ("company", "\tAlder  Co\u2003", "Alder  Co"),
     ("company", "é" * 254 + " Co", "é" * 254 + " "),
 ]
 
@@ -43,7 +43,8 @@ def inputs(spark, odd_dir):
 
 def test_cleaning_of_known_values(spark):
     fields = schemas.REGISTRY_FIELDS
-    raw = frame(spark, [[value] * len(fields) for _, value, _ in CLEANED], schemas.text_columns(fields))
+    in_every_field = [[value] * len(fields) for _, value, _ in CLEANED]
+    raw = frame(spark, in_every_field, schemas.text_columns(fields))
     rows = clean_registry(raw).collect()
     assert [(f, value, row[f]) for (f, value, _), row in zip(CLEANED, rows)] == CLEANED
 

@@ -96,12 +96,13 @@ def test_manual_edits(place, inputs, odd_dir):
 
 def expected_alerts(data_dir):
     downloads = table_rows(data_dir, "workbook_files")
-    return [
-        (page["page_id"], page["url"], page["fetched_at"], link, "no_download" if link else "no_link")
-        for page in table_rows(data_dir, "listing_pages")
-        if brute_force.download_of(page, downloads) is None
-        for _, link in [brute_force.workbook_link(page)]
-    ]
+    alerts = []
+    for page in table_rows(data_dir, "listing_pages"):
+        if brute_force.download_of(page, downloads) is None:
+            _, link = brute_force.workbook_link(page)
+            alert = "no_link" if link is None else "no_download"
+            alerts.append((page["page_id"], page["url"], page["fetched_at"], link, alert))
+    return alerts
 
 
 def deliver(job, name, pages=(), downloads=()):

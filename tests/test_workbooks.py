@@ -98,4 +98,5 @@ def test_every_given_download_is_either_read_or_quarantined(spark, medium_dir):
         for query in (workbook_scan, legacy_workbook_scan, workbook_quarantine)
         for row in query(spark, medium_dir).select("file_id").distinct().collect()
     ]
-    assert sorted(file_ids) == sorted(r["file_id"] for r in table_rows(medium_dir, "workbook_files"))
+    downloads = table_rows(medium_dir, "workbook_files")
+    assert sorted(file_ids) == sorted(download["file_id"] for download in downloads)
