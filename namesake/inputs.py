@@ -14,7 +14,6 @@ from namesake.operators.cascade import Cascade
 from namesake.operators.two_pass import TwoPassMatcher
 from namesake.plans.layout import spread_scan
 from namesake.plans.staging import materialize
-from namesake.schemas import SHEET_ORDER
 from namesake.sources.filesystem import Folder
 from namesake.sources.tables import read_table, table_path
 
@@ -26,8 +25,8 @@ class Inputs:
     spark: SparkSession
     data_dir: str
     category: str = registry.CATEGORY
-    # Clean, dated rows to match against in place of the folder's own `registry_rows`.
-    loaded_registry: DataFrame | None = None
+    # Clean rows to match against in place of the newest load in the folder's `registry_rows`.
+    current_registry: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -66,19 +65,19 @@ class Inputs:
     @cached_property
     def all_loads(self) -> DataFrame:
         """The clean rows of every load."""
-        if self.loaded_registry is not None:
-            return self.loaded_registry
-        return registry.clean_registry(self.raw_registry)
+        return registry.clean_registry(self.spread_table("registry_rows"))
 
     @cached_property
     def latest_load(self) -> DataFrame:
         """The clean rows of the newest load, in all categories."""
-        return registry.latest_snapshot(self.all_loads)
+        if self.current_registry is not None:
+            return self.current_registry
+        return registry.clean_registry(registry.latest_snapshot(self.raw_registry))
 
     @cached_property
     def eligible_in_all_loads(self) -> DataFrame:
         """The clean rows of every load whose type mentions the category."""
-        return spread_scan(registry.eligible(self.all_loads, self.category), *SHEET_ORDER)
+        return registry.eligible(self.all_loads, self.category)
 
     @cached_property
     def eligible(self) -> DataFrame:

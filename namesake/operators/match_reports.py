@@ -12,10 +12,10 @@ from namesake.functions.scores import comparable
 from namesake.operators.cascade import FUZZY, Cascade
 from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
 from namesake.plans.joins import balanced_join
+from namesake.plans.layout import side_by_side
 from namesake.plans.ranking import keep_first, top_per_key
 from namesake.plans.staging import materialize, stage
 from namesake.schemas import SHEET_ORDER
-from namesake.similarity.tokens import TokenIndex
 
 # 2^14 registers give a standard error of about 0.8%, in 8 KiB per sketch.
 _SKETCH_BITS = 14
@@ -30,15 +30,20 @@ def unmatched_names(source: DataFrame, cascade: Cascade, all_companies: DataFram
 
     `other_category` tells whether the key belongs to any of the keyed `all_companies`.
     """
-    still_open = materialize(cascade.candidate_counts(source))
-    paired = TokenIndex(cascade.registry, cascade.scoring).keys_with_candidates(still_open)
+    company_keys = distinct_names(all_companies, "registry_key").selectExpr(
+        "registry_key AS source_key", "true AS other_category"
+    )
+    still_open, index, listed = side_by_side(
+        source.sparkSession,
+        lambda: materialize(cascade.candidate_counts(source)),
+        cascade.prepare,
+        lambda: stage(company_keys),
+    )
+    paired = index.keys_with_candidates(still_open)
     unpaired = balanced_join(still_open, paired, "source_key", "anti").selectExpr(
         *source.columns, "IF(n_candidates = 0, 'no_candidate', 'no_shared_token') AS reason"
     )
     keyless = source.where("source_key IS NULL").withColumn("reason", F.lit("no_key"))
-    listed = distinct_names(all_companies, "registry_key").selectExpr(
-        "registry_key AS source_key", "true AS other_category"
-    )
     unmatched = unpaired.unionByName(keyless)
     return balanced_join(unmatched, listed, "source_key", "left").fillna(False, "other_category")
 

@@ -12,23 +12,28 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesake.session import is_single_process
+
 
 def task_count(spark: SparkSession) -> int:
-    """The configured number of shuffle partitions, but at least one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    return max(int(configured), spark.sparkContext.defaultParallelism)
+    """Two tasks per core; on a cluster, no fewer than the configured shuffle partitions.
+
+    It never equals the configured number. Otherwise Spark would use the shuffle of a preceding
+    aggregation in place of the one that was asked for, and feel free to merge its partitions.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    if not is_single_process(spark):
+        tasks = max(tasks, configured)
+    return tasks + 1 if tasks == configured else tasks
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
     """Hash rows over all cores ahead of work that is heavy for their size.
 
     Adaptive execution sizes tasks by bytes, and would give a few megabytes of keys to one core.
-    The number of tasks differs from the configured one on purpose: otherwise Spark would take a
-    preceding aggregation's shuffle in place of this one, and merge its partitions after all.
     """
-    spark = frame.sparkSession
-    tasks = max(task_count(spark) + 1, 2 * spark.sparkContext.defaultParallelism)
-    return frame.repartition(tasks, *by)
+    return frame.repartition(task_count(frame.sparkSession), *by)
 
 
 def spread_scan(table: DataFrame, *by: str) -> DataFrame:

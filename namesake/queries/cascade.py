@@ -10,6 +10,7 @@ from namesake.operators import match_reports
 from namesake.operators.cascade import MATCH_COLUMNS, override_matches, without_override
 from namesake.operators.extra_passes import match_by_token_set
 from namesake.operators.keys import record_counts, registry_names, source_names
+from namesake.plans.layout import side_by_side
 from namesake.plans.staging import scratch_path
 
 
@@ -112,8 +113,9 @@ def unmatched_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two-pass mapping and the cascade agree and disagree, name by name."""
     inputs = Inputs(spark, data_dir)
-    two_pass = inputs.two_pass.match(inputs.source.select("source_name"), keep_unmatched=True)
-    return match_reports.compare_mappings(two_pass, _final_matches(inputs), inputs.stopwords)
+    matcher, final = side_by_side(spark, lambda: inputs.two_pass, lambda: _final_matches(inputs))
+    two_pass = matcher.match(inputs.source.select("source_name"), keep_unmatched=True)
+    return match_reports.compare_mappings(two_pass, final, inputs.stopwords)
 
 
 def match_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from namesake.learning import classifiers, evaluation
 from namesake.learning.abbreviations import mine_abbreviations
 from namesake.learning.linkage import link_without_verdicts
 from namesake.operators.keys import record_counts
+from namesake.plans.layout import side_by_side
 from namesake.plans.staging import materialize, scratch_path
 from namesake.queries import TEST_FROM
 from namesake.sources.tables import read_table
@@ -75,15 +76,18 @@ def linkage_unsupervised(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_queue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue, led by the pairs whose verdicts would teach the match model most."""
-    inputs = Inputs(spark, data_dir)
-    best = inputs.cascade.best(inputs.source, inputs.overrides)
+    inputs, path = Inputs(spark, data_dir), scratch_path(spark, "match_model")
+    best, model = side_by_side(
+        spark,
+        lambda: inputs.cascade.best(inputs.source, inputs.overrides),
+        lambda: classifiers.MatchModel.train(inputs.table("review_labels"), path),
+    )
     queue = (
         best.where(~inputs.cascade.is_accepted())
         .select("source_name", "source_key", "registry_name", "score")
         .join(record_counts(inputs.records), "source_name")
     )
-    labels, path = inputs.table("review_labels"), scratch_path(spark, "match_model")
-    return classifiers.rank_for_review(queue, classifiers.MatchModel.train(labels, path))
+    return classifiers.rank_for_review(queue, model)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

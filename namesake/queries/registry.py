@@ -14,14 +14,14 @@ from namesake.jobs.registry import (
 )
 from namesake.operators import clusters, history, registry_reports
 from namesake.operators.keys import source_names
-from namesake.operators.registry import fill_if_all_null
+from namesake.operators.registry import clean_registry, fill_if_all_null
 from namesake.plans.staging import scratch_path
 from namesake.schemas import REGISTRY_FIELDS, SHEET_ORDER
 
 
 def registry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """All registry rows with white space, codes, widths and null words put right."""
-    return Inputs(spark, data_dir).all_loads
+    return clean_registry(Inputs(spark, data_dir).raw_registry)
 
 
 def update_date_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def registry_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored audit row per publisher and load, alerting to missing or shrunken lists."""
-    inputs = Inputs(spark, data_dir)
-    return record_load_audit(inputs.raw_registry, inputs.records, scratch_path(spark, "audit"))
+    inputs, target = Inputs(spark, data_dir), scratch_path(spark, "audit")
+    return record_load_audit(inputs.spread_table("registry_rows"), inputs.records, target)
 
 
 def registry_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each insurer's details by period: built from the older loads, the newest then merged in."""
     inputs, target = Inputs(spark, data_dir), scratch_path(spark, "history")
     is_older = F.col("snapshot_dt") < max(inputs.load_dates, default=None)
-    update_history(inputs.raw_registry.where(is_older), target)
+    update_history(inputs.spread_table("registry_rows").where(is_older), target)
     return update_history(inputs.raw_registry.where(~is_older), target)
 
 
