@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake import schemas
 from namesake.operators.manual import apply_edits, is_valid_edit, reapply_edits
+from namesake.plans.layout import side_by_side
 from namesake.sources.stores import BatchTable, VersionedTable
 
 
@@ -36,9 +37,12 @@ class ManualMappings:
 
     def apply(self, edits: DataFrame) -> DataFrame:
         """Log the edits, store the table that results, and return it."""
-        self._rejected.append(self._rejected.last_number() + 1, edits.where(~is_valid_edit()))
-        logged = self._log.last_number() + 1
-        self._log.append(logged, edits.where(is_valid_edit()))
+        valid, logged = is_valid_edit(), self._log.last_number() + 1
+        side_by_side(
+            edits.sparkSession,
+            lambda: self._rejected.append(self._rejected.last_number() + 1, edits.where(~valid)),
+            lambda: self._log.append(logged, edits.where(valid)),
+        )
 
         applied = self._versions.last_number()
         if applied < 0:

@@ -41,10 +41,12 @@ def seed_stopwords(table: VersionedTable, initial: DataFrame | None = None) -> D
 
     A table that does not exist yet starts from the `initial` terms, or empty.
     """
-    stored = table.read() if initial is None or table.exists() else initial
+    exists = table.exists()
+    stored = table.read() if exists or initial is None else initial
     terms = F.split(F.lit(" ".join(BUILT_IN_STOPWORDS)), " ")
     built_in = table.spark.range(1, numPartitions=1).select(F.explode(terms).alias("term"))
-    return table.replace(merge_missing(stored, built_in, "term"))
+    merged = merge_missing(stored, built_in, "term")
+    return stored if exists and merged.count() == stored.count() else table.replace(merged)
 
 
 def load_override_requests(

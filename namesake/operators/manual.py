@@ -7,55 +7,35 @@ from pyspark.sql import functions as F
 
 from namesake.functions.text import loose, only_digits
 from namesake.operators.keys import BUILT_IN
-from namesake.operators.maintenance import insert_rows
+from namesake.operators.maintenance import delete_rows, insert_rows, update_rows
 from namesake.plans.joins import balanced_join
 from namesake.plans.ranking import keep_first
 from namesake.plans.staging import materialize, stage
 from namesake.schemas import MAPPED_FIELDS, SHEET_ORDER
 
+EDIT_KINDS = ("insert", "update", "delete")
+
 
 def is_valid_edit() -> Column:
     """Whether an edit is of a known kind; never null."""
-    return F.expr("(edit_kind IN ('insert', 'update', 'delete')) IS TRUE")
+    return F.col("edit_kind").isin(*EDIT_KINDS).eqNullSafe(True)
 
 
 def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     """The table as if each valid edit had been applied once, in order of time and id.
 
     Nothing is replayed row by row. A row survives if its name's last delete came before it, and
-    each field takes the name's last update of that field if that came after the row. So one
-    aggregate per name is enough, however often the name was edited.
+    each field takes the name's last update of that field if that came after the row. So the edits
+    are aggregated per name, however often a name was edited.
     """
     edits = edits.withColumn("step", F.struct("edited_at", "edit_id"))
-    inserts = edits.where("edit_kind = 'insert'").select("source_name", *MAPPED_FIELDS, "step")
-    rows = insert_rows(table, inserts.distinct(), add_dt=F.col("step.edited_at"))
-
-    last_updates = (
-        f"max(struct(step, {field} AS value))"
-        f" FILTER (WHERE edit_kind = 'update' AND {field} IS NOT NULL) AS new_{field}"
-        for field in MAPPED_FIELDS
-    )
-    effects = (
-        edits.where("edit_kind IN ('update', 'delete') AND source_name IS NOT NULL")
-        .groupBy(loose("source_name").alias("name"))
-        .agg(
-            F.expr("max(step) FILTER (WHERE edit_kind = 'delete') AS last_delete"),
-            *map(F.expr, last_updates),
-        )
-    )
-
-    def follows_row(edit_step: str) -> str:
-        return f"({edit_step} IS NOT NULL AND (step IS NULL OR {edit_step} > step))"
-
-    fields = (
-        f"IF({follows_row(f'new_{field}.step')}, new_{field}.value, {field}) AS {field}"
-        for field in MAPPED_FIELDS
-    )
-    return (
-        balanced_join(rows.withColumn("name", loose("source_name")), effects, "name", "left")
-        .where(f"NOT {follows_row('last_delete')}")
-        .selectExpr("source_name", *fields, "add_dt")
+    inserts, updates, deletes = (
+        edits.where(F.col("edit_kind") == kind).select("source_name", *MAPPED_FIELDS, "step")
+        for kind in EDIT_KINDS
     )
+    rows = insert_rows(table, inserts.distinct(), add_dt=F.col("step.edited_at"))
+    rows = delete_rows(rows, deletes, "source_name", order="step")
+    return update_rows(rows, updates, "source_name", order="step").drop("step")
 
 
 def reapply_edits(

@@ -12,6 +12,9 @@ from namesake.functions.dates import utc_date
 from namesake.operators.cascade import Cascade
 from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
 from namesake.operators.two_pass import TwoPassMatcher, with_addresses
+from namesake.plans.joins import balanced_join
+from namesake.plans.layout import side_by_side
+from namesake.plans.staging import stage
 from namesake.sources.stores import BatchTable, MergedTable
 from namesake.streaming.base import StreamJob
 
@@ -126,15 +129,21 @@ class ReviewFeeder(StreamJob):
         return self._arrivals(schemas.CARRIER_RECORDS).select("source_name")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stateful deduplication by name would send all records of a hot name to one task.
-        seen_before = self._seen.read(lambda n: n < batch_id)
-        unseen = distinct_names(batch).join(seen_before, "source_name", "anti")
+        # Stateful deduplication by name would send all records of a hot name to one task. The
+        # stored names are filtered by the batch's first, so they are scanned but not shuffled.
+        names = stage(distinct_names(batch))
+        known = balanced_join(self._seen.read(lambda n: n < batch_id), names, "source_name", "semi")
+        unseen = names.frame.join(known, "source_name", "anti")
         self._seen.append(batch_id, self._stopwords.with_key(unseen, "source_name", "source_key"))
 
         new_names = self._seen.read(lambda n: n == batch_id)
         decided = self._cascade.best(new_names, self._overrides)
-        self.accepted.append(batch_id, decided.where(self._cascade.is_accepted()))
-        self.queue.append(batch_id, decided.where(~self._cascade.is_accepted()))
+        is_accepted = self._cascade.is_accepted()
+        side_by_side(
+            self.spark,
+            lambda: self.accepted.append(batch_id, decided.where(is_accepted)),
+            lambda: self.queue.append(batch_id, decided.where(~is_accepted)),
+        )
 
     def result(self) -> DataFrame:
         return self.queue.read()

@@ -15,7 +15,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, frame, table_rows
 from tests.support.failures import Stopped, stop_at_write
 
-CONTACTS = "name string, city string, phone string, added int"
+CONTACTS = "name string, city string, phone string, at int"
 
 
 @pytest.fixture
@@ -29,19 +29,22 @@ def edited_table(data_dir):
 
 
 def test_insert_then_update_then_delete(spark):
-    start = [("Alder", "Quincy", "1", 0), (None, "Salem", "2", 0)]
+    start = [("Alder", "Quincy", "1", None), (None, "Salem", "2", None)]
     new_rows = frame(spark, [("New", "Lynn", "3")], CONTACTS)
-    table = insert_rows(frame(spark, start, CONTACTS), new_rows, added=F.lit(7))
-    changes = frame(spark, [("NEW  ", None, "4"), (None, None, "5")], CONTACTS)
-    table = update_rows(table, changes, "name")
+    table = insert_rows(frame(spark, start, CONTACTS), new_rows, at=F.lit(7))
+    changes = frame(spark, [("NEW  ", None, "4", 8), (None, None, "5", 8)], CONTACTS)
+    table = update_rows(table, changes, "name", order="at")
     assert_same_rows(table, [*start, ("New", "Lynn", "4", 7)])
-    assert_same_rows(delete_rows(table, changes, "name"), start)
+    assert_same_rows(delete_rows(table, changes, "name", order="at"), start)
 
 
-def test_conflicting_updates_are_refused(spark):
-    changes = frame(spark, [("Alder", "Lynn"), ("ALDER", "Salem")], CONTACTS)
-    with pytest.raises(ValueError, match="same name"):
-        update_rows(changes, changes, "name")
+def test_edits_reach_only_earlier_rows_and_the_last_one_wins(spark):
+    later_row = ("Alder", "Lynn", "2", 9)
+    table = frame(spark, [("Alder", "Quincy", "1", 1), later_row], CONTACTS)
+    edits = frame(spark, [("alder", None, "4", 4), ("ALDER", "Salem", "3", 3)], CONTACTS)
+    updated = update_rows(table, edits, "name", "at")
+    assert_same_rows(updated, [("Alder", "Salem", "4", 1), later_row])
+    assert_same_rows(delete_rows(table, edits, "name", "at"), [later_row])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "odd_dir"])
