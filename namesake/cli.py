@@ -45,7 +45,7 @@ _OPTIONS = {
     "--quarantine": dict(required=True, help="folder for rejected input"),
     "--rules": dict(required=True, help="folder of the stopword and override tables"),
     "--files": dict(required=True, help="folder of workbook files"),
-    "--registry": dict(help="folder of a loaded registry, to use in place of registry_rows"),
+    "--registry": dict(help="a loaded registry, whose newest date replaces registry_rows"),
     "--mapping": dict(required=True, help="folder of a published mapping table"),
     "--run-date": dict(type=date.fromisoformat, help="YYYY-MM-DD; today in UTC by default"),
     "--dates": dict(type=date.fromisoformat, nargs="+", required=True, help="YYYY-MM-DD"),

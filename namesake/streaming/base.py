@@ -17,6 +17,9 @@ class StreamJob(ABC):
     under the same id, so `process` must leave the same tables when it runs twice.
     """
 
+    # A backlog is worked off in several batches, so that a failure repeats only one of them.
+    max_files_per_batch = 10_000
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         self.spark = spark
         self.inbox = inbox
@@ -50,7 +53,8 @@ class StreamJob(ABC):
         self.start(interval).awaitTermination()
 
     def _arrivals(self, schema: str, subfolder: str = "") -> DataFrame:
-        return self.spark.readStream.schema(schema).parquet(f"{self.inbox}/{subfolder}")
+        reader = self.spark.readStream.option("maxFilesPerTrigger", self.max_files_per_batch)
+        return reader.schema(schema).parquet(f"{self.inbox}/{subfolder}")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs any stateful step exactly once, however often the batch is then read.
