@@ -17,14 +17,18 @@ ship_with_tasks(__name__)
 
 _WORD = 64
 _ALL_BITS = ~np.uint64(0)
+# A batch takes as many steps as its longest pair, so the rare long ones are left to Spark.
+_MAX_BATCHED_BYTES = 2 * _WORD
 
 
-def bulk_levenshtein(one: Column | str, other: Column | str) -> Column:
+def bulk_levenshtein(one: str, other: str) -> Column:
     """The same as Spark's `levenshtein`, several times faster over millions of pairs.
 
     This is Myers's algorithm (JACM, 1999), with each step taken for a whole batch at once.
     """
-    return F.arrow_udf(edit_distances, "int")(one, other)
+    is_short = F.greatest(F.octet_length(one), F.octet_length(other)) <= _MAX_BATCHED_BYTES
+    short_pair = (F.when(is_short, F.col(text)) for text in (one, other))
+    return F.coalesce(F.arrow_udf(edit_distances, "int")(*short_pair), F.levenshtein(one, other))
 
 
 def common_subsequence_length(one: Column | str, other: Column | str) -> Column:

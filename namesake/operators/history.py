@@ -156,7 +156,7 @@ def addresses_as_of(
     ).drop("day")
     wanted = ["source_name", "snapshot_dt"]
     mapping = matcher.mapping(dated.select(*wanted).dropna().distinct())
-    return balanced_join(dated.distinct(), mapping, wanted, "left").select(
+    return balanced_join(dated.distinct(), mapping, wanted, "left", left_like=dated).select(
         "record_id", "snapshot_dt", *MAPPED_FIELDS
     )
 

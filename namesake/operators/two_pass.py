@@ -11,7 +11,7 @@ from namesake.functions.names import name_key
 from namesake.operators.aliases import Aliases
 from namesake.operators.keys import distinct_names
 from namesake.operators.registry import CATEGORY, eligible, in_category
-from namesake.plans.joins import balanced_join
+from namesake.plans.joins import balanced_join, staged_for_join
 from namesake.plans.ranking import keep_first
 from namesake.plans.staging import stage
 from namesake.schemas import COMPANY_FIELDS, CONTACT_FIELDS, MAPPED_FIELDS, SHEET_ORDER
@@ -48,6 +48,7 @@ class TwoPassMatcher:
         once for each of their values.
         """
         probes = _by_pass(self._aliases.resolve(names), "source_name", "target")
+        probes = staged_for_join(probes, self._listings)
         on = [*(name for name in self._per if name in names.columns), "match_pass", "text"]
         hits = balanced_join(probes, self._listings, on, "left" if keep_unmatched else "inner")
         order = [F.isnull("listing"), "match_pass"]
@@ -78,9 +79,15 @@ def raw_pairs(names: DataFrame, registry: DataFrame) -> DataFrame:
     return balanced_join(registry.withColumnRenamed("company", "source_name"), names, "source_name")
 
 
-def with_addresses(records: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add `matched` and the mapped fields to records; none is lost or multiplied."""
-    return balanced_join(records, mapping, "source_name", "left").selectExpr(
+def with_addresses(
+    records: DataFrame, matcher: TwoPassMatcher, deliveries: DataFrame | None = None
+) -> DataFrame:
+    """Add `matched` and the mapped fields to records; none is lost or multiplied.
+
+    If the records are the distinct rows of `deliveries`, the names are read from those instead.
+    """
+    mapping = matcher.mapping(distinct_names(records if deliveries is None else deliveries))
+    return balanced_join(records, mapping, "source_name", "left", left_like=deliveries).selectExpr(
         *records.columns, "registry_name IS NOT NULL AS matched", *MAPPED_FIELDS
     )
 
@@ -88,7 +95,7 @@ def with_addresses(records: DataFrame, mapping: DataFrame) -> DataFrame:
 def enrich_records(records: DataFrame, matcher: TwoPassMatcher) -> DataFrame:
     """One row per `record_id` with its name and, if that is matched, its address."""
     once_each = records.select("record_id", "source_name").distinct()
-    return with_addresses(once_each, matcher.mapping(distinct_names(records)))
+    return with_addresses(once_each, matcher, deliveries=records)
 
 
 def run_counts(

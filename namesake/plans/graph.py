@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.plans.joins import balanced_join, fits_broadcast
+from namesake.plans.joins import balanced_join, staged_for_join
 from namesake.plans.layout import ship_with_tasks
 from namesake.plans.staging import Staged, materialize, stage
 
@@ -45,12 +45,10 @@ def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> Dat
         )
         parents = stage(pieces.groupBy("component").agg(F.min("piece").alias("parent")))
         labelled = (
-            balanced_join(labelled, parents, "component", "left")
+            balanced_join(staged_for_join(labelled, parents), parents, "component", "left")
             .withColumn("component", F.coalesce("parent", "component"))
             .drop("parent")
         )
-        if not fits_broadcast(parents):
-            labelled = materialize(labelled)
         if tasks == 1:
             break
         touching = balanced_join(pieces, parents, "component").where("piece != parent")

@@ -9,29 +9,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.plans.layout import spread
-from namesake.plans.staging import Staged, stage
+from namesake.plans.staging import Staged, materialize, stage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key that would join more pairs of rows than this is cut into tiles of about this many.
-TILE_PAIRS = 250_000
+TILE_PAIRS = 1_000_000
 # Bounds the broadcast list of keys to cut. Keys beyond the heaviest ones are joined uncut.
 MAX_TILED_KEYS = 500_000
+_SAMPLES_PER_TILE_SIDE = 10
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame | Staged, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame | Staged,
+    on: str | Sequence[str],
+    how: str = "inner",
+    left_like: DataFrame | None = None,
 ) -> DataFrame:
     """The same rows as `left.join(right, on, how)`, without a task that gets a whole hot key.
 
     `right` is measured first. If it is small it is broadcast, and `left` does not move. Otherwise
-    both sides are shuffled, with hot keys cut into tiles. `how` is `inner`, `left`, `semi` or
-    `anti`; for the last two, `right` must hold each key only once.
+    both sides are shuffled, and the keys that a sample shows to be hot are cut into tiles. The
+    sample costs a pass over `left`, or over `left_like`, a cheaper table with much the same keys.
+
+    `how` is `inner`, `left`, `semi` or `anti`; for the last two, `right` holds each key only once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     staged = right if isinstance(right, Staged) else stage(right)
     if fits_broadcast(staged):
         return left.join(F.broadcast(staged.frame), keys, how)
-    return _tiled_join(left, staged.frame, keys, how)
+    partners = staged.frame.dropna(subset=keys)
+    grids = stage(_hot_grids(left if left_like is None else left_like, partners, keys))
+    if not grids.n_rows:
+        return shuffle_join(left, partners, keys, how)
+    return _tiled_join(left, partners, grids.frame, keys, how)
+
+
+def staged_for_join(left: DataFrame, right: Staged) -> DataFrame:
+    """A costly `left`, written out if its `balanced_join` to `right` would compute it twice."""
+    return left if fits_broadcast(right) else materialize(left)
 
 
 def fits_broadcast(table: Staged) -> bool:
@@ -45,27 +61,29 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "i
     return spread(left, *on).join(spread(right, *on).hint("merge"), on, how)
 
 
-def block_sizes(left: DataFrame, right: DataFrame, block: Column) -> DataFrame:
-    """Rows on each side per value of `block`: `block`, `n_left`, `n_right`."""
+def block_sizes(left: DataFrame, right: DataFrame, block: Column, one_in: int) -> DataFrame:
+    """`n_left` and `n_right`, the rows per value of `block`, estimated from one row in `one_in`."""
     block = block.alias("block")
     sides = left.select(block, F.expr("true AS is_left")).union(right.select(block, F.lit(False)))
-    return sides.groupBy("block").agg(
-        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+    return (
+        sides.sample(1 / one_in, seed=0)
+        .groupBy("block")
+        .agg(
+            F.expr(f"{one_in} * count_if(is_left) AS n_left"),
+            F.expr(f"{one_in} * count_if(NOT is_left) AS n_right"),
+        )
     )
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
+def _tiled_join(
+    left: DataFrame, right: DataFrame, grids: DataFrame, on: list[str], how: str
+) -> DataFrame:
     """Lay each hot key out as a grid: left rows pick a grid row, right rows a grid column.
 
     Every row is copied along its line of the grid, so each pair meets in exactly one tile.
     """
-    right = right.dropna(subset=on)
-    grids = stage(_hot_grids(left, right, on))
-    if not grids.n_rows:
-        return shuffle_join(left, right, on, how)
-
-    left_tiles = _place(left, grids.frame, on, own="_row", other="_column")
-    right_tiles = _place(right, grids.frame, on, own="_column", other="_row")
+    left_tiles = _place(left, grids, on, own="_row", other="_column")
+    right_tiles = _place(right, grids, on, own="_column", other="_row")
     right_tiles = right_tiles.drop("_rows", "_columns").withColumn("_met", F.lit(True))
     joined = shuffle_join(left_tiles, right_tiles, [*on, "_row", "_column"], how)
     if how == "left":
@@ -75,15 +93,18 @@ def _tiled_join(left: DataFrame, right: DataFrame, on: list[str], how: str) -> D
 
 
 def _hot_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    n_left, n_right = F.col("n_left"), F.greatest("n_right", F.lit(1))
-    pairs = n_left.cast("double") * n_right
+    """The `_rows` and `_columns` of the grid of each hot `_key_hash`."""
+    side_of_square = math.sqrt(TILE_PAIRS)
+    one_in = math.ceil(side_of_square / _SAMPLES_PER_TILE_SIDE)
+    # A key that the sample missed on one side may still have a few rows there.
+    n_left, n_right = (F.greatest(n, F.lit(math.sqrt(one_in))) for n in ("n_left", "n_right"))
+    pairs = n_left * n_right
 
     def tiles(own: Column, other: Column) -> Column:
-        rows_per_tile = F.greatest(F.lit(math.sqrt(TILE_PAIRS)), TILE_PAIRS / other)
-        return F.ceil(own / rows_per_tile)
+        return F.ceil(own / F.greatest(F.lit(side_of_square), TILE_PAIRS / other))
 
     return (
-        block_sizes(left, right, F.xxhash64(*on))
+        block_sizes(left, right, F.xxhash64(*on), one_in)
         .where(pairs > TILE_PAIRS)
         .orderBy(pairs.desc(), "block")
         .limit(MAX_TILED_KEYS)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.names import trigram_set
-from namesake.plans.joins import balanced_join
+from namesake.plans.joins import balanced_join, staged_for_join
 from namesake.plans.layout import ship_with_tasks
+from namesake.plans.staging import stage
 from namesake.similarity.sets import as_side, describe_sets, verify_candidates
 
 ship_with_tasks(__name__)
@@ -47,7 +48,8 @@ def probably_similar_keys(
             .select(*as_side(side, "key", "bits", "size"), F.explode(bands(hashed)).alias("bucket"))
         )
 
-    candidates = balanced_join(buckets(left, "left"), buckets(right, "right"), "bucket")
+    index = stage(buckets(right, "right"))
+    candidates = balanced_join(buckets(staged_for_join(left, index), "left"), index, "bucket")
     return verify_candidates(candidates, trigram_set, threshold)
 
 

@@ -75,8 +75,7 @@ class RecordEnricher(_DistinctRecordsJob):
         self._records = BatchTable(spark, f"{folder}/records", _ENRICHED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        mapping = self._matcher.mapping(distinct_names(batch))
-        self._records.append(batch_id, with_addresses(batch, mapping))
+        self._records.append(batch_id, with_addresses(batch, self._matcher))
 
     def result(self) -> DataFrame:
         return self._records.read()
@@ -93,7 +92,7 @@ class MatchRateMonitor(_DistinctRecordsJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         reported = batch.dropna(subset="reported_at")
         delay = F.unix_micros("received_at") - F.unix_micros("reported_at")
-        counts = with_addresses(reported, self._matcher.mapping(distinct_names(reported))).select(
+        counts = with_addresses(reported, self._matcher).select(
             utc_date("reported_at").alias("report_dt"),
             "office",
             F.expr("1 AS n_records"),

@@ -52,7 +52,7 @@ def test_bit_vector_methods_agree_with_the_full_table(pairs):
 
 
 def test_bulk_edit_distance_equals_the_built_in_one(spark):
-    pairs = [*SCORES, ("É🚗", "E"), ("", ""), ("", "AB"), ("AB", ""), (None, None)]
+    pairs = [*SCORES, ("É🚗", "E"), ("", ""), ("", "AB"), ("A" * 200, ""), (None, None)]
     expected = evaluate(spark, F.levenshtein("a", "b"), pairs, PAIR)
     assert evaluate(spark, bulk_levenshtein("a", "b"), pairs, PAIR) == expected
 
