@@ -6,7 +6,6 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
@@ -64,6 +63,7 @@ _OPTIONS = {
     "--interval": dict(help="such as '1 minute'; without it, stop after the files that are there"),
 }
 _MATCHING = ("--data", "--registry", "--category")
+_DATABASE = ("--url", "--properties", "--table", "--text-type")
 _STREAM = ("--inbox", "--target", "--interval")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -88,6 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("namesake", description="Clean a registry and match names to it.")
+    today = datetime.now(timezone.utc).date()
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="Show the ready-made queries.").set_defaults(command=None)
     for command, options in _COMMANDS.items():
@@ -95,7 +96,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
-        subparser.set_defaults(command=command, run_date=datetime.now(timezone.utc).date())
+        subparser.set_defaults(command=command, run_date=today, category=CATEGORY)
     return parser
 
 
@@ -210,17 +211,24 @@ def match(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("--mapping", "--quarantine", "--url", "--properties", "--table", "--text-type")
+@_command("--mapping", "--quarantine", *_DATABASE)
 def publish_database(spark: SparkSession, args: Namespace) -> None:
     """Recreate a database table with a published mapping."""
     published = mapping.mapping_table(spark, args.mapping)
     if not published.exists():
         raise FileNotFoundError(f"No mapping is published in {args.mapping}.")
-    destination = replace(_database(spark, args), text_type=args.text_type)
+    destination = _database(spark, args)
     database.publish_to_database(published.read(), args.table, args.quarantine, destination)
 
 
-@_command("--url", "--properties", "--table", "--column", "--split-by", "--output")
+@_command("--data", "--registry", "--run-date", *_DATABASE)
+def publish_registry(spark: SparkSession, args: Namespace) -> None:
+    """Recreate a database table, suffixed with the run date, with the newest clean load."""
+    rows = _matching_inputs(spark, args).latest_load
+    database.publish_registry_to_database(rows, args.table, args.run_date, _database(spark, args))
+
+
+@_command(*_DATABASE, "--column", "--split-by", "--output")
 def extract_names(spark: SparkSession, args: Namespace) -> None:
     """Pull the distinct carrier names out of a database table."""
     names = database.extract_names(_database(spark, args), args.table, args.column, args.split_by)
@@ -324,7 +332,7 @@ def _matching_inputs(spark: SparkSession, args: Namespace) -> Inputs:
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(spark, args.url, properties)
+    return Database(spark, args.url, properties, text_type=args.text_type)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

@@ -38,8 +38,7 @@ class Inputs:
 
     def spread_table(self, name: str) -> DataFrame:
         """A table whose rows are costly to process, spread out if it has few splits."""
-        table = self.table(name)
-        return spread_scan(table, *table.columns[:2])
+        return spread_scan(self.table(name))
 
     @cached_property
     def records(self) -> DataFrame:

@@ -95,7 +95,7 @@ def daily_load(
     Returns one row per page, with the `status` `no_link`, `no_download`, `unreadable` or `loaded`.
     A page that fails never stops the others.
     """
-    links = first_matching_link(spread_scan(pages, "page_id"), workbook_name)
+    links = first_matching_link(spread_scan(pages), workbook_name)
     visits = stage(
         with_download(links, downloads).withColumn("snapshot_dt", utc_date("fetched_at")),
         dates=F.collect_set("snapshot_dt"),
@@ -109,7 +109,7 @@ def daily_load(
     )
 
     to_archive = balanced_join(downloads, chosen, "file_id").withColumn("as_of", F.explode("dates"))
-    to_parse = balanced_join(spread_scan(downloads, "file_id"), chosen, "file_id", "semi")
+    to_parse = balanced_join(spread_scan(downloads), chosen, "file_id", "semi")
     _, parsed = side_by_side(
         pages.sparkSession,
         lambda: archive_downloads(to_archive, archive_folder, dates),

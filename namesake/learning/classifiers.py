@@ -16,7 +16,7 @@ from namesake.functions.names import name_canonical, token_set
 from namesake.learning.features import PAIR_FEATURES, with_pair_features
 from namesake.operators.registry import CATEGORY, in_category
 from namesake.plans.joins import balanced_join
-from namesake.plans.layout import once, spread
+from namesake.plans.layout import spread
 from namesake.plans.staging import materialize, scratch_path
 
 log = logging.getLogger(__name__)
@@ -108,9 +108,8 @@ def predict_categories(clean_rows: DataFrame, category: str = CATEGORY) -> DataF
             F.expr("count_if(company_type != '') > 0 AS has_type"),
             (F.count_if(in_category(category)) > 0).alias("label"),
         )
-        .select(once(F.col("company")).alias("company"), subset.alias("subset"), "label")
-        .dropna(subset="company")
-    )
+        .select("company", subset.alias("subset"), "label")
+    ).dropna(subset="company")
     training = companies.where("subset = 'training'").withColumn("count", F.lit(1))
     path = scratch_path(clean_rows.sparkSession, "category_model")
     _fit_and_save(training, _word_vectors, path)
@@ -149,7 +148,7 @@ def _fit_and_save(
 ) -> None:
     """Fit to rows with a boolean `label` and a `count`.
 
-    Score with the saved model: a fresh one holds on to its session, which tasks cannot be sent.
+    Score with the saved model: a fresh one holds its session, which cannot be sent to tasks.
     """
     # One light, featureless example of each class keeps the fit defined when a class is absent.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(

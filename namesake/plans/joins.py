@@ -8,14 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.plans.layout import spread
+from namesake.plans.layout import spread, task_count
 from namesake.plans.staging import Staged, materialize, stage
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # A key that would join more pairs of rows than this is cut into tiles of about this many.
 TILE_PAIRS = 1_000_000
+# More tiles of one key than this would not balance tasks any better, only copy more rows.
+_TILES_PER_TASK = 8
 # Bounds the broadcast list of keys to cut. Keys beyond the heaviest ones are joined uncut.
 MAX_TILED_KEYS = 500_000
+# The sample is dense enough to draw this many rows from the side of a square tile.
 _SAMPLES_PER_TILE_SIDE = 10
 
 
@@ -94,14 +97,16 @@ def _tiled_join(
 
 def _hot_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """The `_rows` and `_columns` of the grid of each hot `_key_hash`."""
-    side_of_square = math.sqrt(TILE_PAIRS)
-    one_in = math.ceil(side_of_square / _SAMPLES_PER_TILE_SIDE)
+    one_in = math.ceil(math.sqrt(TILE_PAIRS) / _SAMPLES_PER_TILE_SIDE)
     # A key that the sample missed on one side may still have a few rows there.
     n_left, n_right = (F.greatest(n, F.lit(math.sqrt(one_in))) for n in ("n_left", "n_right"))
     pairs = n_left * n_right
+    enough_tiles = _TILES_PER_TASK * task_count(left.sparkSession)
+    tile_pairs = F.greatest(F.lit(TILE_PAIRS), pairs / enough_tiles)
 
     def tiles(own: Column, other: Column) -> Column:
-        return F.ceil(own / F.greatest(F.lit(side_of_square), TILE_PAIRS / other))
+        """Tiles are square, unless the other side is too short for that."""
+        return F.ceil(own / F.greatest(F.sqrt(tile_pairs), tile_pairs / other))
 
     return (
         block_sizes(left, right, F.xxhash64(*on), one_in)

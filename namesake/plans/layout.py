@@ -36,10 +36,10 @@ def spread(frame: DataFrame, *by: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *by)
 
 
-def spread_scan(table: DataFrame, *by: str) -> DataFrame:
+def spread_scan(table: DataFrame) -> DataFrame:
     """Spread a table scan only if it has too few splits to occupy the cluster."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores, *by)
+    return table if table.rdd.getNumPartitions() > cores else table.repartition(cores)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

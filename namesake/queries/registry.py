@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake.inputs import Inputs
+from namesake.jobs.database import publish_registry_to_database
 from namesake.jobs.registry import (
     backfill_snapshots,
     record_load_audit,
@@ -16,7 +17,9 @@ from namesake.operators import clusters, history, registry_reports
 from namesake.operators.keys import source_names
 from namesake.operators.registry import clean_registry, fill_if_all_null
 from namesake.plans.staging import scratch_path
+from namesake.queries import RUN_DATE
 from namesake.schemas import REGISTRY_FIELDS, SHEET_ORDER
+from namesake.sources.database import Database
 
 
 def registry_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,14 @@ def snapshot_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def registry_database_publish(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """The newest clean load after a trip through a database table named for the run date."""
+    rows = Inputs(spark, data_dir).latest_load
+    return publish_registry_to_database(rows, "registry", RUN_DATE, database)
+
+
 def registry_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load and column: missing values, and what cleaning changed or discarded."""
     return registry_reports.quality_profile(Inputs(spark, data_dir).spread_table("registry_rows"))

@@ -31,6 +31,8 @@ SNAPSHOT_BACKFILL_RESUME = f"""
            count(DISTINCT company) AS n_companies, max(update_dt) AS latest_update
     FROM ({CLEAN_ROWS}) GROUP BY ALL"""
 
+REGISTRY_DATABASE_PUBLISH = f"SELECT {', '.join(REGISTRY_WIDTHS)}, update_dt FROM ({LATEST_ROWS})"
+
 REGISTRY_QUALITY_PROFILE = f"WITH c AS ({CLEAN_ROWS})" + " UNION ALL ".join(
     f"""
     SELECT r.snapshot_dt, '{field}' AS column_name, count(*) AS n_rows,

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from namesake import schemas
 from namesake.functions.dates import utc_date
@@ -15,12 +16,19 @@ from namesake.operators.two_pass import TwoPassMatcher, with_addresses
 from namesake.plans.joins import balanced_join
 from namesake.plans.layout import side_by_side
 from namesake.plans.staging import stage
+from namesake.session import defaults
 from namesake.sources.stores import BatchTable, MergedTable
 from namesake.streaming.base import StreamJob
 
 # A record that arrives more than this long after it was reported counts as late.
 LATE_AFTER = timedelta(hours=24)
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _NAMES = (
     "source_name string, source_key string, n_records bigint, "
     "first_received timestamp, last_reported timestamp"
@@ -36,12 +44,17 @@ class _DistinctRecordsJob(StreamJob):
     """A job that sees each `record_id` once.
 
     There is no watermark, because a record or its copy may come any time later. So the state
-    holds every id, and belongs in the RocksDB state store that `build_session` selects.
+    holds every id, and is kept on disk by RocksDB unless the session names another store.
     """
 
     def source(self) -> DataFrame:
         return self._arrivals(schemas.CARRIER_RECORDS).dropDuplicates(["record_id"])
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        # A query takes a copy of the session's settings when it starts.
+        with defaults(self.spark, _STATE_ON_DISK):
+            return super().start(interval)
+
 
 class NameTracker(_DistinctRecordsJob):
     """Keeps the distinct carrier names with their keys, record counts and sightings."""

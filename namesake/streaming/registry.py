@@ -38,7 +38,7 @@ class WorkbookLoader(StreamJob):
         return self._arrivals(schemas.DOWNLOADS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_workbooks(spread_scan(batch, "file_id"), self._formats)
+        parsed = parse_workbooks(spread_scan(batch), self._formats)
         side_by_side(
             self.spark,
             lambda: self.quarantine.append(batch_id, parsed.unreadable),

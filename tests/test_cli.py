@@ -105,3 +105,10 @@ def test_map_then_publish_then_extract(spark, run, tmp_path):
     assert run("map-names --data DATA --target TMP/mapping --run-date 2025-07-01") == 0
     assert run(f"publish-database --mapping TMP/mapping --quarantine TMP/q {connection}") == 0
     assert run(f"extract-names {connection} --output TMP/out") == 0 and has_rows(tmp_path / "out")
+
+
+def test_each_day_gets_its_own_registry_table(spark, run):
+    database = Database.embedded(spark)
+    command = f"publish-registry --data DATA --url {database.url} --table listed --run-date"
+    assert run(f"{command} 2025-07-01") == run(f"{command} 2025-07-02") == 0
+    assert database.read("listed_07012025").count() == database.read("listed_07022025").count() > 0

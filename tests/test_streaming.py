@@ -51,9 +51,11 @@ def run_with_a_crash(job, table: str, crash_after: str):
     return job.result()
 
 
-def test_names(place, answer):
-    result = run_with_a_crash(NameTracker(*place), "carrier_records", "names")
+def test_names_with_record_ids_kept_in_rocksdb(place, answer):
+    job = NameTracker(*place)
+    result = run_with_a_crash(job, "carrier_records", "names")
     assert_same_rows(result, answer(streams_sql.STREAM_NEW_NAMES))
+    assert "RocksDBStateStoreProvider" in Path(job.folder, "checkpoint/offsets/0").read_text()
 
 
 def test_enriched_records(place, inputs, answer):
