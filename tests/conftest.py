@@ -18,15 +18,20 @@ from tests.support.compare import duckdb_over
 from tests.support.settings import large_data_methods
 from tests.support.workbooks import expected_grid
 
+# Fixed numbers of partitions make the tests behave alike on any number of cores.
+SESSION = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.default.parallelism": "3",
+    "spark.driver.memory": "4g",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
     # Collected timestamps are in the process's own zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
-    )
+    session = build_session("local[*]", SESSION)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from namesake.plans import graph, joins, staging
+from namesake.plans import graph, joins, layout, staging
 from namesake.plans.ranking import with_preceding
 from tests.support.compare import assert_same_rows, frame, plan_of
 from tests.support.settings import large_data_methods, session_settings
@@ -34,7 +34,9 @@ def test_a_side_is_broadcast_only_if_it_measures_small(spark, monkeypatch):
     assert "Broadcast" not in plan_of(joins.balanced_join(left, wide, "id"))
 
 
-def test_no_task_gets_a_whole_hot_key(spark):
+def test_no_task_gets_a_whole_hot_key(spark, monkeypatch):
+    for module in (layout, joins):
+        monkeypatch.setattr(module, "task_count", lambda session: 16)
     left = spark.range(9_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS n")
     with large_data_methods(spark):
         joined = joins.balanced_join(left, spark.range(9_000).toDF("key"), "key")
