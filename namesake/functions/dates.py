@@ -80,12 +80,8 @@ def date_array(dates: Iterable[date]) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """The date that the whole text states in one of the usual forms, or null."""
-    value = strip(text)
-    spelled = [
-        F.when(value.rlike(pattern), F.regexp_replace(value, pattern, _FULL))
-        for pattern in (rf"(?i)^{form}\z" for form in _STRICT_FORMS)
-    ]
-    return bind(F.coalesce(*spelled), _date_of)
+    spellings = (_respell(strip(text), rf"(?i)^{form}\z", _FULL) for form in _STRICT_FORMS)
+    return bind(F.coalesce(*spellings), _date_of)
 
 
 def find_date(text: Column | str, today: date) -> Column:
@@ -95,35 +91,35 @@ def find_date(text: Column | str, today: date) -> Column:
     occurrence up to `today`. Numeric dates are month first unless that is impossible. An
     impossible date such as 2/30/2025 gives null, not its month.
     """
-
-    def wording(value: Column) -> Column:
-        found = [
-            F.when(
-                value.rlike(pattern),
-                _reading(F.regexp_replace(value, pattern, template), F.lit(precision)),
-            )
-            for form, template, precision in _FREE_FORMS
-            for pattern in [rf"(?is)^.*?(?<![0-9a-z]){form}(?![0-9a-z]).*"]
-        ]
-        serial = F.regexp_extract(value, r"^(\d{5})(?:\.\d+)?\z", 1).try_cast("int")
-        day = F.date_add(F.lit(_SERIAL_EPOCH), serial)
-        from_serial = _reading(day.cast("string"), F.lit("day"))
-        return F.coalesce(F.when(day.between(*_PLAUSIBLE_SERIALS), from_serial), *found)
-
-    def resolve(reading: Column) -> Column:
-        spelled = reading["date"]
-        years = F.sequence(F.lit(today.year - 4), F.lit(today.year))
-        occurrences = F.transform(years, lambda y: _date_of(F.concat(y.cast("string"), spelled)))
-        last_occurrence = F.array_max(F.filter(occurrences, lambda day: day <= F.lit(today)))
-        day = F.when(spelled.startswith("-"), last_occurrence).otherwise(_date_of(spelled))
-        return F.when(day.isNotNull(), _reading(day, reading["precision"]))
-
     tidy = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}]+", " "))
-    return bind(bind(tidy, wording), resolve)
-
-
-def _reading(day: Column, precision: Column) -> Column:
-    return F.struct(day.alias("date"), precision.alias("precision"))
+    return bind(bind(tidy, _first_reading), lambda reading: _resolve(reading, today))
+
+
+def _first_reading(text: Column) -> Column:
+    """`precision:year-month-day` from the first form that the text holds, or null."""
+    serial = F.regexp_extract(text, r"^(\d{5})(?:\.\d+)?\z", 1).try_cast("int")
+    day = F.date_add(F.lit(_SERIAL_EPOCH), serial)
+    from_serial = F.when(day.between(*_PLAUSIBLE_SERIALS), F.concat(F.lit("day:"), day))
+    worded = (
+        _respell(text, f"(?is)^.*?(?<![0-9a-z]){form}(?![0-9a-z]).*", f"{precision}:{template}")
+        for form, template, precision in _FREE_FORMS
+    )
+    return F.coalesce(from_serial, *worded)
+
+
+def _resolve(reading: Column, today: date) -> Column:
+    precision, spelled = F.substring_index(reading, ":", 1), F.substring_index(reading, ":", -1)
+    # Going back four years reaches the last 29 February.
+    years = F.sequence(F.lit(today.year - 4), F.lit(today.year)).cast("array<string>")
+    occurrences = F.transform(years, lambda year: _date_of(F.concat(year, spelled)))
+    last_occurrence = F.array_max(F.filter(occurrences, lambda day: day <= F.lit(today)))
+    day = F.when(spelled.startswith("-"), last_occurrence).otherwise(_date_of(spelled))
+    return F.when(day.isNotNull(), F.struct(day.alias("date"), precision.alias("precision")))
+
+
+def _respell(text: Column, pattern: str, template: str) -> Column:
+    """The template, filled with the pattern's named groups; null if the pattern does not match."""
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, template))
 
 
 def _date_of(year_month_day: Column) -> Column:

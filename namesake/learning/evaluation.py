@@ -60,7 +60,7 @@ def threshold_sweep(
     scored = with_pair_scores(labels.dropna(subset="is_match"), scoring)
     reached = scored.select("is_match", _percent_reached("score").alias("reached"))
     return (
-        _by_threshold(reached, labels.sparkSession.range(1, numPartitions=1).select(), lowest_pct)
+        _by_threshold(reached, lowest_pct)
         .groupBy("threshold_pct")
         .agg(
             _total("accepted AND is_match").alias("true_pos"),
@@ -102,7 +102,7 @@ def tune_blend(labels: DataFrame, test_from: datetime) -> DataFrame:
     setting = F.struct(comparable("train_f1").alias("rank"), "threshold_pct", "train_f1", "test_f1")
     standing = F.struct("best.rank", "weight_pct")
     return (
-        _by_threshold(reached, labels.sparkSession.range(1, numPartitions=1).select(weights), 0)
+        _by_threshold(reached, 0, weights)
         .groupBy("weight_pct", "threshold_pct")
         .agg(f1("trains").alias("train_f1"), f1("NOT trains").alias("test_f1"))
         .groupBy("weight_pct")
@@ -142,14 +142,16 @@ def _percent_reached(score: Column | str) -> Column:
     return F.greatest(F.floor(exact * 100).cast("int"), F.lit(-1))
 
 
-def _by_threshold(reached: DataFrame, groups: DataFrame, lowest_pct: int) -> DataFrame:
+def _by_threshold(reached: DataFrame, lowest_pct: int, *groups: Column) -> DataFrame:
     """Count equal rows, then repeat only that histogram per threshold, marked as `accepted` or not.
 
-    Each row of `groups` is added with no count, so that a group without labels is still reported.
+    A row without a count is added for each value of `groups`, so that they are reported even if
+    there are no labels.
     """
     histogram = reached.groupBy(*reached.columns).count()
+    placeholders = reached.sparkSession.range(1, numPartitions=1).select(*groups)
     return (
-        histogram.unionByName(groups, allowMissingColumns=True)
+        histogram.unionByName(placeholders, allowMissingColumns=True)
         .selectExpr("*", f"explode(sequence({lowest_pct}, 100)) AS threshold_pct")
         .selectExpr("*", "reached >= threshold_pct AS accepted")
     )

@@ -92,11 +92,9 @@ def extend_periods(history: DataFrame, entries: DataFrame, key: str, day: date)
         key, "valid_from", F.struct(*fields).alias("old")
     )
     differs = F.expr("NOT old <=> new")
-    old_and_new = F.stack(
-        F.lit(2),
-        *(F.col("valid_from"), F.when(differs, today), F.col("old")),
-        *(today, F.lit(None), F.when(differs, F.col("new"))),
-    )
+    kept_or_closed = F.col("valid_from"), F.when(differs, today), F.col("old")
+    opened = today, F.lit(None), F.when(differs, F.col("new"))
+    old_and_new = F.stack(F.lit(2), *kept_or_closed, *opened)
     touched = (
         current.join(entries.select(key, F.struct(*fields).alias("new")), key, "full")
         .select(key, old_and_new.alias("valid_from", "valid_to", "entry"))
@@ -109,13 +107,8 @@ def extend_periods(history: DataFrame, entries: DataFrame, key: str, day: date)
 def former_names(clean_rows: DataFrame, latest: date | None, source: DataFrame) -> DataFrame:
     """Insurers' former keys that no company has now, and how many source names still have them."""
     entries = insurer_entries(clean_rows, ["company"])
-    last_uses = materialize(
-        BUILT_IN.with_key(
-            entries.groupBy("naic", "company").agg(F.max("snapshot_dt").alias("snapshot_dt")),
-            "company",
-            "former_key",
-        ).dropna(subset="former_key")
-    )
+    names = entries.groupBy("naic", "company").agg(F.max("snapshot_dt").alias("snapshot_dt"))
+    last_uses = materialize(BUILT_IN.with_key(names, "company", "former_key").dropna())
     current = on_date(last_uses, latest).selectExpr("naic", "company AS current_name")
     in_use = distinct_names(registry_names(on_date(clean_rows, latest)), "registry_key")
     given_up = (

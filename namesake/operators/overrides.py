@@ -41,14 +41,12 @@ def overrides_from_verdicts(
     replaces an override only if that is unlocked and older.
     """
     decided = labels.dropna(subset=["is_match", "registry_name"])
+    verdict = F.struct("reviewed_at", "label_id", "is_match", "source_name", "registry_name")
     confirmed = (
         stopwords.with_key(decided, "source_name", "source_key")
         .dropna(subset="source_key")
         .groupBy("source_key", "registry_name")
-        .agg(
-            F.max(F.struct("reviewed_at", "label_id", "is_match", "source_name", "registry_name"))
-            .alias("verdict")
-        )
+        .agg(F.max(verdict).alias("verdict"))
         .where("verdict.is_match")
         .groupBy("source_key")
         .agg(F.max("verdict").alias("verdict"))
