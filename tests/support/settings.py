@@ -40,6 +40,7 @@ def large_data_methods(spark: SparkSession) -> Iterator[None]:
         patch.setattr(tokens, "SMALL_BLOCK", 1)
         patch.setattr(sets, "PAIR_FROM_FREQUENCY", 1)
         patch.setattr(sets, "MAX_PAIRED_SIZE", 20)
+        patch.setattr(sets, "CROWDED_BLOCK", 5)
         patch.setattr(edits, "PAIRS_PER_ROW", 4)
         patch.setattr(aliases, "MAX_INLINE_TAGS", 1)
         yield
