@@ -117,6 +117,18 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     )
 
 
+def lowest_connected(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For each node within a task, the lowest that edges connect it to; `ends` has two rows."""
+    lowest = np.arange(n_nodes)
+    while ends.size:
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(lowest, lowest[lowest]):
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return lowest
+
+
 def _node_id(node: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(node, 256), 1, 32))
 
@@ -158,13 +170,7 @@ def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     if not (held := list(batches)):
         return
     nodes, ends = _number_nodes(held)
-    lowest = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(lowest, lowest[lowest]):
-            lowest = lowest[lowest]
-        ends = lowest[ends]
-        ends = ends[:, ends[0] != ends[1]]
+    lowest = lowest_connected(len(nodes), ends)
     yield pa.record_batch({"component": nodes, "piece": nodes.take(lowest)})
 
 

@@ -20,6 +20,11 @@ class Folder:
         """The full address, with scheme and host, which means the same on every machine."""
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def location(self) -> str:
+        """The full address without escapes, as readers, writers and table definitions take it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
