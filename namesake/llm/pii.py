@@ -1,8 +1,8 @@
 """Finding personal data without labelled examples, by weak supervision.
 
 Labelers vote on every candidate span. Expectation-maximisation learns from their agreement how
-reliable each is, which turns the votes into soft labels. A logistic regression is trained on those
-and makes the final call.
+reliable each is for each kind of data, which turns the votes into soft labels. A logistic
+regression is trained on those and makes the final call.
 
 Texts are read once, by SQL expressions. Learning needs only how often each combination of
 evidence occurs, so it covers the whole corpus through one small aggregate.
@@ -38,8 +38,8 @@ _MAX_ITERATIONS = 200
 class SpanClassifier:
     """A logistic regression over a candidate's evidence, with weights of its own for each kind."""
 
-    # How often each labeler is right when it votes, as estimated.
-    reliabilities: dict[str, float]
+    # Per kind, how often each labeler is right when it votes, as estimated.
+    reliabilities: dict[str, dict[str, float]]
     # Per kind: the weight of each vote and trait, then the bias.
     weights: list[list[float]]
 
@@ -103,12 +103,18 @@ def fit_span_classifier(labelled: DataFrame) -> SpanClassifier:
     width = len(LABELERS) + len(TRAITS) + 1
     inputs = np.array([[*row.evidence, 1] for row in combinations], float).reshape(-1, width)
     counts = np.array([row["count"] for row in combinations], float)
-    reliabilities, personal = estimate_reliabilities(inputs[:, : len(LABELERS)], counts)
+    kinds = np.array([row.kind for row in combinations], int)
+
+    reliabilities, personal = {}, np.zeros(len(counts))
+    for number, kind in enumerate(KINDS):
+        own = kinds == number
+        estimates, personal[own] = estimate_reliabilities(inputs[own, : len(LABELERS)], counts[own])
+        reliabilities[kind] = dict(zip(LABELERS, estimates.tolist()))
 
     weights = np.zeros((len(KINDS), width))
     if combinations:
         # Weights are a shared part plus one per kind, so a rare kind leans on the others.
-        parts = np.eye(len(KINDS) + 1)[[row.kind for row in combinations]]
+        parts = np.eye(len(KINDS) + 1)[kinds]
         parts[:, -1] = 1
         features = (parts[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
         # Damped counts keep a flood of one combination from outweighing all the others.
@@ -117,7 +123,7 @@ def fit_span_classifier(labelled: DataFrame) -> SpanClassifier:
         odds = (fitted[:, 1] - fitted[:, 0]).reshape(-1, width)
         weights = odds[:-1] + odds[-1]
         weights[:, -1] += biases[1] - biases[0]
-    return SpanClassifier(dict(zip(LABELERS, reliabilities.tolist())), weights.tolist())
+    return SpanClassifier(reliabilities, weights.tolist())
 
 
 def find_personal_data(

@@ -174,12 +174,12 @@ def _regex_layout(candidate: Column) -> Column:
         "email": r"^[A-Za-z]++[._][A-Za-z0-9]++@",
         "ip": r"^(?:\d{1,3}\.){3}\d{1,3}$",
         "card": r"^\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})$",
-        "phone": r"\(\d{2,4}\) ?\d{3}|\d{3}-\d{3}-\d{4}$|^\+\d{1,3}(?: \d{1,4}){2,5}$",
+        "phone": r"\(\d{2,4}\) ?\d{3}|^\+\d{1,3}(?: \d{1,4}){2,5}$",
     }
     unusual = {
         "ip": r"^\d\.\d\d?\.\d\d?\.|\d{4}",
-        "card": r"(\d)\1{7}|(?:^|\D)\d\d?\D|^(?:\D?\d){20}",
-        "phone": r"(\d)(?:\D{0,2}\1){6}",
+        "card": r"(\d)\1{7}|(?:^|\D)\d\d?\D|^\d{13,14}$|^(?:\D?\d){17}",
+        "phone": r"(\d)(?:\D{0,2}\1){6}|^(?!(?:\D*+\d){7})",
         "national_id": "123-45-6789",
         "person": r"^(\S++) \1$",
     }
