@@ -166,7 +166,8 @@ def train_license_model(
     labels = np.array([classes.index(example.family) for example in examples])
     counts = np.array([example["count"] for example in examples])
     aside = np.array([example.aside for example in examples])
-    mass = np.eye(len(classes))[labels] * counts[:, None]
+    # Every class weighs the same, however many templates it has.
+    mass = np.eye(len(classes))[labels] * (counts / np.bincount(labels, counts)[labels])[:, None]
     weights, biases = fit_logistic(present[~aside], mass[~aside], penalty=1e-4, steps=150)
 
     held = np.repeat(np.flatnonzero(aside), counts[aside])
@@ -190,7 +191,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
     other columns are ignored, and no rows give no rows.
     """
     model = model or train_license_model(docs)
-    return docs.select(doc_id(), model.notices(whole_text()).alias("notices"))
+    return docs.select(doc_id(), once(model.notices(whole_text())).alias("notices"))
 
 
 def _features(paragraph: Column, vocabulary: dict[str, int]) -> Column:
