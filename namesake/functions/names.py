@@ -35,8 +35,11 @@ def strip_article(canonical: Column | str) -> Column:
 
 
 def strip_suffixes(words: Column | str, stopwords: Iterable[str] = BUILT_IN_STOPWORDS) -> Column:
-    """Keep everything up to the last word that is no stopword; null if there is none."""
-    any_stopword = "|".join(map(re.escape, stopwords))
+    """Keep everything up to the last word that is no stopword; null if there is none.
+
+    A term must equal one whole word, so one that holds a space never applies.
+    """
+    any_stopword = "|".join(re.escape(term) for term in stopwords if " " not in term)
     return first_match(words, f"(?s)^.*(?<![^ ])(?!(?:{any_stopword})(?![^ ]))[^ ]+")
 
 

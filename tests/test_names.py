@@ -1,7 +1,9 @@
 """Name keys, with built-in and edited stopwords."""
 
+import itertools
+
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from namesake.functions.names import BUILT_IN_STOPWORDS, name_key, tokens, trigram_set
@@ -9,6 +11,8 @@ from namesake.operators import keys
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, evaluate, frame
 
+_WORDS = ("Alder", "Life", "Insurance", "Company", "Auto")
+
 KEYS = {
     "The Alder Insurance Company, Inc.": "ALDER",
     "Birch Property & Casualty Ins. Co.": "BIRCH PROPERTY AND",
@@ -78,3 +82,19 @@ def test_edited_stopwords_are_literal_whole_words(spark, monkeypatch, max_inline
     ]
     names = frame(spark, expected, "name string")
     assert_same_rows(keys.Stopwords(terms).with_key(names, "name", "key"), expected)
+
+
+@pytest.mark.parametrize("max_inline_terms", [1000, 0], ids=["inline", "joined"])
+@given(terms=st.lists(st.lists(st.sampled_from(_WORDS), min_size=1, max_size=2).map(" ".join)))
+@example(terms=["LIFE INSURANCE"])
+@settings(max_examples=4, deadline=None, database=None)
+def test_keys_do_not_depend_on_the_size_of_the_stopword_table(spark, max_inline_terms, terms):
+    names = [" ".join(words) for n in range(1, 5) for words in itertools.product(_WORDS, repeat=n)]
+    stopwords = {*BUILT_IN_STOPWORDS, *(term.upper() for term in terms)}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(keys, "MAX_INLINE_TERMS", max_inline_terms)
+        edited = keys.Stopwords(frame(spark, zip(terms), "term string"))
+    found = dict(edited.with_key(frame(spark, zip(names), "name string"), "name", "key").collect())
+    assert found == {name: brute_force.name_key(name, stopwords) for name in names}
+    if terms == ["LIFE INSURANCE"]:
+        assert found["Alder Life Insurance Company"] == "ALDER LIFE"
