@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,7 +14,15 @@ from namesake.plans.layout import bind
 _MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
-_QUARTER_STARTS = {"q1": 1, "q2": 4, "q3": 7, "q4": 10}
+# The first month of each quarter, by the first three characters of its names.
+_QUARTER_STARTS = {
+    name: 3 * n + 1
+    for n, names in enumerate(("q1 1st fir", "q2 2nd sec", "q3 3rd thi", "q4 4th fou"))
+    for name in names.split()
+}
+
+# Turns the text of a cell into its date.
+DateReader = Callable[[Column | str], Column]
 
 _YEAR = r"(?<y>(?!0000)\d{4})"
 _MONTH = r"(?<m>\d\d?)"
@@ -31,40 +39,56 @@ _STRICT_FORMS = (
 )
 
 _RECENT_YEAR = r"(?<y>(?:19|20)\d\d)"
-_SHORT_YEAR = r"(?<y>\d\d)"
+# Two digits, unless they go on as a time or a longer number does.
+_SHORT_YEAR = r"['’]?(?<y>\d\d)(?![-/.:]\d| ?[ap]\.?m\b)"
 _ANY_MONTH_NAME = _MONTH_NAME.replace("|sep|", "|sept?|")
 _ORDINAL_DAY = _DAY + "(?:st|nd|rd|th)?"
 _GAP = "[ ,./-]*"
 _DAY_THEN_MONTH = f"{_ORDINAL_DAY}(?: day)?(?: of)?{_GAP}{_ANY_MONTH_NAME}"
 _MONTH_THEN_DAY = f"{_ANY_MONTH_NAME}{_GAP}{_ORDINAL_DAY}"
+_LATE_DAY = "(?<d>1[3-9]|[23][0-9])"
+_ORDINAL = "(?:1st|2nd|3rd|4th|first|second|third|fourth)"
+_QUARTER = f"(?<m>q[1-4]|{_ORDINAL}(?=[ -]q))(?:[ -](?:quarter|qtr))?"
+# A year without a month counts only if it stands alone or beside one of these words.
+_DATE_WORD = "(?:as of|dated?|edition|effective|fy|issued?|list|published|revised|updated?|year)"
 _FULL = "${y}-${m}-${d}"
+_FIRST_DAY = "${y}-${m}-1"
 _NO_YEAR = "-${m}-${d}"
 
 # Pattern, year-month-day template and precision; the most specific wording comes first.
 _FREE_FORMS = (
     (f"{_RECENT_YEAR}[-/.]{_MONTH}[-/.]{_DAY}(?:t[0-9:]+z?)?", _FULL, "day"),
-    (f"(?<d>1[3-9]|[23][0-9])[-/.]{_MONTH}[-/.]{_RECENT_YEAR}", _FULL, "day"),
+    (f"{_LATE_DAY}[-/.]{_MONTH}[-/.]{_RECENT_YEAR}", _FULL, "day"),
     (f"{_MONTH}[-/.]{_DAY}[-/.]{_RECENT_YEAR}", _FULL, "day"),
     (f"{_MONTH_THEN_DAY}[ ,./-]+{_RECENT_YEAR}", _FULL, "day"),
     (f"{_DAY_THEN_MONTH}{_GAP}{_RECENT_YEAR}", _FULL, "day"),
     (f"{_RECENT_YEAR}{_GAP}{_MONTH_THEN_DAY}", _FULL, "day"),
     (_RECENT_YEAR + r"(?<m>[01]\d)(?<d>[0-3]\d)", _FULL, "day"),
-    (f"{_MONTH}[-/]{_DAY}[-/]{_SHORT_YEAR}", f"20{_FULL}", "day"),
-    (f"{_DAY}[-/ ]{_ANY_MONTH_NAME}[-/ ]{_SHORT_YEAR}(?!:)", f"20{_FULL}", "day"),
-    (f"{_ANY_MONTH_NAME}(?: of)?{_GAP}{_RECENT_YEAR}", "${y}-${m}-1", "month"),
-    (f"{_MONTH}[-/]{_RECENT_YEAR}", "${y}-${m}-1", "month"),
-    (f"{_RECENT_YEAR}[-/]{_MONTH}", "${y}-${m}-1", "month"),
-    (f"(?<m>q[1-4]){_GAP}{_RECENT_YEAR}", "${y}-${m}-1", "quarter"),
-    (f"{_RECENT_YEAR}{_GAP}(?<m>q[1-4])", "${y}-${m}-1", "quarter"),
+    (f"{_LATE_DAY}[-/.]{_MONTH}[-/.]{_SHORT_YEAR}", _FULL, "day"),
+    (f"{_MONTH}[-/]{_DAY}[-/]{_SHORT_YEAR}", _FULL, "day"),
+    (f"{_DAY_THEN_MONTH}[ ,./-]+{_SHORT_YEAR}", _FULL, "day"),
+    (f"{_MONTH_THEN_DAY}[ ,]+{_SHORT_YEAR}", _FULL, "day"),
+    (f"{_QUARTER}(?: of)?{_GAP}{_RECENT_YEAR}", _FIRST_DAY, "quarter"),
+    (f"{_RECENT_YEAR}{_GAP}{_QUARTER}", _FIRST_DAY, "quarter"),
+    (f"quarter (?<m>[1-4])(?: of)?[ ,./-]+{_RECENT_YEAR}", "${y}-q${m}-1", "quarter"),
+    (f"{_QUARTER}{_GAP}{_SHORT_YEAR}", _FIRST_DAY, "quarter"),
+    (f"{_ANY_MONTH_NAME}(?: of)?{_GAP}{_RECENT_YEAR}", _FIRST_DAY, "month"),
+    (f"{_ANY_MONTH_NAME}{_GAP}(?=['’]){_SHORT_YEAR}", _FIRST_DAY, "month"),
+    (f"{_MONTH}[-/]{_RECENT_YEAR}", _FIRST_DAY, "month"),
+    (f"{_RECENT_YEAR}[-/]{_MONTH}", _FIRST_DAY, "month"),
     (_DAY_THEN_MONTH, _NO_YEAR, "day_without_year"),
     (_MONTH_THEN_DAY, _NO_YEAR, "day_without_year"),
-    (_RECENT_YEAR, "${y}-1-1", "year"),
+    (rf"^\W*{_RECENT_YEAR}\W*\z", "${y}-1-1", "year"),
+    (f"{_DATE_WORD}(?: (?:for|in|of))?[ :]*{_RECENT_YEAR}", "${y}-1-1", "year"),
+    (f"{_RECENT_YEAR} {_DATE_WORD}", "${y}-1-1", "year"),
 )
 
 _SERIAL_EPOCH = date(1899, 12, 30)
 # A bare number counts as a spreadsheet date only between these dates; company codes do not.
 _PLAUSIBLE_SERIALS = (date(2000, 1, 1), date(2049, 12, 31))
 _SECONDS_PER_DAY = 86_400
+# A year of two digits lies at most this many years ahead.
+_MAX_YEARS_AHEAD = 10
 
 
 def utc_date(moment: Column | str) -> Column:
@@ -88,13 +112,19 @@ def find_date(text: Column | str, today: date) -> Column:
     """A date anywhere in free text, as a struct of `date` and `precision`; null if there is none.
 
     A month, quarter or year stands for its first day, and a day without a year for its last
-    occurrence up to `today`. Numeric dates are month first unless that is impossible. An
-    impossible date such as 2/30/2025 gives null, not its month.
+    occurrence up to `today`. A year of two digits is the latest that is at most ten years after
+    `today`. Numeric dates are month first unless that is impossible. An impossible date such as
+    2/30/2025 gives null, not its month.
     """
     tidy = F.trim(F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}]+", " "))
     return bind(bind(tidy, _first_reading), lambda reading: _resolve(reading, today))
 
 
+def free_date_reader(today: date) -> DateReader:
+    """What reads a date in any wording, in place of `parse_date`."""
+    return lambda text: find_date(text, today)["date"]
+
+
 def _first_reading(text: Column) -> Column:
     """`precision:year-month-day` from the first form that the text holds, or null."""
     serial = F.regexp_extract(text, r"^(\d{5})(?:\.\d+)?\z", 1).try_cast("int")
@@ -113,7 +143,13 @@ def _resolve(reading: Column, today: date) -> Column:
     years = F.sequence(F.lit(today.year - 4), F.lit(today.year)).cast("array<string>")
     occurrences = F.transform(years, lambda year: _date_of(F.concat(year, spelled)))
     last_occurrence = F.array_max(F.filter(occurrences, lambda day: day <= F.lit(today)))
-    day = F.when(spelled.startswith("-"), last_occurrence).otherwise(_date_of(spelled))
+    latest = today.year + _MAX_YEARS_AHEAD
+    year = latest - F.pmod(latest - F.substring(spelled, 1, 2).try_cast("int"), F.lit(100))
+    day = (
+        F.when(spelled.startswith("-"), last_occurrence)
+        .when(spelled.rlike(r"^\d\d-"), _date_of(F.overlay(spelled, year.cast("string"), 1, 2)))
+        .otherwise(_date_of(spelled))
+    )
     return F.when(day.isNotNull(), F.struct(day.alias("date"), precision.alias("precision")))
 
 

@@ -43,6 +43,19 @@ def test_dates_in_free_wording(spark):
         "2024 edition": (date(2024, 1, 1), "year"),
         "March 5": (MARCH_5, "day_without_year"),
         "24 December": (date(2024, 12, 24), "day_without_year"),
+        "12/31/99": (date(1999, 12, 31), "day"),
+        "March 5, 24": (date(2024, 3, 5), "day"),
+        "13/3/25": (date(2025, 3, 13), "day"),
+        "Mar '25": (date(2025, 3, 1), "month"),
+        "2nd Quarter 2025": (date(2025, 4, 1), "quarter"),
+        "Fourth quarter of 2024": (date(2024, 10, 1), "quarter"),
+        "Quarter 3, 2024": (date(2024, 7, 1), "quarter"),
+        "(2024)": (date(2024, 1, 1), "year"),
+        "Updated in 2023": (date(2023, 1, 1), "year"),
+        "Call 617-555-2000": None,
+        "Suite 2010": None,
+        "March 5, 10:30": (MARCH_5, "day_without_year"),
+        "March 5, 10 am": (MARCH_5, "day_without_year"),
         "Feb 29": (date(2024, 2, 29), "day_without_year"),
     }
     found = evaluate(spark, find_date("text", date(2025, 7, 1)), expected, "text string")
