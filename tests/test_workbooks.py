@@ -7,7 +7,7 @@ import pytest
 from namesake import schemas
 from namesake.queries.intake import legacy_workbook_scan, workbook_quarantine, workbook_scan
 from namesake.sources import xls, xlsx
-from namesake.sources.cells import number_text
+from namesake.sources.cells import is_date_format, number_text
 from namesake.sources.workbooks import ALL_FORMATS, scan_workbooks, to_grid
 from tests.support.compare import assert_same_rows, frame, table_rows
 from tests.support.odd_tables import START, OddTables
@@ -35,14 +35,14 @@ LONG_SHEET = {row: [f"Company {row}", row] for row in range(400)}
 @pytest.mark.parametrize("uses_1904", [False, True])
 @pytest.mark.parametrize("write, reader", [(xlsx_bytes, xlsx), (xls_bytes, xls)])
 def test_round_trip(write, reader, uses_1904, sheet):
-    assert to_grid(reader.read_cells(write(sheet, uses_1904))) == expected_grid(sheet)
+    assert list(to_grid(reader.read_cells(write(sheet, uses_1904)))) == expected_grid(sheet)
 
 
 def test_cells_without_a_stated_position_follow_each_other():
     parts = xlsx_parts({0: ["a", 1], 1: ["b"]})
     for position in ("A1", "B1", "A2", "1", "2"):
         parts = {name: text.replace(f' r="{position}"', "") for name, text in parts.items()}
-    assert to_grid(xlsx.read_cells(zipped(parts))) == [(0, ["a", "1"]), (1, ["b"])]
+    assert list(to_grid(xlsx.read_cells(zipped(parts)))) == [(0, ["a", "1"]), (1, ["b"])]
 
 
 @pytest.mark.parametrize(
@@ -100,3 +100,15 @@ def test_every_given_download_is_either_read_or_quarantined(spark, medium_dir):
     ]
     downloads = table_rows(medium_dir, "workbook_files")
     assert sorted(file_ids) == sorted(download["file_id"] for download in downloads)
+
+
+def test_an_overlong_column_reference_is_damage():
+    parts = {name: text.replace('r="A1"', 'r="ABCD1"') for name, text in xlsx_parts({0: [1]}).items()}
+    with pytest.raises(ValueError, match="outside the sheet"):
+        to_grid(xlsx.read_cells(zipped(parts)))
+
+
+def test_a_time_without_a_date_is_no_date():
+    custom = {"h:mm AM/PM": False, "[h]:mm": False, "mm:ss": False, "mmm": True, "d/m h:mm": True}
+    assert {code: is_date_format(164, {164: code}) for code in custom} == custom
+    assert [is_date_format(number, {}) for number in (14, 20, 22, 46)] == [True, False, True, False]
