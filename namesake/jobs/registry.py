@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake import schemas
-from namesake.functions.dates import date_array, utc_date
+from namesake.functions.dates import DateReader, date_array, parse_date, utc_date
 from namesake.functions.urls import WORKBOOK_NAME
 from namesake.jobs.archive import archive_downloads
 from namesake.operators.downloads import with_download
-from namesake.operators.history import extend_periods, insurer_entries, periods
+from namesake.operators.history import extend_periods, insurer_entries, period_entries, periods
 from namesake.operators.ingest import DecodedWorkbooks, parse_workbooks
 from namesake.operators.keys import source_names
 from namesake.operators.links import first_matching_link
@@ -56,14 +56,18 @@ def quarantine_downloads(decoded: DecodedWorkbooks, quarantine: str) -> None:
 
 
 def ingest_workbooks(
-    downloads: DataFrame, target: str, quarantine: str, formats: Collection[str] = XLSX_ONLY
+    downloads: DataFrame,
+    target: str,
+    quarantine: str,
+    formats: Collection[str] = XLSX_ONLY,
+    read_date: DateReader = parse_date,
 ) -> DatedTable:
     """Load every download into the registry under its UTC date.
 
     Below `quarantine`, the table `unreadable` lists those that were set aside, and `warnings` those
     that were loaded although their header or their date was not found.
     """
-    parsed = parse_workbooks(downloads, formats)
+    parsed = parse_workbooks(downloads, formats, read_date)
     registry = registry_table(downloads.sparkSession, target)
     doubtful = parsed.sheets.where("NOT detected OR update_dt IS NULL")
     side_by_side(
@@ -89,6 +93,7 @@ def daily_load(
     target: str,
     formats: Collection[str] = XLSX_ONLY,
     workbook_name: str = WORKBOOK_NAME,
+    read_date: DateReader = parse_date,
 ) -> DataFrame:
     """Archive and load the download that each listing page led to, under the page's UTC date.
 
@@ -113,7 +118,7 @@ def daily_load(
     _, parsed = side_by_side(
         pages.sparkSession,
         lambda: archive_downloads(to_archive, archive_folder, dates),
-        lambda: parse_workbooks(to_parse, formats),
+        lambda: parse_workbooks(to_parse, formats, read_date),
     )
     rows = balanced_join(parsed.rows, chosen, "file_id")
     dated_rows = rows.withColumn("snapshot_dt", F.explode("dates"))
@@ -163,36 +168,55 @@ def backfill_snapshots(
     return pending
 
 
-def update_history(raw_rows: DataFrame, target: str) -> DataFrame:
-    """Bring the stored history of every insurer up to date with the given loads, and return it.
+def update_history(raw_rows: DataFrame, target: str, reload: Iterable[date] = ()) -> DataFrame:
+    """Merge the given loads into the stored history of every insurer, and return it.
 
-    A new table is built from all loads at once. An existing one takes the loads from its last
-    merged date on, so giving it that load again is harmless and older loads are ignored. A merge
-    writes only the periods that are open or that it closes.
+    Loads may come in any order. One that follows all merged loads writes only the periods that are
+    open or that it closes. One that comes late is put in its place among the others, which the
+    stored periods stand in for, and the table is written anew. A load that is already merged is
+    merged again only if it is the newest or its date is in `reload`, as after a correction.
     """
-    table = _history_table(raw_rows.sparkSession, target)
-    dates = snapshot_dates(raw_rows)
-    entries = insurer_entries(clean_registry(raw_rows))
-
-    def store(history: DataFrame, day: date) -> None:
-        table.replace(history.withColumn("merged_dt", F.lit(day)), covering=[day])
-
-    if merged := max(table.folders(), default=None):
-        for day in [day for day in dates if day >= merged]:
-            last_merge = table.read([merged]).drop("merged_dt")
-            base = last_merge if day == merged else last_merge.where("valid_to IS NULL")
-            store(extend_periods(base, on_date(entries, day), "naic", day), day)
-            merged = day
-    elif dates:
-        store(periods(entries, "naic", dates), dates[-1])
-    return read_history(table.spark, target)
+    spark = raw_rows.sparkSession
+    table = _history_table(spark, target)
+    merged = merged_loads(spark, target)
+    finished = set(merged[:-1]) - set(reload)
+    pending = [day for day in snapshot_dates(raw_rows) if day not in finished]
+    entries = insurer_entries(clean_registry(raw_rows.where(F.col("snapshot_dt").isin(pending))))
+
+    def store(history: DataFrame, loads: list[date], replaced: Iterable[date]) -> None:
+        # Rows without an insurer record the merged loads, in the same write as their periods.
+        record = spark.range(1, numPartitions=1).select(F.explode(date_array(loads)))
+        rows = history.unionByName(record.toDF("valid_from"), allowMissingColumns=True)
+        table.replace(rows.withColumn("merged_dt", F.lit(loads[-1])), covering=replaced)
+
+    if pending and (not merged or pending[0] < merged[-1]):
+        others = period_entries(read_history(spark, target), sorted({*merged} - {*pending}))
+        loads = sorted({*merged, *pending})
+        store(periods(entries.unionByName(others), "naic", loads), loads, table.folders())
+    else:
+        for day in pending:
+            last_merge = table.read(merged[-1:]).dropna(subset="naic").drop("merged_dt")
+            base = last_merge if day == merged[-1] else last_merge.where("valid_to IS NULL")
+            merged = sorted({*merged, day})
+            store(extend_periods(base, on_date(entries, day), "naic", day), merged, [day])
+    return read_history(spark, target)
+
+
+def merged_loads(spark: SparkSession, target: str) -> list[date]:
+    """The dates of the loads that the stored history holds, in order."""
+    table = _history_table(spark, target)
+    if not (merges := table.folders()):
+        return []
+    record = table.read([max(merges)]).where("naic IS NULL").select("valid_from")
+    return sorted({*merges, *(row.valid_from for row in record.collect())})
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
     """The periods that any merge closed, and those that the last one left open."""
     table = _history_table(spark, target)
     is_last_merge = F.col("merged_dt") == max(table.folders(), default=None)
-    return table.read().where(F.isnotnull("valid_to") | is_last_merge).drop("merged_dt")
+    current = table.read().where(F.isnotnull("valid_to") | is_last_merge)
+    return current.dropna(subset="naic").drop("merged_dt")
 
 
 def _history_table(spark: SparkSession, target: str) -> DatedTable:

@@ -77,6 +77,15 @@ def periods(entries: DataFrame, key: str, dates: Sequence[date]) -> DataFrame:
     )
 
 
+def period_entries(history: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """The reverse of `periods`: the entries of some of the loads that went into them."""
+    covered = F.filter(
+        date_array(dates),
+        lambda day: (day >= F.col("valid_from")) & F.coalesce(day < F.col("valid_to"), F.lit(True)),
+    )
+    return history.withColumn("snapshot_dt", F.explode(covered)).drop("valid_from", "valid_to")
+
+
 def extend_periods(history: DataFrame, entries: DataFrame, key: str, day: date) -> DataFrame:
     """Merge the entries of the newest load, of date `day`, into `periods`.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesake import schemas
+from namesake.functions.dates import DateReader, parse_date
 from namesake.operators.ingest import parse_workbooks
 from namesake.operators.registry import clean_registry
 from namesake.plans.layout import side_by_side, spread_scan
@@ -25,10 +26,15 @@ class WorkbookLoader(StreamJob):
     """Appends the clean rows of arriving downloads to the dated registry, or quarantines them."""
 
     def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, formats: Collection[str] = XLSX_ONLY
+        self,
+        spark: SparkSession,
+        inbox: str,
+        folder: str,
+        formats: Collection[str] = XLSX_ONLY,
+        read_date: DateReader = parse_date,
     ):
         super().__init__(spark, inbox, folder)
-        self._formats = formats
+        self._formats, self._read_date = formats, read_date
         self._registry = BatchTable(
             spark, f"{folder}/registry", schemas.INGESTED_REGISTRY, dated_by="snapshot_dt"
         )
@@ -38,7 +44,7 @@ class WorkbookLoader(StreamJob):
         return self._arrivals(schemas.DOWNLOADS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_workbooks(spread_scan(batch), self._formats)
+        parsed = parse_workbooks(spread_scan(batch), self._formats, self._read_date)
         side_by_side(
             self.spark,
             lambda: self.quarantine.append(batch_id, parsed.unreadable),

@@ -86,6 +86,20 @@ def test_history_is_the_same_built_at_once_or_load_by_load(inputs, odd_dir, tmp_
     assert_same_rows(update_history(newest, target), expected)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 3, 2), (3, 1, 0, 2)])
+def test_history_is_the_same_whatever_order_the_loads_come_in(inputs, odd_dir, tmp_path, order):
+    for n in order:
+        history = update_history(on_date(inputs.raw_registry, LOADS[n]), str(tmp_path))
+    assert_same_rows(history, duckdb_over(odd_dir).sql(REGISTRY_HISTORY).fetchall())
+
+
+def test_an_older_load_can_be_corrected(inputs, odd_dir, tmp_path):
+    raw, second = inputs.raw_registry, F.col("snapshot_dt") == LOADS[1]
+    update_history(raw.withColumn("city", F.when(~second, F.col("city"))), str(tmp_path))
+    history = update_history(raw.where(second), str(tmp_path), reload=[LOADS[1]])
+    assert_same_rows(history, duckdb_over(odd_dir).sql(REGISTRY_HISTORY).fetchall())
+
+
 def test_auditing_again_doubles_no_rows(inputs, tmp_path):
     first = record_load_audit(inputs.raw_registry, inputs.records, str(tmp_path)).collect()
     assert {"missing", "shrunk"} <= {row.alert for row in first}
