@@ -1,9 +1,10 @@
-"""String comparisons that keep a whole column of the alignment table in the bits of a number."""
+"""The longest common subsequence, for which Spark has no function.
 
-from __future__ import annotations
+A whole column of the alignment table is kept in the bits of a number (Hyyrö, 2004), and each step
+is taken for a whole batch of pairs at once.
+"""
 
-from collections import defaultdict
-from collections.abc import Iterable
+from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
@@ -16,28 +17,15 @@ from namesake.plans.layout import ship_with_tasks
 ship_with_tasks(__name__)
 
 _WORD = 64
-_ALL_BITS = ~np.uint64(0)
-# A batch takes as many steps as its longest pair, so the rare long ones are left to Spark.
-_MAX_BATCHED_BYTES = 2 * _WORD
-
-
-def bulk_levenshtein(one: str, other: str) -> Column:
-    """The same as Spark's `levenshtein`, several times faster over millions of pairs.
-
-    This is Myers's algorithm (JACM, 1999), with each step taken for a whole batch at once.
-    """
-    is_short = F.greatest(F.octet_length(one), F.octet_length(other)) <= _MAX_BATCHED_BYTES
-    short_pair = (F.when(is_short, F.col(text)) for text in (one, other))
-    return F.coalesce(F.arrow_udf(edit_distances, "int")(*short_pair), F.levenshtein(one, other))
 
 
 def common_subsequence_length(one: Column | str, other: Column | str) -> Column:
-    """The length of the longest common subsequence of two non-null texts (Hyyrö, 2004)."""
+    """The length of the longest common subsequence of two texts; 0, at no cost, if one is null."""
     return F.arrow_udf(common_subsequence_lengths, "int")(one, other)
 
 
-def edit_distances(patterns: pa.Array, texts: pa.Array) -> pa.Array:
-    """The edit distance of each pattern to its text, in code points."""
+def common_subsequence_lengths(patterns: pa.Array, texts: pa.Array) -> pa.Array:
+    """The length of each pair's longest common subsequence, in code points."""
     pattern_ids, pattern_points, pattern_starts, pattern_lengths = _code_points(patterns)
     text_ids, text_points, text_starts, text_lengths = _code_points(texts)
 
@@ -51,53 +39,28 @@ def edit_distances(patterns: pa.Array, texts: pa.Array) -> pa.Array:
     words, bits = np.divmod(np.arange(len(owners)) - pattern_starts[owners], _WORD)
 
     widths, heights = text_lengths[text_ids], pattern_lengths[pattern_ids]
-    distances = widths.copy()
+    lengths = np.zeros(len(widths), np.int32)
     # With the longest texts first, the pairs that reach a column are always the leading ones.
     pairs = np.argsort(-widths, kind="stable")
     pairs = pairs[heights[pairs] > 0]
-    carries = [(1, 0)] * widths.max(initial=0)
+    carries = [False] * widths.max(initial=0)
+    # The table is crossed in strips of 64 rows; an addition carries over into the strip below.
     for word in range(-(-heights.max(initial=0) // _WORD)):
         masks = np.zeros(len(pattern_lengths) * n_symbols, np.uint64)
         np.add.at(masks, slots[words == word], 1 << bits[words == word].astype(np.uint64))
         tables, starts = pattern_ids[pairs] * n_symbols, text_starts[text_ids[pairs]]
-        reaching = np.searchsorted(-widths[pairs], -np.arange(widths[pairs[0]]))
-        columns = (masks[tables[:n] + text_symbols[starts[:n] + i]] for i, n in enumerate(reaching))
-        rows_left = heights[pairs] - word * _WORD
-        change, carries = _sweep_word(columns, carries, rows_left)
-        distances[pairs] += change
-        pairs = pairs[rows_left > _WORD]
-
-    missing = pc.or_(patterns.is_null(), texts.is_null()).to_numpy(zero_copy_only=False)
-    return pa.array(distances, pa.int32(), mask=missing)
-
-
-def common_subsequence_lengths(ones: pa.Array, others: pa.Array) -> pa.Array:
-    """The length of each pair's longest common subsequence."""
-    return pa.array(map(_subsequence_length, ones.to_pylist(), others.to_pylist()), pa.int32())
-
-
-def _sweep_word(
-    columns: Iterable[np.ndarray], carries: list[tuple], rows_left: np.ndarray
-) -> tuple[np.ndarray, list[tuple]]:
-    """Cross the table in one strip of 64 rows, given each column's mask of equal characters.
-
-    Returns how much the last column grows within the strip, and the steps along its lower edge
-    for the pairs that have another strip below.
-    """
-    up, down = np.full(len(rows_left), _ALL_BITS), np.zeros(len(rows_left), np.uint64)
-    continuing, lower_edge = np.flatnonzero(rows_left > _WORD), []
-    for equal, (rise_above, fall_above) in zip(columns, carries):
-        n = len(equal)
-        was_up, was_down = up[:n], down[:n]
-        free = equal | fall_above
-        level = (((free & was_up) + was_up) ^ was_up) | free
-        rise, fall = was_down | ~(level | was_up), was_up & level
-        below = continuing[continuing < n]
-        lower_edge.append((rise[below] >> (_WORD - 1), fall[below] >> (_WORD - 1)))
-        rise, fall, kept = rise << 1 | rise_above, fall << 1 | fall_above, equal | was_down
-        up[:n], down[:n] = fall | ~(kept | rise), rise & kept
-    used = _ALL_BITS >> (_WORD - np.minimum(rows_left, _WORD)).astype(np.uint64)
-    return np.bitwise_count(up & used).astype(int) - np.bitwise_count(down & used), lower_edge
+        continuing = heights[pairs] > (word + 1) * _WORD
+        unmatched = np.full(len(pairs), ~np.uint64(0))
+        for column, n in enumerate(np.searchsorted(-widths[pairs], -np.arange(widths[pairs[0]]))):
+            before = unmatched[:n]
+            hits = before & masks[tables[:n] + text_symbols[starts[:n] + column]]
+            added = before + hits
+            total = added + carries[column]
+            carries[column] = ((added < before) | (total < added))[continuing[:n]]
+            unmatched[:n] = total | (before - hits)
+        lengths[pairs] += np.bitwise_count(~unmatched)
+        pairs = pairs[continuing]
+    return pa.array(lengths)
 
 
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, ...]:
@@ -107,14 +70,3 @@ def _code_points(strings: pa.Array) -> tuple[np.ndarray, ...]:
     points = np.frombuffer(joined.encode("utf-32-le"), np.int32)
     lengths = pc.utf8_length(encoded.dictionary).to_numpy().astype(int)
     return encoded.indices.to_numpy().astype(int), points, lengths.cumsum() - lengths, lengths
-
-
-def _subsequence_length(one: str, other: str) -> int:
-    positions = defaultdict(int)
-    for index, character in enumerate(one):
-        positions[character] |= 1 << index
-    unmatched = everything = (1 << len(one)) - 1
-    for character in other:
-        hits = unmatched & positions[character]
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    return len(one) - unmatched.bit_count()

@@ -45,6 +45,18 @@ class Scoring:
         """The fuzzy score from its two parts."""
         return self.token_weight * by_tokens + self.edit_weight * by_edits
 
+    def edits_within_reach(self, one: str, other: str, by_tokens: Column, floor: Column) -> Column:
+        """The edit distance of two keys, or -1 once it is sure to leave their score under `floor`.
+
+        Spark then fills only a band of the alignment table. A null floor allows any distance.
+        """
+        lengths = F.length(one), F.length(other)
+        missing = floor - TOLERANCE - self.token_weight * by_tokens
+        needed = F.try_divide(missing, F.lit(self.edit_weight))
+        most = F.least((1 - needed) * (lengths[0] + lengths[1]) / 2, F.greatest(*lengths))
+        bound = F.greatest(most, F.lit(0)).cast("int")
+        return F.call_function("levenshtein", F.col(one), F.col(other), bound)
+
 
 DEFAULT_SCORING = Scoring()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from namesake.functions.scores import DEFAULT_SCORING, Scoring, comparable
 from namesake.operators.keys import Stopwords, distinct_names
-from namesake.plans.joins import balanced_join
+from namesake.plans.joins import balanced_join, staged_for_join
 from namesake.plans.layout import once, side_by_side, spread
 from namesake.plans.ranking import keep_first, top_per_key, top_rows
 from namesake.plans.staging import Staged, stage
@@ -93,7 +93,7 @@ class Cascade:
         )
         registry = self.registry.selectExpr("*", "left(registry_key, 1) AS initial")
         return (
-            balanced_join(registry, first_names, "initial")
+            registry.join(F.broadcast(first_names), "initial")
             .where(f"abs(length(source_key) - length(registry_key)) <= {gap}")
             .select("source_name", "registry_name", "source_key", "registry_key")
             .orderBy("source_name", "registry_name")
@@ -101,9 +101,18 @@ class Cascade:
         )
 
     def fuzzy_pairs(self, source: DataFrame) -> DataFrame:
-        """All scored pairs of the open names, however weak."""
-        open_names, index = self._open_names_and_index(source, self.registry)
-        return _tag(index.scored(open_names), FUZZY).select(*MATCH_COLUMNS)
+        """All scored pairs of the open names, however weak. Each pair of keys is scored once."""
+        registry_keys = distinct_names(self.registry, "registry_key")
+        (open_keys, index), spellings, companies = side_by_side(
+            source.sparkSession,
+            lambda: self._open_names_and_index(_keys(source), registry_keys),
+            lambda: stage(source.select("source_name", "source_key")),
+            lambda: stage(self.registry),
+        )
+        scored = index.scored(open_keys).withColumn("score", once(F.col("score")))
+        named = balanced_join(staged_for_join(scored, companies), companies, "registry_key")
+        pairs = balanced_join(staged_for_join(named, spellings), spellings, "source_key")
+        return _tag(pairs, FUZZY).select(*MATCH_COLUMNS)
 
     def top_fuzzy_pairs(self, source: DataFrame, n: int = 100_000) -> DataFrame:
         """The `n` highest-scoring fuzzy pairs overall, numbered in `place`."""
@@ -128,18 +137,30 @@ class Cascade:
         alphabet. Split the result with `is_accepted`, or turn `keep_weak` off, which is far
         cheaper because weak pairs are then never scored.
         """
-        keys = _keys(source)
+        return balanced_join(source, self.best_by_key(source, overrides, keep_weak), "source_key")
+
+    def best_by_key(
+        self, source: DataFrame, overrides: DataFrame | None = None, keep_weak: bool = True
+    ) -> Staged:
+        """The matches of `best` once per `source_key`, with any overrides of other keys."""
         settled, index = side_by_side(
-            source.sparkSession, lambda: stage(self._settle(keys, overrides)), self.prepare
+            source.sparkSession, lambda: stage(self._settle(_keys(source), overrides)), self.prepare
         )
-        open_keys = balanced_join(keys, settled.select("source_key"), "source_key", "anti")
+        open_keys = _keys_outside(source, settled)
         if keep_weak:
             scored = index.leading(open_keys, 1)
         else:
             scored = index.scored_at_least(open_keys, self.scoring.threshold)
-        fuzzy = _tag(keep_first(scored, ["source_key"], _best_first()), FUZZY)
-        by_key = settled.frame.unionByName(fuzzy).where(self.is_accepted() | keep_weak)
-        return balanced_join(source, by_key, "source_key")
+        by_key = settled.frame.unionByName(_best_fuzzy(scored))
+        return stage(by_key.where(self.is_accepted() | keep_weak))
+
+    def weak(self, source: DataFrame, accepted: Staged) -> DataFrame:
+        """The review queue: `best` for the rows whose key is not among those `accepted` by key."""
+        remaining = _keys_outside(source, accepted)
+        if self.scoring.threshold > min(self.scoring.prefix_score, 1):
+            # Then matches of the cheap passes can be too weak as well.
+            return balanced_join(source, self.best_by_key(remaining), "source_key")
+        return balanced_join(source, _best_fuzzy(self.prepare().leading(remaining, 1)), "source_key")
 
     def is_accepted(self) -> Column:
         """Whether a match is final. All others go to the review queue."""
@@ -211,6 +232,14 @@ def _keys(source: DataFrame) -> DataFrame:
     return distinct_names(source, "source_key")
 
 
+def _keys_outside(source: DataFrame, matched: Staged) -> DataFrame:
+    return balanced_join(_keys(source), matched.select("source_key"), "source_key", "anti")
+
+
+def _best_fuzzy(scored: DataFrame) -> DataFrame:
+    return _tag(keep_first(scored, ["source_key"], _best_first()), FUZZY)
+
+
 def _tag(pairs: DataFrame, method: str, score: float | None = None) -> DataFrame:
     fixed_score = {} if score is None else {"score": F.lit(score)}
     return pairs.withColumns({**fixed_score, "method": F.lit(method)})

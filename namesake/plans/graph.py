@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,6 +25,16 @@ EDGES_PER_TASK = 1_000_000
 _NEAREST_SEEDS = "node string, lowest_seed string, highest_seed string, hops int"
 
 
+@dataclass(frozen=True)
+class Crowds:
+    """Nodes with too many links among them to list."""
+
+    # One column of distinct nodes.
+    nodes: DataFrame
+    # Finds the links, as start and end, from some distinct nodes to some others.
+    links: Callable[[DataFrame, DataFrame], DataFrame]
+
+
 def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> DataFrame:
     """Add `component`, an opaque id shared by the nodes that chains of links connect.
 
@@ -57,21 +68,26 @@ def with_component(rows: DataFrame, node: Column | str, links: DataFrame) -> Dat
     return labelled
 
 
-def nearest_seeds(seeds: DataFrame, links: DataFrame) -> DataFrame:
+def nearest_seeds(seeds: DataFrame, links: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """Search outward from all seeds at once, along links without direction.
 
     Returns `node`, `lowest_seed`, `highest_seed` and `hops` for every node that is reached; the two
     seeds bracket those at that least distance. `seeds` has one text column of distinct nodes.
 
-    Components that fit a task are searched within tasks, however deep they are. Only a larger one
-    is searched across the cluster, which takes one step per hop.
+    Components that fit a task are searched within tasks, however deep they are. Only a larger one,
+    or one that touches the `crowds`, is searched across the cluster, which takes one step per hop.
+    Within the crowds, each step looks only for links from its frontier to nodes not yet reached.
     """
     links = materialize(links)
     # A seed is a row without a neighbour.
     rows = _both_ways(links).unionByName(seeds.toDF("node"), allowMissingColumns=True)
     labelled = stage(with_component(rows, "node", links))
     sizes = labelled.frame.groupBy("component").count()
-    large = stage(sizes.where(F.col("count") > EDGES_PER_TASK).select("component"))
+    unfit = sizes.where(F.col("count") > EDGES_PER_TASK).select("component")
+    if crowds:
+        crowded = balanced_join(labelled.frame, crowds.nodes.toDF("node"), "node", "semi")
+        unfit = unfit.union(crowded.select("component")).distinct()
+    large = stage(unfit)
 
     small = balanced_join(labelled.frame, large, "component", "anti")
     found = (
@@ -82,7 +98,7 @@ def nearest_seeds(seeds: DataFrame, links: DataFrame) -> DataFrame:
     if not large.n_rows:
         return found
     in_large = materialize(balanced_join(labelled.frame, large, "component", "semi"))
-    return found.unionByName(_search_by_layers(in_large))
+    return found.unionByName(_search_by_layers(in_large, crowds))
 
 
 def chain_ends(successors: DataFrame) -> DataFrame:
@@ -142,13 +158,18 @@ def _task_count(edges: Staged, all_cores: bool) -> int:
     return max(cores if all_cores else 1, math.ceil(edges.n_rows / EDGES_PER_TASK))
 
 
-def _search_by_layers(rows: DataFrame) -> DataFrame:
+def _search_by_layers(rows: DataFrame, crowds: Crowds | None) -> DataFrame:
     starts = rows.where("neighbour IS NULL").selectExpr(
         "node", "node AS lowest_seed", "node AS highest_seed", "0 AS hops"
     )
     layers = [stage(starts)]
+    unreached = crowds.nodes.toDF("node") if crowds else None
     while layers[-1].n_rows:
-        reached = balanced_join(rows.dropna(subset="neighbour"), layers[-1], "node").selectExpr(
+        edges, frontier = rows.select("node", "neighbour").dropna(), layers[-1].frame.select("node")
+        if unreached is not None:
+            unreached = materialize(unreached.join(frontier, "node", "anti"))
+            edges = edges.union(staged_for_join(crowds.links(frontier, unreached), layers[-1]))
+        reached = balanced_join(edges, layers[-1], "node").selectExpr(
             "neighbour AS node", "lowest_seed", "highest_seed", "hops + 1 AS hops"
         )
         # Without direction, a neighbour of the newest layer is new or in one of the last two.

@@ -28,7 +28,7 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
     The ratio compares three texts: the shared words, and those followed by either side's other
     words, each group sorted. It is the best likeness among them, where likeness is twice the
     longest common subsequence over the summed lengths. Two of the three comparisons follow from
-    lengths alone. The third runs in Python, and only for pairs whose letters allow a match.
+    lengths alone. The third runs in Python, and only where the letters allow it to be the best.
     """
     shared = F.array_intersect("source_tokens", "registry_tokens")
     shared_size = F.col("shared_size")
@@ -38,7 +38,7 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
 
     def other_words(side: str, other_side: str) -> Column:
         words = F.sort_array(F.array_except(f"{side}_tokens", f"{other_side}_tokens"))
-        return F.array_join(F.array_prepend(words, ""), " ")
+        return F.when(with_shared < at_most, F.array_join(F.array_prepend(words, ""), " "))
 
     common = common_subsequence_length(
         other_words("source", "registry"), other_words("registry", "source")

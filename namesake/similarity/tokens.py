@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.bit_vectors import bulk_levenshtein
 from namesake.functions.names import token_set
 from namesake.functions.scores import (
     DEFAULT_SCORING,
@@ -29,6 +30,7 @@ _FALLING_FLOORS = (0.6, 0.45, 0.35)
 _SCORE_BINS = 10_000
 
 _BLOCK = ["initial", "token"]
+_GROUP = [*_BLOCK, "registry_n_tokens", "registry_length"]
 
 
 class TokenIndex:
@@ -36,33 +38,40 @@ class TokenIndex:
 
     The searches take distinct rows with a `source_key` and return all columns of both sides. A
     pair that shares several words is formed only in the block of the first, so no search needs a
-    `distinct` over pairs.
+    `distinct` over pairs. A block is divided into groups of equal word count and length. A search
+    with a floor bounds the score once per group, and forms pairs only with the groups that pass.
     """
 
     def __init__(self, registry: DataFrame, scoring: Scoring = DEFAULT_SCORING):
         self._scoring = scoring
         self._columns = registry.columns
-        postings = _describe(registry, "registry")
-        self._postings = stage(postings.withColumn("token", F.explode("registry_tokens")))
+        self._postings = stage(
+            _describe(registry, "registry").selectExpr(
+                "*",
+                "array_size(registry_tokens) AS registry_n_tokens",
+                "explode(registry_tokens) AS token",
+            )
+        )
         blocks = self._postings.frame.groupBy(*_BLOCK).agg(
-            F.expr("count(*) AS count"), F.expr("collect_set(registry_length) AS lengths")
+            F.expr("count(*) AS count"),
+            F.expr("collect_set(struct(registry_n_tokens, registry_length)) AS groups"),
         )
         self._blocks = stage(blocks, largest=F.max("count"))
         self._has_large_blocks = (self._blocks.measures["largest"] or 0) > SMALL_BLOCK
 
     def candidates(self, source: DataFrame) -> DataFrame:
         """Every pair, unscored, with `source_tokens` and `registry_tokens`."""
-        pairs = self._join(_probes(_describe_source(source)))
+        pairs = self._join(_probes(_describe_source(source)), _BLOCK)
         return pairs.select(*source.columns, *self._columns, "source_tokens", "registry_tokens")
 
     def scored(self, source: DataFrame) -> DataFrame:
         """Every pair with its `score`. Their number grows with the product of the two sides."""
-        pairs = self._join(_probes(_describe_source(source)))
+        pairs = self._join(_probes(_describe_source(source)), _BLOCK)
         return pairs.select(*source.columns, *self._columns, self._score().alias("score"))
 
     def scored_at_least(self, source: DataFrame, floor: float) -> DataFrame:
         """The pairs that reach `floor`. For a high floor, only a key's rarest words are probed."""
-        return self._at_least(self._rarest_first(source), floor, source.columns)
+        return self._at_least(_spread_rows(self._rarest_first(source)), floor, source.columns)
 
     def leading(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best of every source row, and any that tie with them.
@@ -73,9 +82,13 @@ class TokenIndex:
         if not self._has_large_blocks:
             return self.scored(source)
         row = source.columns
-        keys = self._rarest_first(source)
+        keys = _spread_rows(materialize(self._rarest_first(source)))
+        promising = self._groups(
+            _probes(keys).where("rank = 0"),
+            lambda groups: F.slice(F.sort_array(groups, asc=False), 1, n + _SEEDS),
+        )
         promise = [F.desc("jaccard"), F.expr("abs(source_length - registry_length)")]
-        seeds = top_per_key(self._join(_probes(keys).where("rank = 0")), row, promise, n + _SEEDS)
+        seeds = top_per_key(self._join(promising, _GROUP), row, promise, n + _SEEDS)
         scores = F.sort_array(F.collect_list(self._score()), asc=False)
         floors = seeds.groupBy(*row).agg(F.get(scores, n - 1).alias("floor"))
         return self._reaching_floor(keys.join(materialize(floors), row, "left"), row)
@@ -83,7 +96,7 @@ class TokenIndex:
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best overall, and any that tie with them."""
         if self._has_large_blocks:
-            keys = self._rarest_first(source)
+            keys = _spread_rows(materialize(self._rarest_first(source)))
             for floor in _FALLING_FLOORS:
                 found = stage(self._at_least(keys, floor, source.columns))
                 if found.n_rows >= n:
@@ -95,7 +108,7 @@ class TokenIndex:
         gap = self._scoring.max_length_gap
         return (
             balanced_join(_probes(_describe_source(source)), self._blocks, _BLOCK)
-            .where(f"exists(lengths, n -> abs(n - source_length) <= {gap})")
+            .where(f"exists(groups, g -> abs(g.registry_length - source_length) <= {gap})")
             .select("source_key")
             .distinct()
         )
@@ -104,22 +117,47 @@ class TokenIndex:
         """Described source rows whose `source_tokens` are those with a block, smallest first."""
         keys = _describe_source(source)
         words = keys.withColumn("token", F.explode("source_tokens"))
-        ordered = (
+        return (
             balanced_join(words, self._blocks.select(*_BLOCK, "count"), _BLOCK)
             .groupBy(*keys.drop("source_tokens").columns)
             .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS source_tokens"))
         )
-        return _spread_rows(materialize(ordered)) if self._has_large_blocks else ordered
 
     def _at_least(self, keys: DataFrame, floor: float, source_columns: list[str]) -> DataFrame:
         pairs = self._reaching_floor(keys.withColumn("floor", F.lit(floor)), source_columns)
         return pairs.where(comparable("score") >= floor)
 
-    def _join(self, probes: DataFrame) -> DataFrame:
+    def _groups(self, probes: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        """A row per probe and chosen group of its block.
+
+        `choose` gets the groups of like length, each led by `at_most`, a bound on its scores.
+        """
+
+        def fewest_edits(group: Column) -> Column:
+            return F.abs(F.col("source_length") - group.registry_length)
+
+        def bounded(group: Column) -> Column:
+            size, length = group.registry_n_tokens, group.registry_length
+            # A pair first met at some word shares at most that word and the later ones.
+            shared = F.least(F.array_size("later_tokens") + 1, size)
+            at_most = self._scoring.blend(
+                overlap_ratio(shared, F.col("n_tokens"), size),
+                edit_likeness(fewest_edits(group), F.col("source_length"), length),
+            )
+            return F.struct(at_most.alias("at_most"), group.alias("shape"))
+
+        near = F.filter("groups", lambda group: fewest_edits(group) <= self._scoring.max_length_gap)
+        return (
+            balanced_join(probes, self._blocks.select(*_BLOCK, "groups"), _BLOCK)
+            .select(*probes.columns, F.explode(choose(F.transform(near, bounded))).alias("group"))
+            .select(*probes.columns, "group.shape.*")
+        )
+
+    def _join(self, probes: DataFrame, on: list[str]) -> DataFrame:
         shared = F.expr("1 + array_size(array_intersect(registry_tokens, later_tokens))")
-        jaccard = overlap_ratio(shared, F.col("n_tokens"), F.array_size("registry_tokens"))
+        jaccard = overlap_ratio(shared, F.col("n_tokens"), F.col("registry_n_tokens"))
         return (
-            balanced_join(probes, self._postings, _BLOCK)
+            balanced_join(probes, self._postings, on)
             .where(
                 f"abs(source_length - registry_length) <= {self._scoring.max_length_gap}"
                 " AND NOT arrays_overlap(earlier_tokens, registry_tokens)"
@@ -133,23 +171,26 @@ class TokenIndex:
         def reaches(score: Column) -> Column:
             return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
 
-        blend = self._scoring.blend
-        # A pair first met at some word shares at most that word and the later ones.
         best_overlap = F.expr("(array_size(later_tokens) + 1) / n_tokens")
-        fewest_edits = F.expr("abs(source_length - registry_length)")
+        hopeful = self._groups(
+            _probes(keys).where(reaches(self._scoring.blend(best_overlap, F.lit(1.0)))),
+            lambda groups: F.filter(groups, lambda group: reaches(group.at_most)),
+        )
+        edits = self._scoring.edits_within_reach(
+            "source_key", "registry_key", F.col("jaccard"), F.col("floor")
+        )
         return (
-            self._join(_probes(keys).where(reaches(blend(best_overlap, F.lit(1.0)))))
-            .where(reaches(self._score(fewest_edits)))
-            .select(*source_columns, *self._columns, "floor", once(self._score()).alias("score"))
-            .where(reaches(F.col("score")))
-            .drop("floor")
+            self._join(hopeful, _GROUP)
+            .where(reaches(self._score(F.expr("abs(source_length - registry_length)"))))
+            .withColumn("edits", once(edits))
+            .withColumn("score", self._score(F.col("edits")))
+            .where((F.col("edits") >= 0) & reaches(F.col("score")))
+            .select(*source_columns, *self._columns, "score")
         )
 
     def _score(self, distance: Column | None = None) -> Column:
         if distance is None:
-            # Starting Python workers pays only where there are many pairs.
-            count_edits = bulk_levenshtein if self._has_large_blocks else F.levenshtein
-            distance = count_edits("source_key", "registry_key")
+            distance = F.levenshtein("source_key", "registry_key")
         likeness = edit_likeness(distance, F.col("source_length"), F.col("registry_length"))
         return self._scoring.blend(F.col("jaccard"), likeness)
 

@@ -1,16 +1,15 @@
 """The measures of how alike two keys are."""
 
+import itertools
+import random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from namesake.functions.bit_vectors import (
-    bulk_levenshtein,
-    common_subsequence_lengths,
-    edit_distances,
-)
+from namesake.functions.bit_vectors import common_subsequence_lengths
 from namesake.functions.scores import Scoring, blend_score, is_subsequence
 from tests.support import brute_force
 from tests.support.compare import evaluate
@@ -43,18 +42,25 @@ def test_scores_of_known_pairs_in_either_order(spark, order):
 
 @given(BATCHES)
 @settings(max_examples=40, deadline=None, database=None)
-def test_bit_vector_methods_agree_with_the_full_table(pairs):
+def test_common_subsequences_agree_with_the_full_table(pairs):
     ones, others = (pa.array(side) for side in zip(*pairs))
-    distances = [brute_force.edit_distance(*pair) for pair in pairs]
     in_common = [(len(a + b) - brute_force.edit_distance(a, b, 2)) // 2 for a, b in pairs]
-    assert edit_distances(ones, others).to_pylist() == distances
     assert common_subsequence_lengths(ones, others).to_pylist() == in_common
 
 
-def test_bulk_edit_distance_equals_the_built_in_one(spark):
-    pairs = [*SCORES, ("É🚗", "E"), ("", ""), ("", "AB"), ("A" * 200, ""), (None, None)]
-    expected = evaluate(spark, F.levenshtein("a", "b"), pairs, PAIR)
-    assert evaluate(spark, bulk_levenshtein("a", "b"), pairs, PAIR) == expected
+@pytest.mark.parametrize("floor", [None, 0.45, 0.55, 0.65])
+def test_a_bounded_edit_distance_gives_up_only_below_the_floor(spark, floor):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("ABÉ🚗", k=rng.randrange(1, 12))) for _ in range(30)]
+    pairs = list(itertools.product(texts, repeat=2))
+
+    def expected(one, other):
+        distance = brute_force.edit_distance(one, other)
+        score = 0.7 * 0.5 + 0.3 * (1 - 2 * distance / len(one + other))
+        return distance if floor is None or round(score, 9) >= floor else -1
+
+    edits = Scoring().edits_within_reach("a", "b", F.lit(0.5), F.lit(floor).cast("double"))
+    assert evaluate(spark, edits, pairs, PAIR) == [expected(*pair) for pair in pairs]
 
 
 def test_subsequence(spark):
