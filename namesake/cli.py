@@ -11,25 +11,28 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from namesake.functions.dates import DateReader, free_date_reader, parse_date
 from namesake.functions.scores import DEFAULT_SCORING, Scoring
 from namesake.functions.urls import WORKBOOK_NAME
 from namesake.inputs import Inputs
-from namesake.jobs import archive, cascade, database, mapping, registry, rules
-from namesake.jobs.manual import ManualMappings
-from namesake.learning.classifiers import MatchModel
+from namesake.jobs import archive, cascade, daily, database, mapping, registry, rules
+from namesake.jobs.manual import ManualMappings, publish_lookup
+from namesake.learning.classifiers import MatchModel, rank_for_review
 from namesake.operators.cascade import Cascade
-from namesake.operators.keys import Stopwords
+from namesake.operators.keys import Stopwords, record_counts, registry_names
 from namesake.operators.registry import CATEGORY
 from namesake.plans.staging import materialize
 from namesake.queries.catalog import QUERIES
 from namesake.session import build_session
 from namesake.sources.database import Database
 from namesake.sources.files import read_workbook_folder
-from namesake.sources.workbooks import ALL_FORMATS, XLSX_ONLY
+from namesake.sources.stores import VersionedTable
+from namesake.sources.workbooks import ALL_FORMATS
 from namesake.streaming.downloads import DownloadWatch
 from namesake.streaming.manual import ManualEditor
-from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher, ReviewFeeder
+from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher
 from namesake.streaming.registry import LatestListings, WorkbookLoader
+from namesake.streaming.review import ReviewFeeder
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +49,16 @@ _OPTIONS = {
     "--files": dict(required=True, help="folder of workbook files"),
     "--registry": dict(help="a loaded registry, whose newest date replaces registry_rows"),
     "--mapping": dict(required=True, help="folder of a published mapping table"),
+    "--manual": dict(required=True, help="folder of the hand-kept mapping table"),
+    "--cascade": dict(required=True, help="folder that `match` wrote"),
+    "--model": dict(required=True, help="folder that `train` wrote"),
+    "--add": dict(nargs="+", default=(), metavar="TERM", help="stopwords to add"),
+    "--remove": dict(nargs="+", default=(), metavar="TERM", help="stopwords to remove"),
     "--run-date": dict(type=date.fromisoformat, help="YYYY-MM-DD; today in UTC by default"),
     "--dates": dict(type=date.fromisoformat, nargs="+", required=True, help="YYYY-MM-DD"),
     "--reload": dict(type=date.fromisoformat, nargs="+", default=(), help="finished dates to redo"),
-    "--formats": dict(choices=ALL_FORMATS, nargs="+", default=XLSX_ONLY, help="xlsx by default"),
+    "--formats": dict(choices=ALL_FORMATS, nargs="+", default=ALL_FORMATS, help="both by default"),
+    "--free-dates": dict(action="store_true", help="read a list's date in any wording"),
     "--link": dict(default=WORKBOOK_NAME, help="text of the workbook's link (%(default)s)"),
     "--category": dict(default=CATEGORY, help="company type to match against (%(default)s)"),
     "--threshold": dict(type=float, default=DEFAULT_SCORING.threshold, help="least score accepted"),
@@ -57,6 +66,9 @@ _OPTIONS = {
     "--properties": dict(type=Path, help="JSON file of JDBC properties, such as the login"),
     "--table": dict(required=True, help="database table"),
     "--text-type": dict(default="VARCHAR", help="type of text columns, such as NVARCHAR"),
+    "--source-url": dict(help="JDBC url of the names, if it is not --url"),
+    "--source-properties": dict(type=Path, help="JSON file of JDBC properties for --source-url"),
+    "--source-table": dict(required=True, help="database table of the names"),
     "--column": dict(default="source_name", help="column of the names (%(default)s)"),
     "--split-by": dict(help="integer column by which to read in parallel"),
     "--inbox": dict(required=True, help="folder in which Parquet files land"),
@@ -64,6 +76,8 @@ _OPTIONS = {
 }
 _MATCHING = ("--data", "--registry", "--category")
 _DATABASE = ("--url", "--properties", "--table", "--text-type")
+_NAME_SOURCE = ("--source-url", "--source-properties", "--source-table", "--column", "--split-by")
+_WORKBOOKS = ("--formats", "--free-dates")
 _STREAM = ("--inbox", "--target", "--interval")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
@@ -114,21 +128,22 @@ def query(spark: SparkSession, args: Namespace) -> None:
     _deliver(QUERIES[args.name](spark, args.data), args.output)
 
 
-@_command("--data", "--archive", "--target", "--output", "--formats", "--link")
+@_command("--data", "--archive", "--target", "--output", *_WORKBOOKS, "--link")
 def daily_load(spark: SparkSession, args: Namespace) -> None:
     """Archive and load the workbook behind each listing page, and report on every page."""
     pages, downloads = map(Inputs(spark, args.data).table, ("listing_pages", "workbook_files"))
     report = registry.daily_load(
-        pages, downloads, args.archive, args.target, args.formats, args.link
+        pages, downloads, args.archive, args.target, args.formats, args.link, _date_reader(args)
     )
     _deliver(report, args.output)
 
 
-@_command("--files", "--target", "--quarantine", "--formats")
+@_command("--files", "--target", "--quarantine", *_WORKBOOKS)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of workbook files into the dated registry."""
     downloads = read_workbook_folder(spark, args.files)
-    registry.ingest_workbooks(downloads, args.target, args.quarantine, args.formats)
+    read_date = _date_reader(args)
+    registry.ingest_workbooks(downloads, args.target, args.quarantine, args.formats, read_date)
 
 
 @_command("--archive", "--dates", "--target")
@@ -146,10 +161,10 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("--data", "--target")
+@_command("--data", "--target", "--reload")
 def history(spark: SparkSession, args: Namespace) -> None:
     """Bring the history of every insurer up to date with the registry's loads."""
-    registry.update_history(Inputs(spark, args.data).raw_registry, args.target)
+    registry.update_history(Inputs(spark, args.data).raw_registry, args.target, args.reload)
 
 
 @_command("--data", "--target", "--category")
@@ -189,13 +204,47 @@ def map_workbooks(spark: SparkSession, args: Namespace) -> None:
 
 @_command(*_MATCHING, "--target", "--run-date")
 def merge_mapping(spark: SparkSession, args: Namespace) -> None:
-    """Merge today's matches into a stored mapping, keeping the dates of unchanged rows."""
+    """Merge today's matches into the published mapping, keeping the dates of unchanged rows."""
     inputs = _matching_inputs(spark, args)
     mapping.merge_into_mapping(
         inputs.records, inputs.eligible, inputs.aliases, args.target, args.run_date
     )
 
 
+@_command(
+    "--data", "--archive", "--quarantine", "--run-date", "--link", "--category", *_DATABASE,
+    *_NAME_SOURCE,
+)
+def daily_run(spark: SparkSession, args: Namespace) -> None:
+    """Go from listing pages and a database of names to the mapping table in a database."""
+    inputs, target = Inputs(spark, args.data), _database(spark, args)
+    origin = target
+    if args.source_url:
+        origin = Database(spark, args.source_url, _properties(args.source_properties))
+    daily.run_daily_mapping(
+        inputs.table("listing_pages"),
+        inputs.table("workbook_files"),
+        inputs.aliases,
+        daily.NameSource(origin, args.source_table, args.column, args.split_by),
+        table=args.table,
+        archive_folder=args.archive,
+        quarantine=args.quarantine,
+        run_date=args.run_date,
+        target=target,
+        category=args.category,
+        workbook_name=args.link,
+    )
+
+
+@_command("--data", "--mapping", "--manual", "--target")
+def form_lookup(spark: SparkSession, args: Namespace) -> None:
+    """Replace the table that forms are filled from: hand-kept rows over the published mapping."""
+    by_hand = ManualMappings(spark, args.manual)
+    if not by_hand.exists():
+        raise FileNotFoundError(f"No hand-kept table is stored in {args.manual}.")
+    publish_lookup(Inputs(spark, args.data).records, _published(spark, args), by_hand, args.target)
+
+
 @_command(*_MATCHING, "--rules", "--target", "--threshold")
 def match(spark: SparkSession, args: Namespace) -> None:
     """Run the scored cascade, and store its matches and its review queue."""
@@ -214,11 +263,8 @@ def match(spark: SparkSession, args: Namespace) -> None:
 @_command("--mapping", "--quarantine", *_DATABASE)
 def publish_database(spark: SparkSession, args: Namespace) -> None:
     """Recreate a database table with a published mapping."""
-    published = mapping.mapping_table(spark, args.mapping)
-    if not published.exists():
-        raise FileNotFoundError(f"No mapping is published in {args.mapping}.")
-    destination = _database(spark, args)
-    database.publish_to_database(published.read(), args.table, args.quarantine, destination)
+    published = _published(spark, args).read()
+    database.publish_to_database(published, args.table, args.quarantine, _database(spark, args))
 
 
 @_command("--data", "--registry", "--run-date", *_DATABASE)
@@ -238,19 +284,33 @@ def extract_names(spark: SparkSession, args: Namespace) -> None:
 @_command("--data", "--rules", "--quarantine")
 def load_overrides(spark: SparkSession, args: Namespace) -> None:
     """Insert the valid proposed overrides into the override table."""
-    inputs, table = Inputs(spark, args.data), rules.override_table(spark, args.rules)
-    table.ensure(inputs.optional_table("name_overrides"))
-    requests = inputs.table("override_requests")
+    inputs = Inputs(spark, args.data)
+    requests, table = inputs.table("override_requests"), _overrides(inputs, args)
     rules.load_override_requests(requests, table, args.quarantine, datetime.now(timezone.utc))
 
 
 @_command("--data", "--rules")
 def apply_verdicts(spark: SparkSession, args: Namespace) -> None:
     """Turn confirmed matches into overrides."""
-    inputs, table = Inputs(spark, args.data), rules.override_table(spark, args.rules)
-    table.ensure(inputs.optional_table("name_overrides"))
-    stop_terms = rules.stopword_table(spark, args.rules).ensure(inputs.optional_table("stop_terms"))
-    rules.upsert_verdicts(inputs.table("review_labels"), table, Stopwords(stop_terms))
+    inputs = Inputs(spark, args.data)
+    labels = inputs.table("review_labels")
+    rules.upsert_verdicts(labels, _overrides(inputs, args), _stopwords(inputs, args))
+
+
+@_command("--data", "--rules", "--add", "--remove")
+def edit_stopwords(spark: SparkSession, args: Namespace) -> None:
+    """Add and remove name endings that matching ignores; follow it with rekey-overrides."""
+    table = rules.stopword_table(spark, args.rules)
+    table.ensure(Inputs(spark, args.data).optional_table("stop_terms"))
+    rules.edit_stopwords(table, args.add, args.remove)
+
+
+@_command("--data", "--rules", "--output")
+def rekey_overrides(spark: SparkSession, args: Namespace) -> None:
+    """Move the overrides to the keys that their names have under the current stopwords."""
+    inputs = Inputs(spark, args.data)
+    _overrides(inputs, args)
+    _deliver(rules.rekey_overrides(spark, args.rules, _stopwords(inputs, args)), args.output)
 
 
 @_command("--data", "--target")
@@ -267,10 +327,22 @@ def train(spark: SparkSession, args: Namespace) -> None:
     MatchModel.train(Inputs(spark, args.data).table("review_labels"), args.target)
 
 
-@_command(*_STREAM, "--formats")
+@_command("--data", "--rules", "--cascade", "--model", "--output")
+def rank_review(spark: SparkSession, args: Namespace) -> None:
+    """Order a stored review queue by what a saved match model would learn from each verdict."""
+    inputs, stored = Inputs(spark, args.data), cascade.review_table(spark, args.cascade)
+    if not stored.exists():
+        raise FileNotFoundError(f"No review queue is stored in {args.cascade}.")
+    keyed = _stopwords(inputs, args).with_key(stored.read(), "source_name", "source_key")
+    queue = keyed.drop("method").join(record_counts(inputs.records), "source_name")
+    _deliver(rank_for_review(queue, MatchModel.load(args.model)), args.output)
+
+
+@_command(*_STREAM, *_WORKBOOKS)
 def stream_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Load downloads into the registry as they land."""
-    WorkbookLoader(spark, args.inbox, args.target, args.formats).run(args.interval)
+    job = WorkbookLoader(spark, args.inbox, args.target, args.formats, _date_reader(args))
+    job.run(args.interval)
 
 
 @_command(*_STREAM)
@@ -305,13 +377,14 @@ def stream_match_rate(spark: SparkSession, args: Namespace) -> None:
     MatchRateMonitor(spark, args.inbox, args.target, matcher).run(args.interval)
 
 
-@_command(*_STREAM, *_MATCHING, "--threshold")
+@_command(*_STREAM, *_MATCHING, "--rules", "--threshold")
 def stream_review(spark: SparkSession, args: Namespace) -> None:
-    """Run the cascade on new names as records land, and queue the weak matches."""
+    """Keep matches and the review queue current as records land and the overrides change."""
     inputs = _matching_inputs(spark, args)
-    matcher = Cascade(materialize(inputs.companies), Scoring(threshold=args.threshold))
-    job = ReviewFeeder(spark, args.inbox, args.target, matcher, inputs.stopwords, inputs.overrides)
-    job.run(args.interval)
+    stopwords, overrides = _stopwords(inputs, args), _overrides(inputs, args)
+    companies = materialize(registry_names(inputs.strictly_eligible, stopwords))
+    matcher = Cascade(companies, Scoring(threshold=args.threshold))
+    ReviewFeeder(spark, args.inbox, args.target, matcher, stopwords, overrides).run(args.interval)
 
 
 @_command(*_STREAM, "--data")
@@ -330,9 +403,34 @@ def _matching_inputs(spark: SparkSession, args: Namespace) -> Inputs:
     return Inputs(spark, args.data, args.category, table.read([max(dates)]))
 
 
+def _stopwords(inputs: Inputs, args: Namespace) -> Stopwords:
+    return rules.stored_stopwords(inputs.spark, args.rules, inputs.optional_table("stop_terms"))
+
+
+def _overrides(inputs: Inputs, args: Namespace) -> VersionedTable:
+    """The stored override table, which the first command to use it starts from the input's."""
+    table = rules.override_table(inputs.spark, args.rules)
+    table.ensure(inputs.optional_table("name_overrides"))
+    return table
+
+
+def _published(spark: SparkSession, args: Namespace) -> mapping.MappingTable:
+    table = mapping.MappingTable(spark, args.mapping)
+    if not table.exists():
+        raise FileNotFoundError(f"No mapping is published in {args.mapping}.")
+    return table
+
+
+def _date_reader(args: Namespace) -> DateReader:
+    return free_date_reader(args.run_date) if args.free_dates else parse_date
+
+
 def _database(spark: SparkSession, args: Namespace) -> Database:
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(spark, args.url, properties, text_type=args.text_type)
+    return Database(spark, args.url, _properties(args.properties), text_type=args.text_type)
+
+
+def _properties(file: Path | None) -> dict[str, str]:
+    return json.loads(file.read_text()) if file else {}
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

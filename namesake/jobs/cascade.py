@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake import schemas
 from namesake.functions.scores import DEFAULT_SCORING, Scoring
-from namesake.jobs.rules import override_table, seed_stopwords, stopword_table
+from namesake.jobs.rules import override_table, stored_stopwords
 from namesake.operators.cascade import Cascade, listings_by_key, with_listings
 from namesake.operators.keys import Stopwords, both_sides, one_side, registry_names, source_names
+from namesake.plans.joins import balanced_join
 from namesake.plans.layout import side_by_side
+from namesake.plans.staging import materialize
 from namesake.sources.stores import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -50,6 +52,22 @@ def stage_names(
     return VersionedTable(records.sparkSession, target, _STAGED_NAMES).replace(names)
 
 
+def final_matches(
+    records: DataFrame, registry: DataFrame, rules_folder: str, scoring: Scoring = DEFAULT_SCORING
+) -> DataFrame:
+    """Each distinct name with its key and accepted match, or nulls, under the rules stored now."""
+    spark = records.sparkSession
+    stopwords = stored_stopwords(spark, rules_folder)
+    sides = both_sides(source_names(records, stopwords), registry_names(registry, stopwords))
+    names = materialize(sides)
+    source, cascade = one_side(names, "source"), Cascade(one_side(names, "registry"), scoring)
+    overrides = override_table(spark, rules_folder).read()
+    accepted = cascade.best_by_key(source, overrides, keep_weak=False)
+    return balanced_join(source, accepted, "source_key", "left").select(
+        "source_name", "source_key", "registry_name", "score", "method"
+    )
+
+
 def run_cascade(
     records: DataFrame,
     registry: DataFrame,
@@ -62,10 +80,11 @@ def run_cascade(
 ) -> CascadeResult:
     """Match the records' names to clean registry rows; write `names`, `matches` and `review_queue`.
 
-    Rule tables that do not exist yet are created, from the initial rows if any are given.
+    Rule tables that do not exist yet are created, from the initial rows if any are given. The
+    matches are stored before the far costlier search for weak ones begins.
     """
     spark = records.sparkSession
-    stopwords = Stopwords(seed_stopwords(stopword_table(spark, rules_folder), initial_stop_terms))
+    stopwords = stored_stopwords(spark, rules_folder, initial_stop_terms)
     overrides, names, listings = side_by_side(
         spark,
         lambda: override_table(spark, rules_folder).ensure(initial_overrides),
@@ -73,15 +92,13 @@ def run_cascade(
         lambda: listings_by_key(registry, stopwords),
     )
     cascade = Cascade(one_side(names, "registry"), scoring)
-    best = cascade.best(one_side(names, "source"), overrides)
-    accepted = with_listings(best.where(cascade.is_accepted()), listings, stopwords)
-    weak = best.where(~cascade.is_accepted()).orderBy("source_name")
+    source = one_side(names, "source")
+    accepted = cascade.best_by_key(source, overrides, keep_weak=False)
+    listed = with_listings(balanced_join(source, accepted, "source_key"), listings, stopwords)
+    matches = match_table(spark, output_folder).replace(listed)
 
-    matches, queue = side_by_side(
-        spark,
-        lambda: match_table(spark, output_folder).replace(accepted),
-        lambda: review_table(spark, output_folder).replace(weak),
-    )
+    weak = cascade.weak(source, accepted).orderBy("source_name")
+    queue = review_table(spark, output_folder).replace(weak)
     if log.isEnabledFor(logging.INFO):
         log.info("Stored %d matched rows and %d names to review.", matches.count(), queue.count())
     return CascadeResult(matches, queue.orderBy("source_name"))

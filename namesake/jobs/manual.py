@@ -1,42 +1,64 @@
-"""The job that keeps the hand-kept mapping table."""
+"""The jobs that keep the hand-kept mapping table, and lay it over the published one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from namesake import schemas
-from namesake.operators.manual import apply_edits, is_valid_edit, reapply_edits
+from namesake.jobs.mapping import MappingTable
+from namesake.operators.manual import (
+    addressed_name,
+    apply_edits,
+    effective_edits,
+    is_valid_edit,
+    layer_over_published,
+    of_names,
+)
+from namesake.plans.joins import balanced_join
 from namesake.plans.layout import side_by_side
-from namesake.sources.stores import BatchTable, VersionedTable
+from namesake.plans.staging import materialize, stage
+from namesake.sources.stores import BatchTable, MergedTable, VersionedTable
+
+# A row that `clears` stands for the removal of its name's rows of all earlier versions.
+_VERSIONED_ROWS = f"{schemas.MANUAL_MAPPINGS}, version bigint, clears boolean"
+_LOOKUP = f"{schemas.MAPPING}, origin string, overrules boolean"
 
 
 class ManualMappings:
-    """The stored table, with the rows that it started from and the log of all edits since.
+    """The stored table, with the rows that it started from and the log of the edits since.
 
     Edits are logged before they are applied, and every version of the table carries the number of
-    the last log batch in it. So a run that stops anywhere is completed by the next one, and edits
-    may come late or twice.
+    the last log batch in it. So a run that stops anywhere is completed by the next one. The names
+    that a batch addresses are rebuilt from the start, so edits may come late or twice, and only
+    their rows are written. Table and log are compacted now and then, the log to the edits that
+    can still show.
     """
 
     def __init__(self, spark: SparkSession, folder: str, initial: DataFrame | None = None):
         """Open the table in `folder`; if there is none yet, it starts from the `initial` rows."""
-        original = VersionedTable(spark, f"{folder}/original", schemas.MANUAL_MAPPINGS)
-        self._original = original.ensure(initial)
-        self._log = BatchTable(spark, f"{folder}/edits", schemas.MANUAL_EDITS)
+        self._original = VersionedTable(spark, f"{folder}/original", schemas.MANUAL_MAPPINGS)
+        self._log = MergedTable(spark, f"{folder}/edits", schemas.MANUAL_EDITS, effective_edits)
         self._rejected = BatchTable(spark, f"{folder}/rejected", schemas.MANUAL_EDITS)
-        self._versions = BatchTable(spark, f"{folder}/table", schemas.MANUAL_MAPPINGS)
+        self._table = MergedTable(spark, f"{folder}/table", _VERSIONED_ROWS, _not_cleared)
+        if initial is not None and not self.exists():
+            self._original.replace(initial)
+
+    def exists(self) -> bool:
+        return self._original.exists() or self._table.last_number() >= 0
 
     def read(self) -> DataFrame:
         """The current table."""
-        applied = self._versions.last_number()
-        return self._versions.read(lambda n: n == applied) if applied >= 0 else self._original
+        if self._table.last_number() < 0:
+            return self._original.read()
+        return self._table.read().drop("version", "clears")
 
     def rejected(self) -> DataFrame:
         """The edits that were set aside for being of no known kind."""
         return self._rejected.read().distinct()
 
-    def apply(self, edits: DataFrame) -> DataFrame:
-        """Log the edits, store the table that results, and return it."""
+    def apply(self, edits: DataFrame) -> None:
+        """Log the edits, and store the changes that they make."""
         valid, logged = is_valid_edit(), self._log.last_number() + 1
         side_by_side(
             edits.sparkSession,
@@ -44,11 +66,34 @@ class ManualMappings:
             lambda: self._log.append(logged, edits.where(valid)),
         )
 
-        applied = self._versions.last_number()
+        applied, original = self._table.last_number(), self._original.read()
+        pending = self._log.batches_after(applied)
         if applied < 0:
-            table = apply_edits(self._original, self._log.read())
-        else:
-            pending = self._log.read(lambda n: n > applied)
-            table = reapply_edits(self.read(), self._original, self._log.read(), pending)
-        self._versions.append(logged, table)
-        return self.read()
+            whole = apply_edits(original, pending)
+            self._table.replace(logged, whole.withColumn("version", F.lit(logged)))
+            return
+        names = stage(pending.groupBy(addressed_name()).agg(F.expr("min(source_name) AS spelling")))
+        their_edits = materialize(self._log.read(only=lambda log: of_names(log, names)))
+        markers = names.frame.selectExpr("spelling AS source_name", "true AS clears")
+        rebuilt = apply_edits(of_names(original, names), their_edits)
+        changes = rebuilt.unionByName(markers, allowMissingColumns=True)
+        self._table.append(logged, changes.withColumn("version", F.lit(logged)))
+
+
+def lookup_table(spark: SparkSession, target: str) -> VersionedTable:
+    """The table that `publish_lookup` writes."""
+    return VersionedTable(spark, target, _LOOKUP)
+
+
+def publish_lookup(
+    records: DataFrame, published: MappingTable, by_hand: ManualMappings, target: str
+) -> DataFrame:
+    """Replace the one table that forms are filled from, and return it as read back."""
+    lookup = layer_over_published(records, published.read(), by_hand.read())
+    return lookup_table(records.sparkSession, target).replace(lookup)
+
+
+def _not_cleared(rows: DataFrame) -> DataFrame:
+    cleared = rows.where("clears").groupBy(addressed_name()).agg(F.max("version").alias("since"))
+    stored = rows.where("clears IS NULL").select("*", addressed_name())
+    return balanced_join(stored, cleared, "_name", "left").where("version >= nvl(since, version)")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,18 +14,24 @@ from namesake import schemas
 from namesake.functions.names import BUILT_IN_STOPWORDS
 from namesake.operators.keys import Stopwords
 from namesake.operators.maintenance import (
+    edit_terms,
     insert_rows,
     merge_missing,
     with_defaults,
     with_violations,
 )
-from namesake.operators.overrides import OVERRIDE_CONSTRAINTS, overrides_from_verdicts
-from namesake.plans.staging import stage
+from namesake.operators.overrides import (
+    OVERRIDE_CONSTRAINTS,
+    overrides_from_verdicts,
+    with_fresh_keys,
+)
+from namesake.plans.staging import materialize, stage
 from namesake.sources.stores import VersionedTable
 
 log = logging.getLogger(__name__)
 
 _REJECTED_REQUESTS = f"{schemas.OVERRIDE_REQUESTS}, violations array<string>"
+_STORED_OVERRIDES = f"{schemas.OVERRIDES}, request_id bigint"
 
 
 def stopword_table(spark: SparkSession, rules_folder: str) -> VersionedTable:
@@ -32,8 +40,13 @@ def stopword_table(spark: SparkSession, rules_folder: str) -> VersionedTable:
 
 def override_table(spark: SparkSession, rules_folder: str) -> VersionedTable:
     """The overrides, each with the `request_id` that brought it, if any."""
-    schema = f"{schemas.OVERRIDES}, request_id bigint"
-    return VersionedTable(spark, f"{rules_folder}/overrides", schema)
+    return VersionedTable(spark, f"{rules_folder}/overrides", _STORED_OVERRIDES)
+
+
+def retired_overrides(spark: SparkSession, rules_folder: str) -> VersionedTable:
+    """The overrides that `rekey_overrides` took out of the table, each with its `outcome`."""
+    schema = f"{_STORED_OVERRIDES}, outcome string"
+    return VersionedTable(spark, f"{rules_folder}/retired_overrides", schema)
 
 
 def seed_stopwords(table: VersionedTable, initial: DataFrame | None = None) -> DataFrame:
@@ -43,12 +56,42 @@ def seed_stopwords(table: VersionedTable, initial: DataFrame | None = None) -> D
     """
     exists = table.exists()
     stored = table.read() if exists or initial is None else initial
-    terms = F.split(F.lit(" ".join(BUILT_IN_STOPWORDS)), " ")
-    built_in = table.spark.range(1, numPartitions=1).select(F.explode(terms).alias("term"))
-    merged = merge_missing(stored, built_in, "term")
+    merged = merge_missing(stored, _terms(table.spark, BUILT_IN_STOPWORDS), "term")
     return stored if exists and merged.count() == stored.count() else table.replace(merged)
 
 
+def stored_stopwords(
+    spark: SparkSession, rules_folder: str, initial: DataFrame | None = None
+) -> Stopwords:
+    """The stopwords as they are stored now. `initial` only starts a table; edits change one."""
+    return Stopwords(seed_stopwords(stopword_table(spark, rules_folder), initial))
+
+
+def edit_stopwords(
+    table: VersionedTable, add: Iterable[str] = (), remove: Iterable[str] = ()
+) -> DataFrame:
+    """Add and remove terms, ignoring case and trailing spaces; store the table and return it.
+
+    Repeating an edit changes nothing. A built-in term that is removed returns with the next match.
+    """
+    added, removed = _terms(table.spark, add), _terms(table.spark, remove)
+    return table.replace(edit_terms(table.read(), added, removed, "term"))
+
+
+def rekey_overrides(spark: SparkSession, rules_folder: str, stopwords: Stopwords) -> DataFrame:
+    """Move the stored overrides to the keys that their names have now, as after a stopword edit.
+
+    Returns them as they were, with `new_key` and `outcome`. Those that lose their place are added
+    to `retired_overrides` before the table is replaced, so a run that stops loses none.
+    """
+    table, retired = override_table(spark, rules_folder), retired_overrides(spark, rules_folder)
+    judged = materialize(with_fresh_keys(table.read(), stopwords))
+    stays = F.col("outcome").isin("kept", "rekeyed")
+    retired.replace(retired.read().unionByName(judged.where(~stays).drop("new_key")).distinct())
+    table.replace(judged.where(stays).withColumn("source_key", F.col("new_key")))
+    return judged
+
+
 def load_override_requests(
     requests: DataFrame, table: VersionedTable, quarantine: str, now: datetime
 ) -> DataFrame:
@@ -81,3 +124,8 @@ def upsert_verdicts(labels: DataFrame, table: VersionedTable, stopwords: Stopwor
         stored = table.replace(insert_rows(untouched, changes.frame))
     outcomes = changes.frame.select("source_key", "outcome")
     return stored.join(outcomes, "source_key", "left").fillna("kept", "outcome")
+
+
+def _terms(spark: SparkSession, terms: Iterable[str]) -> DataFrame:
+    listed = F.from_json(F.lit(json.dumps(list(terms))), "array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("term"))

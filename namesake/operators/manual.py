@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.dates import utc_date
 from namesake.functions.text import loose, only_digits
-from namesake.operators.keys import BUILT_IN
+from namesake.operators.keys import BUILT_IN, distinct_names
 from namesake.operators.maintenance import delete_rows, insert_rows, update_rows
 from namesake.plans.joins import balanced_join
 from namesake.plans.ranking import keep_first
-from namesake.plans.staging import materialize, stage
+from namesake.plans.staging import Staged, materialize
 from namesake.schemas import MAPPED_FIELDS, SHEET_ORDER
 
 EDIT_KINDS = ("insert", "update", "delete")
@@ -38,23 +39,64 @@ def apply_edits(table: DataFrame, edits: DataFrame) -> DataFrame:
     return update_rows(rows, updates, "source_name", order="step").drop("step")
 
 
-def reapply_edits(
-    current: DataFrame, original: DataFrame, all_edits: DataFrame, new_edits: DataFrame
-) -> DataFrame:
-    """Bring `current` up to date, recomputing only the names that `new_edits` address.
+def addressed_name() -> Column:
+    """What an edit and the rows that it reaches have in common."""
+    # Arrays compare equal even if they hold null, so inserts without a name form a group too.
+    return F.array(loose("source_name")).alias("_name")
+
+
+def of_names(rows: DataFrame, names: Staged) -> DataFrame:
+    """The rows or edits that have one of some distinct `addressed_name` values."""
+    return balanced_join(rows.select("*", addressed_name()), names, "_name", "semi").drop("_name")
 
-    Those names are rebuilt from the `original` table and `all_edits`, so an edit that arrives late
-    or twice still takes effect once, in its proper place.
+
+def effective_edits(edits: DataFrame) -> DataFrame:
+    """The edits that can show in the table, whichever others arrive later.
+
+    Those are the inserts, each name's last delete, and its last update of each field.
     """
-    # Arrays compare equal even if they hold null, so inserts without a name form a group too.
-    name = F.array(loose("source_name")).alias("_name")
-    addressed = stage(new_edits.select(name).distinct())
+    updated = F.array_compact(F.array(*(F.when(F.isnotnull(name), name) for name in MAPPED_FIELDS)))
+    effects = (
+        F.when(F.col("edit_kind") == "update", updated)
+        .when(F.col("edit_kind") == "delete", F.array("edit_kind"))
+        .otherwise(F.array(F.col("edit_id").cast("string")))
+    )
+    return (
+        edits.select(addressed_name(), F.explode(effects).alias("effect"), F.struct("*").alias("edit"))
+        .groupBy("_name", "effect")
+        .agg(F.expr("max_by(edit, struct(edit.edited_at, edit.edit_id)) AS edit"))
+        .select("edit.*")
+        .distinct()
+    )
+
 
-    def restrict(rows: DataFrame, how: str) -> DataFrame:
-        return balanced_join(rows.select("*", name), addressed, "_name", how).drop("_name")
+def layer_over_published(names: DataFrame, published: DataFrame, table: DataFrame) -> DataFrame:
+    """One row to fill forms from for each of `names` and each hand-kept name that has any.
 
-    rebuilt = apply_edits(restrict(original, "semi"), restrict(all_edits, "semi"))
-    return restrict(current, "anti").unionByName(rebuilt)
+    The latest hand-kept row wins, ignoring case and trailing spaces in the name, and ties go to the
+    lowest values; otherwise the published row of exactly that name. `origin` tells which, and
+    `overrules` that a hand-kept row displaced a published one.
+    """
+    newest_first = (-F.unix_micros("add_dt"), *map(F.col, MAPPED_FIELDS))
+    nulls_last = [part for value in newest_first for part in (value.isNull(), value)]
+    by_hand = table.dropna(subset="source_name").select(addressed_name(), *MAPPED_FIELDS, "add_dt")
+    winners = keep_first(by_hand, ["_name"], nulls_last).select(
+        "_name", F.struct(*MAPPED_FIELDS, utc_date("add_dt").alias("update_dt")).alias("manual")
+    )
+    every_name = distinct_names(names.select("source_name").union(table.select("source_name")))
+    mapped = published.select("source_name", F.struct(*MAPPED_FIELDS, "update_dt").alias("mapped"))
+    candidates = every_name.join(mapped, "source_name", "full").select("*", addressed_name())
+    return (
+        balanced_join(candidates, winners, "_name", "left")
+        .withColumn("winner", F.coalesce("manual", "mapped"))
+        .where("winner IS NOT NULL")
+        .selectExpr(
+            "source_name",
+            "winner.*",
+            "IF(manual IS NULL, 'published', 'manual') AS origin",
+            "manual IS NOT NULL AND mapped IS NOT NULL AS overrules",
+        )
+    )
 
 
 def drift(table: DataFrame, snapshot: DataFrame) -> DataFrame:

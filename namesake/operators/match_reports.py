@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.functions.dates import utc_date
+from namesake.functions.names import name_canonical
 from namesake.functions.scores import comparable
 from namesake.operators.cascade import FUZZY, Cascade
 from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
@@ -92,6 +93,35 @@ def compare_mappings(two_pass: DataFrame, final: DataFrame, stopwords: Stopwords
     return keyed.selectExpr(*both.columns, verdict)
 
 
+def with_verdicts(matches: DataFrame, labels: DataFrame, stopwords: Stopwords) -> DataFrame:
+    """Add what reviewers said of each match with a `source_key`: `verdict` and `confirmed_name`.
+
+    Only the latest label on a key and company counts, and companies compare in canonical form. The
+    verdict is `confirmed` or `rejected` if one names the matched company, else `other_confirmed`
+    if another company was confirmed, else `undecided`. Unless the match is confirmed,
+    `confirmed_name` is the company that was confirmed last.
+    """
+    company = name_canonical("registry_name").alias("company")
+    decided = labels.dropna(subset=["is_match", "registry_name"])
+    counting = stage(
+        stopwords.with_key(decided, "source_name", "source_key")
+        .groupBy("source_key", company)
+        .agg(F.expr("max(struct(reviewed_at, label_id, is_match, registry_name)) AS label"))
+    )
+    last_confirmed = (
+        counting.frame.where("label.is_match")
+        .groupBy("source_key")
+        .agg(F.expr("max(label).registry_name AS confirmed"))
+    )
+    labelled = balanced_join(matches.select("*", company), counting, ["source_key", "company"], "left")
+    return balanced_join(labelled, last_confirmed, "source_key", "left").selectExpr(
+        *matches.columns,
+        "CASE WHEN label.is_match THEN 'confirmed' WHEN NOT label.is_match THEN 'rejected'"
+        " WHEN confirmed IS NOT NULL THEN 'other_confirmed' ELSE 'undecided' END AS verdict",
+        "IF(label.is_match, NULL, confirmed) AS confirmed_name",
+    )
+
+
 def audit_sample(matches: DataFrame, per_method: int = 50) -> DataFrame:
     """A sample of each method's matches, with the `weight` of matches that each row stands for.
 

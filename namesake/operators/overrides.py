@@ -9,7 +9,7 @@ from namesake.operators.keys import Stopwords
 from namesake.operators.maintenance import Constraints, with_violations
 from namesake.plans.graph import chain_ends
 from namesake.plans.joins import balanced_join
-from namesake.plans.staging import stage
+from namesake.plans.staging import materialize, stage
 
 # The override table's key, required columns and widths in characters.
 OVERRIDE_CONSTRAINTS = Constraints(
@@ -65,6 +65,25 @@ def overrides_from_verdicts(
     )
 
 
+def with_fresh_keys(overrides: DataFrame, stopwords: Stopwords) -> DataFrame:
+    """Add `new_key`, the key that each override's name has now, and the `outcome` of moving to it.
+
+    Of those with the same new key, a locked one wins, then the latest, then the lowest old key; it
+    is `kept` or `rekeyed`, and the others are `superseded`. A name without a key gives `no_key`.
+    """
+    keyed = materialize(stopwords.with_key(overrides, "source_name", "new_key"))
+    standing = F.struct(~F.col("locked"), -F.unix_micros("updated_at"), "source_key")
+    winners = keyed.groupBy("new_key").agg(F.min_by("source_key", standing).alias("winner"))
+    outcome = (
+        F.when(F.isnull("new_key"), "no_key")
+        .when(F.expr("source_key != winner"), "superseded")
+        .when(F.expr("source_key = new_key"), "kept")
+        .otherwise("rekeyed")
+    )
+    judged = balanced_join(keyed, winners, "new_key", "left")
+    return judged.select(*keyed.columns, outcome.alias("outcome"))
+
+
 def follow_chains(overrides: DataFrame, stopwords: Stopwords) -> DataFrame:
     """Follow each locked override whose target is overridden in turn, as after a series of mergers.
 

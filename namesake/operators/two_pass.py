@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.names import name_key
@@ -22,13 +22,20 @@ class TwoPassMatcher:
 
     The registry is reduced to its first row per exact name and per key before any join, so no name
     is ever paired with all the rows that share its key. `per` names registry columns, such as
-    `snapshot_dt`, whose values are matched separately.
+    `snapshot_dt`, whose values are matched separately; `carry` names those that come along with the
+    chosen row.
     """
 
-    def __init__(self, registry: DataFrame, aliases: Aliases, per: Sequence[str] = ()):
+    def __init__(
+        self,
+        registry: DataFrame,
+        aliases: Aliases,
+        per: Sequence[str] = (),
+        carry: Sequence[str] = (),
+    ):
         self._aliases = aliases
         self._per = list(per)
-        first_row = F.min_by(F.struct(*COMPANY_FIELDS), F.struct(*SHEET_ORDER))
+        first_row = F.min_by(F.struct(*COMPANY_FIELDS, *carry), F.struct(*SHEET_ORDER))
         self._listings = stage(
             _by_pass(registry, "company", "company")
             .groupBy(*per, "match_pass", "text")
@@ -74,6 +81,15 @@ def published_fields(matches: DataFrame, *others: str) -> DataFrame:
     return matches.selectExpr("source_name", shown, *CONTACT_FIELDS, *others)
 
 
+def pass_counts() -> dict[str, Column]:
+    """Aggregates over matches: the names that each pass matched, and those shown as themselves."""
+    return {
+        "by_exact_name": F.expr("count_if(match_pass = 1)"),
+        "by_key": F.expr("count_if(match_pass = 2)"),
+        "relabelled": F.expr("count_if(tagged)"),
+    }
+
+
 def raw_pairs(names: DataFrame, registry: DataFrame) -> DataFrame:
     """Each distinct name with every registry row that spells it identically."""
     return balanced_join(registry.withColumnRenamed("company", "source_name"), names, "source_name")

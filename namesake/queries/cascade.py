@@ -123,6 +123,17 @@ def match_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_reports.audit_sample(_final_matches(Inputs(spark, data_dir)))
 
 
+def match_verdict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted matches beside reviewers' verdicts, with the records that each affects."""
+    inputs = Inputs(spark, data_dir)
+    labels = inputs.table("review_labels")
+    return (
+        match_reports.with_verdicts(_final_matches(inputs), labels, inputs.stopwords)
+        .select("source_name", "registry_name", "method", "verdict", "confirmed_name")
+        .join(record_counts(inputs.records), "source_name")
+    )
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of best fuzzy scores over names and over records."""
     inputs = Inputs(spark, data_dir)

@@ -8,6 +8,7 @@ from namesake.queries.shared_sql import (
     RECORD_COUNTS,
     STAGED_REGISTRY,
     STAGED_SOURCE,
+    canonical,
     keyed,
     score,
     upper,
@@ -125,3 +126,21 @@ MATCH_AUDIT_SAMPLE = f"""{CASCADE_STEPS}
 BEST_FUZZY_SCORES = f"""{CASCADE_STEPS}
     SELECT score, n_records FROM best JOIN ({RECORD_COUNTS}) USING (source_name)
     WHERE method = 'FUZZY'"""
+
+MATCH_VERDICT_AUDIT = f"""{CASCADE_STEPS}, counting AS (
+        SELECT DISTINCT ON (source_key, company) *, {canonical("registry_name")} AS company
+        FROM ({keyed("FROM review_labels", "source_name", "source_key", True)})
+        WHERE is_match IS NOT NULL AND registry_name IS NOT NULL
+        ORDER BY reviewed_at DESC, label_id DESC
+    ), judged AS (
+        SELECT f.source_name, f.registry_name, method,
+               bool_or(is_match) FILTER (company = {canonical("f.registry_name")}) AS agreed,
+               last(c.registry_name ORDER BY reviewed_at, label_id) FILTER (is_match) AS confirmed
+        FROM final f JOIN source s ON s.source_name = f.source_name
+        LEFT JOIN counting c ON c.source_key = s.source_key GROUP BY ALL
+    )
+    SELECT source_name, registry_name, method,
+           CASE WHEN agreed THEN 'confirmed' WHEN NOT agreed THEN 'rejected'
+                WHEN confirmed IS NOT NULL THEN 'other_confirmed' ELSE 'undecided' END AS verdict,
+           IF(agreed, NULL, confirmed) AS confirmed_name, n_records
+    FROM judged JOIN ({RECORD_COUNTS}) USING (source_name)"""

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from namesake.functions.dates import utc_date
 from namesake.inputs import Inputs
 from namesake.jobs import mapping as jobs
+from namesake.jobs.daily import NameSource, run_daily_mapping
 from namesake.jobs.database import publish_to_database
+from namesake.jobs.manual import ManualMappings, publish_lookup
 from namesake.operators import extra_passes, keys, two_pass
 from namesake.operators.history import addresses_as_of
 from namesake.operators.match_reports import frequent_names
 from namesake.operators.registry import on_date
+from namesake.plans.layout import side_by_side
 from namesake.plans.staging import materialize, scratch_path
 from namesake.queries import RUN_DATE
 from namesake.similarity.minhash import probably_similar_keys
@@ -60,6 +63,39 @@ def mapping_database_publish(
     return publish_to_database(mapping, "carrier_mapping", quarantine, database)
 
 
+def mapping_daily_run(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """The whole daily job, from listing pages and names in a database to a mapping in one."""
+    inputs, database = Inputs(spark, data_dir), database or Database.embedded(spark)
+    source = NameSource(database, "carrier_names_copy", split_by="record_id")
+    database.load(inputs.records.select("record_id", "source_name"), source.table)
+    return run_daily_mapping(
+        inputs.table("listing_pages"),
+        inputs.table("workbook_files"),
+        inputs.aliases,
+        source,
+        table="carrier_mapping",
+        archive_folder=scratch_path(spark, "archive"),
+        quarantine=scratch_path(spark, "quarantine"),
+        run_date=RUN_DATE,
+    )
+
+
+def form_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one table that forms are filled from: the hand-kept mapping over the published one."""
+    inputs, target = Inputs(spark, data_dir), scratch_path(spark, "mapping")
+    by_hand = ManualMappings(spark, scratch_path(spark, "manual"), inputs.table("manual_mappings"))
+    records = inputs.records
+    side_by_side(
+        spark,
+        lambda: jobs.publish_mapping(records, inputs.eligible, inputs.aliases, target, RUN_DATE),
+        lambda: by_hand.apply(inputs.table("manual_edits")),
+    )
+    published = jobs.MappingTable(spark, target)
+    return publish_lookup(records, published, by_hand, scratch_path(spark, "lookup"))
+
+
 def mapping_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts at each stage of a two-pass run, for its audit trail."""
     inputs = Inputs(spark, data_dir)
@@ -80,13 +116,13 @@ def address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mapping_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mapping as it stood before the newest load, then merge in what has changed."""
+    """Publish the mapping as it stood before the newest load, then merge in what has changed."""
     inputs, target = Inputs(spark, data_dir), scratch_path(spark, "mapping")
     if len(inputs.load_dates) > 1:
         previous, latest = inputs.load_dates[-2:]
         known_then = inputs.records.where(utc_date("received_at") < latest)
         registry = on_date(inputs.eligible_in_all_loads, previous)
-        jobs.merge_into_mapping(known_then, registry, inputs.aliases, target, previous, "start")
+        jobs.publish_mapping(known_then, registry, inputs.aliases, target, previous)
     return jobs.merge_into_mapping(
         inputs.records, inputs.eligible, inputs.aliases, target, RUN_DATE
     )

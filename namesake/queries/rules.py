@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesake.inputs import Inputs
 from namesake.jobs import rules as jobs
+from namesake.jobs.cascade import final_matches
 from namesake.jobs.manual import ManualMappings
 from namesake.operators import manual, overrides, rule_reports
 from namesake.operators.keys import registry_names, source_names
@@ -13,6 +14,10 @@ from namesake.plans.staging import materialize, scratch_path
 from namesake.queries import RUN_TIME
 from namesake.sources.stores import VersionedTable
 
+# The edit that `stopword_edit_rematch` tries out.
+ADDED_TERMS = ("Underwriters", "RECIPROCAL", "Life Insurance", "inc")
+REMOVED_TERMS = ("EXCHANGE", "cas", "FIRE")
+
 
 def stopword_seed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stopword table after the built-in terms that it lacked were merged in."""
@@ -21,6 +26,21 @@ def stopword_seed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.join(given.selectExpr("term", "false AS inserted"), "term", "left").fillna(True)
 
 
+def stopword_edit_rematch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier name's match before and after an edit of the stored stopword table."""
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "rules")
+    table = jobs.stopword_table(spark, folder)
+    jobs.seed_stopwords(table, inputs.table("stop_terms"))
+    jobs.override_table(spark, folder).ensure(inputs.overrides)
+    names = materialize(inputs.names)
+
+    before = final_matches(names, inputs.strictly_eligible, folder)
+    jobs.edit_stopwords(table, ADDED_TERMS, REMOVED_TERMS)
+    after = final_matches(names, inputs.strictly_eligible, folder)
+    old = before.selectExpr("source_name", "registry_name AS old_name", "method AS old_method")
+    return after.join(old, "source_name")
+
+
 def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name endings that could become stopwords, with the matches that each would gain."""
     inputs = Inputs(spark, data_dir)
@@ -61,6 +81,15 @@ def override_upsert_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.upsert_verdicts(labels, table, inputs.stopwords).drop("request_id")
 
 
+def override_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each stored override when its key is made anew with the current stopwords."""
+    inputs, folder = Inputs(spark, data_dir), scratch_path(spark, "rules")
+    jobs.override_table(spark, folder).ensure(inputs.overrides)
+    return jobs.rekey_overrides(spark, folder, inputs.stopwords).selectExpr(
+        "source_key AS old_key", "new_key", "source_name", "registry_name", "locked", "outcome"
+    )
+
+
 def override_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which overrides are stale, unused, point nowhere or contradict the automatic match."""
     inputs = Inputs(spark, data_dir)
@@ -79,7 +108,8 @@ def manual_mapping_maintain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hand-kept mapping table after its log of inserts, updates and deletes."""
     inputs = Inputs(spark, data_dir)
     table = ManualMappings(spark, scratch_path(spark, "manual"), inputs.table("manual_mappings"))
-    return table.apply(inputs.table("manual_edits"))
+    table.apply(inputs.table("manual_edits"))
+    return table.read()
 
 
 def manual_mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from namesake.queries import RUN_TIME
 from namesake.queries.cascade_sql import CASCADE_STEPS
 from namesake.queries.mapping_sql import ALIAS_APPLICATIONS, ALIAS_RESOLVE
+from namesake.queries.rules import ADDED_TERMS, REMOVED_TERMS
 from namesake.queries.shared_sql import (
     BUILT_IN_TERMS,
     KEYED_COMPANIES,
@@ -156,3 +157,22 @@ MANUAL_MAPPING_DRIFT = f"""
            first(their_address ORDER BY file_id, row_idx) AS listed_address,
            first(their_phone ORDER BY file_id, row_idx) AS listed_phone
     FROM compared GROUP BY row_no, source_name, registry_name, address, phone"""
+
+OVERRIDE_REKEY = f"""
+    SELECT source_key AS old_key, new_key, source_name, registry_name, locked,
+           CASE WHEN new_key IS NULL THEN 'no_key'
+                WHEN row_number() OVER standing > 1 THEN 'superseded'
+                WHEN new_key = source_key THEN 'kept' ELSE 'rekeyed' END AS outcome
+    FROM ({keyed("FROM name_overrides", "source_name", "new_key", True)})
+    WINDOW standing AS (PARTITION BY new_key ORDER BY locked DESC, updated_at DESC, source_key)"""
+
+_NAMES_WITH_MATCHES = f"{CASCADE_STEPS} FROM source LEFT JOIN final USING (source_name)"
+
+STOPWORD_EDIT_REMATCH = f"""
+    WITH edited AS (
+        FROM (FROM stop_terms UNION ALL SELECT unnest({list(ADDED_TERMS)}))
+        WHERE upper(rtrim(term, ' ')) NOT IN (SELECT upper(unnest({list(REMOVED_TERMS)})))
+    )
+    SELECT later.*, earlier.registry_name AS old_name, earlier.method AS old_method
+    FROM (WITH stop_terms AS (FROM edited) FROM ({_NAMES_WITH_MATCHES})) later
+    JOIN ({_NAMES_WITH_MATCHES}) earlier USING (source_name)"""

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesake.inputs import Inputs
+from namesake.jobs import rules
 from namesake.operators.cascade import Cascade
 from namesake.plans.staging import materialize, scratch_path
+from namesake.queries import RUN_TIME
+from namesake.sources.stores import VersionedTable
 from namesake.streaming.downloads import DownloadWatch
 from namesake.streaming.manual import ManualEditor
-from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher, ReviewFeeder
+from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher
 from namesake.streaming.registry import LatestListings, WorkbookLoader
 from namesake.streaming.replay import replay
+from namesake.streaming.review import ReviewFeeder
 
 
 def stream_registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +53,24 @@ def stream_daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review queue, fed by running the cascade on each name when it is first seen."""
     inputs = Inputs(spark, data_dir)
-    cascade = Cascade(materialize(inputs.companies))
-    job = ReviewFeeder(spark, *_folders(spark), cascade, inputs.stopwords, inputs.overrides)
+    job, _ = _review_feeder(inputs)
     return replay(job, inputs.records, "received_at")
 
 
+def stream_review_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name's match or place in the queue, with requests and verdicts coming mid-stream."""
+    inputs = Inputs(spark, data_dir)
+    job, overrides = _review_feeder(inputs)
+
+    def decide() -> None:
+        requests, quarantine = inputs.table("override_requests"), scratch_path(spark, "rejected")
+        rules.load_override_requests(requests, overrides, quarantine, RUN_TIME)
+        rules.upsert_verdicts(inputs.table("review_labels"), overrides, inputs.stopwords)
+
+    replay(job, inputs.records, "received_at", midway=decide)
+    return job.statuses()
+
+
 def stream_manual_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept mapping table, kept current from edits that may come late or twice."""
     inputs = Inputs(spark, data_dir)
@@ -70,5 +87,12 @@ def stream_missing_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.finish()
 
 
+def _review_feeder(inputs: Inputs) -> tuple[ReviewFeeder, VersionedTable]:
+    spark, cascade = inputs.spark, Cascade(materialize(inputs.companies))
+    overrides = rules.override_table(spark, scratch_path(spark, "rules"))
+    overrides.ensure(inputs.overrides)
+    return ReviewFeeder(spark, *_folders(spark), cascade, inputs.stopwords, overrides), overrides
+
+
 def _folders(spark: SparkSession) -> tuple[str, str]:
     return scratch_path(spark, "inbox"), scratch_path(spark, "stream")

@@ -1,13 +1,24 @@
 """DuckDB statements of the tables that the streaming jobs end up with."""
 
-from namesake.queries.cascade_sql import REVIEW_QUEUE
+from namesake.queries.cascade_sql import CASCADE_STEPS, REVIEW_QUEUE
 from namesake.queries.mapping_sql import LATEST_MAPPING, RECORD_ADDRESS_ENRICH
+from namesake.queries.rules_sql import OVERRIDE_TABLE_LOAD, OVERRIDE_UPSERT_REVIEWS
 from namesake.queries.shared_sql import CLEAN_ROWS, CONTACT, KEYED_NAMES, utc_date
 
 STREAM_RECORD_ENRICH = RECORD_ADDRESS_ENRICH
 
 STREAM_REVIEW_QUEUE = REVIEW_QUEUE
 
+STREAM_REVIEW_CYCLE = f"""
+    WITH loaded AS ({OVERRIDE_TABLE_LOAD}),
+    decided AS (WITH name_overrides AS (FROM loaded) FROM ({OVERRIDE_UPSERT_REVIEWS}))
+    FROM (WITH name_overrides AS (FROM decided) FROM ({CASCADE_STEPS}
+        SELECT source_name, coalesce(status, 'unmatched') AS status, registry_name, score, method
+        FROM source LEFT JOIN (
+            SELECT *, 'matched' AS status FROM final UNION ALL SELECT *, 'queued' FROM queue
+        ) USING (source_name)
+    ))"""
+
 STREAM_REGISTRY_LATEST = f"""
     SELECT DISTINCT ON (naic) naic, company, {CONTACT},
            min(snapshot_dt) OVER (PARTITION BY naic) AS first_listed, snapshot_dt AS last_listed

@@ -13,7 +13,6 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesake.plans.joins import shuffle_join
 from namesake.plans.layout import ship_with_tasks
 from namesake.sources.filesystem import Folder
 from namesake.sources.stores import VersionedTable
@@ -36,29 +35,46 @@ def write_files(files: DataFrame, folder: str) -> int:
 
 
 def land_downloads(downloads: DataFrame, folder: str) -> None:
-    """Put each download's bytes into a file, and what else is known of it into a manifest."""
+    """Put each download's bytes into a file, and what else is known of it into a manifest.
+
+    A landing has a subfolder of its own, and counts once its manifest is stored. Each file is named
+    for its download's id and time, so that its bytes never have to be joined to the manifest.
+    """
+    landing = f"{uuid.uuid4().hex}/"
+    name = F.concat_ws(".", "file_id", F.unix_micros("fetched_at"), F.lit("download"))
     named = downloads.withColumn(
-        "file_name", F.expr("IF(length(content) > 0, concat(file_id, '.download'), NULL)")
+        "file_name", F.when(F.length("content") > 0, F.concat(F.lit(landing), name))
     )
     write_files(named, f"{folder}/files")
-    _manifest(downloads.sparkSession, folder).replace(named)
+    landing_manifest(downloads.sparkSession, folder).replace(named)
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloads of a landing folder. Those without a file, or an empty one, have no content."""
-    manifest = _manifest(spark, folder).read()
-    if not Folder(spark, f"{folder}/files").exists():
-        return manifest.selectExpr("file_id", "url", "fetched_at", "binary(NULL) AS content")
-    files = (
-        spark.read.format("binaryFile")
-        .load(f"{folder}/files", pathGlobFilter="*.download")
-        .selectExpr("bigint(substring_index(_metadata.file_name, '.', 1)) AS file_id", "content")
+    """`file_id`, `fetched_at` and `content` of the last landing; an empty download has none."""
+    manifest = landing_manifest(spark, folder).read()
+    without_file = manifest.where("file_name IS NULL").selectExpr(
+        "file_id", "fetched_at", "binary(NULL) AS content"
     )
-    return shuffle_join(manifest, files, ["file_id"], "left").selectExpr(
-        "file_id", "url", "fetched_at", "IF(file_name IS NULL, NULL, content) AS content"
+    if (landed := manifest.select("file_name").dropna().first()) is None:
+        return without_file
+    return (
+        spark.read.format("binaryFile")
+        .load(f"{folder}/files/{posixpath.dirname(landed.file_name)}", pathGlobFilter="*.download")
+        .selectExpr(
+            "bigint(split_part(_metadata.file_name, '.', 1)) AS file_id",
+            "timestamp_micros(try_cast(split_part(_metadata.file_name, '.', 2) AS bigint))"
+            " AS fetched_at",
+            "content",
+        )
+        .union(without_file)
     )
 
 
+def landing_manifest(spark: SparkSession, folder: str) -> VersionedTable:
+    """The downloads of the last landing, with their addresses and the names of their files."""
+    return VersionedTable(spark, f"{folder}/manifest", _MANIFEST)
+
+
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Any folder of non-empty files as downloads, identified by path and dated by last change."""
     return (
@@ -70,10 +86,6 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _manifest(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/manifest", _MANIFEST)
-
-
 def _write(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = FileSystem.from_uri(folder_uri)
     for batch in batches:

@@ -154,18 +154,31 @@ class MergedTable:
 
     def last_number(self) -> int:
         """The highest id of a stored batch, or -1."""
-        return self._changes.last_number()
+        return max(self._changes.last_number(), self._states.last_number())
+
+    def replace(self, batch_id: int, rows: DataFrame) -> None:
+        """Start afresh from the newest batch, whose rows need no merging."""
+        self._states.append(batch_id, rows)
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Merge in the newest batch. Doing so again with the same id does nothing."""
-        self._changes.append(batch_id, self._merge(rows))
+        self.append(batch_id, self._merge(rows))
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        """Like `upsert`, but store the rows as they are, such as markers that `merge` uses up."""
+        self._changes.append(batch_id, rows)
         if batch_id - self._states.last_number() >= self._compact_every:
             self._states.append(batch_id, self.read())
 
-    def read(self) -> DataFrame:
-        """The merged contents."""
+    def batches_after(self, batch_id: int) -> DataFrame:
+        """The rows of the later batches, as they were stored."""
+        return self._changes.read(lambda n: n > batch_id)
+
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The merged contents. `only` may pick some keys first, so that no others are merged."""
         compacted = self._states.last_number()
-        rows = self._changes.read(lambda n: n > compacted)
-        if compacted >= 0:
-            rows = rows.unionByName(self._states.read(lambda n: n == compacted))
-        return conform(self._merge(rows), self._changes.schema)
+        state = self._states.read(lambda n: n == compacted)
+        if self._changes.last_number() <= compacted:
+            return only(state)
+        rows = self.batches_after(compacted).unionByName(state)
+        return conform(self._merge(only(rows)), self._changes.schema)

@@ -11,6 +11,7 @@ from namesake import schemas
 from namesake.operators.downloads import DOWNLOAD_WINDOW
 from namesake.operators.links import first_matching_link
 from namesake.plans.joins import balanced_join
+from namesake.plans.staging import stage
 from namesake.sources.stores import MergedTable, VersionedTable
 from namesake.streaming.base import StreamJob
 
@@ -20,7 +21,8 @@ _TIME = "unix_micros(fetched_at)"
 _SLOT = f"floor({_TIME} / {_WINDOW})"
 
 _SLOTS = "link string, slot bigint, earliest bigint, latest bigint"
-_UNANSWERED = "page_id bigint, url string, fetched_at timestamp, link string, alert string"
+_PAGE = ("page_id", "url", "fetched_at", "link")
+_UNANSWERED = "page_id bigint, url string, fetched_at timestamp, link string, answered boolean"
 
 
 class DownloadWatch(StreamJob):
@@ -29,12 +31,16 @@ class DownloadWatch(StreamJob):
     The inbox has the subfolders `pages` and `downloads`. A page waits until anything later than
     its window arrives, and is then alerted. A watermarked join would drop whichever stream lags;
     here a download that turns up late withdraws the alert, so interleaving does not matter.
+
+    The table holds the pages without a download, and a clock tells which of them are overdue. So a
+    batch writes only its own unanswered pages, and a marker for each older one that it answers.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str):
         super().__init__(spark, inbox, folder)
         self._slots = MergedTable(spark, f"{folder}/download_slots", _SLOTS, _merge_slots)
-        self._unanswered = VersionedTable(spark, f"{folder}/alerts", _UNANSWERED)
+        self._unanswered = MergedTable(spark, f"{folder}/alerts", _UNANSWERED, _never_answered)
+        self._clock = VersionedTable(spark, f"{folder}/clock", "now bigint")
 
     def source(self) -> DataFrame:
         downloads = self._arrivals(schemas.DOWNLOADS, "downloads").select("url", "fetched_at")
@@ -53,19 +59,28 @@ class DownloadWatch(StreamJob):
         in_reach = F.col("slot").between(first // _WINDOW, last // _WINDOW + 1)
 
         new_pages = first_matching_link(batch.dropna(subset="page_id")).drop("pos")
-        pages = self._unanswered.read().unionByName(new_pages, allowMissingColumns=True)
-        alert = f"""
-            CASE WHEN link IS NULL THEN 'no_link'
-                 WHEN alerted OR {_TIME} + {_WINDOW} < {last} THEN 'no_download' END"""
-        unanswered = _without_download(pages, self._slots.read().where(in_reach))
-        self._unanswered.replace(unanswered.withColumn("alert", F.expr(alert)))
+        links = stage(downloads.select("link").distinct())
+        waiting = self._unanswered.read(only=lambda rows: balanced_join(rows, links, "link", "semi"))
+        pages = waiting.unionByName(new_pages, allowMissingColumns=True)
+        self._unanswered.append(batch_id, _changes(pages, self._slots.read().where(in_reach)))
+        self._set_clock(max(last, self._now() or last))
 
     def finish(self) -> DataFrame:
         """Once both streams have ended, alert the pages that still wait; return all alerts."""
-        return self._unanswered.replace(self._unanswered.read().fillna("no_download", "alert"))
+        if (now := self._now()) is not None:
+            self._set_clock(now + _WINDOW + 1)
+        return self.result()
 
     def result(self) -> DataFrame:
-        return self._unanswered.read().dropna(subset="alert")
+        overdue = F.expr(_TIME) + _WINDOW < F.lit(self._now())
+        alert = F.when(F.isnull("link"), "no_link").when(overdue, "no_download")
+        return self._unanswered.read().select(*_PAGE, alert.alias("alert")).dropna(subset="alert")
+
+    def _now(self) -> int | None:
+        return self._clock.read().agg(F.max("now")).first()[0]
+
+    def _set_clock(self, now: int) -> None:
+        self._clock.replace(self.spark.range(now, now + 1, numPartitions=1).toDF("now"))
 
 
 def _merge_slots(slots: DataFrame) -> DataFrame:
@@ -74,15 +89,21 @@ def _merge_slots(slots: DataFrame) -> DataFrame:
     )
 
 
-def _without_download(pages: DataFrame, slots: DataFrame) -> DataFrame:
-    """A window is the end of one slot and the start of the next, so two times per slot decide."""
+def _never_answered(pages: DataFrame) -> DataFrame:
+    return pages.groupBy(*_PAGE).agg(F.expr("bool_or(answered) AS answered")).where("NOT answered")
+
+
+def _changes(pages: DataFrame, slots: DataFrame) -> DataFrame:
+    """The new pages without a download, and the stored ones that have one now.
+
+    A window is the end of one slot and the start of the next, so two times per slot decide.
+    """
     probes = pages.selectExpr("*", f"explode(array({_SLOT}, {_SLOT} + 1)) AS slot")
+    in_window = f"latest >= {_TIME} AND earliest <= {_TIME} + {_WINDOW}"
     return (
         balanced_join(probes, slots, ["link", "slot"], "left")
-        .groupBy("page_id", "url", "fetched_at", "link")
-        .agg(
-            F.expr(f"count_if(latest >= {_TIME} AND earliest <= {_TIME} + {_WINDOW}) AS n_answers"),
-            F.expr("count(alert) > 0 AS alerted"),
-        )
-        .where("n_answers = 0")
+        .groupBy(*_PAGE)
+        .agg(F.expr(f"count_if({in_window}) > 0 AS found"), F.expr("count(answered) > 0 AS stored"))
+        .where("found = stored")
+        .withColumnRenamed("found", "answered")
     )

@@ -10,7 +10,7 @@ from namesake.streaming.base import StreamJob
 
 
 class ManualEditor(StreamJob):
-    """Stores the edited table after each batch. Edits may come late, twice or out of order."""
+    """Stores the rows that each batch changes. Edits may come late, twice or out of order."""
 
     def __init__(
         self, spark: SparkSession, inbox: str, folder: str, initial: DataFrame | None = None

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from namesake import schemas
 from namesake.functions.dates import utc_date
-from namesake.operators.cascade import Cascade
-from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
+from namesake.operators.keys import BUILT_IN
 from namesake.operators.two_pass import TwoPassMatcher, with_addresses
-from namesake.plans.joins import balanced_join
-from namesake.plans.layout import side_by_side
-from namesake.plans.staging import stage
+from namesake.plans.layout import ship_with_tasks
 from namesake.session import defaults
 from namesake.sources.stores import BatchTable, MergedTable
 from namesake.streaming.base import StreamJob
 
+ship_with_tasks(__name__)
+
 # A record that arrives more than this long after it was reported counts as late.
 LATE_AFTER = timedelta(hours=24)
 
@@ -48,7 +50,10 @@ class _DistinctRecordsJob(StreamJob):
     """
 
     def source(self) -> DataFrame:
-        return self._arrivals(schemas.CARRIER_RECORDS).dropDuplicates(["record_id"])
+        # Spark's stateful step combines nothing before its shuffle, so a record that was sent a
+        # million times is first thinned out where it is read.
+        arrivals = self._arrivals(schemas.CARRIER_RECORDS)
+        return arrivals.mapInArrow(_without_copies, arrivals.schema).dropDuplicates(["record_id"])
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         # A query takes a copy of the session's settings when it starts.
@@ -118,47 +123,9 @@ class MatchRateMonitor(_DistinctRecordsJob):
         return self._counts.read().selectExpr("*", "n_matched / n_records AS match_rate")
 
 
-class ReviewFeeder(StreamJob):
-    """Runs the cascade on names not seen before, and appends them to `accepted` or `queue`."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        folder: str,
-        cascade: Cascade,
-        stopwords: Stopwords,
-        overrides: DataFrame,
-    ):
-        super().__init__(spark, inbox, folder)
-        cascade.prepare()
-        self._cascade, self._stopwords, self._overrides = cascade, stopwords, overrides
-        self._seen = BatchTable(spark, f"{folder}/seen", "source_name string, source_key string")
-        self.accepted = BatchTable(spark, f"{folder}/accepted", schemas.MATCHES)
-        self.queue = BatchTable(spark, f"{folder}/queue", schemas.MATCHES)
-
-    def source(self) -> DataFrame:
-        return self._arrivals(schemas.CARRIER_RECORDS).select("source_name")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stateful deduplication by name would send all records of a hot name to one task. The
-        # stored names are filtered by the batch's first, so they are scanned but not shuffled.
-        names = stage(distinct_names(batch))
-        known = balanced_join(self._seen.read(lambda n: n < batch_id), names, "source_name", "semi")
-        unseen = names.frame.join(known, "source_name", "anti")
-        self._seen.append(batch_id, self._stopwords.with_key(unseen, "source_name", "source_key"))
-
-        new_names = self._seen.read(lambda n: n == batch_id)
-        decided = self._cascade.best(new_names, self._overrides)
-        is_accepted = self._cascade.is_accepted()
-        side_by_side(
-            self.spark,
-            lambda: self.accepted.append(batch_id, decided.where(is_accepted)),
-            lambda: self.queue.append(batch_id, decided.where(~is_accepted)),
-        )
-
-    def result(self) -> DataFrame:
-        return self.queue.read()
+def _without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(pc.unique(batch["record_id"]), batch["record_id"]))
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:

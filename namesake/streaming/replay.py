@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,23 @@ from namesake.streaming.base import StreamJob
 
 
 def replay(
-    job: StreamJob, tables: DataFrame | Mapping[str, DataFrame], arrival: str, deliveries: int = 3
+    job: StreamJob,
+    tables: DataFrame | Mapping[str, DataFrame],
+    arrival: str,
+    deliveries: int = 3,
+    midway: Callable[[], object] = lambda: None,
 ) -> DataFrame:
     """Deliver all rows unchanged to the job's inbox, in equal spans of the time column `arrival`.
 
     The job is started from its checkpoint for each delivery and stops after it. A job with
-    several inputs takes its tables by inbox subfolder. Returns the job's result.
+    several inputs takes its tables by inbox subfolder. `midway` is called before the middle
+    delivery. Returns the job's result.
     """
     by_subfolder = {"": tables} if isinstance(tables, DataFrame) else tables
     parts = {name: _split(table, arrival, deliveries) for name, table in by_subfolder.items()}
     for delivery in range(deliveries):
+        if delivery == deliveries // 2:
+            midway()
         for subfolder, rows in parts.items():
             rows[delivery].write.parquet(f"{job.inbox}/{subfolder}", mode="append")
         job.run()

@@ -1,13 +1,17 @@
 """The command line."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from namesake.cli import main
+from namesake.jobs.cascade import match_table, review_table
+from namesake.jobs.daily import failed_pages
 from namesake.queries.catalog import QUERIES
 from namesake.sources.database import Database
+from namesake.sources.tables import INPUT_SCHEMAS
 from tests.support.odd_tables import START, OddTables, write_table
 from tests.support.workbooks import xls_bytes, xlsx_bytes
 
@@ -24,6 +28,16 @@ def run(spark, odd_dir, tmp_path):
     return run_command
 
 
+def write_inputs(folder: Path, address: str = "1 Elm") -> None:
+    """Input tables with one company and two spellings of it."""
+    rows = {
+        "registry_rows": [(1, 1, START.date(), "p", "Property & Casualty", "1", "Alder", address)],
+        "carrier_records": [(1, "Alder Co"), (2, "Alder Ltd")],
+    }
+    for table in INPUT_SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, rows.get(table, []))
+
+
 def has_rows(folder: Path) -> bool:
     return any(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
 
@@ -50,7 +64,7 @@ def test_a_failed_run_ends_with_status_one(run, caplog):
         "load-overrides --data DATA --rules TMP/rules --quarantine TMP/out",
         "apply-verdicts --data DATA --rules TMP/out",
         "edit-manual --data DATA --target TMP/out",
-        "train --data DATA --target TMP/out",
+        "rekey-overrides --data DATA --rules TMP/rules --output TMP/out",
     ],
     ids=lambda command: command.split()[0],
 )
@@ -66,7 +80,7 @@ def test_batch_command(run, tmp_path, command):
         ("stream-names", "carrier_records"),
         ("stream-addresses --data DATA", "carrier_records"),
         ("stream-match-rate --data DATA", "carrier_records"),
-        ("stream-review --data DATA", "carrier_records"),
+        ("stream-review --data DATA --rules TMP/rules", "carrier_records"),
         ("stream-edits --data DATA", "manual_edits"),
     ],
 )
@@ -89,14 +103,18 @@ def test_map_against_a_loaded_registry(run, tmp_path):
 
 
 def test_ingest_a_folder_of_files_in_both_formats(spark, run, tmp_path):
-    sheet = {0: ["Company", "City", "State", "Zip"], 1: ["Alder", "Quincy", "ma", 10001]}
+    sheet = {
+        3: [None, "Updated 4/28/2025"],
+        4: ["Company", "City", "State", "Zip"],
+        5: ["Alder", "Quincy", "ma", 10001],
+    }
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "misnamed.xls").write_bytes(xlsx_bytes(sheet))
     (tmp_path / "files" / "legacy.xls").write_bytes(xls_bytes(sheet))
-    command = "ingest --files TMP/files --target TMP/out --quarantine TMP/q --formats xlsx xls"
+    command = "ingest --files TMP/files --target TMP/out --quarantine TMP/q --free-dates"
     assert run(command) == 0
-    stored = spark.read.parquet(str(tmp_path / "out")).select("company", "state", "zip")
-    assert stored.collect() == [("Alder", "MA", "10001")] * 2
+    stored = spark.read.parquet(str(tmp_path / "out")).select("company", "state", "zip", "update_dt")
+    assert stored.collect() == [("Alder", "MA", "10001", date(2025, 4, 28))] * 2
 
 
 def test_map_then_publish_then_extract(spark, run, tmp_path):
@@ -112,3 +130,55 @@ def test_each_day_gets_its_own_registry_table(spark, run):
     command = f"publish-registry --data DATA --url {database.url} --table listed --run-date"
     assert run(f"{command} 2025-07-01") == run(f"{command} 2025-07-02") == 0
     assert database.read("listed_07012025").count() == database.read("listed_07022025").count() > 0
+
+
+def test_a_merged_change_reaches_the_database(spark, run, tmp_path):
+    database = Database.embedded(spark)
+    write_inputs(tmp_path / "before")
+    write_inputs(tmp_path / "after", address="9 Oak")
+    assert run("map-names --data TMP/before --target TMP/mapping --run-date 2025-07-01") == 0
+    assert run("merge-mapping --data TMP/after --target TMP/mapping --run-date 2025-07-02") == 0
+    assert spark.read.parquet(str(tmp_path / "mapping" / "changes")).first().outcome == "updated"
+
+    connection = f"--url {database.url} --table mapping"
+    assert run(f"publish-database --mapping TMP/mapping --quarantine TMP/q {connection}") == 0
+    published = database.read("mapping").select("source_name", "address", "update_dt")
+    assert published.collect() == [("Alder Co", "9 Oak", date(2025, 7, 2))]
+
+
+def test_a_stopword_edit_changes_the_next_match(spark, run, tmp_path):
+    def matched_and_queued():
+        assert run("match --data TMP/in --rules TMP/rules --target TMP/out --threshold 0.9") == 0
+        tables = (table(spark, str(tmp_path / "out")) for table in (match_table, review_table))
+        return [sorted(row.source_name for row in table.read().collect()) for table in tables]
+
+    write_inputs(tmp_path / "in")
+    assert matched_and_queued() == [["Alder Co"], ["Alder Ltd"]]
+    assert run("edit-stopwords --data TMP/in --rules TMP/rules --add ltd") == 0
+    assert matched_and_queued() == [["Alder Co", "Alder Ltd"], []]
+
+
+def test_daily_run_goes_from_one_database_to_another(spark, run, odd_dir, tmp_path):
+    source, target = Database.embedded(spark), Database.embedded(spark)
+    source.load(spark.read.parquet(f"{odd_dir}/carrier_records.parquet").select("source_name"), "names")
+    folders = "--data DATA --archive TMP/archive --quarantine TMP/q"
+    tables = f"--source-url {source.url} --source-table names --url {target.url} --table mapping"
+    assert run(f"daily-run {folders} {tables}") == 0
+    assert target.read("mapping").count() and has_rows(tmp_path / "archive")
+    assert failed_pages(spark, str(tmp_path / "q")).read().count()
+
+
+def test_form_lookup_needs_both_tables(run, tmp_path):
+    write_inputs(tmp_path / "in")
+    command = "form-lookup --data TMP/in --mapping TMP/mapping --manual TMP/manual --target TMP/out"
+    assert run("map-names --data TMP/in --target TMP/mapping") == 0 and run(command) == 1
+    assert run("edit-manual --data TMP/in --target TMP/manual") == 0
+    assert run(command) == 0 and has_rows(tmp_path / "out")
+
+
+def test_a_saved_model_ranks_a_stored_queue(run, tmp_path):
+    assert run("train --data DATA --target TMP/model") == 0 and has_rows(tmp_path / "model")
+    assert run("match --data DATA --rules TMP/rules --target TMP/cascade") == 0
+    stored = "--rules TMP/rules --cascade TMP/cascade --model TMP/model"
+    assert run(f"rank-review --data DATA {stored} --output TMP/out") == 0
+    assert has_rows(tmp_path / "out")

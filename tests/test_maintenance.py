@@ -8,6 +8,8 @@ from namesake.inputs import Inputs
 from namesake.jobs import rules
 from namesake.jobs.manual import ManualMappings
 from namesake.operators.maintenance import delete_rows, insert_rows, update_rows
+from namesake.operators.manual import apply_edits, effective_edits, is_valid_edit
+from namesake.plans.staging import materialize
 from namesake.queries import RUN_TIME
 from namesake.queries.rules import constraint_check, manual_mapping_maintain
 from namesake.sources.stores import VersionedTable
@@ -61,12 +63,56 @@ def test_edits_take_effect_once_despite_stops_and_reruns(spark, inputs, odd_dir,
         table.apply(edits.where("edit_id < 80"))
 
     reopened = ManualMappings(spark, str(tmp_path))
-    assert_same_rows(reopened.apply(edits.limit(0)), edited_table(odd_dir))
-    assert_same_rows(reopened.apply(edits), edited_table(odd_dir))
+    for again in (edits.limit(0), edits):
+        reopened.apply(again)
+        assert_same_rows(reopened.read(), edited_table(odd_dir))
     unknown = {row for row in edits.collect() if row.edit_kind in ("UPDATE", None)}
     assert_same_rows(reopened.rejected(), unknown)
 
 
+def test_one_edit_writes_only_the_rows_of_its_name(spark, inputs, tmp_path):
+    table = ManualMappings(spark, str(tmp_path), inputs.table("manual_mappings"))
+    table.apply(inputs.table("manual_edits"))
+    before = table.read().collect()
+    edit = (10_000, "insert", "Novel", "Novel Co", *[None] * 5, RUN_TIME, RUN_TIME)
+    table.apply(frame(spark, [edit], schemas.MANUAL_EDITS))
+
+    written = spark.read.parquet(str(tmp_path / "table" / "changes"))
+    assert {row.source_name for row in written.collect()} == {"Novel"}
+    assert_same_rows(table.read(), [*before, edit[2:-1]])
+
+
+def test_a_compacted_log_has_the_effect_of_the_whole_one(inputs, odd_dir):
+    edits = inputs.table("manual_edits").where(is_valid_edit())
+    early, late = edits.where("edit_id % 3 != 0"), edits.where("edit_id % 3 = 0")
+    compacted = materialize(effective_edits(early))
+    assert compacted.count() < early.distinct().count()
+    table = apply_edits(inputs.table("manual_mappings"), compacted.union(late))
+    assert_same_rows(table, edited_table(odd_dir))
+
+
+def test_repeating_a_stopword_edit_changes_nothing(spark, tmp_path):
+    table = rules.stopword_table(spark, str(tmp_path))
+    table.ensure(frame(spark, [("ltd ",), ("Re",)], schemas.STOP_TERMS))
+    for _ in range(2):
+        edited = rules.edit_stopwords(table, add=["Pool", "pool ", "RE"], remove=["LTD", "absent"])
+        assert_same_rows(edited, [("Pool",), ("Re",)])
+
+
+def test_rekeying_loses_no_override_even_if_it_stops(spark, inputs, tmp_path):
+    folder = str(tmp_path)
+    table = rules.override_table(spark, folder)
+    before = table.ensure(inputs.overrides).drop("source_key").collect()
+    with pytest.raises(Stopped), stop_at_write("/overrides/"):
+        rules.rekey_overrides(spark, folder, inputs.stopwords)
+    rules.rekey_overrides(spark, folder, inputs.stopwords)
+
+    again = rules.rekey_overrides(spark, folder, inputs.stopwords)
+    assert {row.outcome for row in again.collect()} == {"kept"}
+    retired = rules.retired_overrides(spark, folder).read().drop("outcome")
+    assert_same_rows(table.read().union(retired).drop("source_key"), before)
+
+
 def test_seeding_keeps_an_existing_table_and_adds_nothing_twice(spark, inputs, tmp_path):
     table = rules.stopword_table(spark, str(tmp_path))
     first = rules.seed_stopwords(table, inputs.table("stop_terms")).collect()

@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from namesake.queries.catalog import QUERIES
+from namesake.sources.files import land_downloads, read_landed
+from namesake.sources.tables import read_table
+from namesake.sources.workbooks import scan_workbooks
 from tests.support.compare import plan_of
 
+SLOW_STEPS = "CartesianProduct|NestedLoop|EvalPython|MapIn"
+
 
 @pytest.fixture
 def plans_of(spark, small_dir, monkeypatch):
@@ -22,9 +27,23 @@ def plans_of(spark, small_dir, monkeypatch):
     return lambda name: plan_of(QUERIES[name](spark, small_dir)) + "".join(written)
 
 
-@pytest.mark.parametrize("name", ["mapping_cascade", "address_as_of", "match_typo", "load_audit"])
+@pytest.mark.parametrize("name", ["address_as_of", "match_typo", "load_audit"])
 def test_matching_needs_no_nested_loop_and_no_python(plans_of, name):
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|MapIn", plans_of(name))
+    assert not re.search(SLOW_STEPS, plans_of(name))
+
+
+def test_nor_does_the_cascade_at_any_size(plans_of, either_method):
+    assert not re.search(SLOW_STEPS, plans_of("mapping_cascade"))
+
+
+def test_a_pages_link_is_picked_within_its_row(plans_of):
+    assert not re.search("Aggregate|Sort|Window", plans_of("link_first_match"))
+
+
+def test_landed_bytes_go_straight_to_the_decoder(spark, small_dir, tmp_path):
+    land_downloads(read_table(spark, small_dir, "workbook_files"), str(tmp_path))
+    decoded = scan_workbooks(read_landed(spark, str(tmp_path)))
+    assert not re.search("Join|Exchange", plan_of(decoded))
 
 
 def test_cleaning_is_a_single_pass(plans_of):

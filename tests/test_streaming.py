@@ -6,18 +6,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from namesake.inputs import Inputs
-from namesake.queries import streams_sql
+from namesake.jobs.rules import override_table
+from namesake.queries import streams, streams_sql
 from namesake.queries.cascade_sql import CASCADE_STEPS
-from namesake.queries.streams import stream_missing_downloads
 from namesake.streaming.downloads import DownloadWatch
 from namesake.streaming.manual import ManualEditor
-from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher, ReviewFeeder
+from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher
 from namesake.streaming.registry import LatestListings, WorkbookLoader
+from namesake.streaming.review import ReviewFeeder
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, duckdb_over, table_rows
-from tests.support.failures import stop_at_write
+from tests.support.failures import Stopped, stop_at_write
 from tests.support.odd_tables import START, OddTables, write_table
 
 
@@ -37,6 +39,13 @@ def answer(odd_dir):
     return lambda statement: duckdb_over(odd_dir).sql(statement).fetchall()
 
 
+@pytest.fixture
+def overrides(spark, inputs, tmp_path):
+    table = override_table(spark, str(tmp_path / "rules"))
+    table.ensure(inputs.overrides)
+    return table
+
+
 def run_with_a_crash(job, table: str, crash_after: str):
     """Deliver an odd table in two random halves; the second batch fails once, after a write."""
     rows = getattr(OddTables(), table)
@@ -69,11 +78,31 @@ def test_match_rate(place, inputs, answer):
     assert_same_rows(result, answer(streams_sql.STREAM_DAILY_MATCH_RATE))
 
 
-def test_review_queue_and_accepted_matches(place, inputs, answer):
-    job = ReviewFeeder(*place, inputs.cascade, inputs.stopwords, inputs.overrides)
+def test_review_queue_and_accepted_matches(place, inputs, overrides, answer):
+    job = ReviewFeeder(*place, inputs.cascade, inputs.stopwords, overrides)
     result = run_with_a_crash(job, "carrier_records", "accepted")
     assert_same_rows(result, answer(streams_sql.STREAM_REVIEW_QUEUE))
-    assert_same_rows(job.accepted.read(), answer(f"{CASCADE_STEPS} FROM final"))
+    assert_same_rows(job.accepted(), answer(f"{CASCADE_STEPS} FROM final"))
+
+
+def test_changed_overrides_reach_names_that_never_come_again(place, inputs, overrides, answer):
+    overrides.replace(inputs.overrides.withColumn("locked", ~F.col("locked")))
+    job = ReviewFeeder(*place, inputs.cascade, inputs.stopwords, overrides)
+    inputs.records.write.parquet(job.inbox)
+    job.run()
+    overrides.replace(inputs.overrides)
+    with pytest.raises(Stopped), stop_at_write("/job/queue/"):
+        job.run()
+    job.run()
+    assert_same_rows(job.result(), answer(streams_sql.STREAM_REVIEW_QUEUE))
+    assert_same_rows(job.accepted(), answer(f"{CASCADE_STEPS} FROM final"))
+
+
+def test_replayed_workbooks_and_edits(spark, odd_dir, odd_registry):
+    loaded = odd_registry.sql("FROM from_xlsx").fetchall()
+    assert_same_rows(streams.stream_registry_ingest(spark, odd_dir), loaded)
+    tables = (table_rows(odd_dir, name) for name in ("manual_mappings", "manual_edits"))
+    assert_same_rows(streams.stream_manual_edits(spark, odd_dir), brute_force.edited_table(*tables))
 
 
 def test_latest_listings(place, answer):
@@ -114,7 +143,8 @@ def deliver(job, name, pages=(), downloads=()):
 
 
 def test_missing_downloads_in_the_given_tables(spark, medium_dir):
-    assert_same_rows(stream_missing_downloads(spark, medium_dir), expected_alerts(medium_dir))
+    alerts = streams.stream_missing_downloads(spark, medium_dir)
+    assert_same_rows(alerts, expected_alerts(medium_dir))
 
 
 def test_missing_downloads_whichever_stream_leads(place, odd_dir):
@@ -134,3 +164,11 @@ def test_an_alert_waits_for_the_hour_and_is_withdrawn_by_a_late_download(place):
     assert [row.alert for row in job.result().collect()] == ["no_download"]
     deliver(job, "delayed", downloads=[(2, link, START + timedelta(hours=1), None)])
     assert job.finish().isEmpty()
+
+
+def test_a_batch_writes_only_the_alerts_that_it_changes(spark, place):
+    job = DownloadWatch(*place)
+    deliver(job, "many", pages=[(n, "page", START, "") for n in range(50)])
+    deliver(job, "one", pages=[(50, "page", START + timedelta(days=1), "")])
+    (written,) = Path(job.folder, "alerts/changes").glob("part=00000001_*")
+    assert spark.read.parquet(str(written)).count() == 1 and job.result().count() == 51
