@@ -88,10 +88,11 @@ def find_leaks(
 
     consistent = _is_one_to_one(F.filter("slots", lambda slot: slot.kind != NUMBER))
     changed = consistent & F.exists("slots", lambda slot: slot.was != slot.now)
+    counted = F.when(consistent, F.col("covered")).otherwise(F.col("copied"))
     needed = F.least(F.lit(min_tokens), F.ceil(min_share * F.col("item_tokens")))
     return (
         alignments.withColumn("changed", changed)
-        .withColumn("token", F.explode(F.when(consistent, F.col("covered")).otherwise(F.col("copied"))))
+        .withColumn("token", F.explode(counted))
         .groupBy("doc_key", "item_key", "item_tokens")
         .agg(
             F.count_distinct("token").alias("matched_tokens"),
@@ -156,7 +157,9 @@ def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (one & other & 1).astype(bool)
 
 
-def _windows(docs: DataFrame, widths: Collection[int], bloom: np.ndarray | None = None) -> DataFrame:
+def _windows(
+    docs: DataFrame, widths: Collection[int], bloom: np.ndarray | None = None
+) -> DataFrame:
     """The windows of each text, or those of them that pass a filter."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,8 @@ class Boundary:
         content, offsets = utf8_of(texts)
         is_start = np.zeros(len(content) + 1, bool)
         is_start[offsets] = True
-        cuts = np.flatnonzero(np.isin(content, np.frombuffer(self.separators, np.uint8), kind="sort"))
+        separators = np.frombuffer(self.separators, np.uint8)
+        cuts = np.flatnonzero(np.isin(content, separators, kind="sort"))
         cuts = cuts[~is_start[cuts] & ~is_start[cuts + 1] & _follows_visible(content, cuts)]
         is_start[cuts] = True
         bounds = np.flatnonzero(is_start)

@@ -72,7 +72,7 @@ def look_up(table: Mapping[str, int], key: Column) -> Column:
     slots: list[dict[str, int]] = [{} for _ in range(len(table) + 1)]
     for name, number in table.items():
         slots[zlib.crc32(name.encode()) % len(slots)][name] = number
-    slot = F.get(constant(slots, "array<map<string, int>>"), (F.crc32(key) % len(slots)).cast("int"))
+    slot = constant(slots, "array<map<string, int>>")[(F.crc32(key) % len(slots)).cast("int")]
     return F.try_element_at(slot, key)
 
 

@@ -1,7 +1,7 @@
 """The self-join of 64-bit fingerprints within a Hamming distance, by binary tries.
 
 Two trie nodes are traversed together. The bits in which their paths differ add up on the way
-down, and a pair is pruned as soon as they exceed the budget; pairs of leaves that survive are links.
+down, and a pair is pruned as soon as they exceed the budget; surviving pairs of leaves are links.
 
 Near the root a budget prunes nothing, so the top of the trie is skipped. The bits are cut into
 `budget + k` blocks, of which linked fingerprints share at least `k`. There is one trie for every
@@ -125,7 +125,8 @@ def _small_node_pairs(members: DataFrame, budget: int) -> DataFrame:
 
 def _descend(members: DataFrame, budget: int) -> DataFrame:
     step = f"least({_BITS_PER_DESCENT}, {BITS} - depth)"
-    children = f"transform(sequence(0, shiftleft(1, {step}) - 1), c -> shiftleft(partner, {step}) | c)"
+    paths = f"sequence(0, shiftleft(1, {step}) - 1)"
+    children = f"transform({paths}, path -> shiftleft(partner, {step}) | path)"
     return members.selectExpr(
         "fingerprint", "trie", f"depth + {step} AS depth", "key", f"explode({children}) AS partner"
     ).where(F.bit_count(_node().bitwiseXOR(F.col("partner"))) <= budget)
@@ -191,7 +192,8 @@ class _Forest:
             inner = height > 0
             n_nodes += len(first)
             levels.append((first, last, height, n_nodes + 2 * (np.cumsum(inner) - 1)))
-            cut = branches[np.searchsorted(branches, (height * len(keys) + first)[inner])] % len(keys)
+            wanted = (height * len(keys) + first)[inner]
+            cut = branches[np.searchsorted(branches, wanted)] % len(keys)
             first = np.column_stack([first[inner], cut + 1]).ravel()
             last = np.column_stack([cut, last[inner]]).ravel()
         return cls(keys, *map(np.concatenate, zip(*levels)))

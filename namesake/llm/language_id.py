@@ -76,7 +76,8 @@ class LanguageModel:
             logits, sizes, familiarity = self.read(texts)
             chances = softmax(_tempered(logits, sizes, *self.temperature) + self.log_priors)
             best, score = chances.argmax(axis=1) + 1, chances.max(axis=1)
-            doubtful = (score < min_score) | (familiarity < MIN_FAMILIARITY * self.usual_familiarity)
+            foreign = familiarity < MIN_FAMILIARITY * self.usual_familiarity
+            doubtful = foreign | (score < min_score)
         return {
             "lang_pred": pa.array([UNDETERMINED, *self.languages]).take(best * lettered),
             "score": pa.array(score * lettered),
@@ -87,9 +88,10 @@ class LanguageModel:
         """For each text: raw scores per language, its subwords, and the familiar share of them."""
         words = split_words(texts, with_digits=False)
         # The model is linear, so scores are summed per distinct word first and averaged last.
-        per_row = np.column_stack([self.embeddings @ self.weights, np.ones((len(self.embeddings), 2))])
-        per_row = per_row.astype(np.float32)
-        per_row[0, -1] = 0
+        # Two more columns count the subwords, and those of them that have an embedding.
+        counters = np.ones((len(self.embeddings), 2), np.float32)
+        counters[0, 1] = 0
+        per_row = np.column_stack([self.embeddings @ self.weights, counters])
         per_word = np.zeros((per_row.shape[1], len(words.distinct)), np.float32)
         for some in even_slices(pc.binary_length(words.distinct).to_numpy(), _WORD_BYTES_AT_ONCE):
             buckets, offsets = subword_buckets(words.distinct[some])
@@ -122,13 +124,14 @@ def train_language_model(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) ->
     probabilities are counted over all rows. The same rows give the same model, in any order.
     """
     labelled = docs.where(F.col("lang").isNotNull())
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    counts = dict(frequent.collect())
+    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    counts = dict(frequent.limit(MAX_LANGUAGES).collect())
     drawn = labelled.where(F.col("text").rlike(_LETTER)).select(
         "lang", uniform("text").alias("draw"), _passages(F.col("text")).alias("passages")
     )
-    # Copies of a text get the same draw; the filter in the sample is applied before they merge.
-    sample = balanced_sample(drawn.distinct(), "lang", counts, F.col("draw"), max_documents).collect()
+    # Copies of a text get the same draw, and count once.
+    chosen = balanced_sample(drawn.distinct(), "lang", counts, F.col("draw"), max_documents)
+    sample = chosen.collect()
 
     languages = sorted({row.lang for row in sample})
     labels = np.array([languages.index(row.lang) for row in sample], int)

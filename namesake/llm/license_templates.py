@@ -50,7 +50,8 @@ _FREE_SOFTWARE = (
 PASSAGES = {
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
-        " software and associated documentation files, to deal in the Software without restriction.",
+        " software and associated documentation files, to deal in the Software without"
+        " restriction.",
     ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0; you may not use this file except in"
@@ -67,7 +68,9 @@ PASSAGES = {
     "GPL": (_FREE_SOFTWARE.format("GNU General Public License"),),
     "LGPL": (_FREE_SOFTWARE.format("GNU Lesser General Public License"),),
     "AGPL": (_FREE_SOFTWARE.format("GNU Affero General Public License"),),
-    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "MPL": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ),
     "EPL": (
         "This program and the accompanying materials are made available under the terms of the"
         " Eclipse Public License.",
