@@ -35,8 +35,8 @@ UNDETERMINED = "und"
 # The documents to learn from, shared evenly among the languages, and the most languages to learn.
 MAX_DOCUMENTS = 3000
 MAX_LANGUAGES = 256
-# A prediction is rejected below this calibrated probability.
-MIN_SCORE = 0.5
+# A prediction is rejected below this calibrated probability. An even mix of two languages passes.
+MIN_SCORE = 0.4
 # It is also rejected if the text has under this part of the usual share of familiar subwords.
 MIN_FAMILIARITY = 0.5
 
