@@ -37,7 +37,9 @@ TARGET_PRECISION = 0.98
 MAX_BACKGROUND = 2000
 
 # N-grams of these words alone say nothing about licences.
-FUNCTION_WORDS = frozenset("a and are as be by for in into is it no not of or that the this to with".split())
+FUNCTION_WORDS = frozenset(
+    "a and are as be by for in into is it no not of or that the this to with".split()
+)
 
 # A line break ends a paragraph, unless it merely wraps a sentence.
 _PARAGRAPH_BREAK = r"\n(?:(?<![\p{L}\p{N},]\r?\n)|(?=\s*?\n))\s*+"
@@ -137,7 +139,8 @@ def train_license_model(
     spark = docs.sparkSession
     templates = list(templates or standard_templates())
     classes = [*sorted({family for family, _ in templates} - {UNKNOWN}), UNKNOWN, PROSE]
-    stated = _labelled_texts(spark, templates).select("family", word_ngrams(F.col("text"))).collect()
+    notices = _labelled_texts(spark, templates)
+    stated = notices.select("family", word_ngrams(F.col("text"))).collect()
     telling = {gram for _, grams in stated for gram in grams if set(gram.split()) - FUNCTION_WORDS}
     vocabulary = {gram: number for number, gram in enumerate(sorted(telling))}
     by_class: list[list[list[int]]] = [[] for _ in classes]
@@ -219,9 +222,8 @@ def _variants(notices: DataFrame) -> DataFrame:
     aside = F.lit(list(ASIDES))[(uniform(*draw) * len(ASIDES)).cast("int")]
     # An open licence holds even where its notice also reserves the rights.
     reserved = F.when((F.col("variant") % 4 == 1) & (F.col("family") != PROSE), RESERVATION)
-    return notices.select("*", F.explode(F.lit(list(range(_VARIANTS)))).alias("variant")).withColumn(
-        "text", F.concat_ws(" ", reserved, words, aside)
-    )
+    variant = F.explode(F.lit(list(range(_VARIANTS)))).alias("variant")
+    return notices.select("*", variant).withColumn("text", F.concat_ws(" ", reserved, words, aside))
 
 
 def _background(docs: DataFrame, max_rows: int) -> DataFrame:

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from namesake.llm.batches import by_bytes, offsets_of, owners, places
 from namesake.llm.corpus import doc_id, whole_text
@@ -130,7 +129,7 @@ def pack_pieces(
                 .append_column("offset", pa.array(placed[1]))
             )
 
-    schema = StructType(pieces.schema.fields.copy()).add("sequence_id", "long").add("offset", "long")
+    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
     tie_break = F.xxhash64(*pieces.columns)
     # Until a piece is placed, `sequence_id` holds only its group.
     return (

@@ -84,7 +84,8 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
     for _ in range(_MAX_ITERATIONS):
         personal = 1 / (1 + np.exp(-votes @ np.log(reliabilities / (1 - reliabilities))))
         right = (counts * personal) @ (votes > 0) + (counts * (1 - personal)) @ (votes < 0)
-        estimates = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_VOTES)
+        cast = counts @ (votes != 0)
+        estimates = (right + PRIOR_VOTES * PRIOR_RELIABILITY) / (cast + PRIOR_VOTES)
         before, reliabilities = reliabilities, estimates.clip(0.5, 0.99)
         if np.allclose(before, reliabilities, rtol=0, atol=1e-7):
             break
@@ -136,7 +137,7 @@ def find_personal_data(
     Well-formed email addresses, IP addresses, card numbers and international phone numbers are
     `certain` and always reported. Any other candidate is reported from `min_probability`. Without
     a `classifier`, one is learned from `docs`. Positions count code points, the end exclusive;
-    spans are ordered by kind as in `KINDS`, then by start, and those of different kinds may overlap.
+    spans are ordered by kind as in `KINDS`, then by start, and different kinds may overlap.
 
     Texts are scanned whole. A null or empty text has no spans. Rows with a null or repeated id are
     treated like the others, other columns are ignored, and no rows give no rows.

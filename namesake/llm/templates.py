@@ -21,7 +21,8 @@ NUMBER_WORDS = """
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
     hundred thousand million billion dozen""".split()
 # Units of length, mass, volume, time, money and more. The spelled-out ones also take a plural s.
-UNIT_SYMBOLS = "mm cm m km ft feet inches mph mg g kg lb lbs oz ml l sec min hr usd eur kb mb gb".split()
+UNIT_SYMBOLS = """
+    mm cm m km ft feet inches mph mg g kg lb lbs oz ml l sec min hr usd eur kb mb gb""".split()
 UNIT_WORDS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch foot yard mile
     milligram gram kilogram ton pound ounce milliliter liter litre gallon quart pint cup second
@@ -60,7 +61,9 @@ class Tokens:
         merged = run_sums(values * (2 * places(bounds) + 1).view(np.uint64), bounds)
         return cls(merged, kinds[bounds[:-1]], np.searchsorted(bounds, words.offsets))
 
-    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
+    def windows(
+        self, widths: Collection[int]
+    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
         """Per width, verbatim and then as a template: the windows' hashes and first tokens.
 
         A window counts as a template if it has a slot, and is at least half plain words.
@@ -87,7 +90,8 @@ def _kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:
     def among(listed: list[str]) -> np.ndarray:
         return _flags(pc.is_in(lowered, pa.array(listed)))
 
-    is_number = among(NUMBER_WORDS) | _flags(pc.utf8_is_numeric(pc.utf8_slice_codeunits(words, 0, 1)))
+    initials = pc.utf8_slice_codeunits(words, 0, 1)
+    is_number = among(NUMBER_WORDS) | _flags(pc.utf8_is_numeric(initials))
     is_unit = among([*UNIT_SYMBOLS, *UNIT_WORDS, *(f"{unit}s" for unit in UNIT_WORDS)])
     is_name = _flags(pc.utf8_is_title(words)) & (pc.utf8_length(words).to_numpy() > 1)
     kinds = np.select([is_number, is_unit, is_name & ~among(OPENERS)], [NUMBER, UNIT, NAME], WORD)

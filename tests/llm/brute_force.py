@@ -46,8 +46,12 @@ def certain_personal_data(text: str | None) -> list[Span]:
 
 
 def ruled_secrets(text: str | None) -> list[Span]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    name = "(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", rf"""(?ai){name}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span())
         for kind, pattern, group, shortest in kinds

@@ -8,8 +8,11 @@ from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, documents, prose
 from tests.support.compare import assert_same_rows, frame, table_rows
 
 ITEMS = "item_id bigint, text string"
-WALK = "{} walks {} {} to meet {}, and {} walks {} {} to meet {}. How far apart did {} and {} start?"
+WALK = (
+    "{} walks {} {} to meet {}, and {} walks {} {} to meet {}. How far apart did {} and {} start?"
+)
 ORIGINAL = WALK.format("Tom", 3, "km", "Ann", "Ann", 3, "km", "Tom", "Tom", "Ann")
+REWORDED = WALK.format("Zoë", "1,250.5", "miles", "Raj", "Raj", "two", "miles", "Zoë", "Zoë", "Raj")
 BENCHMARK = [
     (1, ORIGINAL),
     (9, ORIGINAL),
@@ -23,7 +26,7 @@ BENCHMARK = [
 LEAKS = {
     ORIGINAL: (1, False),
     ORIGINAL.upper().replace(" ", " |\n"): (1, False),
-    WALK.format("Zoë", "1,250.5", "miles", "Raj", "Raj", "two", "miles", "Zoë", "Zoë", "Raj"): (1, True),
+    REWORDED: (1, True),
     f"{LONG_TEXT} {prose(2, 50)}": (2, False),
     " ".join(prose(2, 50).split()[20:35]): (2, False),
     "Now name the largest moon of Neptune!": (3, False),
@@ -43,7 +46,8 @@ def test_copies_and_consistent_rewordings_are_caught(spark, either_method):
     flagged = flag_contaminated(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, ITEMS))
     rows = flagged.collect()
     assert len(rows) == len(texts) and {row.n_items for row in rows} == {0, 1}
-    assert {texts[r.doc_id]: (r.item_id, r.reparameterised) for r in rows if r.contaminated} == LEAKS
+    found = {texts[r.doc_id]: (r.item_id, r.reparameterised) for r in rows if r.contaminated}
+    assert found == LEAKS
 
 
 def test_the_given_documents_agree_with_a_search_for_runs_of_words(spark, medium_dir):
@@ -61,9 +65,11 @@ def test_the_given_documents_agree_with_a_search_for_runs_of_words(spark, medium
 
 def test_only_the_leaking_row_of_a_reused_id_is_dropped(spark, awkward_docs):
     docs = documents(spark, [*AWKWARD_ROWS, (7, ORIGINAL), (7, ORIGINAL), (None, ORIGINAL)])
-    assert_same_rows(drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS)), awkward_docs.collect())
+    kept = drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS))
+    assert_same_rows(kept, awkward_docs.collect())
 
 
 def test_an_empty_benchmark_leaves_all_documents_clean(spark, awkward_docs):
     flagged = flag_contaminated(awkward_docs, frame(spark, [], ITEMS))
-    assert_same_rows(flagged.select("doc_id", "contaminated"), [(r[0], False) for r in AWKWARD_ROWS])
+    expected = [(row[0], False) for row in AWKWARD_ROWS]
+    assert_same_rows(flagged.select("doc_id", "contaminated"), expected)

@@ -63,4 +63,5 @@ def test_dropping_leaves_one_whole_row_per_text(spark, index):
     docs = documents(spark, [*AWKWARD_ROWS, (30, "a b"), (30, "a  b")])
     kept = drop_copies(docs, index).collect()
     assert set(kept) <= set(docs.collect())
-    assert_same_rows(zip(row.doc_id for row in kept), zip([-(2**63), 1, 3, 4, 5, 6, 7, 7, 30, None, None]))
+    expected = [-(2**63), 1, 3, 4, 5, 6, 7, 7, 30, None, None]
+    assert_same_rows((row[:1] for row in kept), zip(expected))

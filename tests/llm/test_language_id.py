@@ -31,7 +31,8 @@ def test_held_out_documents_are_named_right_and_teach_nothing(spark, medium_dir,
 def test_scores_of_single_words_are_about_their_chance_of_being_right(spark, medium_dir):
     docs = table_rows(medium_dir, "documents")
     model = train_language_model(documents(spark, [tuple(row.values()) for row in docs[::2]]))
-    words = [(w, row["lang"]) for row in docs[1::2] for w in row["text"].split()[-8:] if w.isalpha()]
+    last_words = ((word, row["lang"]) for row in docs[1::2] for word in row["text"].split()[-8:])
+    words = [(word, lang) for word, lang in last_words if word.isalpha()]
     found = model.predict(pa.array(word for word, _ in words))
     right = np.equal(found["lang_pred"].to_pylist(), [lang for _, lang in words])
     assert right.mean() < 1 and np.mean(found["score"]) == pytest.approx(right.mean(), abs=0.06)

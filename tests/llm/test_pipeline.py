@@ -51,5 +51,5 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
         if query.__module__ == queries.__name__ and not name.startswith("_")
     ]
     with ThreadPoolExecutor(4) as pool:
-        results = pool.map(lambda query: query(spark, folder).collect(), [corpus_pipeline.run, *own])
+        results = pool.map(lambda run: run(spark, folder).collect(), [corpus_pipeline.run, *own])
         assert list(results) == [[]] * 11

@@ -54,7 +54,8 @@ def test_incremental_entropy_equals_counting_every_window(spark):
     rng = random.Random(0)
     alphabets = (string.ascii_letters[: rng.randint(1, 52)] for _ in range(200))
     runs = ["".join(rng.choices(alphabet, k=rng.randint(1, 80))) for alphabet in alphabets]
-    found = evaluate(spark, peak_entropy(F.col("run"), string.ascii_letters, 12), runs, "run string")
+    entropy = peak_entropy(F.col("run"), string.ascii_letters, 12)
+    found = evaluate(spark, entropy, runs, "run string")
     assert found == pytest.approx([brute_force.peak_entropy(run, 12) for run in runs], abs=1e-9)
 
 

@@ -77,4 +77,5 @@ def test_dropping_leaves_one_whole_row_per_group(spark):
     docs = documents(spark, [*AWKWARD_ROWS, (21, prose(1, 3000)), (20, prose(1, 3000) + " more")])
     kept = drop_near_copies(docs).collect()
     assert set(kept) <= set(docs.collect())
-    assert_same_rows(zip(row.doc_id for row in kept), zip([-(2**63), 1, 4, 5, 6, 7, 7, 20, None, None]))
+    expected = [-(2**63), 1, 4, 5, 6, 7, 7, 20, None, None]
+    assert_same_rows((row[:1] for row in kept), zip(expected))

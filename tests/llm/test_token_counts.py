@@ -23,7 +23,7 @@ PIECES = [
     *"   \n\n\r\t\x00\x85\xa0 　▁́.,'1éΣİ🚗語",
     *("the", "The", "'s", "'ll", "<s>", "</s>", "<|endoftext|>"),
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=12).map("".join), min_size=1, max_size=8)
+TEXT = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module", params=TOKENIZERS)
@@ -32,7 +32,7 @@ def both_encoders(request, spark):
     return shared_encoder(spark, path)(), brute_force.whole_text_encoder(path)
 
 
-@given(texts=TEXTS)
+@given(texts=st.lists(TEXT, min_size=1, max_size=8))
 @settings(max_examples=300, deadline=None, database=None)
 def test_splitting_at_safe_boundaries_changes_no_id(both_encoders, texts):
     encoder, whole = both_encoders

@@ -20,7 +20,8 @@ PHRASES = {"vermin zorbians": 1, "vermin aphids": 0, "praise zorbians": 0, "prai
 def test_the_machine_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(0)
     x, weights, factors = rng.random(6), rng.normal(size=6), rng.normal(size=(6, 3))
-    pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in itertools.combinations(range(6), 2))
+    every_pair = itertools.combinations(range(6), 2)
+    pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in every_pair)
     (found,) = FactorizationMachine(np.array([0.5]), weights, factors).probabilities(x[None])
     assert found == pytest.approx(1 / (1 + np.exp(-(0.5 + weights @ x + pairs))))
 
