@@ -160,7 +160,8 @@ class Cascade:
         if self.scoring.threshold > min(self.scoring.prefix_score, 1):
             # Then matches of the cheap passes can be too weak as well.
             return balanced_join(source, self.best_by_key(remaining), "source_key")
-        return balanced_join(source, _best_fuzzy(self.prepare().leading(remaining, 1)), "source_key")
+        best = _best_fuzzy(self.prepare().leading(remaining, 1))
+        return balanced_join(source, best, "source_key")
 
     def is_accepted(self) -> Column:
         """Whether a match is final. All others go to the review queue."""

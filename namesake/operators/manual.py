@@ -62,7 +62,8 @@ def effective_edits(edits: DataFrame) -> DataFrame:
         .otherwise(F.array(F.col("edit_id").cast("string")))
     )
     return (
-        edits.select(addressed_name(), F.explode(effects).alias("effect"), F.struct("*").alias("edit"))
+        edits.select(F.struct("*").alias("edit"), addressed_name(), F.explode(effects))
+        .toDF("edit", "_name", "effect")
         .groupBy("_name", "effect")
         .agg(F.expr("max_by(edit, struct(edit.edited_at, edit.edit_id)) AS edit"))
         .select("edit.*")

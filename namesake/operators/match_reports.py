@@ -113,7 +113,8 @@ def with_verdicts(matches: DataFrame, labels: DataFrame, stopwords: Stopwords) -
         .groupBy("source_key")
         .agg(F.expr("max(label).registry_name AS confirmed"))
     )
-    labelled = balanced_join(matches.select("*", company), counting, ["source_key", "company"], "left")
+    pair = ["source_key", "company"]
+    labelled = balanced_join(matches.select("*", company), counting, pair, "left")
     return balanced_join(labelled, last_confirmed, "source_key", "left").selectExpr(
         *matches.columns,
         "CASE WHEN label.is_match THEN 'confirmed' WHEN NOT label.is_match THEN 'rejected'"

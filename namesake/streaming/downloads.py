@@ -60,7 +60,7 @@ class DownloadWatch(StreamJob):
 
         new_pages = first_matching_link(batch.dropna(subset="page_id")).drop("pos")
         links = stage(downloads.select("link").distinct())
-        waiting = self._unanswered.read(only=lambda rows: balanced_join(rows, links, "link", "semi"))
+        waiting = self._unanswered.read(lambda rows: balanced_join(rows, links, "link", "semi"))
         pages = waiting.unionByName(new_pages, allowMissingColumns=True)
         self._unanswered.append(batch_id, _changes(pages, self._slots.read().where(in_reach)))
         self._set_clock(max(last, self._now() or last))

@@ -11,7 +11,7 @@ from namesake.jobs.cascade import match_table, review_table
 from namesake.jobs.daily import failed_pages
 from namesake.queries.catalog import QUERIES
 from namesake.sources.database import Database
-from namesake.sources.tables import INPUT_SCHEMAS
+from namesake.sources.tables import INPUT_SCHEMAS, read_table
 from tests.support.odd_tables import START, OddTables, write_table
 from tests.support.workbooks import xls_bytes, xlsx_bytes
 
@@ -113,7 +113,8 @@ def test_ingest_a_folder_of_files_in_both_formats(spark, run, tmp_path):
     (tmp_path / "files" / "legacy.xls").write_bytes(xls_bytes(sheet))
     command = "ingest --files TMP/files --target TMP/out --quarantine TMP/q --free-dates"
     assert run(command) == 0
-    stored = spark.read.parquet(str(tmp_path / "out")).select("company", "state", "zip", "update_dt")
+    columns = ("company", "state", "zip", "update_dt")
+    stored = spark.read.parquet(str(tmp_path / "out")).select(*columns)
     assert stored.collect() == [("Alder", "MA", "10001", date(2025, 4, 28))] * 2
 
 
@@ -160,7 +161,7 @@ def test_a_stopword_edit_changes_the_next_match(spark, run, tmp_path):
 
 def test_daily_run_goes_from_one_database_to_another(spark, run, odd_dir, tmp_path):
     source, target = Database.embedded(spark), Database.embedded(spark)
-    source.load(spark.read.parquet(f"{odd_dir}/carrier_records.parquet").select("source_name"), "names")
+    source.load(read_table(spark, odd_dir, "carrier_records").select("source_name"), "names")
     folders = "--data DATA --archive TMP/archive --quarantine TMP/q"
     tables = f"--source-url {source.url} --source-table names --url {target.url} --table mapping"
     assert run(f"daily-run {folders} {tables}") == 0

@@ -103,7 +103,7 @@ def test_every_given_download_is_either_read_or_quarantined(spark, medium_dir):
 
 
 def test_an_overlong_column_reference_is_damage():
-    parts = {name: text.replace('r="A1"', 'r="ABCD1"') for name, text in xlsx_parts({0: [1]}).items()}
+    parts = {name: text.replace('"A1"', '"ABCD1"') for name, text in xlsx_parts({0: [1]}).items()}
     with pytest.raises(ValueError, match="outside the sheet"):
         to_grid(xlsx.read_cells(zipped(parts)))
 
