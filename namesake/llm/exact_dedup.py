@@ -43,7 +43,7 @@ class DigestIndex:
             folder.touch(f"{name}/_CREATED")
         self._table = f"digests_{hashlib.sha256(f'{folder.uri}/{name}'.encode()).hexdigest()[:24]}"
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id bigint) USING parquet"
+            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id long) USING parquet"
             f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS"
             " LOCATION {location}",
             location=f"{folder.location}/{name}",
@@ -64,8 +64,10 @@ class DigestIndex:
 
         Adding the same rows again changes nothing, so a load that stopped is simply run again.
         """
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        self._append(materialize(self.join(firsts, "anti")))
+        # Written out first, or Spark may join before it aggregates and so skew on a hot digest.
+        firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+        new_entries = self.join(firsts, "anti").repartition(self.n_buckets, "digest")
+        new_entries.write.insertInto(self._table)
 
     def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
         """A copy in a new folder, with one sorted file per bucket instead of one per load."""
@@ -73,9 +75,6 @@ class DigestIndex:
         copy.add(self.read().withColumnRenamed("keep_id", "doc_id"))
         return copy
 
-    def _append(self, entries: DataFrame) -> None:
-        entries.repartition(self.n_buckets, "digest").write.insertInto(self._table)
-
 
 def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
     """Add `docs` to the index and tell, for each row, which document stays for its text.
