@@ -3,48 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from namesake.llm.batches import offsets_of, run_sums
+from namesake.llm.batches import by_bytes, offsets_of, owners, places, run_sums, utf8_of
 from namesake.llm.corpus import DOC_KEY, doc_key, one_per_group, salted_lookup, whole_text
 from namesake.llm.hamming_trie import BITS, hamming_links
 from namesake.plans.graph import with_component
-from namesake.plans.layout import bind
 from namesake.plans.staging import materialize, stage
 
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
+# With this seed, a shingle's hash equals Spark's `xxhash64`.
+SEED = 42
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The lowest bit of each half of a 64-bit number: one addition then serves two counters.
 _TWO_COUNTERS = np.uint64(1 << 32 | 1)
 
 
-def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """The XXH64 (seed 42) of each run of words, joined by spaces, with A-Z lower-cased.
+def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The XXH64 of each run of words, joined by spaces, and the offsets that bound each text's.
 
-    Words lie between ASCII white space. Fewer words than a shingle make one shingle; none, none.
+    Words lie between ASCII white space, and A-Z are lower-cased. Fewer words than a shingle make
+    one shingle, and no words make none.
     """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    words = pc.ascii_split_whitespace(trimmed)
+    n_words = words.value_lengths().to_numpy()
+    has_words = pc.binary_length(trimmed).to_numpy() > 0
+    offsets = offsets_of(np.maximum(n_words - (shingle_words - 1), 1) * has_words)
 
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
-        shingles = F.transform(
-            starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words)))
-        )
-        return F.when(F.size(words) > 0, shingles).otherwise(F.array())
-
-    lowered = F.translate(text, _UPPER, _UPPER.lower())
-    return bind(F.regexp_extract_all(lowered, F.lit(r"[^\x20\x09-\x0D]+"), 0), hashes)
+    text = owners(offsets)
+    first = offsets_of(n_words)[text] + places(offsets)
+    spaced, starts = utf8_of(pc.binary_join_element_wise(words.flatten(), "", " "))
+    ends = starts[first + np.minimum(n_words, shingle_words)[text]] - 1
+    shingles = map(spaced.tobytes().__getitem__, map(slice, starts[first].tolist(), ends.tolist()))
+    return np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64, len(ends)), offsets
 
 
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_key` and `fingerprint`: a bit is set if it is in over half the shingles' hashes."""
-    hashed = docs.select(doc_key(), shingle_hashes(whole_text(), shingle_words).alias("hashes"))
-    return hashed.mapInArrow(_majority_bits, f"{DOC_KEY}, fingerprint bigint")
+
+    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches):
+            bits = _majority_bits(*shingle_hashes(batch["text"], shingle_words))
+            yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": bits.view(np.int64)})
+
+    texts = docs.select(doc_key(), whole_text())
+    return texts.mapInArrow(fingerprint, f"{DOC_KEY}, fingerprint bigint")
 
 
 def find_near_copies(
@@ -79,17 +91,11 @@ def drop_near_copies(
     return one_per_group(docs, verdicts, "component")
 
 
-def _majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
-        sizes = batch["hashes"].value_lengths().to_numpy()
-        offsets, half = offsets_of(sizes), (sizes // 2).astype(np.uint64)
-        fingerprints, votes = np.zeros(len(batch), np.uint64), np.empty_like(hashes)
-        for bit in range(BITS // 2):
-            np.bitwise_and(np.right_shift(hashes, bit, out=votes), _TWO_COUNTERS, out=votes)
-            counts = run_sums(votes, offsets)
-            fingerprints |= ((counts & 0xFFFFFFFF) > half).astype(np.uint64) << bit
-            fingerprints |= ((counts >> 32) > half).astype(np.uint64) << (bit + 32)
-        yield pa.record_batch(
-            {"doc_key": batch["doc_key"], "fingerprint": fingerprints.view(np.int64)}
-        )
+def _majority_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    half = (np.diff(offsets) // 2).astype(np.uint64)
+    fingerprints = np.zeros(len(half), np.uint64)
+    for bit in range(BITS // 2):
+        counts = run_sums(hashes >> bit & _TWO_COUNTERS, offsets)
+        fingerprints |= ((counts & 0xFFFFFFFF) > half).astype(np.uint64) << bit
+        fingerprints |= ((counts >> 32) > half).astype(np.uint64) << (bit + 32)
+    return fingerprints
