@@ -5,7 +5,9 @@ Texts are read once and never shuffled; only their SHA-256 digests move.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +43,12 @@ class DigestIndex:
         name = f"buckets-{self.n_buckets}"
         if not stored:
             folder.touch(f"{name}/_CREATED")
-        self._table = f"digests_{hashlib.sha256(f'{folder.uri}/{name}'.encode()).hexdigest()[:24]}"
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} (digest binary, keep_id long) USING parquet"
-            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS"
-            " LOCATION {location}",
-            location=f"{folder.location}/{name}",
-        )
+        self._location = f"{folder.location}/{name}"
 
     def read(self) -> DataFrame:
         """The entries that are stored now."""
-        self.spark.catalog.refreshTable(self._table)
-        return self.spark.table(self._table)
+        with self._as_table() as table:
+            return self.spark.table(table)
 
     def join(self, rows: DataFrame, how: str) -> DataFrame:
         """Sort-merge rows of distinct digests with the index, bucket by bucket."""
@@ -67,7 +63,8 @@ class DigestIndex:
         # Written out first, or Spark may join before it aggregates and so skew on a hot digest.
         firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
         new_entries = self.join(firsts, "anti").repartition(self.n_buckets, "digest")
-        new_entries.write.insertInto(self._table)
+        with self._as_table() as table:
+            new_entries.write.insertInto(table)
 
     def compacted(self, path: str, n_buckets: int | None = None) -> DigestIndex:
         """A copy in a new folder, with one sorted file per bucket instead of one per load."""
@@ -75,6 +72,21 @@ class DigestIndex:
         copy.add(self.read().withColumnRenamed("keep_id", "doc_id"))
         return copy
 
+    @contextmanager
+    def _as_table(self) -> Iterator[str]:
+        """Spark knows buckets only from its catalog. The entry is external: files outlive it."""
+        table = f"digests_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {table} (digest binary, keep_id bigint) USING parquet"
+            f" CLUSTERED BY (digest) SORTED BY (digest) INTO {self.n_buckets} BUCKETS"
+            " LOCATION {location}",
+            location=self._location,
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
+
 
 def find_copies(docs: DataFrame, index: DigestIndex, loads: int = 1) -> DataFrame:
     """Add `docs` to the index and tell, for each row, which document stays for its text.

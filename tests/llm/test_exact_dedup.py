@@ -34,10 +34,9 @@ def test_awkward_rows_and_a_hot_text_agree_with_sql(spark, tmp_path):
     assert_same_rows(exact_duplicates(spark, folder), expected)
 
 
-def test_a_later_session_knows_the_earlier_texts(spark, index, tmp_path):
+def test_the_folder_alone_remembers_the_earlier_texts(spark, index, tmp_path):
     find_copies(documents(spark, [(5, "old"), (6, "old")]), index)
-    for table in spark.catalog.listTables(pattern="digests_*"):
-        spark.sql(f"DROP TABLE {table.name}")
+    assert not spark.catalog.listTables(pattern="digests_*")
 
     reopened = DigestIndex(spark, str(tmp_path / "an index"), n_buckets=99)
     delivery = documents(spark, [(1, "old"), (9, "new"), (8, "new")])
