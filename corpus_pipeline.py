@@ -7,6 +7,8 @@ null text counts as empty, a null id ranks after all others, and no rows give no
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from namesake.llm.packing import cut_into_pieces, group_count, pack_pieces
 from namesake.llm.queries import PACKING_TOKENIZER
 from namesake.llm.simhash import drop_near_copies
 from namesake.plans.staging import scratch_path, scratch_scope
+from namesake.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +78,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of `documents` and `benchmark`")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
