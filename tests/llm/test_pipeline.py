@@ -36,6 +36,17 @@ def test_each_stage_removes_its_own_and_nothing_else(spark, tmp_path):
             assert_same_rows(docs, expected.collect())
 
 
+def test_every_stage_takes_the_awkward_rows_by_itself(spark, awkward_docs, tmp_path):
+    folder, given = write_corpus(tmp_path, benchmark=[(1, QUESTION)]), awkward_docs.collect()
+    with ThreadPoolExecutor(5) as pool:
+        *filtered, pieces = pool.map(
+            lambda stage: stage[1](spark, awkward_docs, folder).collect(), corpus_pipeline.STAGES
+        )
+    assert all(rows and set(rows) <= set(given) for rows in filtered)
+    assert [len(given) - len(rows) for rows in filtered[1:]] == [2, 3, 0]
+    assert sum(piece.start == 0 for piece in pieces) == len(given)
+
+
 def test_a_run_packs_exactly_the_clean_documents(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=sum(UNWANTED, CLEAN), benchmark=[(1, QUESTION)])
     pieces = corpus_pipeline.run(spark, folder).collect()
