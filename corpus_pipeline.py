@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the one before it kept, and the folder of input
 tables. All but the last return whole, unchanged rows of their input, extra columns included. A
-null text counts as empty, a null id ranks after all others, and no rows give no rows.
+null text counts as empty, a long one is read whole, a null id ranks after all others, and no rows
+give no rows.
 """
 
 from __future__ import annotations
@@ -25,27 +26,44 @@ from namesake.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, and those whose language a model learned here cannot name."""
+    """Drop texts without letters, and those whose language a model learned here cannot name.
+
+    A row with a null `lang` teaches nothing but is judged like the others, as is a repeated row.
+    If no row has a `lang`, only texts without letters go.
+    """
     return drop_rejected(docs, train_language_model(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the one with the smallest id, once."""
+    """Of texts that differ only in runs of white space, keep the one with the smallest id.
+
+    Of rows that tie or are repeated, exactly one stays; so does one of all empty texts.
+    """
     return drop_copies(docs, DigestIndex(spark, scratch_path(spark, "digests")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of close SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of close SimHash fingerprints, keep the document with the smallest id.
+
+    Of rows that tie or are repeated, exactly one stays; so does one of all texts without words.
+    """
     return drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of `benchmark`, as it is or with other parameters."""
+    """Drop documents that hold an item of `benchmark`, as it is or with other parameters.
+
+    Each row is judged by its own text, so empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum, its sequence and offset."""
+    """One row per piece of a document: its token ids, their checksum, its sequence and offset.
+
+    An empty text gives one piece, the end id, and a repeated row is packed as often as it occurs.
+    Pieces of equal length are placed in the order of their ids.
+    """
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER))
     return pack_pieces(pieces, group_count(docs)).select(
         "doc_id",
