@@ -1,6 +1,10 @@
 """Decoding workbooks: what was written is what is read."""
 
+import html
+import re
 from datetime import date
+from io import BytesIO
+from zipfile import ZipFile
 
 import pytest
 
@@ -112,3 +116,36 @@ def test_a_time_without_a_date_is_no_date():
     custom = {"h:mm AM/PM": False, "[h]:mm": False, "mm:ss": False, "mmm": True, "d/m h:mm": True}
     assert {code: is_date_format(164, {164: code}) for code in custom} == custom
     assert [is_date_format(number, {}) for number in (14, 20, 22, 46)] == [True, False, True, False]
+
+
+def texts_by_position(content: bytes) -> dict[tuple[int, int], str]:
+    """The text cells of a workbook's first sheet, picked out of its XML by plain patterns."""
+    archive = ZipFile(BytesIO(content))
+    parts = {name.rpartition("/")[2]: archive.read(name).decode() for name in archive.namelist()}
+
+    def text_of(xml: str) -> str:
+        spoken = re.sub("(?s)<rPh.*?</rPh>", "", xml)
+        return html.unescape("".join(re.findall("(?s)<t(?: [^>/]*)?>(.*?)</t>", spoken)))
+
+    relation = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["workbook.xml"])[1]
+    entry = re.search(f'<Relationship [^>]*Id="{relation}"[^>]*>', parts["workbook.xml.rels"])[0]
+    sheet = parts[re.search(r'([\w.]+\.xml)"', entry)[1]]
+    shared = re.findall("(?s)<si/>|<si>.*?</si>", parts.get("sharedStrings.xml", ""))
+    cells = re.findall(r'(?s)<c r="([A-Z])(\d+)"[^>]* t="(s|inlineStr)"[^>/]*>(.*?)</c>', sheet)
+    return {
+        (int(row) - 1, ord(column) - ord("A")): text
+        for column, row, kind, body in cells
+        if (text := text_of(shared[int(re.search(r"\d+", body)[0])] if kind == "s" else body))
+    }
+
+
+def test_the_given_workbooks_hold_the_texts_of_their_xml(spark, medium_dir):
+    contents = {row["file_id"]: row["content"] for row in table_rows(medium_dir, "workbook_files")}
+    grid = {row[:2]: row.cells for row in workbook_scan(spark, medium_dir).collect()}
+    expected = {
+        (file_id, *position): text
+        for file_id in {file_id for file_id, _ in grid}
+        for position, text in texts_by_position(contents[file_id]).items()
+    }
+    assert len(expected) > 1000
+    assert {cell: grid[cell[:2]][cell[2]] for cell in expected} == expected
