@@ -71,6 +71,8 @@ class TokenIndex:
 
     def scored_at_least(self, source: DataFrame, floor: float) -> DataFrame:
         """The pairs that reach `floor`. For a high floor, only a key's rarest words are probed."""
+        if not self._has_large_blocks:
+            return self._at_least(_describe_source(source), floor, source.columns)
         return self._at_least(_spread_rows(self._rarest_first(source)), floor, source.columns)
 
     def leading(self, source: DataFrame, n: int) -> DataFrame:
