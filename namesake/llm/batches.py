@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # The text that a task works on at once. Working memory is a few dozen times this.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 2 * 1024 * 1024
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -27,11 +29,26 @@ def even_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         yield from (slice(start, stop) for start, stop in pairwise(cuts.tolist()))
 
 
-def by_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about `BATCH_BYTES` of `text`, however long the texts are."""
-    for batch in batches:
-        for rows in even_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
-            yield batch[rows]
+def map_texts(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply `work` to batches with about `BATCH_BYTES` of `text`, however long the texts are.
+
+    Spark holds several copies of each batch that it hands to Python, outside its heap. So unless
+    the session already limits their size, this sets a limit for it.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_TRANSFER_BYTES, None) is None:
+        # A batch ends with the row that passes the limit; this leaves room for it in two halves.
+        settings.set(_TRANSFER_BYTES, int(1.9 * BATCH_BYTES))
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in even_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+                yield from work(batch[some])
+                pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(in_batches, schema)
 
 
 def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:

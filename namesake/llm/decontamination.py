@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.batches import by_bytes
+from namesake.llm.batches import map_texts
 from namesake.llm.corpus import DOC_KEY, doc_id, doc_key, whole_text, without
 from namesake.llm.templates import NUMBER, WORD, Tokens
 from namesake.plans.joins import balanced_join, staged_for_join
@@ -162,18 +162,17 @@ def _windows(
 ) -> DataFrame:
     """The windows of each text, or those of them that pass a filter."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            tokens = Tokens.of(batch["text"])
-            for width, verbatim, hashes, starts in tokens.windows(widths):
-                if bloom is not None:
-                    passing = _may_hold(bloom, hashes)
-                    hashes, starts = hashes[passing], starts[passing]
-                for first in range(0, len(starts), _WINDOWS_PER_BATCH):
-                    some = slice(first, first + _WINDOWS_PER_BATCH)
-                    yield _rows(batch, tokens, width, verbatim, hashes[some], starts[some])
-
-    return docs.select(doc_key(), whole_text()).mapInArrow(cut, f"{DOC_KEY}, {_WINDOWS}")
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        tokens = Tokens.of(batch["text"])
+        for width, verbatim, hashes, starts in tokens.windows(widths):
+            if bloom is not None:
+                passing = _may_hold(bloom, hashes)
+                hashes, starts = hashes[passing], starts[passing]
+            for first in range(0, len(starts), _WINDOWS_PER_BATCH):
+                some = slice(first, first + _WINDOWS_PER_BATCH)
+                yield _rows(batch, tokens, width, verbatim, hashes[some], starts[some])
+
+    return map_texts(docs.select(doc_key(), whole_text()), cut, f"{DOC_KEY}, {_WINDOWS}")
 
 
 def _rows(

@@ -22,7 +22,7 @@ MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
 # The text in one call to the library, whose results take a hundred times as much memory.
 BYTES_PER_CALL = 32 * 1024
 # The segments and ids that a worker remembers.
-MAX_REMEMBERED_BYTES = 64 * 1024 * 1024
+MAX_REMEMBERED_BYTES = 32 * 1024 * 1024
 
 Encode = Callable[[list[str]], list[list[int]]]
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from namesake.llm.batches import (
     MULTIPLIER,
-    by_bytes,
     even_slices,
+    map_texts,
     offsets_of,
     owners,
     places,
@@ -28,7 +28,7 @@ from namesake.llm.batches import (
     split_words,
     utf8_of,
 )
-from namesake.llm.corpus import doc_id, doc_key, whole_text, without
+from namesake.llm.corpus import DOC_KEY, doc_id, doc_key, whole_text, without
 from namesake.llm.training import balanced_sample, log_loss, softmax, uniform
 
 UNDETERMINED = "und"
@@ -160,16 +160,12 @@ def identify_languages(
     are ignored, and no rows give no rows.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            known = {name: batch[name] for name in ("doc_id", "doc_key")}
-            yield pa.record_batch(known | model.predict(batch["text"], min_score))
+    def predict(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        known = {name: batch[name] for name in ("doc_id", "doc_key")}
+        yield pa.record_batch(known | model.predict(batch["text"], min_score))
 
-    texts = docs.select(doc_id(), doc_key(), whole_text())
-    known_columns = texts.drop("text").schema.toDDL()
-    return texts.mapInArrow(
-        predict, f"{known_columns}, lang_pred string, score double, rejected boolean"
-    )
+    schema = f"doc_id bigint, {DOC_KEY}, lang_pred string, score double, rejected boolean"
+    return map_texts(docs.select(doc_id(), doc_key(), whole_text()), predict, schema)
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesake.llm.batches import by_bytes, offsets_of, owners, places
+from namesake.llm.batches import map_texts, offsets_of, owners, places
 from namesake.llm.corpus import doc_id, whole_text
 from namesake.llm.encoding import shared_encoder
 
@@ -72,27 +72,26 @@ def cut_into_pieces(
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            ids, per_text = encoder().ids(batch["text"])
-            ids = np.insert(ids, per_text[1:], end_id).astype("<u4", copy=False)
-            doc_tokens = np.diff(per_text) + 1
-            per_doc = offsets_of(-(-doc_tokens // capacity))
-            doc, start = owners(per_doc), places(per_doc) * capacity
-            length = np.minimum(doc_tokens[doc] - start, capacity)
-            bounds = pa.py_buffer((offsets_of(length) * _ID_BYTES).astype(np.int32))
-            buffers = [None, bounds, pa.py_buffer(ids)]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(doc),
-                    "start": start,
-                    "length": length,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
-                    "doc_tokens": doc_tokens[doc],
-                }
-            )
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, per_text = encoder().ids(batch["text"])
+        ids = np.insert(ids, per_text[1:], end_id).astype("<u4", copy=False)
+        doc_tokens = np.diff(per_text) + 1
+        per_doc = offsets_of(-(-doc_tokens // capacity))
+        doc, start = owners(per_doc), places(per_doc) * capacity
+        length = np.minimum(doc_tokens[doc] - start, capacity)
+        bounds = pa.py_buffer((offsets_of(length) * _ID_BYTES).astype(np.int32))
+        buffers = [None, bounds, pa.py_buffer(ids)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(doc),
+                "start": start,
+                "length": length,
+                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                "doc_tokens": doc_tokens[doc],
+            }
+        )
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
+    return map_texts(docs.select(doc_id(), whole_text()), cut, _PIECES)
 
 
 def group_count(docs: DataFrame, documents_per_group: int = DOCUMENTS_PER_GROUP) -> int:

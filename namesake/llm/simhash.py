@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from namesake.llm.batches import by_bytes, offsets_of, owners, places, run_sums, utf8_of
+from namesake.llm.batches import map_texts, offsets_of, owners, places, run_sums, utf8_of
 from namesake.llm.corpus import DOC_KEY, doc_key, one_per_group, salted_lookup, whole_text
 from namesake.llm.hamming_trie import BITS, hamming_links
 from namesake.plans.graph import with_component
@@ -50,13 +50,12 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
 def fingerprint_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """`doc_key` and `fingerprint`: a bit is set if it is in over half the shingles' hashes."""
 
-    def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            bits = _majority_bits(*shingle_hashes(batch["text"], shingle_words))
-            yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": bits.view(np.int64)})
+    def fingerprint(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        bits = _majority_bits(*shingle_hashes(batch["text"], shingle_words))
+        yield pa.record_batch({"doc_key": batch["doc_key"], "fingerprint": bits.view(np.int64)})
 
     texts = docs.select(doc_key(), whole_text())
-    return texts.mapInArrow(fingerprint, f"{DOC_KEY}, fingerprint bigint")
+    return map_texts(texts, fingerprint, f"{DOC_KEY}, fingerprint bigint")
 
 
 def find_near_copies(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from namesake.llm.batches import by_bytes
+from namesake.llm.batches import map_texts
 from namesake.llm.corpus import doc_id, whole_text
 from namesake.llm.encoding import shared_encoder
 
@@ -23,16 +23,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
-                    "n_tokens": encoder().lengths(batch["text"]),
-                }
-            )
-
-    return docs.select(doc_id(), whole_text()).mapInArrow(
-        count, "doc_id bigint, n_bytes bigint, n_tokens bigint"
-    )
+    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"],
+                "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
+                "n_tokens": encoder().lengths(batch["text"]),
+            }
+        )
+
+    texts = docs.select(doc_id(), whole_text())
+    return map_texts(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from namesake.llm.batches import (
     Words,
-    by_bytes,
     hash_prefixes,
     hash_strings,
+    map_texts,
     offsets_of,
     owners,
     places,
@@ -90,10 +90,10 @@ def train_toxicity_model(
     n_toxic = verdicts.measures["n_toxic"]
     counts = {0: verdicts.n_rows - n_toxic, 1: n_toxic}
     drawn = balanced_sample(verdicts.frame, "toxic", counts, uniform("doc_id"), max_examples)
-    described = (
-        docs.select(doc_id(), whole_text())
-        .join(F.broadcast(drawn), "doc_id")
-        .mapInArrow(_describe, "doc_id bigint, toxic int, term array<int>, value array<float>")
+    described = map_texts(
+        docs.select(doc_id(), whole_text()).join(F.broadcast(drawn), "doc_id"),
+        _describe,
+        "doc_id bigint, toxic int, term array<int>, value array<float>",
     )
     examples = stage(
         keep_first(described, ["doc_id"], [F.xxhash64("term", "value")]), share=F.avg("toxic")
@@ -117,11 +117,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     are ignored, and no rows give no rows.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
+    def score(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"doc_id": batch["doc_id"], "score": model.scores(batch["text"])})
 
-    return docs.select(doc_id(), whole_text()).mapInArrow(score, "doc_id bigint, score double")
+    return map_texts(docs.select(doc_id(), whole_text()), score, "doc_id bigint, score double")
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -149,19 +148,18 @@ def _values(words: Words, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return text, pairs % (1 << TERM_BITS), np.tanh(SATURATION_WORDS * counts / lengths)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in by_bytes(batches):
-        words = split_words(batch["text"])
-        text, term, value = _values(words, _terms(words))
-        bounds = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"],
-                "toxic": batch["toxic"],
-                "term": pa.ListArray.from_arrays(bounds, term.astype(np.int32)),
-                "value": pa.ListArray.from_arrays(bounds, value.astype(np.float32)),
-            }
-        )
+def _describe(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    words = split_words(batch["text"])
+    text, term, value = _values(words, _terms(words))
+    bounds = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+    yield pa.record_batch(
+        {
+            "doc_id": batch["doc_id"],
+            "toxic": batch["toxic"],
+            "term": pa.ListArray.from_arrays(bounds, term.astype(np.int32)),
+            "value": pa.ListArray.from_arrays(bounds, value.astype(np.float32)),
+        }
+    )
 
 
 def _choose_terms(examples: DataFrame, toxic_share: float | None) -> tuple[np.ndarray, np.ndarray]:
