@@ -173,16 +173,19 @@ class TokenIndex:
         def reaches(score: Column) -> Column:
             return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
 
+        def hopeful(groups: Column) -> Column:
+            return F.filter(groups, lambda group: reaches(group.at_most))
+
+        blend = self._scoring.blend
         best_overlap = F.expr("(array_size(later_tokens) + 1) / n_tokens")
-        hopeful = self._groups(
-            _probes(keys).where(reaches(self._scoring.blend(best_overlap, F.lit(1.0)))),
-            lambda groups: F.filter(groups, lambda group: reaches(group.at_most)),
-        )
+        probes, on = _probes(keys).where(reaches(blend(best_overlap, F.lit(1.0)))), _BLOCK
+        if self._has_large_blocks:
+            probes, on = self._groups(probes, hopeful), _GROUP
         edits = self._scoring.edits_within_reach(
             "source_key", "registry_key", F.col("jaccard"), F.col("floor")
         )
         return (
-            self._join(hopeful, _GROUP)
+            self._join(probes, on)
             .where(reaches(self._score(F.expr("abs(source_length - registry_length)"))))
             .withColumn("edits", once(edits))
             .withColumn("score", self._score(F.col("edits")))
