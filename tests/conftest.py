@@ -23,6 +23,8 @@ SESSION = {
     "spark.sql.shuffle.partitions": "8",
     "spark.default.parallelism": "3",
     "spark.driver.memory": "4g",
+    # Thousands of tiny jobs never repay the JVM's optimizing compiler.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
 
