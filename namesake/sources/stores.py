@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from namesake.sources.filesystem import Folder
 
+# The batches after which a `MergedTable` stores its merged state, unless it is told otherwise.
+COMPACT_EVERY = 20
+
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Give `rows` exactly the schema's columns, order and types; missing columns are null."""
@@ -145,12 +148,12 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 20,
+        compact_every: int | None = None,
     ):
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._states = BatchTable(spark, f"{path}/states", schema)
         self._merge = merge
-        self._compact_every = compact_every
+        self._compact_every = compact_every or COMPACT_EVERY
 
     def last_number(self) -> int:
         """The highest id of a stored batch, or -1."""

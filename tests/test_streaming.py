@@ -12,6 +12,7 @@ from namesake.inputs import Inputs
 from namesake.jobs.rules import override_table
 from namesake.queries import streams, streams_sql
 from namesake.queries.cascade_sql import CASCADE_STEPS
+from namesake.sources import stores
 from namesake.streaming.downloads import DownloadWatch
 from namesake.streaming.manual import ManualEditor
 from namesake.streaming.records import MatchRateMonitor, NameTracker, RecordEnricher
@@ -23,6 +24,11 @@ from tests.support.failures import Stopped, stop_at_write
 from tests.support.odd_tables import START, OddTables, write_table
 
 
+@pytest.fixture(autouse=True)
+def frequent_compaction(monkeypatch):
+    monkeypatch.setattr(stores, "COMPACT_EVERY", 2)
+
+
 @pytest.fixture
 def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
