@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job has a few hundred generated classes, and loops and streams use them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, those classes are compiled again for every session or stream.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
