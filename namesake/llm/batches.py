@@ -10,7 +10,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The text that a task works on at once. Working memory is a few dozen times this.
 BATCH_BYTES = 2 * 1024 * 1024
@@ -32,25 +33,44 @@ def even_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 def map_texts(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Apply `work` to batches with about `BATCH_BYTES` of `text`, however long the texts are.
-
-    Spark holds several copies of each batch that it hands to Python, outside its heap. So unless
-    the session already limits their size, this sets a limit for it.
-    """
-    settings = rows.sparkSession.conf
-    if settings.get(_TRANSFER_BYTES, None) is None:
-        # A batch ends with the row that passes the limit; this leaves room for it in two halves.
-        settings.set(_TRANSFER_BYTES, int(1.9 * BATCH_BYTES))
+    """Apply `work` to batches with about `BATCH_BYTES` of `text`, however long the texts are."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in even_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
+            for some in _portions(batch["text"]):
                 yield from work(batch[some])
-                pa.default_memory_pool().release_unused()
 
+    _limit_transfers(rows.sparkSession)
     return rows.mapInArrow(in_batches, schema)
 
 
+def filter_texts(rows: DataFrame, text: Column, keeps: Callable[[pa.Array], pa.Array]) -> DataFrame:
+    """The rows whose non-null `text` passes `keeps`. Their other columns never leave the JVM."""
+
+    def in_batches(texts: pa.Array) -> pa.Array:
+        answers = [keeps(texts[some]) for some in _portions(texts)]
+        return pa.chunked_array(answers, pa.bool_()).combine_chunks()
+
+    _limit_transfers(rows.sparkSession)
+    return rows.where(F.arrow_udf(in_batches, "boolean")(text))
+
+
+def _portions(texts: pa.Array) -> Iterator[slice]:
+    for some in even_slices(pc.binary_length(texts).to_numpy(), BATCH_BYTES):
+        yield some
+        pa.default_memory_pool().release_unused()
+
+
+def _limit_transfers(spark: SparkSession) -> None:
+    """Bound the batches that go to Python, unless the session does so itself.
+
+    Spark holds several copies of each, outside its heap.
+    """
+    if spark.conf.get(_TRANSFER_BYTES, None) is None:
+        # A batch ends with the row that passes the limit; this leaves room for it in two halves.
+        spark.conf.set(_TRANSFER_BYTES, int(1.9 * BATCH_BYTES))
+
+
 def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets that bound each."""
     strings = strings.cast(pa.string())

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from namesake.llm.batches import (
     MULTIPLIER,
     even_slices,
+    filter_texts,
     map_texts,
     offsets_of,
     owners,
@@ -28,7 +29,7 @@ from namesake.llm.batches import (
     split_words,
     utf8_of,
 )
-from namesake.llm.corpus import DOC_KEY, doc_id, doc_key, whole_text, without
+from namesake.llm.corpus import DOC_KEY, doc_id, doc_key, whole_text
 from namesake.llm.training import balanced_sample, log_loss, softmax, uniform
 
 UNDETERMINED = "und"
@@ -169,9 +170,15 @@ def identify_languages(
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that `identify_languages` does not reject, with all their columns unchanged."""
-    rejected = identify_languages(docs, model, min_score).where("rejected")
-    return without(docs, rejected.select("doc_key").distinct())
+    """The rows that `identify_languages` does not reject, with all their columns unchanged.
+
+    Each is judged where it is read, so no text is shuffled, however many are rejected.
+    """
+
+    def accepted(texts: pa.Array) -> pa.Array:
+        return pc.invert(model.predict(texts, min_score)["rejected"])
+
+    return filter_texts(docs, whole_text(), accepted)
 
 
 def _passages(text: Column) -> Column:

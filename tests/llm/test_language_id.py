@@ -7,7 +7,7 @@ import pytest
 from namesake.llm.language_id import drop_rejected, identify_languages, train_language_model
 from namesake.llm.queries import languages
 from tests.llm.corpora import AWKWARD_ROWS, SYLLABLES, documents, is_held_out, prose, write_corpus
-from tests.support.compare import assert_same_rows, table_rows
+from tests.support.compare import assert_same_rows, plan_of, table_rows
 
 TRAINING = [(n, prose(n, lang=lang), lang) for n, lang in enumerate([*SYLLABLES] * 60)]
 
@@ -59,6 +59,14 @@ def test_awkward_rows(awkward_docs, model):
     assert_same_rows(drop_rejected(awkward_docs, model), readable.collect())
 
 
+def test_rejected_rows_are_dropped_without_a_join_or_a_shuffle(spark, model):
+    known = [(n, prose(n), None) for n in range(1000, 1020)]
+    foreign = [(n, "Η γλώσσα αυτή είναι άγνωστη", None) for n in range(1000, 1500)]
+    kept = drop_rejected(documents(spark, [*known, *foreign]), model)
+    assert "Join" not in plan_of(kept) and "Exchange" not in plan_of(kept)
+    assert_same_rows(kept, documents(spark, known).collect())
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     docs = documents(spark, [(1, "words"), (2, "123")])
     found = identify_languages(docs, train_language_model(docs)).drop("doc_key")
