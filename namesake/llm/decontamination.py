@@ -35,8 +35,9 @@ MIN_MATCHED_SHARE = 0.6
 _FILTER_ADDRESS_BITS = 20
 _FILTER_BIT_SHIFTS = (38, 32)
 _WINDOWS_PER_BATCH = 50_000
+# `position` counts the tokens that were hashed; `first`, `last` and `n_tokens` count verbatim ones.
 _WINDOWS = (
-    "hash bigint, position int, n_tokens int, verbatim boolean,"
+    "hash bigint, position int, first int, last int, n_tokens int, verbatim boolean, whole boolean,"
     " values array<bigint>, kinds array<tinyint>"
 )
 
@@ -58,7 +59,7 @@ def find_leaks(
     widths = range(min(MIN_ITEM_TOKENS, window), window + 1)
     width = F.size("values")
     wanted = stage(
-        _windows(items, widths).where(width == F.least("n_tokens", F.lit(window))),
+        _windows(items, widths).where((width == window) | F.col("whole")),
         widths=F.collect_set(width),
     )
     found = _windows(docs, wanted.measures["widths"], _bloom_filter(wanted.frame))
@@ -74,25 +75,22 @@ def find_leaks(
         ),
         lambda slot: slot.kind != WORD,
     )
-    covered = F.sequence("item.position", F.col("item.position") + F.size("values") - 1)
     alignments = matches.groupBy(
         "doc_key",
         F.col("item.doc_key").alias("item_key"),
         F.col("item.n_tokens").alias("item_tokens"),
+        "verbatim",
         (F.col("position") - F.col("item.position")).alias("shift"),
     ).agg(
         _union(slots).alias("slots"),
-        _union(covered).alias("covered"),
-        _union(F.when(F.col("verbatim"), covered)).alias("copied"),
+        _union(F.sequence("item.first", "item.last")).alias("covered"),
     )
 
-    consistent = _is_one_to_one(F.filter("slots", lambda slot: slot.kind != NUMBER))
-    changed = consistent & F.exists("slots", lambda slot: slot.was != slot.now)
-    counted = F.when(consistent, F.col("covered")).otherwise(F.col("copied"))
     needed = F.least(F.lit(min_tokens), F.ceil(min_share * F.col("item_tokens")))
     return (
-        alignments.withColumn("changed", changed)
-        .withColumn("token", F.explode(counted))
+        alignments.where(_is_one_to_one(F.filter("slots", lambda slot: slot.kind != NUMBER)))
+        .withColumn("changed", F.exists("slots", lambda slot: slot.was != slot.now))
+        .withColumn("token", F.explode("covered"))
         .groupBy("doc_key", "item_key", "item_tokens")
         .agg(
             F.count_distinct("token").alias("matched_tokens"),
@@ -163,36 +161,37 @@ def _windows(
     """The windows of each text, or those of them that pass a filter."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens.of(batch["text"])
-        for width, verbatim, hashes, starts in tokens.windows(widths):
-            if bloom is not None:
-                passing = _may_hold(bloom, hashes)
-                hashes, starts = hashes[passing], starts[passing]
-            for first in range(0, len(starts), _WINDOWS_PER_BATCH):
-                some = slice(first, first + _WINDOWS_PER_BATCH)
-                yield _rows(batch, tokens, width, verbatim, hashes[some], starts[some])
+        verbatim = Tokens.of(batch["text"])
+        for tokens in (verbatim, verbatim.as_templates()):
+            for width, hashes, starts in tokens.windows(widths):
+                if bloom is not None:
+                    passing = _may_hold(bloom, hashes)
+                    hashes, starts = hashes[passing], starts[passing]
+                for first in range(0, len(starts), _WINDOWS_PER_BATCH):
+                    some = slice(first, first + _WINDOWS_PER_BATCH)
+                    yield _rows(batch, tokens, width, hashes[some], starts[some])
 
     return map_texts(docs.select(doc_key(), whole_text()), cut, f"{DOC_KEY}, {_WINDOWS}")
 
 
 def _rows(
-    batch: pa.RecordBatch,
-    tokens: Tokens,
-    width: int,
-    verbatim: bool,
-    hashes: np.ndarray,
-    starts: np.ndarray,
+    batch: pa.RecordBatch, tokens: Tokens, width: int, hashes: np.ndarray, starts: np.ndarray
 ) -> pa.RecordBatch:
     text = np.searchsorted(tokens.offsets, starts, "right") - 1
+    begin, end = tokens.offsets[text], tokens.offsets[text + 1]
+    origin = tokens.origins[begin]
     inside = (starts[:, None] + np.arange(width)).ravel()
     bounds = np.arange(len(starts) + 1, dtype=np.int32) * width
     return pa.record_batch(
         {
             "doc_key": batch["doc_key"].take(text),
             "hash": hashes.view(np.int64),
-            "position": (starts - tokens.offsets[text]).astype(np.int32),
-            "n_tokens": np.diff(tokens.offsets)[text].astype(np.int32),
-            "verbatim": np.full(len(starts), verbatim),
+            "position": (starts - begin).astype(np.int32),
+            "first": (tokens.origins[starts] - origin).astype(np.int32),
+            "last": (tokens.origins[starts + width] - 1 - origin).astype(np.int32),
+            "n_tokens": (tokens.origins[end] - origin).astype(np.int32),
+            "verbatim": np.full(len(starts), tokens.verbatim),
+            "whole": end - begin == width,
             "values": pa.ListArray.from_arrays(bounds, tokens.values[inside].view(np.int64)),
             "kinds": pa.ListArray.from_arrays(bounds, tokens.kinds[inside]),
         }

@@ -1,6 +1,6 @@
 """Texts as templates: numbers, names and units become typed slots, and windows of them are hashed.
 
-"Tom walks 3 km" and "Maria walks 12.5 miles" share the template "NAME walks NUMBER UNIT".
+"Tom walks 3 km" and "Mary Lee walks 12.5 miles" share the template "NAME walks NUMBER UNIT".
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from namesake.llm.batches import MULTIPLIER, hash_strings, owners, places, run_sums, split_words
+from namesake.llm.batches import MULTIPLIER, hash_strings, owners, split_words
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
@@ -43,6 +43,9 @@ class Tokens:
     kinds: np.ndarray
     # Where each text's tokens lie.
     offsets: np.ndarray
+    # Where each token begins among the verbatim ones, and where the last one ends.
+    origins: np.ndarray
+    verbatim: bool = True
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
@@ -50,40 +53,48 @@ class Tokens:
         words = split_words(texts)
         lowered = pc.utf8_lower(words.distinct)
         values, kinds = hash_strings(lowered), _kinds(words.distinct, lowered)
-        values, kinds = values[words.codes], kinds[words.codes]
-
-        begins = np.ones(len(kinds) + 1, bool)
-        begins[1:-1] = (kinds[1:] != NUMBER) | (kinds[:-1] != NUMBER)
-        begins[words.offsets] = True
-        if begins.all():
-            return cls(values, kinds, words.offsets)
-        bounds = np.flatnonzero(begins)
-        merged = run_sums(values * (2 * places(bounds) + 1).view(np.uint64), bounds)
-        return cls(merged, kinds[bounds[:-1]], np.searchsorted(bounds, words.offsets))
-
-    def windows(
-        self, widths: Collection[int]
-    ) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-        """Per width, verbatim and then as a template: the windows' hashes and first tokens.
-
-        A window counts as a template if it has a slot, and is at least half plain words.
+        *joined, bounds = _join_runs(values[words.codes], kinds[words.codes], words.offsets, NUMBER)
+        return cls(*joined, np.arange(len(bounds)))
+
+    def as_templates(self) -> Tokens:
+        """A name of several words becomes one slot. Verbatim it stays apart, as case may differ."""
+        return Tokens(*_join_runs(self.values, self.kinds, self.offsets, NAME), verbatim=False)
+
+    def windows(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each width, with the hashes and the first tokens of its windows.
+
+        A window of a template must have a slot, and be at least half plain words.
         """
         is_slot = self.kinds != WORD
-        canonical = np.where(is_slot, self.kinds.astype(np.uint64), self.values)
-        room = self.offsets[1:][owners(self.offsets)] - np.arange(len(is_slot))
-        verbatim, template = np.zeros((2, len(is_slot)), np.uint64)
-        n_slots = np.zeros(len(is_slot), np.int16)
-        for width in range(1, min(max(widths, default=0), len(is_slot)) + 1):
-            reach = len(is_slot) - (width - 1)
-            for hashes, tokens in ((verbatim, self.values), (template, canonical)):
-                hashes[:reach] += tokens[width - 1 :]
-                hashes *= MULTIPLIER
+        hashed = self.values
+        if not self.verbatim:
+            hashed = np.where(is_slot, self.kinds.astype(np.uint64), hashed)
+        room = self.offsets[1:][owners(self.offsets)] - np.arange(len(hashed))
+        hashes, n_slots = np.zeros(len(hashed), np.uint64), np.zeros(len(hashed), np.int16)
+        for width in range(1, min(max(widths, default=0), len(hashed)) + 1):
+            reach = len(hashed) - (width - 1)
+            hashes[:reach] += hashed[width - 1 :]
+            hashes *= MULTIPLIER
             n_slots[:reach] += is_slot[width - 1 :]
             if width in widths:
-                starts = np.flatnonzero(room >= width)
-                yield width, True, verbatim[starts], starts
-                starts = np.flatnonzero((room >= width) & (n_slots > 0) & (2 * n_slots <= width))
-                yield width, False, template[starts], starts
+                usable = self.verbatim or (n_slots > 0) & (2 * n_slots <= width)
+                starts = np.flatnonzero((room >= width) & usable)
+                yield width, hashes[starts], starts
+
+
+def _join_runs(
+    values: np.ndarray, kinds: np.ndarray, offsets: np.ndarray, kind: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens with each run of one kind made one, and where each began before."""
+    begins = np.ones(len(kinds) + 1, bool)
+    begins[1:-1] = (kinds[1:] != kind) | (kinds[:-1] != kind)
+    begins[offsets] = True
+    bounds = np.flatnonzero(begins)
+    joined = values[bounds[:-1]]
+    later = np.flatnonzero(~begins)
+    run = np.searchsorted(bounds, later) - 1
+    np.add.at(joined, run, values[later] * (2 * (later - bounds[run]) + 1).view(np.uint64))
+    return joined, kinds[bounds[:-1]], np.searchsorted(bounds, offsets), bounds
 
 
 def _kinds(words: pa.Array, lowered: pa.Array) -> np.ndarray:

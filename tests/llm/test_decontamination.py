@@ -13,6 +13,7 @@ WALK = (
 )
 ORIGINAL = WALK.format("Tom", 3, "km", "Ann", "Ann", 3, "km", "Tom", "Tom", "Ann")
 REWORDED = WALK.format("Zoë", "1,250.5", "miles", "Raj", "Raj", "two", "miles", "Zoë", "Zoë", "Raj")
+FULL_NAMES = REWORDED.replace("Zoë", "Zoë Anne Park").replace("Raj", "Raj Rao")
 BENCHMARK = [
     (1, ORIGINAL),
     (9, ORIGINAL),
@@ -20,6 +21,7 @@ BENCHMARK = [
     (3, "Name the largest moon of Neptune."),
     (4, "True or false?"),
     (5, None),
+    (6, "Which river runs through Port Saint Elm?"),
     (None, prose(5, 20)),
 ]
 # Each text with the item that it holds, and whether its parameters differ.
@@ -27,6 +29,10 @@ LEAKS = {
     ORIGINAL: (1, False),
     ORIGINAL.upper().replace(" ", " |\n"): (1, False),
     REWORDED: (1, True),
+    FULL_NAMES: (1, True),
+    "Tell me which river runs through Oakby, please.": (6, True),
+    "which river runs through port saint elm": (6, False),
+    "Which River Runs Through Port Saint Elm?": (6, False),
     f"{LONG_TEXT} {prose(2, 50)}": (2, False),
     " ".join(prose(2, 50).split()[20:35]): (2, False),
     "Now name the largest moon of Neptune!": (3, False),
@@ -35,6 +41,7 @@ LEAKS = {
 CLEAN = [
     WALK.format("Zoë", 4, "miles", "Raj", "Eve", 5, "hours", "Max", "Ida", "Bob"),
     WALK.format(*["Raj", 4, "miles", "Raj", "Raj", 5, "miles", "Raj", "Raj", "Raj"]),
+    WALK.format("Zoë Park", 4, "miles", "Raj Rao", "Raj Das", 5, "miles", "Zoë Lim", "Ida", "Bob"),
     " ".join(prose(2, 50).split()[20:29]),
     "True or false?",
     "Tom Ann 3 km " * 20,
