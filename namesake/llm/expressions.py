@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import operator
 import re
 import zlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -15,6 +16,8 @@ from namesake.plans.layout import bind
 
 CONTEXT_CHARS = 40
 
+_BLOCK_CHARS = 1024
+
 
 def find_all(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that matches no empty text.
@@ -27,7 +30,7 @@ def find_all(text: Column, pattern: str) -> Column:
     def locate(values: Column, gaps: Column) -> Column:
         steps = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
-            running_sum(steps),
+            running(operator.add, steps),
             lambda end, i: F.struct(
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
@@ -44,16 +47,48 @@ def find_all(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
-def running_sum(numbers: Column) -> Column:
-    """The prefix sums of a non-empty array, by adding shifted copies at doubling distances."""
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind, as in `[EMAIL]`; null stays null.
+
+    Spans may come in any order. Those that overlap leave one marker, that of the first and longest.
+    Finding a position means reading up to it, so pieces are cut from blocks of the text.
+    """
+
+    def rewrite(ordered: Column, blocks: Column, hidden_to: Column) -> Column:
+        def up_to_marker(span: Column, i: Column) -> Column:
+            start, length = hidden_to[i], span.start - hidden_to[i]
+            first, more = ((n / _BLOCK_CHARS).cast("int") for n in (start, length))
+            near = F.array_join(F.slice(blocks, first + 1, more + 2), "")
+            kept = F.substring(near, start % _BLOCK_CHARS + 1, length)
+            return F.when(length >= 0, F.concat(kept, F.lit("["), F.upper(span.kind), F.lit("]")))
+
+        rest = F.substr(text, F.element_at(hidden_to, -1) + 1)
+        return F.concat(F.array_join(F.transform(ordered, up_to_marker), ""), rest)
+
+    def if_any(ordered: Column) -> Column:
+        parts = F.struct(
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0).alias("blocks"),
+            running(F.greatest, F.array_prepend(ordered["end"], 0)).alias("hidden_to"),
+        )
+        rewritten = bind(parts, lambda part: rewrite(ordered, part.blocks, part.hidden_to))
+        return F.when(F.size(ordered) > 0, rewritten).otherwise(text)
+
+    ranked = F.transform(spans, lambda span: F.struct(span.start, -span.end, span.alias("span")))
+    return bind(F.sort_array(ranked)["span"], if_any)
+
+
+def running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Prefix sums or maxima of a non-empty array of counts, by shifts at doubling distances."""
 
-    def add_shifted(sums: Column, level: Column) -> Column:
+    def with_shifted(sums: Column, level: Column) -> Column:
         distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda x, i: x + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        return F.transform(
+            sums, lambda x, i: combine(x, F.coalesce(F.get(sums, i - distance), F.lit(0)))
+        )
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
-        return F.aggregate(levels, values, add_shifted)
+        return F.aggregate(levels, values, with_shifted)
 
     return bind(numbers, scan)
 

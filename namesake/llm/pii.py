@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.corpus import doc_id, whole_text
-from namesake.llm.expressions import array_sum, constant
+from namesake.llm.expressions import array_sum, constant, redacted
 from namesake.llm.pii_labelers import CERTAIN_KINDS, KINDS, LABELERS, TRAITS, candidates
 from namesake.llm.training import fit_logistic
 from namesake.plans.layout import bind
@@ -48,30 +48,23 @@ class SpanClassifier:
         inputs = F.array_append(candidate.evidence, F.lit(1).cast("tinyint"))
         return 1 / (1 + F.exp(-array_sum(F.zip_with(inputs, weights, lambda x, w: x * w))))
 
+    def spans(self, labelled: Column, min_probability: float) -> Column:
+        """Those of a text's labelled candidates that are certain or likely enough."""
+        judged = F.transform(
+            labelled,
+            lambda candidate: F.struct(
+                F.lit(list(KINDS))[candidate.kind].alias("kind"),
+                *(candidate[name].alias(name) for name in ("start", "end", "certain")),
+                self.probability(candidate).alias("probability"),
+            ),
+        )
+        return F.filter(judged, lambda span: span.certain | (span.probability >= min_probability))
+
 
 def label_candidates(docs: DataFrame) -> DataFrame:
     """`doc_id` and `candidates`: `kind` (a position in `KINDS`), `start`, `end`, `certain`, and
     `evidence`, which lists the votes of `LABELERS` and then the `TRAITS`."""
-
-    def labelled(candidate: Column) -> Column:
-        evidence = (judge(candidate) for judge in (*LABELERS.values(), *TRAITS.values()))
-        certain = candidate.kind.isin(*CERTAIN_KINDS) & candidate.passes.eqNullSafe(True)
-        return F.struct(
-            (F.array_position(F.lit(list(KINDS)), candidate.kind) - 1).cast("int").alias("kind"),
-            candidate.start.alias("start"),
-            candidate.end.alias("end"),
-            certain.alias("certain"),
-            F.array(*(value.cast("tinyint") for value in evidence)).alias("evidence"),
-        )
-
-    def label_all(found: Column) -> Column:
-        in_company = bind(
-            F.size(F.filter(found, lambda candidate: candidate.passes)),
-            lambda n: F.transform(found, lambda candidate: candidate.withField("n_passing", n)),
-        )
-        return F.sort_array(F.transform(in_company, labelled))
-
-    return docs.select(doc_id(), bind(candidates(whole_text()), label_all).alias("candidates"))
+    return docs.select(doc_id(), _labelled_candidates(whole_text()).alias("candidates"))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -146,13 +139,41 @@ def find_personal_data(
     if classifier is None:
         labelled = materialize(labelled)
         classifier = fit_span_classifier(labelled)
-    judged = F.transform(
-        "candidates",
-        lambda candidate: F.struct(
-            F.lit(list(KINDS))[candidate.kind].alias("kind"),
-            *(candidate[name].alias(name) for name in ("start", "end", "certain")),
-            classifier.probability(candidate).alias("probability"),
-        ),
-    )
-    spans = F.filter(judged, lambda span: span.certain | (span.probability >= min_probability))
+    spans = classifier.spans(F.col("candidates"), min_probability)
     return labelled.select("doc_id", spans.alias("spans"))
+
+
+def redact_personal_data(
+    docs: DataFrame,
+    classifier: SpanClassifier | None = None,
+    min_probability: float = MIN_PROBABILITY,
+) -> DataFrame:
+    """Every row with all its columns, and the spans of `find_personal_data` in `text` `redacted`.
+
+    No text is shuffled. Without a `classifier`, the texts are read once more to learn one.
+    """
+    classifier = classifier or fit_span_classifier(label_candidates(docs))
+    spans = classifier.spans(_labelled_candidates(whole_text()), min_probability)
+    return docs.withColumn("text", redacted(F.col("text"), spans))
+
+
+def _labelled_candidates(text: Column) -> Column:
+    def labelled(candidate: Column) -> Column:
+        evidence = (judge(candidate) for judge in (*LABELERS.values(), *TRAITS.values()))
+        certain = candidate.kind.isin(*CERTAIN_KINDS) & candidate.passes.eqNullSafe(True)
+        return F.struct(
+            (F.array_position(F.lit(list(KINDS)), candidate.kind) - 1).cast("int").alias("kind"),
+            candidate.start.alias("start"),
+            candidate.end.alias("end"),
+            certain.alias("certain"),
+            F.array(*(value.cast("tinyint") for value in evidence)).alias("evidence"),
+        )
+
+    def label_all(found: Column) -> Column:
+        in_company = bind(
+            F.size(F.filter(found, lambda candidate: candidate.passes)),
+            lambda n: F.transform(found, lambda candidate: candidate.withField("n_passing", n)),
+        )
+        return F.sort_array(F.transform(in_company, labelled))
+
+    return bind(candidates(text), label_all)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.llm.corpus import doc_id, whole_text
-from namesake.llm.expressions import constant, find_all
+from namesake.llm.expressions import constant, find_all, redacted
 from namesake.plans.layout import bind
 
 _ASSIGNED = "[A-Za-z0-9+/_.=-]"
@@ -158,6 +158,11 @@ def scan_secrets(docs: DataFrame, allow_list: AllowList = AllowList()) -> DataFr
     return docs.select(doc_id(), secret_spans(whole_text(), allow_list).alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, allow_list: AllowList = AllowList()) -> DataFrame:
+    """Every row with all its columns, and the spans of `scan_secrets` in `text` `redacted`."""
+    return docs.withColumn("text", redacted(F.col("text"), secret_spans(whole_text(), allow_list)))
+
+
 def _span(rank: int, kind: str, start: Column, end: Column, entropy: Column) -> Column:
     return F.struct(
         start.alias("start"),
