@@ -5,24 +5,27 @@ hash. Matches at the same offset form an alignment. Its template windows count o
 are consistent: one name or unit of the question always became the same one in the document, and
 no two became one. Numbers may change freely, as equal ones are often separate parameters.
 
-A Bloom filter of fixed size stops nearly all document windows where they are made, so what Spark
-joins grows with the contamination, not with the corpus. It loses no match.
+A Bloom filter of bounded size stops nearly all document windows where they are made, so what Spark
+joins grows with the contamination, not with the corpus. Documents whose matching windows are the
+same are then aligned as one, so an instruction that many items and many documents share does not
+pair each with each. Neither step loses a match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from namesake.llm.batches import map_texts
 from namesake.llm.corpus import DOC_KEY, doc_id, doc_key, whole_text, without
 from namesake.llm.templates import NUMBER, WORD, Tokens
 from namesake.plans.joins import balanced_join, staged_for_join
-from namesake.plans.staging import stage
+from namesake.plans.staging import Staged, materialize, stage
 
 WINDOW_TOKENS = 8
 # A shorter item cannot be told from everyday wording, and is not searched for.
@@ -31,9 +34,10 @@ MIN_ITEM_TOKENS = 5
 MIN_MATCHED_TOKENS = 13
 MIN_MATCHED_SHARE = 0.6
 
-# The filter has 2^20 words of 64 bits, and a window sets two bits of one word.
-_FILTER_ADDRESS_BITS = 20
-_FILTER_BIT_SHIFTS = (38, 32)
+# A window sets two bits of one 64-bit word. The filter grows with the benchmark, up to 32 MiB.
+_FILTER_WORDS_PER_WINDOW = 8
+_MAX_FILTER_ADDRESS_BITS = 22
+_FILTER_BIT_SHIFTS = (36, 30)
 _WINDOWS_PER_BATCH = 50_000
 # `position` counts the tokens that were hashed; `first`, `last` and `n_tokens` count verbatim ones.
 _WINDOWS = (
@@ -42,18 +46,28 @@ _WINDOWS = (
 )
 
 
+@dataclass(frozen=True)
+class Leaks:
+    """The items that documents hold. Joining the two tables on `evidence` lists every pair."""
+
+    # Each `doc_key` with any matching window, and `evidence`, a digest of all those windows.
+    documents: DataFrame
+    # Per `evidence` and item held: `item_id`, `item_tokens`, `matched_tokens`, and
+    # `reparameterised`, which tells that some slot has another value.
+    items: DataFrame
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     window: int = WINDOW_TOKENS,
     min_tokens: int = MIN_MATCHED_TOKENS,
     min_share: float = MIN_MATCHED_SHARE,
-) -> DataFrame:
-    """A row for each document and each benchmark item that it holds.
+) -> Leaks:
+    """Every benchmark item that each document holds.
 
     `benchmark` has `item_id` and `text`; items with the same text go by their smallest id, and one
-    shorter than `window` is matched whole. Returns `doc_key`, `item_id`, `item_tokens`,
-    `matched_tokens` and `reparameterised`, which tells that some slot has another value.
+    shorter than `window` is matched whole.
     """
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").alias("doc_id"))
     widths = range(min(MIN_ITEM_TOKENS, window), window + 1)
@@ -62,9 +76,13 @@ def find_leaks(
         _windows(items, widths).where((width == window) | F.col("whole")),
         widths=F.collect_set(width),
     )
-    found = _windows(docs, wanted.measures["widths"], _bloom_filter(wanted.frame))
+    found = _windows(docs, wanted.measures["widths"], _bloom_filter(wanted))
+    hashes = stage(wanted.frame.select("hash").distinct())
+    matching = materialize(
+        _with_evidence(balanced_join(staged_for_join(found, hashes), hashes, "hash", "semi"))
+    )
     wanted = wanted.select("hash", F.struct("*").alias("item"))
-    matches = balanced_join(staged_for_join(found, wanted), wanted, "hash")
+    matches = balanced_join(matching.drop("doc_key").distinct(), wanted, "hash")
 
     # Pairs of the item's and the document's value for each slot of a window.
     slots = F.filter(
@@ -76,7 +94,7 @@ def find_leaks(
         lambda slot: slot.kind != WORD,
     )
     alignments = matches.groupBy(
-        "doc_key",
+        "evidence",
         F.col("item.doc_key").alias("item_key"),
         F.col("item.n_tokens").alias("item_tokens"),
         "verbatim",
@@ -87,11 +105,11 @@ def find_leaks(
     )
 
     needed = F.least(F.lit(min_tokens), F.ceil(min_share * F.col("item_tokens")))
-    return (
+    held = (
         alignments.where(_is_one_to_one(F.filter("slots", lambda slot: slot.kind != NUMBER)))
         .withColumn("changed", F.exists("slots", lambda slot: slot.was != slot.now))
         .withColumn("token", F.explode("covered"))
-        .groupBy("doc_key", "item_key", "item_tokens")
+        .groupBy("evidence", "item_key", "item_tokens")
         .agg(
             F.count_distinct("token").alias("matched_tokens"),
             F.bool_or("changed").alias("reparameterised"),
@@ -100,6 +118,7 @@ def find_leaks(
         .withColumn("item_key", F.col("item_key.doc_id"))
         .withColumnRenamed("item_key", "item_id")
     )
+    return Leaks(matching.select("doc_key", "evidence").distinct(), held)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -111,22 +130,46 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored, and either table may be empty.
     """
     shown = F.struct("item_id", "matched_tokens", "item_tokens", "reparameterised")
-    leaks = (
-        find_leaks(docs, benchmark)
-        .groupBy("doc_key")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.min_by(shown, F.struct(-F.col("matched_tokens"), shown)).alias("longest"),
-        )
+    leaks = find_leaks(docs, benchmark)
+    summaries = leaks.items.groupBy("evidence").agg(
+        F.count("*").alias("n_items"),
+        F.min_by(shown, F.struct(-F.col("matched_tokens"), shown)).alias("longest"),
     )
-    return balanced_join(docs.select(doc_id(), doc_key()), leaks, "doc_key", "left").selectExpr(
+    flagged = balanced_join(leaks.documents, summaries, "evidence").drop("evidence")
+    return balanced_join(docs.select(doc_id(), doc_key()), flagged, "doc_key", "left").selectExpr(
         "doc_id", "n_items IS NOT NULL AS contaminated", "nvl(n_items, 0) AS n_items", "longest.*"
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark).select("doc_key").distinct())
+    leaks = find_leaks(docs, benchmark)
+    sufficient = leaks.items.select("evidence").distinct()
+    leaking = balanced_join(leaks.documents, sufficient, "evidence", "semi")
+    return without(docs, leaking.select("doc_key"))
+
+
+def _with_evidence(windows: DataFrame) -> DataFrame:
+    """Count positions from a document's first window, and add a 128-bit digest of all of them.
+
+    Repeated rows are merged first, so no group has more windows than one text.
+    """
+    fields = ("verbatim", "position", "hash", "values")
+    document, verbatim = Window.partitionBy("doc_key"), F.col("verbatim")
+
+    def first(among: Column) -> Column:
+        return F.min(F.when(among, F.col("position"))).over(document)
+
+    def digest(seed: int) -> Column:
+        return F.bit_xor(F.xxhash64(F.lit(seed), *fields)).over(document)
+
+    origin = F.when(verbatim, first(verbatim)).otherwise(first(~verbatim))
+    return (
+        windows.select("doc_key", *fields)
+        .distinct()
+        .withColumn("position", F.col("position") - origin)
+        .withColumn("evidence", F.struct(digest(0).alias("high"), digest(1).alias("low")))
+    )
 
 
 def _union(arrays: Column) -> Column:
@@ -140,17 +183,20 @@ def _is_one_to_one(slots: Column) -> Column:
     return (n_old == n_pairs) & (n_new == n_pairs)
 
 
-def _bloom_filter(windows: DataFrame) -> np.ndarray:
+def _bloom_filter(windows: Staged) -> np.ndarray:
+    enough_words = _FILTER_WORDS_PER_WINDOW * (windows.n_rows + 1)
+    address_bits = min(enough_words.bit_length(), _MAX_FILTER_ADDRESS_BITS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {s}) & 63))" for s in _FILTER_BIT_SHIFTS)
-    address = F.shiftrightunsigned("hash", 64 - _FILTER_ADDRESS_BITS).alias("address")
-    filled = windows.groupBy(address).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
-    words = np.zeros(1 << _FILTER_ADDRESS_BITS, np.int64)
+    address = F.shiftrightunsigned("hash", 64 - address_bits).alias("address")
+    filled = windows.frame.groupBy(address).agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+    words = np.zeros(1 << address_bits, np.int64)
     words[filled["address"].to_numpy()] = filled["bits"].to_numpy()
     return words.view(np.uint64)
 
 
 def _may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    words = bloom[(hashes >> (64 - _FILTER_ADDRESS_BITS)).view(np.int64)]
+    address_bits = (len(bloom) - 1).bit_length()
+    words = bloom[(hashes >> (64 - address_bits)).view(np.int64)]
     one, other = (words >> ((hashes >> shift) & 63) for shift in _FILTER_BIT_SHIFTS)
     return (one & other & 1).astype(bool)
 

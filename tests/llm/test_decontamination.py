@@ -2,7 +2,8 @@
 
 import re
 
-from namesake.llm.decontamination import drop_contaminated, flag_contaminated
+from namesake.llm import decontamination
+from namesake.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from namesake.llm.queries import benchmark_contamination
 from tests.llm.corpora import AWKWARD_ROWS, LONG_TEXT, documents, prose
 from tests.support.compare import assert_same_rows, frame, table_rows
@@ -57,6 +58,25 @@ def test_copies_and_consistent_rewordings_are_caught(spark, either_method):
     assert found == LEAKS
 
 
+def test_an_instruction_that_all_share_is_aligned_once_per_item(spark):
+    instruction, n_items, n_docs = prose(1, 20), 40, 300
+    items = [(n, f"{instruction} {prose(n, 30, 'br')}") for n in range(n_items)]
+    # The instruction stands at a different place in each, after names that fill one slot.
+    texts = (f"{'Ann ' * (n % 3)}{prose(n, n + 1, 'ру')} {instruction}" for n in range(n_docs))
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, items, ITEMS))
+    assert leaks.items.count() == n_items
+    pairs = leaks.documents.join(leaks.items, "evidence")
+    expected = [(doc, item, 20) for doc in range(n_docs) for item in range(n_items)]
+    assert_same_rows(pairs.select("doc_key.doc_id", "item_id", "matched_tokens"), expected)
+
+
+def test_a_filter_that_is_full_changes_no_verdict(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_MAX_FILTER_ADDRESS_BITS", 1)
+    docs = documents(spark, enumerate([*LEAKS, *CLEAN]))
+    kept = drop_contaminated(docs, frame(spark, BENCHMARK, ITEMS))
+    assert_same_rows(kept.select("text"), [(text,) for text in CLEAN])
+
+
 def test_the_given_documents_agree_with_a_search_for_runs_of_words(spark, medium_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
