@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.bounds import letter_bits, missing_letters, missing_words, word_bits
 from namesake.functions.names import token_set
 from namesake.functions.scores import (
     DEFAULT_SCORING,
     TOLERANCE,
     Scoring,
+    blend_score,
     comparable,
     edit_likeness,
     overlap_ratio,
 )
-from namesake.plans.joins import balanced_join
+from namesake.plans.joins import balanced_join, fits_broadcast
 from namesake.plans.layout import once, spread
-from namesake.plans.ranking import top_per_key
 from namesake.plans.staging import materialize, stage
 
 # While no block lists more keys than this, scoring every pair is cheaper than pruning.
 SMALL_BLOCK = 256
-# How many promising candidates of a key are scored first, to find a score for the rest to beat.
-_SEEDS = 8
+# How many promising candidates are scored first per wanted pair, to find a score to beat.
+_SEEDS = 3
 # The floors that the search for the strongest pairs overall tries in turn.
 _FALLING_FLOORS = (0.6, 0.45, 0.35)
 _SCORE_BINS = 10_000
 
 _BLOCK = ["initial", "token"]
-_GROUP = [*_BLOCK, "registry_n_tokens", "registry_length"]
 
 
 class TokenIndex:
@@ -38,67 +36,68 @@ class TokenIndex:
 
     The searches take distinct rows with a `source_key` and return all columns of both sides. A
     pair that shares several words is formed only in the block of the first, so no search needs a
-    `distinct` over pairs. A block is divided into groups of equal word count and length. A search
-    with a floor bounds the score once per group, and forms pairs only with the groups that pass.
+    `distinct` over pairs. A search with a floor bounds each pair's score inside the join, from bits
+    that stand for its words and letters. Only keys are shuffled, once per word, and only the pairs
+    that pass are compared as texts.
     """
 
     def __init__(self, registry: DataFrame, scoring: Scoring = DEFAULT_SCORING):
         self._scoring = scoring
         self._columns = registry.columns
-        self._postings = stage(
-            _describe(registry, "registry").selectExpr(
-                "*",
-                "array_size(registry_tokens) AS registry_n_tokens",
-                "explode(registry_tokens) AS token",
-            )
+        listed = _describe(spread(registry, "registry_key"), "registry").withColumns(
+            {
+                "entry": F.monotonically_increasing_id(),
+                "registry_n_tokens": F.array_size("registry_tokens"),
+                "registry_words": word_bits("registry_tokens"),
+                "registry_letters": letter_bits("registry_key"),
+            }
         )
+        self._postings = stage(listed.withColumn("token", F.explode("registry_tokens")))
         blocks = self._postings.frame.groupBy(*_BLOCK).agg(
-            F.expr("count(*) AS count"),
-            F.expr("collect_set(struct(registry_n_tokens, registry_length)) AS groups"),
+            F.expr("count(*) AS count"), F.expr("collect_set(registry_length) AS lengths")
         )
         self._blocks = stage(blocks, largest=F.max("count"))
         self._has_large_blocks = (self._blocks.measures["largest"] or 0) > SMALL_BLOCK
 
     def candidates(self, source: DataFrame) -> DataFrame:
         """Every pair, unscored, with `source_tokens` and `registry_tokens`."""
-        pairs = self._join(_probes(_describe_source(source)), _BLOCK)
+        pairs = self._join(_probes(_describe_source(source)), F.lit(True))
         return pairs.select(*source.columns, *self._columns, "source_tokens", "registry_tokens")
 
     def scored(self, source: DataFrame) -> DataFrame:
         """Every pair with its `score`. Their number grows with the product of the two sides."""
-        pairs = self._join(_probes(_describe_source(source)), _BLOCK)
+        pairs = _with_jaccard(self._join(_probes(_describe_source(source)), F.lit(True)))
         return pairs.select(*source.columns, *self._columns, self._score().alias("score"))
 
     def scored_at_least(self, source: DataFrame, floor: float) -> DataFrame:
         """The pairs that reach `floor`. For a high floor, only a key's rarest words are probed."""
         if not self._has_large_blocks:
-            return self._at_least(_describe_source(source), floor, source.columns)
-        return self._at_least(_spread_rows(self._rarest_first(source)), floor, source.columns)
+            return self._at_least(_with_letters(_describe_source(source)), floor, source.columns)
+        return self._at_least(self._rarest_first(source), floor, source.columns)
 
     def leading(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best of every source row, and any that tie with them.
 
-        The n-th best score among a few pairs that share the row's rarest word is a floor that the
-        true n best all reach. The full search then drops only what provably stays below it.
+        The n-th best score among a few promising pairs is a floor that the true n best all reach.
+        The full search then drops only what provably stays below it.
         """
         if not self._has_large_blocks:
             return self.scored(source)
-        row = source.columns
-        keys = _spread_rows(materialize(self._rarest_first(source)))
-        promising = self._groups(
-            _probes(keys).where("rank = 0"),
-            lambda groups: F.slice(F.sort_array(groups, asc=False), 1, n + _SEEDS),
+        row, keys = source.columns, self._rarest_first(source)
+        score = blend_score("source_key", "registry_key", self._scoring)
+        scores = F.sort_array(F.collect_list("score"), asc=False)
+        floors = (
+            spread(self._seeds(keys, row, _SEEDS * n), *row)
+            .select(*row, once(score).alias("score"))
+            .groupBy(*row)
+            .agg(F.get(scores, n - 1).alias("floor"))
         )
-        promise = [F.desc("jaccard"), F.expr("abs(source_length - registry_length)")]
-        seeds = top_per_key(self._join(promising, _GROUP), row, promise, n + _SEEDS)
-        scores = F.sort_array(F.collect_list(self._score()), asc=False)
-        floors = seeds.groupBy(*row).agg(F.get(scores, n - 1).alias("floor"))
-        return self._reaching_floor(keys.join(materialize(floors), row, "left"), row)
+        return self._reaching_floor(materialize(keys.join(floors.hint("merge"), row, "left")), row)
 
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best overall, and any that tie with them."""
         if self._has_large_blocks:
-            keys = _spread_rows(materialize(self._rarest_first(source)))
+            keys = self._rarest_first(source)
             for floor in _FALLING_FLOORS:
                 found = stage(self._at_least(keys, floor, source.columns))
                 if found.n_rows >= n:
@@ -110,62 +109,52 @@ class TokenIndex:
         gap = self._scoring.max_length_gap
         return (
             balanced_join(_probes(_describe_source(source)), self._blocks, _BLOCK)
-            .where(f"exists(groups, g -> abs(g.registry_length - source_length) <= {gap})")
+            .where(f"exists(lengths, n -> abs(n - source_length) <= {gap})")
             .select("source_key")
             .distinct()
         )
 
     def _rarest_first(self, source: DataFrame) -> DataFrame:
-        """Described source rows whose `source_tokens` are those with a block, smallest first."""
-        keys = _describe_source(source)
-        words = keys.withColumn("token", F.explode("source_tokens"))
-        return (
-            balanced_join(words, self._blocks.select(*_BLOCK, "count"), _BLOCK)
-            .groupBy(*keys.drop("source_tokens").columns)
-            .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS source_tokens"))
+        """Staged source rows whose `source_tokens` are those with a block, smallest first."""
+        words = _describe(materialize(source), "source").select(
+            *source.columns, "initial", F.explode("source_tokens").alias("token")
+        )
+        ordered = (
+            _spread_rows(balanced_join(words, self._blocks.select(*_BLOCK, "count"), _BLOCK))
+            .groupBy(*source.columns)
+            .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS by_rarity"))
+        )
+        keys = _describe(ordered, "source").withColumns(
+            {"n_tokens": F.array_size("source_tokens"), "source_tokens": F.col("by_rarity")}
         )
+        return materialize(_with_letters(keys.drop("by_rarity")))
 
     def _at_least(self, keys: DataFrame, floor: float, source_columns: list[str]) -> DataFrame:
         pairs = self._reaching_floor(keys.withColumn("floor", F.lit(floor)), source_columns)
         return pairs.where(comparable("score") >= floor)
 
-    def _groups(self, probes: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        """A row per probe and chosen group of its block.
+    def _seeds(self, keys: DataFrame, row: list[str], n: int) -> DataFrame:
+        """The `registry_key` of up to `n` different candidates of each source row.
 
-        `choose` gets the groups of like length, each led by `at_most`, a bound on its scores.
+        The registry is dealt into `n` lots, and each gives its candidate with the highest bound.
+        An aggregate over numbers finds those as the pairs go by, where a ranking would sort them.
         """
-
-        def fewest_edits(group: Column) -> Column:
-            return F.abs(F.col("source_length") - group.registry_length)
-
-        def bounded(group: Column) -> Column:
-            size, length = group.registry_n_tokens, group.registry_length
-            # A pair first met at some word shares at most that word and the later ones.
-            shared = F.least(F.array_size("later_tokens") + 1, size)
-            at_most = self._scoring.blend(
-                overlap_ratio(shared, F.col("n_tokens"), size),
-                edit_likeness(fewest_edits(group), F.col("source_length"), length),
-            )
-            return F.struct(at_most.alias("at_most"), group.alias("shape"))
-
-        near = F.filter("groups", lambda group: fewest_edits(group) <= self._scoring.max_length_gap)
-        return (
-            balanced_join(probes, self._blocks.select(*_BLOCK, "groups"), _BLOCK)
-            .select(*probes.columns, F.explode(choose(F.transform(near, bounded))).alias("group"))
-            .select(*probes.columns, "group.shape.*")
+        pairs = _with_jaccard(self._join(self._dealt_probes(keys), F.lit(True)))
+        chosen = pairs.groupBy(*row, F.pmod(F.hash("entry"), F.lit(n)).alias("lot")).agg(
+            F.max_by("entry", self._score(_fewest_edits())).alias("entry")
         )
+        entries = self._postings.frame.where("token = registry_tokens[0]")
+        return balanced_join(materialize(chosen), entries.select("entry", "registry_key"), "entry")
 
-    def _join(self, probes: DataFrame, on: list[str]) -> DataFrame:
-        shared = F.expr("1 + array_size(array_intersect(registry_tokens, later_tokens))")
-        jaccard = overlap_ratio(shared, F.col("n_tokens"), F.col("registry_n_tokens"))
-        return (
-            balanced_join(probes, self._postings, on)
-            .where(
-                f"abs(source_length - registry_length) <= {self._scoring.max_length_gap}"
-                " AND NOT arrays_overlap(earlier_tokens, registry_tokens)"
-            )
-            .withColumn("jaccard", once(jaccard))
-        )
+    def _dealt_probes(self, keys: DataFrame) -> DataFrame:
+        """Probes on all cores. A join that shuffles sees to that by itself."""
+        return _probes(_spread_rows(keys) if fits_broadcast(self._postings) else keys)
+
+    def _join(self, probes: DataFrame, hopeful: Column) -> DataFrame:
+        """The pairs that pass `hopeful`, a cheap test that comes before any words are compared."""
+        near = F.abs(_surplus()) <= self._scoring.max_length_gap
+        first_met = ~F.arrays_overlap("earlier_tokens", "registry_tokens")
+        return balanced_join(probes, self._postings, _BLOCK).where(near & hopeful & first_met)
 
     def _reaching_floor(self, keys: DataFrame, source_columns: list[str]) -> DataFrame:
         """Score the pairs that reach their key's `floor`; a null floor lets all pairs through."""
@@ -173,20 +162,16 @@ class TokenIndex:
         def reaches(score: Column) -> Column:
             return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
 
-        def hopeful(groups: Column) -> Column:
-            return F.filter(groups, lambda group: reaches(group.at_most))
-
         blend = self._scoring.blend
-        best_overlap = F.expr("(array_size(later_tokens) + 1) / n_tokens")
-        probes, on = _probes(keys).where(reaches(blend(best_overlap, F.lit(1.0)))), _BLOCK
-        if self._has_large_blocks:
-            probes, on = self._groups(probes, hopeful), _GROUP
+        best_overlap = F.expr("(n_later + 1) / n_tokens")
+        probes = self._dealt_probes(keys).where(reaches(blend(best_overlap, F.lit(1.0))))
+        at_most = blend(_overlap(_most_shared()), _likeness(_fewest_edits()))
         edits = self._scoring.edits_within_reach(
             "source_key", "registry_key", F.col("jaccard"), F.col("floor")
         )
         return (
-            self._join(probes, on)
-            .where(reaches(self._score(F.expr("abs(source_length - registry_length)"))))
+            _with_jaccard(self._join(probes, reaches(at_most)))
+            .where(reaches(self._score(_fewest_edits())))
             .withColumn("edits", once(edits))
             .withColumn("score", self._score(F.col("edits")))
             .where((F.col("edits") >= 0) & reaches(F.col("score")))
@@ -196,8 +181,37 @@ class TokenIndex:
     def _score(self, distance: Column | None = None) -> Column:
         if distance is None:
             distance = F.levenshtein("source_key", "registry_key")
-        likeness = edit_likeness(distance, F.col("source_length"), F.col("registry_length"))
-        return self._scoring.blend(F.col("jaccard"), likeness)
+        return self._scoring.blend(F.col("jaccard"), _likeness(distance))
+
+
+def _surplus() -> Column:
+    return F.expr("source_length - registry_length")
+
+
+def _fewest_edits() -> Column:
+    """Each character that only the longer key has takes an edit."""
+    missing = missing_letters("source_letters", "registry_letters", _surplus())
+    return missing - F.least(_surplus(), F.lit(0))
+
+
+def _most_shared() -> Column:
+    """A pair first met at some word shares at most that word and the later ones."""
+    later = F.col("n_later") - missing_words("later_words", "registry_words")
+    return F.least(later + 1, "registry_n_tokens")
+
+
+def _overlap(shared: Column) -> Column:
+    return overlap_ratio(shared, F.col("n_tokens"), F.col("registry_n_tokens"))
+
+
+def _likeness(distance: Column) -> Column:
+    return edit_likeness(distance, F.col("source_length"), F.col("registry_length"))
+
+
+def _with_jaccard(pairs: DataFrame) -> DataFrame:
+    shared = F.expr("1 + array_size(array_intersect(registry_tokens, later_tokens))")
+    shared = F.when(_most_shared() > 1, shared).otherwise(1)
+    return pairs.withColumn("jaccard", once(_overlap(shared)))
 
 
 def _near_the_top(pairs: DataFrame, n: int) -> DataFrame:
@@ -231,10 +245,19 @@ def _describe_source(source: DataFrame) -> DataFrame:
     return described.withColumn("n_tokens", F.array_size("source_tokens"))
 
 
+def _with_letters(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("source_letters", letter_bits("source_key"))
+
+
 def _probes(keys: DataFrame) -> DataFrame:
     """One row per word of a described source row, with the words before and after it."""
-    return keys.selectExpr("*", "posexplode(source_tokens) AS (rank, token)").selectExpr(
-        "*",
-        "slice(source_tokens, 1, rank) AS earlier_tokens",
-        "slice(source_tokens, rank + 2, array_size(source_tokens)) AS later_tokens",
+    return (
+        keys.selectExpr("*", "posexplode(source_tokens) AS (rank, token)")
+        .selectExpr(
+            "*",
+            "slice(source_tokens, 1, rank) AS earlier_tokens",
+            "slice(source_tokens, rank + 2, array_size(source_tokens)) AS later_tokens",
+            "array_size(source_tokens) - rank - 1 AS n_later",
+        )
+        .withColumn("later_words", word_bits("later_tokens"))
     )

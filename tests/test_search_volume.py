@@ -2,16 +2,22 @@
 
 import random
 import string
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from namesake.functions.bounds import letter_bits, missing_letters
 from namesake.functions.names import token_set
 from namesake.plans import graph, joins
 from namesake.similarity.sets import SimilarityGraph
+from namesake.similarity.tokens import TokenIndex
+from tests.support import brute_force
 from tests.support.compare import frame
-from tests.support.settings import large_data_methods
+from tests.support.settings import large_data_methods, session_settings
+
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def keys(spark, values, column="key"):
@@ -66,3 +72,36 @@ def test_many_hot_keys_share_the_tiles(spark, moved):
     with large_data_methods(spark):
         assert joins.balanced_join(left, right, "key").count() == 60 * 100 * 100
     assert max(moved) <= 3 * 6_000
+
+
+def keys_of_many_shapes(n, seed, ending):
+    """Keys with one initial and one ending, in many lengths and word counts."""
+    rng = random.Random(seed)
+
+    def word():
+        return "".join(rng.choices(string.ascii_uppercase, k=rng.randrange(4, 12)))
+
+    return sorted({f"A{' '.join(word() for _ in range(1 + k % 4))} {ending}" for k in range(n)})
+
+
+def test_the_best_weak_pairs_are_found_without_a_row_per_key_and_shape(spark, moved):
+    source, registry = keys_of_many_shapes(80, 1, "BAY"), keys_of_many_shapes(300, 2, "BAY")
+    with session_settings(spark, NO_BROADCAST):
+        index = TokenIndex(keys(spark, registry, "registry_key"))
+        moved.clear()
+        found = index.leading(keys(spark, source, "source_key"), 1).collect()
+    for key in source[::8]:
+        partners = [other for other in registry if brute_force.is_fuzzy_pair(key, other)]
+        best = max(brute_force.fuzzy_score(key, other) for other in partners)
+        assert max(row.score for row in found if row.source_key == key) == pytest.approx(best)
+    assert max(moved) <= sum(len(key.split()) for key in registry)
+
+
+def test_letter_bits_never_overstate_what_a_text_lacks(spark):
+    texts = ["A", "AB", "BANANA", "A" * 9, "AB" * 6, "É🚗 1", "Q_ 🚗🚗", "ZZZZZ Y"]
+    rows = frame(spark, [(a, b) for a in texts for b in texts], "a string, b string")
+    rows = rows.withColumns({"one": letter_bits("a"), "other": letter_bits("b")})
+    missing = missing_letters("one", "other", F.length("a") - F.length("b"))
+    found = {(a, b): n for a, b, n in rows.select("a", "b", missing).collect()}
+    assert all(n <= (Counter(a) - Counter(b)).total() for (a, b), n in found.items())
+    assert (found["AB" * 6, "BANANA"], found["ZZZZZ Y", "AB" * 6]) == (8, 7)
