@@ -9,12 +9,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from namesake.functions.bounds import letter_bits, missing_letters
-from namesake.functions.names import token_set
+from namesake.functions.names import token_set, trigram_set
+from namesake.functions.scores import fingerprint, min_difference
 from namesake.plans import graph, joins
-from namesake.similarity.sets import SimilarityGraph
+from namesake.similarity.sets import SimilarityGraph, similar_sets
 from namesake.similarity.tokens import TokenIndex
 from tests.support import brute_force
-from tests.support.compare import frame
+from tests.support.compare import assert_same_rows, frame
 from tests.support.settings import large_data_methods, session_settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -105,3 +106,21 @@ def test_letter_bits_never_overstate_what_a_text_lacks(spark):
     found = {(a, b): n for a, b, n in rows.select("a", "b", missing).collect()}
     assert all(n <= (Counter(a) - Counter(b)).total() for (a, b), n in found.items())
     assert (found["AB" * 6, "BANANA"], found["ZZZZZ Y", "AB" * 6]) == (8, 7)
+
+
+def test_shared_elements_do_not_hide_differences_from_a_fingerprint(spark):
+    one, other, shared = made_up_words(12, 1), made_up_words(12, 2), made_up_words(300, 3)
+    sets = [(one, other), (one + shared, other + shared)]
+    rows = frame(spark, sets, "a array<string>, b array<string>")
+    bits = rows.withColumns({"a": fingerprint("a"), "b": fingerprint("b")})
+    alone, among_many = (row[0] for row in bits.select(min_difference("a", "b")).collect())
+    assert 12 < alone == among_many <= 24
+
+
+def test_long_keys_with_a_common_remark_are_told_apart(spark, either_method):
+    remark = " ".join(made_up_words(15, 1))
+    texts = [f"{made_up_words(1, n, length=10 + 2 * n)[0]} {remark}" for n in range(2, 32)]
+    grams = {text: brute_force.trigrams(text) for text in texts}
+    pairs = [(a, b, brute_force.jaccard(grams[a], grams[b])) for a in texts for b in texts]
+    found = similar_sets(keys(spark, texts), keys(spark, texts), trigram_set, 0.7, n_classes=4)
+    assert_same_rows(found, [pair for pair in pairs if round(pair[2], 9) >= 0.7])
