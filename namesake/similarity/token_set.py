@@ -6,19 +6,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.bit_vectors import common_subsequence_length
+from namesake.functions.bounds import letter_bits, missing_letters, missing_words, word_bits
 from namesake.functions.names import token_set
-from namesake.functions.scores import TOLERANCE, comparable, fingerprint, min_difference
+from namesake.functions.scores import TOLERANCE, comparable
 from namesake.plans.layout import once, spread
 
 
-def with_letters(keys: DataFrame, side: str) -> DataFrame:
-    """Add what `token_set_matches` needs of one side: its words' length and their letters."""
-    text = F.array_join(token_set(f"{side}_key"), " ")
-    in_order = F.array_join(F.sort_array(F.split(text, "")), "")
-    # Repeated letters become distinct elements: AAB gives AA, A and B.
-    letters = F.regexp_extract_all(in_order, F.lit(r"(?s)(?=((.)\2{0,7}))."), 1)
-    return spread(keys, f"{side}_key").withColumns(
-        {f"{side}_size": F.length(text), f"{side}_bits": fingerprint(letters)}
+def with_letters(keys: DataFrame, side: str, threshold: float) -> DataFrame:
+    """Add what `may_match` and `token_set_matches` need of one side.
+
+    That is its words' length, and bits for its letters, its words and its vital words: those so
+    long that the remaining ones are not `threshold` alike to all of them.
+    """
+    text = "array_join(words, ' ')"
+    spare = f"length({text}) * {_spare_share(threshold)}D"
+    described = {
+        f"{side}_size": F.expr(f"length({text})"),
+        f"{side}_bits": letter_bits(text),
+        f"{side}_held": word_bits("words"),
+        f"{side}_vital": word_bits(f"filter(words, word -> length(word) > {spare})"),
+    }
+    words = spread(keys, f"{side}_key").withColumn("words", once(token_set(f"{side}_key")))
+    return words.withColumns(described).drop("words")
+
+
+def may_match(threshold: float) -> Column:
+    """False only for pairs whose ratio is sure to stay under `threshold`. It reads no text."""
+
+    def may_lie_within(side: str, other: str) -> Column:
+        has_vital_words = missing_words(f"{side}_vital", f"{other}_held") == 0
+        spare = F.col(f"{side}_size") * _spare_share(threshold)
+        return has_vital_words & (_letters_only_in(side, other) <= spare)
+
+    return (
+        may_lie_within("source", "registry")
+        | may_lie_within("registry", "source")
+        | (_likeness_by_letters() >= threshold - TOLERANCE)
     )
 
 
@@ -34,7 +57,7 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
     shared_size = F.col("shared_size")
     both_sizes = F.col("source_size") + F.col("registry_size")
     with_shared = 2 * shared_size / (shared_size + F.least("source_size", "registry_size"))
-    at_most = 1 - min_difference("source_bits", "registry_bits") / both_sizes
+    at_most = _likeness_by_letters()
 
     def other_words(side: str, other_side: str) -> Column:
         words = F.sort_array(F.array_except(f"{side}_tokens", f"{other_side}_tokens"))
@@ -49,3 +72,18 @@ def token_set_matches(pairs: DataFrame, threshold: float) -> DataFrame:
         .withColumn("ratio", once(F.greatest(with_shared, 2 * (shared_size + common) / both_sizes)))
         .where(comparable("ratio") >= threshold)
     )
+
+
+def _spare_share(threshold: float) -> float:
+    """The part of a text that can go while the remainder stays `threshold` alike to the whole."""
+    return 1 - threshold / (2 - min(threshold, 1)) + TOLERANCE
+
+
+def _letters_only_in(side: str, other: str) -> Column:
+    return missing_letters(f"{side}_bits", f"{other}_bits", F.expr(f"{side}_size - {other}_size"))
+
+
+def _likeness_by_letters() -> Column:
+    """The likeness of both sides' words, were all the letters that they share in the same order."""
+    common = F.col("source_size") - _letters_only_in("source", "registry")
+    return 2 * common / F.expr("source_size + registry_size")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from namesake.functions.bounds import letter_bits, missing_letters
 from namesake.functions.names import token_set, trigram_set
 from namesake.functions.scores import fingerprint, min_difference
+from namesake.operators import extra_passes
 from namesake.plans import graph, joins
 from namesake.similarity.sets import SimilarityGraph, similar_sets
 from namesake.similarity.tokens import TokenIndex
@@ -124,3 +125,24 @@ def test_long_keys_with_a_common_remark_are_told_apart(spark, either_method):
     pairs = [(a, b, brute_force.jaccard(grams[a], grams[b])) for a in texts for b in texts]
     found = similar_sets(keys(spark, texts), keys(spark, texts), trigram_set, 0.7, n_classes=4)
     assert_same_rows(found, [pair for pair in pairs if round(pair[2], 9) >= 0.7])
+
+
+def named(spark, values, side):
+    return frame(spark, zip(values, values), f"{side}_name string, {side}_key string")
+
+
+def test_the_token_set_ratio_is_not_taken_of_every_pair_with_a_common_word(spark, monkeypatch):
+    rated, rate = [], extra_passes.token_set_matches
+
+    def count_and_rate(pairs, threshold):
+        rated.append(pairs.count())
+        return rate(pairs, threshold)
+
+    monkeypatch.setattr(extra_passes, "token_set_matches", count_and_rate)
+    words = made_up_words(200, 1)
+    source, registry = [f"A{w} RE BAY" for w in words], [f"A{w} BAY RE" for w in words]
+    found = extra_passes.match_by_token_set(
+        named(spark, source, "source"), named(spark, registry, "registry")
+    )
+    assert_same_rows(found, [(a, b, 1.0) for a, b in zip(source, registry)])
+    assert sum(rated) < 5 * 200
