@@ -13,6 +13,7 @@ from namesake.functions.names import token_set, trigram_set
 from namesake.functions.scores import fingerprint, min_difference
 from namesake.operators import extra_passes
 from namesake.plans import graph, joins
+from namesake.similarity.edits import near_keys
 from namesake.similarity.sets import SimilarityGraph, similar_sets
 from namesake.similarity.tokens import TokenIndex
 from tests.support import brute_force
@@ -146,3 +147,12 @@ def test_the_token_set_ratio_is_not_taken_of_every_pair_with_a_common_word(spark
     )
     assert_same_rows(found, [(a, b, 1.0) for a, b in zip(source, registry)])
     assert sum(rated) < 5 * 200
+
+
+def test_the_edit_search_moves_the_larger_side_only_once_per_segment(spark, moved):
+    many = [f"{word} MUTUAL INSURANCE" for word in made_up_words(1_500, 1)]
+    few = [f"É{key[1:]}" for key in many[::10]]
+    with session_settings(spark, NO_BROADCAST):
+        found = near_keys(keys(spark, many), keys(spark, few), 2)
+        assert_same_rows(found, [(a, b, 1) for a, b in zip(many[::10], few)])
+    assert max(moved) <= 3 * len(many)
