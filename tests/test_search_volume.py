@@ -1,5 +1,6 @@
 """What the searches shuffle, write and compare. All keys are made up for the tests."""
 
+import math
 import random
 import string
 from collections import Counter
@@ -14,7 +15,7 @@ from namesake.functions.scores import fingerprint, min_difference
 from namesake.operators import extra_passes
 from namesake.plans import graph, joins
 from namesake.similarity.edits import near_keys
-from namesake.similarity.sets import SimilarityGraph, similar_sets
+from namesake.similarity.sets import SimilarityGraph, similar_by_rare_words, similar_sets
 from namesake.similarity.tokens import TokenIndex
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, frame
@@ -156,3 +157,19 @@ def test_the_edit_search_moves_the_larger_side_only_once_per_segment(spark, move
         found = near_keys(keys(spark, many), keys(spark, few), 2)
         assert_same_rows(found, [(a, b, 1) for a, b in zip(many[::10], few)])
     assert max(moved) <= 3 * len(many)
+
+
+def test_the_weighted_search_does_not_move_its_candidates(spark, moved):
+    words = made_up_words(20, 1)
+    texts = [f"{a} {b} BAY" for a in words for b in words if a < b]
+    with session_settings(spark, NO_BROADCAST):
+        found = similar_by_rare_words(keys(spark, texts), keys(spark, texts), 0.6)
+        assert_same_rows(found, [(text, text, 1.0) for text in texts])
+    assert max(moved) <= 3 * len(texts)
+
+
+def test_a_word_that_no_right_key_holds_counts_once_against_a_pair(spark):
+    right = ["ALDER BIRCH CEDAR", "X", "Y"]
+    found = similar_by_rare_words(keys(spark, ["ALDER BIRCH CEDAR NEW"]), keys(spark, right), 0.65)
+    shared, unknown = 3 * (1 + math.log(4 / 2)), 1 + math.log(4)
+    assert_same_rows(found, [("ALDER BIRCH CEDAR NEW", right[0], shared / (shared + unknown))])
