@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesake.functions.names import trigram_set
+from namesake.functions.scores import min_wide_difference
 from namesake.plans.joins import balanced_join, staged_for_join
-from namesake.plans.layout import ship_with_tasks
-from namesake.plans.staging import stage
-from namesake.similarity.sets import as_side, describe_sets, verify_candidates
+from namesake.plans.layout import ship_with_tasks, spread
+from namesake.plans.staging import Staged, stage
+from namesake.similarity.sets import as_side, describe_sets, may_be_similar, verify_candidates
 
 ship_with_tasks(__name__)
 
@@ -45,12 +46,27 @@ def probably_similar_keys(
         return (
             describe_sets(keys, trigram_set)
             .withColumn("size", F.array_size("elements"))
-            .select(*as_side(side, "key", "bits", "size"), F.explode(bands(hashed)).alias("bucket"))
+            .select(*as_side(side, "id", "bits", "size"), F.explode(bands(hashed)).alias("bucket"))
         )
 
-    index = stage(buckets(right, "right"))
-    candidates = balanced_join(buckets(staged_for_join(left, index), "left"), index, "bucket")
-    return verify_candidates(candidates, trigram_set, threshold)
+    # Every key has a row per band, and a close pair meets in most bands. So numbers stand in for
+    # the texts until each pair is left only once.
+    sides = {"left": _numbered(left), "right": _numbered(right)}
+    index = stage(buckets(sides["right"].frame, "right"))
+    pairs = (
+        balanced_join(buckets(sides["left"].frame, "left"), index, "bucket")
+        .where(may_be_similar(threshold) & may_be_similar(threshold, min_wide_difference))
+        .select("left_id", "right_id", "left_size", "right_size")
+        .distinct()
+    )
+    for side, keys in sides.items():
+        texts = keys.select(*as_side(side, "id", "key"))
+        pairs = balanced_join(staged_for_join(pairs, texts), texts, f"{side}_id")
+    return verify_candidates(spread(pairs, "left_id", "right_id"), trigram_set, threshold)
+
+
+def _numbered(keys: DataFrame) -> Staged:
+    return stage(keys.select("key", F.monotonically_increasing_id().alias("id")))
 
 
 def _band_hashes(hashed_sets: pa.ListArray, n_bands: int, hashes_per_band: int) -> pa.ListArray:

@@ -14,6 +14,8 @@ from namesake.functions.names import token_set, trigram_set
 from namesake.functions.scores import fingerprint, min_difference
 from namesake.operators import extra_passes
 from namesake.plans import graph, joins
+from namesake.plans.staging import stage
+from namesake.similarity import minhash
 from namesake.similarity.edits import near_keys
 from namesake.similarity.sets import SimilarityGraph, similar_by_rare_words, similar_sets
 from namesake.similarity.tokens import TokenIndex
@@ -173,3 +175,17 @@ def test_a_word_that_no_right_key_holds_counts_once_against_a_pair(spark):
     found = similar_by_rare_words(keys(spark, ["ALDER BIRCH CEDAR NEW"]), keys(spark, right), 0.65)
     shared, unknown = 3 * (1 + math.log(4 / 2)), 1 + math.log(4)
     assert_same_rows(found, [("ALDER BIRCH CEDAR NEW", right[0], shared / (shared + unknown))])
+
+
+def test_minhash_does_not_copy_a_key_into_each_of_its_bands(spark, monkeypatch):
+    joined_bytes = []
+
+    def measure_and_join(left, right, on):
+        joined_bytes.extend([stage(left).n_bytes, right.n_bytes])
+        return joins.balanced_join(left, right, on)
+
+    monkeypatch.setattr(minhash, "balanced_join", measure_and_join)
+    texts = made_up_words(10, 1, length=5_000)
+    found = minhash.probably_similar_keys(keys(spark, texts), keys(spark, texts), 0.6)
+    assert_same_rows(found, [(text, text, 1.0) for text in texts])
+    assert max(joined_bytes) < 5 * sum(map(len, texts))
