@@ -13,9 +13,10 @@ from namesake.functions.bounds import letter_bits, missing_letters
 from namesake.functions.names import token_set, trigram_set
 from namesake.functions.scores import fingerprint, min_difference
 from namesake.operators import extra_passes
+from namesake.operators.clusters import spelling_links
 from namesake.plans import graph, joins
 from namesake.plans.staging import stage
-from namesake.similarity import minhash
+from namesake.similarity import minhash, sets
 from namesake.similarity.edits import near_keys
 from namesake.similarity.sets import SimilarityGraph, similar_by_rare_words, similar_sets
 from namesake.similarity.tokens import TokenIndex
@@ -189,3 +190,17 @@ def test_minhash_does_not_copy_a_key_into_each_of_its_bands(spark, monkeypatch):
     found = minhash.probably_similar_keys(keys(spark, texts), keys(spark, texts), 0.6)
     assert_same_rows(found, [(text, text, 1.0) for text in texts])
     assert max(joined_bytes) < 5 * sum(map(len, texts))
+
+
+def test_keys_too_unlike_in_length_to_be_linked_are_not_split_into_words(spark, monkeypatch):
+    verified, verify = [], sets.verify_candidates
+
+    def count_and_verify(pairs, *settings):
+        verified.append(pairs.count())
+        return verify(pairs, *settings)
+
+    monkeypatch.setattr(sets, "verify_candidates", count_and_verify)
+    texts = [f"NOTE{n}{' SEE THE FILE ON CALL' * 2**n}" for n in range(6)]
+    confusable, _ = spelling_links(keys(spark, [*texts, f"X{texts[0]}"]))
+    assert_same_rows(confusable.sparse_links(), [(texts[0], f"X{texts[0]}")])
+    assert verified == [1]
