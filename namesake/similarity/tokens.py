@@ -24,8 +24,9 @@ from namesake.plans.staging import materialize, stage
 SMALL_BLOCK = 256
 # How many promising candidates are scored first per wanted pair, to find a score to beat.
 _SEEDS = 3
-# The floors that the search for the strongest pairs overall tries in turn.
-_FALLING_FLOORS = (0.6, 0.45, 0.35)
+# The floors that the search for the strongest pairs overall tries in turn. The larger the input,
+# the sooner one of them gives enough pairs.
+_FALLING_FLOORS = (0.85, 0.78, 0.7, 0.6, 0.45, 0.35)
 _SCORE_BINS = 10_000
 
 _BLOCK = ["initial", "token"]

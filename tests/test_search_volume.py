@@ -204,3 +204,11 @@ def test_keys_too_unlike_in_length_to_be_linked_are_not_split_into_words(spark,
     confusable, _ = spelling_links(keys(spark, [*texts, f"X{texts[0]}"]))
     assert_same_rows(confusable.sparse_links(), [(texts[0], f"X{texts[0]}")])
     assert verified == [1]
+
+
+def test_middling_pairs_are_not_written_while_there_are_enough_strong_ones(spark, moved):
+    texts = [f"A{word} TITLE AND ESCROW" for word in made_up_words(300, 1, length=6)]
+    index = TokenIndex(keys(spark, texts, "registry_key"))
+    found = index.strongest(keys(spark, texts, "source_key"), 300)
+    assert_same_rows(found, [(text, text, 1.0) for text in texts])
+    assert max(moved) <= 4 * 300
