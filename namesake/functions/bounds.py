@@ -5,9 +5,18 @@ Collisions only weaken these bounds, so no pair is ever dismissed wrongly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesake.plans.layout import once
+
+_MARKS = ("first", "second", "third", "fourth")
+# The leading characters that are aligned: one per bit of a long, with room left for a sum.
+_WINDOW = 62
+_WINDOW_BITS = f"{2**_WINDOW - 1}L"
+# After this many characters, pairs that already need too many edits are dropped.
+_STOPS = (12, 18, 24, 32, 44, _WINDOW)
+
 
 def word_bits(words: str) -> Column:
     """An array of words, given as SQL, in a struct of two longs: each switches on one bit."""
@@ -26,6 +35,22 @@ def missing_words(one: str, other: str) -> Column:
     return _missing(one, other, "low", "high")
 
 
+def word_marks(words: str) -> Column:
+    """Like `word_bits`, but a word marks each of four longs, so hardly any passes for another."""
+    none = ", ".join(f"0L AS {part}" for part in _MARKS)
+    more = ", ".join(
+        f"seen.{part} | shiftleft(1L, shiftright(n, {8 * byte})) AS {part}"
+        for byte, part in enumerate(_MARKS)
+    )
+    hashes = f"transform({words}, word -> hash(word))"
+    return F.expr(f"aggregate({hashes}, struct({none}), (seen, n) -> struct({more}))")
+
+
+def unmarked_words(one: str, other: str) -> Column:
+    """A lower bound on the words of one key that the other lacks, from their `word_marks`."""
+    return F.greatest(*(_missing(one, other, part) for part in _MARKS))
+
+
 def letter_bits(text: str) -> Column:
     """How often a text, given as SQL, holds each of 32 kinds of characters, counted up to six.
 
@@ -54,5 +79,74 @@ def missing_letters(one: str, other: str, surplus: Column) -> Column:
     return F.greatest(_missing(one, other, *parts), _missing(other, one, *parts) + surplus)
 
 
+def letter_kinds(text: str) -> Column:
+    """The leading characters of a text, given as SQL, each as one of 32 kinds."""
+    return F.expr(_kinds(text))
+
+
+def letter_places(text: str) -> Column:
+    """For each of the 32 `letter_kinds`, a long whose bits tell where a text holds it."""
+    digits = f"""transform(array(reverse({_kinds(text)})), kinds -> transform(sequence(0, 4),
+        n -> aggregate(kinds, 0L, (bits, kind) -> shiftleft(bits, 1) | getbit(kind, n))))[0]"""
+    # Each binary digit of the kinds splits every set of places in two.
+    return F.expr(
+        f"""aggregate({digits}, array({_WINDOW_BITS}), (sets, digit) -> concat(
+            transform(sets, bits -> bits & ~digit), transform(sets, bits -> bits & digit)))"""
+    )
+
+
+def within_edits(
+    pairs: DataFrame, places: str, kinds: str, surplus: Column, most: Column
+) -> DataFrame:
+    """The pairs that may be at most `most` edits apart, with the lower bound `fewest_edits`.
+
+    Takes the `letter_places` of one text, the `letter_kinds` of the other, and by how much the
+    first is longer. If each text `aligns_exactly`, the bound is the distance itself. Two longs
+    hold where a column of the alignment table rises and where it falls (Myers, 1999).
+    """
+    free = "((((equal & rising) + rising) ^ rising) | equal)"
+    gained = f"(shiftleft(falling | ~({free} | rising), 1) | 1L)"
+    lost = f"shiftleft(rising & {free}, 1)"
+    # Past the end of the text `equal` is null, and the column stays as it is.
+    next_column = (
+        f"coalesce(({lost} | ~(equal | falling | {gained})) & {_WINDOW_BITS}, rising) AS rising",
+        f"coalesce({gained} & (equal | falling), falling) AS falling",
+    )
+
+    def fewest_after(n: int) -> Column:
+        # Distances never fall along the diagonal to the last cell, nor by more than 1 per row.
+        read = f"least(array_size(pair.kinds), {n})"
+        row = f"greatest({read} + pair.surplus, 0)"
+        above = f"(shiftleft(1L, least({row}, {_WINDOW})) - 1)"
+        in_window = f"{read} + bit_count(rising & {above}) - bit_count(falling & {above})"
+        return F.expr(f"{in_window} - greatest({row} - {_WINDOW}, 0)")
+
+    # `aggregate` would be interpreted. Selects are compiled, and each on its own if it works on
+    # all its input columns, which is why the pair travels as one.
+    given = {"places": F.col(places), "kinds": F.col(kinds), "surplus": surplus, "most": most}
+    pair = F.struct("whole", *(value.alias(name) for name, value in given.items()))
+    table = pairs.selectExpr("struct(*) AS whole").select("whole", "whole.*")
+    table = table.select(pair.alias("pair"))
+    column = (f"{_WINDOW_BITS} AS rising", "0L AS falling")
+    for n in range(_WINDOW + 1):
+        equal = f"get(pair.places, get(pair.kinds, {n})) AS equal"
+        table, column = table.selectExpr("pair", equal, *column), next_column
+        if n in _STOPS:
+            table = table.withColumn("fewest_edits", once(fewest_after(n)))
+            # From a plain comparison Spark infers a null test, which copies `most` into the join.
+            table = table.where("(fewest_edits > pair.most) IS NOT TRUE")
+    return table.select("pair.whole.*", "fewest_edits")
+
+
+def aligns_exactly(text: str) -> Column:
+    """Whether the `letter_kinds` of a text column are all of it, and tell its characters apart."""
+    return F.col(text).rlike(rf"\A[A-Z ]{{0,{_WINDOW}}}+\z")
+
+
+def _kinds(text: str) -> str:
+    letters = f"array_remove(split(left({text}, {_WINDOW}), ''), '')"
+    return f"transform({letters}, letter -> tinyint(ascii(letter) & 31))"
+
+
 def _missing(one: str, other: str, *parts: str) -> Column:
     return F.expr(" + ".join(f"bit_count({one}.{part} & ~{other}.{part})" for part in parts))

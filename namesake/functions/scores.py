@@ -52,12 +52,18 @@ class Scoring:
 
         Spark then fills only a band of the alignment table. A null floor allows any distance.
         """
-        lengths = F.length(one), F.length(other)
+        bound = self.most_edits(F.length(one), F.length(other), by_tokens, floor)
+        return F.call_function("levenshtein", F.col(one), F.col(other), bound)
+
+    def most_edits(
+        self, one_length: Column, other_length: Column, by_tokens: Column, floor: Column
+    ) -> Column:
+        """The edit distance beyond which two keys of these lengths score under `floor`."""
+        lengths = one_length, other_length
         missing = floor - TOLERANCE - self.token_weight * by_tokens
         needed = F.try_divide(missing, F.lit(self.edit_weight))
         most = F.least((1 - needed) * (lengths[0] + lengths[1]) / 2, F.greatest(*lengths))
-        bound = F.greatest(most, F.lit(0)).cast("int")
-        return F.call_function("levenshtein", F.col(one), F.col(other), bound)
+        return F.greatest(most, F.lit(0)).cast("int")
 
 
 DEFAULT_SCORING = Scoring()

@@ -5,20 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.functions.bounds import letter_bits, missing_letters, missing_words, word_bits
-from namesake.functions.names import token_set
+from namesake.functions.bounds import (
+    aligns_exactly,
+    letter_bits,
+    letter_kinds,
+    letter_places,
+    missing_letters,
+    unmarked_words,
+    within_edits,
+    word_marks,
+)
+from namesake.functions.names import token_set, tokens
 from namesake.functions.scores import (
     DEFAULT_SCORING,
     TOLERANCE,
     Scoring,
-    blend_score,
     comparable,
     edit_likeness,
+    edit_similarity,
     overlap_ratio,
 )
-from namesake.plans.joins import balanced_join, fits_broadcast
+from namesake.plans.joins import balanced_join, fits_broadcast, shuffle_join, staged_for_join
 from namesake.plans.layout import once, spread
-from namesake.plans.staging import materialize, stage
+from namesake.plans.staging import Staged, materialize, stage
 
 # While no block lists more keys than this, scoring every pair is cheaper than pruning.
 SMALL_BLOCK = 256
@@ -30,13 +39,22 @@ _FALLING_FLOORS = (0.85, 0.78, 0.7, 0.6, 0.45, 0.35)
 _SCORE_BINS = 10_000
 
 _BLOCK = ["initial", "token"]
+# All that a join needs of either side to bound a pair's score.
+_PROBE_BITS = [*_BLOCK, "source_length", "n_tokens", "n_later", "later_words", "source_letters"]
+_ENTRY_BITS = [
+    *_BLOCK,
+    "registry_length",
+    "registry_n_tokens",
+    "registry_words",
+    "registry_letters",
+]
 
 
 class TokenIndex:
     """Rows with a `registry_key`, listed in one block per first character and word.
 
     The searches take distinct rows with a `source_key` and return all columns of both sides. A
-    pair that shares several words is formed only in the block of the first, so no search needs a
+    pair that shares several words is kept only in the block of the first, so no search needs a
     `distinct` over pairs. A search with a floor bounds each pair's score inside the join, from bits
     that stand for its words and letters. Only keys are shuffled, once per word, and only the pairs
     that pass are compared as texts.
@@ -49,7 +67,7 @@ class TokenIndex:
             {
                 "entry": F.monotonically_increasing_id(),
                 "registry_n_tokens": F.array_size("registry_tokens"),
-                "registry_words": word_bits("registry_tokens"),
+                "registry_words": word_marks("registry_tokens"),
                 "registry_letters": letter_bits("registry_key"),
             }
         )
@@ -65,13 +83,12 @@ class TokenIndex:
 
         `hopeful` is a cheap test on the columns of both sides that drops pairs inside the join.
         """
-        probes = _probes(_describe_source(source))
-        pairs = self._join(probes, F.lit(True) if hopeful is None else hopeful)
+        pairs = self._pairs(source, F.lit(True) if hopeful is None else hopeful)
         return pairs.select(*source.columns, *self._columns, "source_tokens", "registry_tokens")
 
     def scored(self, source: DataFrame) -> DataFrame:
         """Every pair with its `score`. Their number grows with the product of the two sides."""
-        pairs = _with_jaccard(self._join(_probes(_describe_source(source)), F.lit(True)))
+        pairs = _with_jaccard(self._pairs(source, F.lit(True)))
         return pairs.select(*source.columns, *self._columns, self._score().alias("score"))
 
     def scored_at_least(self, source: DataFrame, floor: float) -> DataFrame:
@@ -84,20 +101,25 @@ class TokenIndex:
         """Scored pairs that include the `n` best of every source row, and any that tie with them.
 
         The n-th best score among a few promising pairs is a floor that the true n best all reach.
-        The full search then drops only what provably stays below it.
+        The full search then drops only what provably stays below it. A weak key's floor is so low
+        that counting letters proves little, so the pairs that remain are aligned in bits.
         """
         if not self._has_large_blocks:
             return self.scored(source)
-        row, keys = source.columns, self._rarest_first(source)
-        score = blend_score("source_key", "registry_key", self._scoring)
-        scores = F.sort_array(F.collect_list("score"), asc=False)
-        floors = (
-            spread(self._seeds(keys, row, _SEEDS * n), *row)
-            .select(*row, once(score).alias("score"))
-            .groupBy(*row)
-            .agg(F.get(scores, n - 1).alias("floor"))
+        keys = self._rarest_first(source)
+        seeded = shuffle_join(keys, self._seeds(keys, _SEEDS * n), ["source_id"], "left")
+        scores = F.sort_array(F.transform("seeds", self._seed_score), asc=False)
+        keys = materialize(seeded.withColumn("floor", F.get(scores, n - 1)).drop("seeds"))
+        pairs = self._hopeful(
+            keys.withColumn("places", letter_places("source_key")),
+            [*source.columns, "places"],
+            letter_kinds("registry_key").alias("kinds"),
         )
-        return self._reaching_floor(materialize(keys.join(floors.hint("merge"), row, "left")), row)
+        lengths = F.col("source_length"), F.col("registry_length")
+        most = self._scoring.most_edits(*lengths, _most_overlap(), F.col("floor"))
+        close = within_edits(pairs, "places", "kinds", _surplus(), most)
+        is_exact = aligns_exactly("source_key") & aligns_exactly("registry_key")
+        return self._reaching_floor(close, source.columns, F.col("fewest_edits"), is_exact)
 
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best overall, and any that tie with them."""
@@ -121,74 +143,121 @@ class TokenIndex:
 
     def _rarest_first(self, source: DataFrame) -> DataFrame:
         """Staged source rows whose `source_tokens` are those with a block, smallest first."""
-        words = _describe(materialize(source), "source").select(
-            *source.columns, "initial", F.explode("source_tokens").alias("token")
+        numbered = materialize(source.withColumn("source_id", F.monotonically_increasing_id()))
+        # Any order of the words gives the same pairs, so two blocks with one hash do no harm.
+        block = F.hash(*_BLOCK).alias("block")
+        words = (
+            _describe(numbered, "source")
+            .selectExpr("source_id", "initial", "posexplode(source_tokens) AS (position, token)")
+            .select("source_id", "position", block)
         )
         ordered = (
-            _spread_rows(balanced_join(words, self._blocks.select(*_BLOCK, "count"), _BLOCK))
-            .groupBy(*source.columns)
-            .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS by_rarity"))
+            spread(balanced_join(words, self._blocks.select(block, "count"), "block"), "source_id")
+            .groupBy("source_id")
+            .agg(F.expr("sort_array(collect_list(struct(count, position))).position AS positions"))
         )
-        keys = _describe(ordered, "source").withColumns(
-            {"n_tokens": F.array_size("source_tokens"), "source_tokens": F.col("by_rarity")}
+        by_rarity = F.expr("transform(array_distinct(positions), n -> source_tokens[n])")
+        keys = _describe(shuffle_join(numbered, ordered, ["source_id"]), "source").withColumns(
+            {"n_tokens": F.array_size("source_tokens"), "source_tokens": by_rarity}
         )
-        return materialize(_with_letters(keys.drop("by_rarity")))
+        return materialize(_with_letters(keys.drop("positions")))
 
     def _at_least(self, keys: DataFrame, floor: float, source_columns: list[str]) -> DataFrame:
-        pairs = self._reaching_floor(keys.withColumn("floor", F.lit(floor)), source_columns)
-        return pairs.where(comparable("score") >= floor)
+        pairs = self._hopeful(keys.withColumn("floor", F.lit(floor)), source_columns)
+        scored = self._reaching_floor(pairs, source_columns, _fewest_edits(), F.lit(False))
+        return scored.where(comparable("score") >= floor)
 
-    def _seeds(self, keys: DataFrame, row: list[str], n: int) -> DataFrame:
-        """The `registry_key` of up to `n` different candidates of each source row.
+    def _seeds(self, keys: DataFrame, n: int) -> DataFrame:
+        """As `seeds`, up to `n` different candidates of each `source_id`.
 
-        The registry is dealt into `n` lots, and each gives its candidate with the highest bound.
-        An aggregate over numbers finds those as the pairs go by, where a ranking would sort them.
+        The registry is dealt into `n` lots, and each gives its most promising candidate. An
+        aggregate over numbers finds those as the pairs go by, where a ranking would sort them.
         """
-        pairs = _with_jaccard(self._join(self._dealt_probes(keys), F.lit(True)))
-        chosen = pairs.groupBy(*row, F.pmod(F.hash("entry"), F.lit(n)).alias("lot")).agg(
-            F.max_by("entry", self._score(_fewest_edits())).alias("entry")
+        probes = self._dealt_probes(keys).select("source_id", *_PROBE_BITS, *_around("source"))
+        chosen = (
+            self._join(probes, self._postings.select("entry", *_ENTRY_BITS, *_around("registry")))
+            .withColumn("promise", self._at_most(_likely_edits()))
+            .groupBy("source_id", F.pmod(F.hash("entry"), F.lit(n)))
+            .agg(F.max_by("entry", "promise").alias("entry"))
+            .select("source_id", "entry")
+        )
+        once_each = self._postings.frame.where("token = registry_tokens[0]")
+        entries = stage(once_each.select("entry", "registry_key", "registry_n_tokens"))
+        return (
+            spread(balanced_join(staged_for_join(chosen, entries), entries, "entry"), "source_id")
+            .groupBy("source_id")
+            .agg(F.expr("collect_list(struct(registry_key, registry_n_tokens)) AS seeds"))
         )
-        entries = self._postings.frame.where("token = registry_tokens[0]")
-        return balanced_join(materialize(chosen), entries.select("entry", "registry_key"), "entry")
+
+    def _seed_score(self, seed: Column) -> Column:
+        shared = F.array_size(F.array_intersect("source_tokens", tokens(seed.registry_key)))
+        overlap = overlap_ratio(shared, F.col("n_tokens"), seed.registry_n_tokens)
+        return self._scoring.blend(overlap, edit_similarity("source_key", seed.registry_key))
 
     def _dealt_probes(self, keys: DataFrame) -> DataFrame:
         """Probes on all cores. A join that shuffles sees to that by itself."""
         return _probes(_spread_rows(keys) if fits_broadcast(self._postings) else keys)
 
-    def _join(self, probes: DataFrame, hopeful: Column) -> DataFrame:
-        """The pairs that pass `hopeful`, a cheap test that comes before any words are compared."""
+    def _join(self, probes: DataFrame, postings: Staged) -> DataFrame:
+        """The pairs of like length, once for each probed word that they share."""
         near = F.abs(_surplus()) <= self._scoring.max_length_gap
-        first_met = ~F.arrays_overlap("earlier_tokens", "registry_tokens")
-        return balanced_join(probes, self._postings, _BLOCK).where(near & hopeful & first_met)
-
-    def _reaching_floor(self, keys: DataFrame, source_columns: list[str]) -> DataFrame:
-        """Score the pairs that reach their key's `floor`; a null floor lets all pairs through."""
+        return balanced_join(probes, postings, _BLOCK).where(near)
 
-        def reaches(score: Column) -> Column:
-            return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
+    def _pairs(self, source: DataFrame, hopeful: Column) -> DataFrame:
+        """The pairs that pass `hopeful`, a cheap test that comes before any words are compared."""
+        pairs = self._join(_probes(_describe_source(source)), self._postings)
+        return pairs.where(hopeful & _first_met())
 
-        blend = self._scoring.blend
+    def _hopeful(self, keys: DataFrame, carried: list[str], *of_registry: Column) -> DataFrame:
+        """The meetings of pairs whose bits allow their key's `floor`; a null floor allows all."""
         best_overlap = F.expr("(n_later + 1) / n_tokens")
-        probes = self._dealt_probes(keys).where(reaches(blend(best_overlap, F.lit(1.0))))
-        at_most = blend(_overlap(_most_shared()), _likeness(_fewest_edits()))
+        probes = (
+            self._dealt_probes(keys)
+            .where(_reaches(self._scoring.blend(best_overlap, F.lit(1.0))))
+            .select(*carried, *_PROBE_BITS, "earlier_tokens", "floor")
+        )
+        postings = self._postings.select(*self._columns, *_ENTRY_BITS, *of_registry)
+        return self._join(probes, postings).where(_reaches(self._at_most(_fewest_edits())))
+
+    def _reaching_floor(
+        self, hopeful: DataFrame, source_columns: list[str], fewest_edits: Column, is_exact: Column
+    ) -> DataFrame:
+        """Score, once each, the `hopeful` pairs that do reach their key's `floor`.
+
+        `is_exact` tells for which of them `fewest_edits` is the edit distance itself.
+        """
+        shared = F.array_size(F.array_intersect("registry_tokens", tokens("source_key")))
         edits = self._scoring.edits_within_reach(
             "source_key", "registry_key", F.col("jaccard"), F.col("floor")
         )
         return (
-            _with_jaccard(self._join(probes, reaches(at_most)))
-            .where(reaches(self._score(_fewest_edits())))
-            .withColumn("edits", once(edits))
+            hopeful.withColumn("registry_tokens", once(tokens("registry_key")))
+            .where(_first_met())
+            .withColumn("jaccard", once(_overlap(shared)))
+            .where(_reaches(self._score(fewest_edits)))
+            .withColumn("edits", once(F.when(is_exact, fewest_edits).otherwise(edits)))
             .withColumn("score", self._score(F.col("edits")))
-            .where((F.col("edits") >= 0) & reaches(F.col("score")))
+            .where((F.col("edits") >= 0) & _reaches(F.col("score")))
             .select(*source_columns, *self._columns, "score")
         )
 
+    def _at_most(self, fewest_edits: Column) -> Column:
+        return self._scoring.blend(_most_overlap(), _likeness(fewest_edits))
+
     def _score(self, distance: Column | None = None) -> Column:
         if distance is None:
             distance = F.levenshtein("source_key", "registry_key")
         return self._scoring.blend(F.col("jaccard"), _likeness(distance))
 
 
+def _reaches(score: Column) -> Column:
+    return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
+
+
+def _first_met() -> Column:
+    return ~F.arrays_overlap("earlier_tokens", "registry_tokens")
+
+
 def _surplus() -> Column:
     return F.expr("source_length - registry_length")
 
@@ -199,12 +268,31 @@ def _fewest_edits() -> Column:
     return missing - F.least(_surplus(), F.lit(0))
 
 
+def _around(side: str) -> list[Column]:
+    """How many characters of a key stand before and after its `token`."""
+    before = f"(instr(concat(' ', {side}_key, ' '), concat(' ', token, ' ')) - 1)"
+    after = f"{side}_length - {before} - length(token)"
+    return [F.expr(f"{before} AS {side}_before"), F.expr(f"{after} AS {side}_after")]
+
+
+def _likely_edits() -> Column:
+    """A guess from the fewest edits and from those that rewrite all around the shared word."""
+    rewriting = "greatest(source_before, registry_before) + greatest(source_after, registry_after)"
+    return 0.25 * _fewest_edits() + 0.5 * F.expr(rewriting)
+
+
 def _most_shared() -> Column:
     """A pair first met at some word shares at most that word and the later ones."""
-    later = F.col("n_later") - missing_words("later_words", "registry_words")
+    later = F.col("n_later") - unmarked_words("later_words", "registry_words")
     return F.least(later + 1, "registry_n_tokens")
 
 
+def _most_overlap() -> Column:
+    """The `_overlap` of `_most_shared`, in a form that counts those words only once."""
+    both = F.expr("n_tokens + registry_n_tokens")
+    return F.try_divide(both, both - _most_shared()) - 1
+
+
 def _overlap(shared: Column) -> Column:
     return overlap_ratio(shared, F.col("n_tokens"), F.col("registry_n_tokens"))
 
@@ -264,5 +352,5 @@ def _probes(keys: DataFrame) -> DataFrame:
             "slice(source_tokens, rank + 2, array_size(source_tokens)) AS later_tokens",
             "array_size(source_tokens) - rank - 1 AS n_later",
         )
-        .withColumn("later_words", word_bits("later_tokens"))
+        .withColumn("later_words", word_marks("later_tokens"))
     )
