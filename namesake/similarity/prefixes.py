@@ -5,66 +5,113 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from namesake.functions.scores import either_is_prefix
 from namesake.plans.joins import balanced_join, fits_broadcast
 from namesake.plans.layout import spread
 from namesake.plans.staging import Staged, stage
 
-# The exponent of the largest power of two that does not exceed the key's length.
-_LEVEL = "length(bin(length(key))) - 1"
 # Making every prefix of a key takes time in the square of its length.
 _MAX_PLAIN_CUTS = 2_000
+# A prefix is crowded if about this many keys begin with it. It is found from a sample that draws
+# `_CROWD_SAMPLES` of them, among the first `_MAX_CROWDED_LENGTH` characters.
+CROWDED_PREFIX = 1_000
+_CROWD_SAMPLES = 4
+_MAX_CROWDED_LENGTH = 256
+# Bounds the broadcast list of them. Keys in a crowd that it lacks are compared with each other.
+_MAX_CROWDS = 200_000
+
+_LONGEST = "coalesce(max(length(key)), 0)"
 
 
 def prefix_pairs(source: DataFrame, registry: DataFrame) -> DataFrame:
     """Join rows whose `source_key` and `registry_key` are equal, or one a prefix of the other.
 
-    Written as a join condition this is a nested loop. Instead, the prefixes of each key are joined
-    to the other side's whole keys, so no pair is formed that is not a result.
+    Written as a join condition this is a nested loop. Instead, the prefixes of each key are looked
+    up among the other side's whole keys. Where those are too many to broadcast, that is done only
+    for the few that a crowd of keys begins with, and each other key is shuffled once, to its stem.
     """
-    sides = source.selectExpr("true AS is_source", "source_key AS key", "struct(*) AS source")
-    sides = sides.unionByName(
-        registry.selectExpr("false AS is_source", "registry_key AS key", "struct(*) AS registry"),
-        allowMissingColumns=True,
+    sides = _side(source, "source").unionByName(
+        _side(registry, "registry"), allowMissingColumns=True
     )
-    keys = stage(sides.dropna(subset="key"), longest=F.expr("coalesce(max(length(key)), 0)"))
-    prefixes = (
-        _with_cuts(keys)
-        # Equal keys are found from the source's side only.
-        .selectExpr("*", "length(key) - int(NOT is_source) AS longest")
-        .selectExpr("*", "explode(cuts) AS cut")
-        .where("cut <= longest")
-        .selectExpr("is_source", "source", "registry", "left(key, cut) AS prefix")
+    keys = stage(sides.dropna(subset="key"), longest=F.expr(_LONGEST))
+    columns, longest = [*source.columns, *registry.columns], keys.measures["longest"]
+    if fits_broadcast(keys) and longest <= _MAX_PLAIN_CUTS:
+        prefixes = _with_prefixes(spread(keys.frame, *sides.columns), longest)
+        return _by_lookup(prefixes, keys).select(columns)
+
+    crowded = _crowded_prefixes(keys.frame)
+    crowds = F.broadcast(crowded.frame)
+    prefixes = _with_prefixes(keys.frame, crowded.measures["longest"] + 1)
+    common = stage(keys.frame.join(crowds, "key", "semi"))
+    wanted = common.frame.selectExpr("NOT is_source AS is_source", "key AS prefix").distinct()
+    looked_up = _by_lookup(prefixes.join(F.broadcast(wanted), wanted.columns, "semi"), common)
+    stemmed = _by_stem(prefixes, crowds, source.columns, registry.columns)
+    return looked_up.select(columns).union(stemmed.select(columns))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    keys = rows.withColumnRenamed(f"{side}_key", "key")
+    return keys.withColumn("is_source", F.lit(side == "source"))
+
+
+def _with_prefixes(keys: DataFrame, longest: int) -> DataFrame:
+    """One row per `prefix` of up to `longest` characters, whose length is `cut`."""
+    cuts = f"sequence(1, greatest(least(length(key), {longest}), 1))"
+    return keys.selectExpr("*", f"explode({cuts}) AS cut").selectExpr(
+        "*", "left(key, cut) AS prefix"
     )
-    shorter = keys.select(
+
+
+def _by_lookup(prefixes: DataFrame, shorter: Staged) -> DataFrame:
+    """The pairs whose shorter key is among `shorter`."""
+    others = [name for name in shorter.frame.columns if name not in ("is_source", "key")]
+    wanted = shorter.select(
         F.expr("NOT is_source AS is_source"),
         F.expr("key AS prefix"),
-        F.expr("struct(source, registry) AS shorter"),
+        *(F.col(name).alias(f"shorter_{name}") for name in others),
+    )
+    # Equal keys are found from the source's side only.
+    prefixes = prefixes.where("is_source OR prefix != key")
+    return balanced_join(prefixes, wanted, ["is_source", "prefix"]).select(
+        F.expr("IF(is_source, key, prefix) AS source_key"),
+        F.expr("IF(is_source, prefix, key) AS registry_key"),
+        *(F.coalesce(name, f"shorter_{name}").alias(name) for name in others),
     )
-    return (
-        balanced_join(prefixes, shorter, ["is_source", "prefix"])
-        .selectExpr(
-            "coalesce(source, shorter.source) AS source",
-            "coalesce(registry, shorter.registry) AS registry",
-        )
-        .select("source.*", "registry.*")
+
+
+def _crowded_prefixes(keys: DataFrame) -> Staged:
+    """As `key`, the prefixes that many keys begin with. Their own prefixes are among them."""
+    sample = keys.sample(min(_CROWD_SAMPLES / CROWDED_PREFIX, 1.0), seed=0)
+    crowded = (
+        _with_prefixes(sample, _MAX_CROWDED_LENGTH)
+        .groupBy("prefix")
+        .count()
+        .where(F.col("count") >= _CROWD_SAMPLES)
+        .orderBy(F.desc("count"), "prefix")
+        .limit(_MAX_CROWDS)
+        .selectExpr("prefix AS key")
     )
+    return stage(crowded, longest=F.expr(_LONGEST))
 
 
-def _with_cuts(keys: Staged) -> DataFrame:
-    """Add `cuts`, the lengths of the prefixes to look up.
+def _by_stem(
+    prefixes: DataFrame, crowds: DataFrame, source_columns: list[str], registry_columns: list[str]
+) -> DataFrame:
+    """The pairs whose shorter key is not among the `crowds`.
 
-    Against a broadcast table, that is simply all of them. Where they must be shuffled, every key
-    is first filed under its stem, its longest prefix whose length is a power of two. A key's few
-    possible stems then tell at which lengths the other side has keys that begin like it.
+    A key's stem is its shortest prefix that is not crowded. Both keys of such a pair have the same
+    stem, and few other keys do.
     """
-    if fits_broadcast(keys) and keys.measures["longest"] <= _MAX_PLAIN_CUTS:
-        return spread(keys.frame, "source", "registry").selectExpr(
-            "*", "sequence(1, length(key)) AS cuts"
-        )
-    cuts_by_stem = keys.frame.groupBy(
-        F.expr("NOT is_source AS is_source"), F.expr(f"left(key, shiftleft(1, {_LEVEL})) AS stem")
-    ).agg(F.expr("collect_set(length(key)) AS cuts"))
-    stems = keys.frame.selectExpr("*", f"explode(sequence(0, {_LEVEL})) AS level").selectExpr(
-        "*", "left(key, shiftleft(1, level)) AS stem"
+    stems = (
+        prefixes.withColumn("parent", F.expr("left(key, cut - 1)"))
+        .join(crowds.selectExpr("key AS parent", "true AS from_crowd"), "parent", "left")
+        .where("cut = 1 OR from_crowd")
+        .join(crowds.toDF("prefix"), "prefix", "anti")
     )
-    return balanced_join(stems, cuts_by_stem, ["is_source", "stem"])
+    source = stems.where("is_source").withColumnRenamed("key", "source_key")
+    registry = stems.where("NOT is_source").withColumnRenamed("key", "registry_key")
+    return balanced_join(
+        source.select("prefix", *source_columns),
+        registry.select("prefix", *registry_columns),
+        "prefix",
+    ).where(either_is_prefix("source_key", "registry_key"))

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from namesake.operators import aliases
 from namesake.plans import graph, joins
-from namesake.similarity import edits, sets, tokens
+from namesake.similarity import edits, prefixes, sets, tokens
 
 
 @contextmanager
@@ -38,6 +38,7 @@ def large_data_methods(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "TILE_PAIRS", 100)
         patch.setattr(graph, "EDGES_PER_TASK", 100)
         patch.setattr(tokens, "SMALL_BLOCK", 1)
+        patch.setattr(prefixes, "CROWDED_PREFIX", 8)
         patch.setattr(sets, "PAIR_FROM_FREQUENCY", 1)
         patch.setattr(sets, "MAX_PAIRED_SIZE", 20)
         patch.setattr(sets, "CROWDED_BLOCK", 5)
