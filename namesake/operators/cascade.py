@@ -234,7 +234,8 @@ def _keys(source: DataFrame) -> DataFrame:
 
 
 def _keys_outside(source: DataFrame, matched: Staged) -> DataFrame:
-    return balanced_join(_keys(source), matched.select("source_key"), "source_key", "anti")
+    keys = source.select("source_key").dropna()
+    return _keys(balanced_join(keys, matched.select("source_key"), "source_key", "anti"))
 
 
 def _best_fuzzy(scored: DataFrame) -> DataFrame:
