@@ -130,14 +130,12 @@ def audit_sample(matches: DataFrame, per_method: int = 50) -> DataFrame:
 
     Names are drawn by digest, so the sample does not depend on row order or on the run.
     """
-    matches = materialize(matches)
+    matches = materialize(matches.select("source_name", "method", "registry_name", "score"))
     sample = top_per_key(matches, ["method"], [F.sha2("source_name", 256)], per_method)
     weights = matches.groupBy("method").agg(
         F.expr(f"count(*) / least(count(*), {per_method}) AS weight")
     )
-    return sample.join(weights, "method").select(
-        "source_name", "method", "registry_name", "score", "weight"
-    )
+    return sample.join(weights, "method").select(*matches.columns, "weight")
 
 
 def score_quantiles(
