@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from namesake.functions.bounds import (
     aligns_exactly,
@@ -33,6 +36,8 @@ from namesake.plans.staging import Staged, materialize, stage
 SMALL_BLOCK = 256
 # How many promising candidates are scored first per wanted pair, to find a score to beat.
 _SEEDS = 3
+# They are sought among about this many keys of a block. The search proper visits all of them.
+SEED_BLOCK = 128
 # The floors that the search for the strongest pairs overall tries in turn. The larger the input,
 # the sooner one of them gives enough pairs.
 _FALLING_FLOORS = (0.85, 0.78, 0.7, 0.6, 0.45, 0.35)
@@ -48,6 +53,7 @@ _ENTRY_BITS = [
     "registry_words",
     "registry_letters",
 ]
+_NUMBERS = {*_PROBE_BITS, *_ENTRY_BITS} - {*_BLOCK}
 
 
 class TokenIndex:
@@ -110,16 +116,22 @@ class TokenIndex:
         seeded = shuffle_join(keys, self._seeds(keys, _SEEDS * n), ["source_id"], "left")
         scores = F.sort_array(F.transform("seeds", self._seed_score), asc=False)
         keys = materialize(seeded.withColumn("floor", F.get(scores, n - 1)).drop("seeds"))
+        probes = self._hopeful_probes(keys.withColumn("places", letter_places("source_key")))
+        probe = F.struct(*source.columns, "source_length", "n_tokens", "earlier_tokens", "floor")
+        listed = F.struct(*self._columns, "registry_length", "registry_n_tokens")
         pairs = self._hopeful(
-            keys.withColumn("places", letter_places("source_key")),
-            [*source.columns, "places"],
-            letter_kinds("registry_key").alias("kinds"),
+            probes.select(*_PROBE_BITS, "floor", "places", probe.alias("probe")),
+            self._with_kinds().select(*_ENTRY_BITS, "kinds", listed.alias("listed")),
         )
         lengths = F.col("source_length"), F.col("registry_length")
         most = self._scoring.most_edits(*lengths, _most_overlap(), F.col("floor"))
-        close = within_edits(pairs, "places", "kinds", _surplus(), most)
-        is_exact = aligns_exactly("source_key") & aligns_exactly("registry_key")
-        return self._reaching_floor(close, source.columns, F.col("fewest_edits"), is_exact)
+        # Few pairs outlast the alignment, so the columns of either side stay packed until then.
+        packed = pairs.select(
+            "probe", "listed", "places", "kinds", _surplus().alias("surplus"), most.alias("most")
+        )
+        close = within_edits(packed, "places", "kinds", F.col("surplus"), F.col("most"))
+        close = close.select("probe.*", "listed.*", "fewest_edits")
+        return self._reaching_floor(close, source.columns, F.col("fewest_edits"), _is_exact())
 
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
         """Scored pairs that include the `n` best overall, and any that tie with them."""
@@ -163,7 +175,11 @@ class TokenIndex:
         return materialize(_with_letters(keys.drop("positions")))
 
     def _at_least(self, keys: DataFrame, floor: float, source_columns: list[str]) -> DataFrame:
-        pairs = self._hopeful(keys.withColumn("floor", F.lit(floor)), source_columns)
+        probes = self._hopeful_probes(keys.withColumn("floor", F.lit(floor)))
+        pairs = self._hopeful(
+            probes.select(*source_columns, *_PROBE_BITS, "earlier_tokens", "floor"),
+            self._postings.select(*self._columns, *_ENTRY_BITS),
+        )
         scored = self._reaching_floor(pairs, source_columns, _fewest_edits(), F.lit(False))
         return scored.where(comparable("score") >= floor)
 
@@ -175,20 +191,36 @@ class TokenIndex:
         """
         probes = self._dealt_probes(keys).select("source_id", *_PROBE_BITS, *_around("source"))
         chosen = (
-            self._join(probes, self._postings.select("entry", *_ENTRY_BITS, *_around("registry")))
+            self._join(probes, self._thinned().select("entry", *_ENTRY_BITS, *_around("registry")))
             .withColumn("promise", self._at_most(_likely_edits()))
             .groupBy("source_id", F.pmod(F.hash("entry"), F.lit(n)))
             .agg(F.max_by("entry", "promise").alias("entry"))
             .select("source_id", "entry")
         )
-        once_each = self._postings.frame.where("token = registry_tokens[0]")
-        entries = stage(once_each.select("entry", "registry_key", "registry_n_tokens"))
+        entries = stage(self._entries().select("entry", "registry_key", "registry_n_tokens"))
         return (
             spread(balanced_join(staged_for_join(chosen, entries), entries, "entry"), "source_id")
             .groupBy("source_id")
             .agg(F.expr("collect_list(struct(registry_key, registry_n_tokens)) AS seeds"))
         )
 
+    def _thinned(self) -> Staged:
+        """The postings, with each large block thinned out to about `SEED_BLOCK` of them."""
+        large = self._blocks.frame.where(F.col("count") > SEED_BLOCK).select(*_BLOCK, "count")
+        sized = balanced_join(self._postings.frame, large, _BLOCK, "left")
+        is_drawn = f"count IS NULL OR pmod(xxhash64(entry, token), count) < {SEED_BLOCK}"
+        return replace(self._postings, frame=sized.where(is_drawn))
+
+    def _entries(self) -> DataFrame:
+        """One posting of each registry row."""
+        return self._postings.frame.where("token = registry_tokens[0]")
+
+    def _with_kinds(self) -> Staged:
+        """The postings with their key's `letter_kinds`, which are worked out once per key."""
+        entries = self._entries().withColumn("kinds", letter_kinds("registry_key"))
+        postings = entries.withColumn("token", F.explode("registry_tokens"))
+        return replace(self._postings, frame=postings)
+
     def _seed_score(self, seed: Column) -> Column:
         shared = F.array_size(F.array_intersect("source_tokens", tokens(seed.registry_key)))
         overlap = overlap_ratio(shared, F.col("n_tokens"), seed.registry_n_tokens)
@@ -201,22 +233,23 @@ class TokenIndex:
     def _join(self, probes: DataFrame, postings: Staged) -> DataFrame:
         """The pairs of like length, once for each probed word that they share."""
         near = F.abs(_surplus()) <= self._scoring.max_length_gap
-        return balanced_join(probes, postings, _BLOCK).where(near)
+        (left, of_left), (right, of_right) = _flattened(probes), _flattened(postings.frame)
+        pairs = balanced_join(left, replace(postings, frame=right), _BLOCK)
+        return pairs.selectExpr(*(of_left | of_right).values()).where(near)
 
     def _pairs(self, source: DataFrame, hopeful: Column) -> DataFrame:
         """The pairs that pass `hopeful`, a cheap test that comes before any words are compared."""
         pairs = self._join(_probes(_describe_source(source)), self._postings)
         return pairs.where(hopeful & _first_met())
 
-    def _hopeful(self, keys: DataFrame, carried: list[str], *of_registry: Column) -> DataFrame:
-        """The meetings of pairs whose bits allow their key's `floor`; a null floor allows all."""
+    def _hopeful_probes(self, keys: DataFrame) -> DataFrame:
+        """The probes with enough words left to reach their key's `floor`."""
         best_overlap = F.expr("(n_later + 1) / n_tokens")
-        probes = (
-            self._dealt_probes(keys)
-            .where(_reaches(self._scoring.blend(best_overlap, F.lit(1.0))))
-            .select(*carried, *_PROBE_BITS, "earlier_tokens", "floor")
-        )
-        postings = self._postings.select(*self._columns, *_ENTRY_BITS, *of_registry)
+        best_score = self._scoring.blend(best_overlap, F.lit(1.0))
+        return self._dealt_probes(keys).where(_reaches(best_score))
+
+    def _hopeful(self, probes: DataFrame, postings: Staged) -> DataFrame:
+        """The meetings of pairs whose bits allow their key's `floor`; a null floor allows all."""
         return self._join(probes, postings).where(_reaches(self._at_most(_fewest_edits())))
 
     def _reaching_floor(
@@ -250,6 +283,27 @@ class TokenIndex:
         return self._scoring.blend(F.col("jaccard"), _likeness(distance))
 
 
+def _flattened(side: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """`side` with its bits as plain non-null columns, and the SQL that restores each column.
+
+    A join would otherwise unwrap every struct and test it for nulls at every meeting.
+    """
+    flat, restored = [], {}
+    for field in side.schema:
+        name = field.name
+        restored[name] = f"`{name}`"
+        if name not in _NUMBERS:
+            flat.append(f"`{name}`")
+        elif isinstance(field.dataType, StructType):
+            parts = field.dataType.names
+            flat += [f"coalesce({name}.{part}, 0) AS {name}_{part}" for part in parts]
+            fields = ", ".join(f"{name}_{part} AS {part}" for part in parts)
+            restored[name] = f"struct({fields}) AS {name}"
+        else:
+            flat.append(f"coalesce({name}, 0) AS {name}")
+    return side.selectExpr(*flat), restored
+
+
 def _reaches(score: Column) -> Column:
     return F.isnull("floor") | (score >= F.col("floor") - TOLERANCE)
 
@@ -258,6 +312,10 @@ def _first_met() -> Column:
     return ~F.arrays_overlap("earlier_tokens", "registry_tokens")
 
 
+def _is_exact() -> Column:
+    return aligns_exactly("source_key") & aligns_exactly("registry_key")
+
+
 def _surplus() -> Column:
     return F.expr("source_length - registry_length")
 

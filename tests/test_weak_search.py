@@ -4,10 +4,12 @@ import random
 import re
 import string
 
+import pytest
 from pyspark.sql import functions as F
 
 from namesake.functions import bounds
 from namesake.functions.scores import Scoring
+from namesake.similarity import tokens
 from namesake.similarity.tokens import TokenIndex
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, frame
@@ -60,3 +62,20 @@ def test_the_search_stays_small_enough_for_the_jvm_to_compile(spark, capsys):
         TokenIndex(keys.toDF("registry_key")).leading(keys, 1).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
     assert sizes and all(0 < int(size) < 8_000 for size in sizes)
+
+
+def test_the_best_of_a_crowd_are_found_without_rating_all_of_it_as_seeds(spark, monkeypatch):
+    rated, guess = spark.sparkContext.accumulator(0), tokens._likely_edits
+    count = F.udf(lambda edits: rated.add(1) or edits, "double")
+    monkeypatch.setattr(tokens, "_likely_edits", lambda: count(guess()))
+    rng = random.Random(3)
+    texts = [f"A{''.join(rng.sample(string.ascii_uppercase, 12))} BAY" for _ in range(1_505)]
+    source, crowd = texts[:5], texts[5:]
+
+    index = TokenIndex(frame(spark, zip(crowd), "registry_key string"))
+    found = index.leading(frame(spark, zip(source), "source_key string"), 3).collect()
+    for key in source:
+        best = sorted(brute_force.fuzzy_score(key, other) for other in crowd)[-3:]
+        scores = sorted(row.score for row in found if row.source_key == key)
+        assert scores[-3:] == pytest.approx(best)
+    assert rated.value < len(source) * len(crowd) / 5
