@@ -13,6 +13,7 @@ from namesake.functions.bounds import letter_bits, missing_letters
 from namesake.functions.names import token_set, trigram_set
 from namesake.functions.scores import fingerprint, min_difference
 from namesake.operators import extra_passes
+from namesake.operators.cascade import Cascade
 from namesake.operators.clusters import spelling_links
 from namesake.plans import graph, joins
 from namesake.plans.staging import stage
@@ -212,3 +213,23 @@ def test_middling_pairs_are_not_written_while_there_are_enough_strong_ones(spark
     found = index.strongest(keys(spark, texts, "source_key"), 300)
     assert_same_rows(found, [(text, text, 1.0) for text in texts])
     assert max(moved) <= 4 * 300
+
+
+def test_all_fuzzy_pairs_are_named_without_being_moved(spark, moved):
+    source = [(key.lower(), key) for key in keys_of_many_shapes(30, 1, "BAY")]
+    source += [(f"spelling {n}", "AÉ1 BAY") for n in range(100)]
+    registry = [(key.lower(), key) for key in keys_of_many_shapes(300, 2, "BAY")]
+    registry += [(f"{name} co", key) for name, key in registry[::10]]
+    with session_settings(spark, NO_BROADCAST):
+        cascade = Cascade(frame(spark, registry, "registry_name string, registry_key string"))
+        found = cascade.fuzzy_pairs(frame(spark, source, "source_name string, source_key string"))
+        assert_same_rows(
+            found,
+            [
+                (name, company, brute_force.fuzzy_score(key, other), "FUZZY")
+                for name, key in source
+                for company, other in registry
+                if brute_force.is_fuzzy_pair(key, other)
+            ],
+        )
+    assert max(moved) <= sum(len(key.split()) for _, key in source + registry)
