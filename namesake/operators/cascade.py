@@ -127,11 +127,17 @@ class Cascade:
         ranked = pairs.withColumn("standing", comparable("score"))
         return top_rows(ranked, [F.desc("standing"), *names], n).drop("standing")
 
-    def leading_fuzzy_pairs(self, source: DataFrame, n: int) -> DataFrame:
-        """The `n` best registry names of each open `source_key`, numbered in `place`."""
+    def leading_fuzzy_pairs(
+        self, source: DataFrame, n: int, settled_from: float | None = None
+    ) -> DataFrame:
+        """The `n` best registry names of each open `source_key`, numbered in `place`.
+
+        A key whose best score reaches `settled_from` may be left out, which saves its search.
+        """
         contenders = top_per_key(self.registry, ["registry_key"], _alphabetical(), n).drop("place")
         open_names, index = self._open_names_and_index(source, contenders)
-        return top_per_key(index.leading(_keys(open_names), n), ["source_key"], _best_first(), n)
+        pairs = index.leading(_keys(open_names), n, settled_from)
+        return top_per_key(pairs, ["source_key"], _best_first(), n)
 
     def best(
         self, source: DataFrame, overrides: DataFrame | None = None, keep_weak: bool = True

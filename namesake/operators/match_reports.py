@@ -55,7 +55,7 @@ def review_suggestions(
     """For each name whose best match is weak, its `n` best candidates with their addresses."""
     best_score = F.max(comparable("score")).over(Window.partitionBy("source_key"))
     weak = (
-        cascade.leading_fuzzy_pairs(source, n)
+        cascade.leading_fuzzy_pairs(source, n, settled_from=cascade.scoring.threshold)
         .withColumn("best_score", best_score)
         .where(F.col("best_score") < cascade.scoring.threshold)
         .select("source_key", "place", "registry_name", "score")

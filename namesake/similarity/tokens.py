@@ -108,19 +108,24 @@ class TokenIndex:
             return self._at_least(_with_letters(_describe_source(source)), floor, source.columns)
         return self._at_least(self._rarest_first(source), floor, source.columns)
 
-    def leading(self, source: DataFrame, n: int) -> DataFrame:
+    def leading(self, source: DataFrame, n: int, settled_from: float | None = None) -> DataFrame:
         """Scored pairs that include the `n` best of every source row, and any that tie with them.
 
         The n-th best score among a few promising pairs is a floor that the true n best all reach.
         The full search then drops only what provably stays below it. A weak key's floor is so low
         that counting letters proves little, so the pairs that remain are aligned in bits.
+
+        A source row whose best score reaches `settled_from` may be left out altogether.
         """
         if not self._has_large_blocks:
             return self.scored(source)
         keys = self._rarest_first(source)
         seeded = shuffle_join(keys, self._seeds(keys, _SEEDS * n), ["source_id"], "left")
         scores = F.sort_array(F.transform("seeds", self._seed_score), asc=False)
-        keys = materialize(seeded.withColumn("floor", F.get(scores, n - 1)).drop("seeds"))
+        keys = materialize(seeded.withColumn("scores", F.slice(scores, 1, n)).drop("seeds"))
+        if settled_from is not None:
+            keys = keys.where(F.isnull("scores") | (comparable(F.get("scores", 0)) < settled_from))
+        keys = keys.withColumn("floor", F.get("scores", n - 1)).drop("scores")
         probes = self._hopeful_probes(keys.withColumn("places", letter_places("source_key")))
         probe = F.struct(*source.columns, "source_length", "n_tokens", "earlier_tokens", "floor")
         listed = F.struct(*self._columns, "registry_length", "registry_n_tokens")

@@ -79,3 +79,14 @@ def test_the_best_of_a_crowd_are_found_without_rating_all_of_it_as_seeds(spark,
         scores = sorted(row.score for row in found if row.source_key == key)
         assert scores[-3:] == pytest.approx(best)
     assert rated.value < len(source) * len(crowd) / 5
+
+
+def test_no_runners_up_are_sought_for_a_key_with_a_strong_match(spark):
+    crowd = [f"A{n} BAY" for n in range(300)] + ["ALDER OAK ELM BAY"]
+    strong, weak = "ALDER ELM OAK BAY", "ASH FIR BAY"
+    index = TokenIndex(frame(spark, zip(crowd), "registry_key string"))
+    source = frame(spark, zip([strong, weak]), "source_key string")
+    found = index.leading(source, 3, settled_from=0.78).collect()
+    assert {row.source_key for row in found} == {weak}
+    best = sorted(brute_force.fuzzy_score(weak, other) for other in crowd)[-3:]
+    assert sorted(row.score for row in found)[-3:] == pytest.approx(best)
