@@ -8,14 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesake.plans.layout import once
+from namesake.plans.layout import bind
 
 _MARKS = ("first", "second", "third", "fourth")
+_COUNTS = ("low", "middle", "high")
+# The binary digits of the 32 kinds of characters.
+_DIGITS = range(5)
 # The leading characters that are aligned: one per bit of a long, with room left for a sum.
 _WINDOW = 62
 _WINDOW_BITS = f"{2**_WINDOW - 1}L"
-# After this many characters, pairs that already need too many edits are dropped.
-_STOPS = (12, 18, 24, 32, 44, _WINDOW)
+# After this many characters, pairs that already need too many edits are dropped. The steps from
+# one stop to the next become one method, which must stay small enough for the JVM to compile.
+_STOPS = (*range(0, _WINDOW, 8), _WINDOW)
 
 
 def word_bits(words: str) -> Column:
@@ -75,26 +79,46 @@ def missing_letters(one: str, other: str, surplus: Column) -> Column:
 
     Takes their `letter_bits`, and by how much the first is longer, which may be negative.
     """
-    parts = ("low", "middle", "high")
-    return F.greatest(_missing(one, other, *parts), _missing(other, one, *parts) + surplus)
+    return F.greatest(_missing(one, other, *_COUNTS), _missing(other, one, *_COUNTS) + surplus)
 
 
-def letter_kinds(text: str) -> Column:
-    """The leading characters of a text, given as SQL, each as one of 32 kinds."""
-    return F.expr(_kinds(text))
+def letter_counts(text: str) -> Column:
+    """The `letter_bits` of a text column, and how many characters they leave `uncounted`."""
 
+    def with_uncounted(bits: Column) -> Column:
+        counted = sum(F.bit_count(bits[part]) for part in _COUNTS)
+        parts = (bits[part].alias(part) for part in _COUNTS)
+        return F.struct(*parts, (F.length(text) - counted).alias("uncounted"))
 
-def letter_places(text: str) -> Column:
-    """For each of the 32 `letter_kinds`, a long whose bits tell where a text holds it."""
-    digits = f"""transform(array(reverse({_kinds(text)})), kinds -> transform(sequence(0, 4),
-        n -> aggregate(kinds, 0L, (bits, kind) -> shiftleft(bits, 1) | getbit(kind, n))))[0]"""
-    # Each binary digit of the kinds splits every set of places in two.
+    return bind(letter_bits(text), with_uncounted)
+
+
+def letter_edits(one: str, other: str, surplus: Column) -> Column:
+    """A lower bound on the edit distance, from two texts' `letter_counts`.
+
+    An edit evens out either two counts of letters, or one count and the `surplus` in length.
+    """
+    unequal = " + ".join(f"double(bit_count({one}.{part} ^ {other}.{part}))" for part in _COUNTS)
+    uncounted = f"abs(double({one}.uncounted) - {other}.uncounted)"
+    return 0.5 * (F.expr(f"{unequal} + {uncounted}") + F.abs(surplus))
+
+
+def letter_kinds(text: str) -> Column:
+    """The leading characters of a text, given as SQL, each as one of 32 kinds.
+
+    Each of five longs holds one binary digit of them all. Spaces fill up a short text.
+    """
     return F.expr(
-        f"""aggregate({digits}, array({_WINDOW_BITS}), (sets, digit) -> concat(
-            transform(sets, bits -> bits & ~digit), transform(sets, bits -> bits & digit)))"""
+        f"""transform(array(reverse({_kinds(text)})), kinds -> transform(sequence(0, 4),
+            n -> aggregate(kinds, 0L, (bits, kind) -> shiftleft(bits, 1) | getbit(kind, n))))[0]"""
     )
 
 
+def letter_places(text: str) -> Column:
+    """For each binary digit of the `letter_kinds`, a long whose bits tell where it is zero."""
+    return F.transform(letter_kinds(text), lambda digits: F.bitwise_not(digits))
+
+
 def within_edits(
     pairs: DataFrame, places: str, kinds: str, surplus: Column, most: Column
 ) -> DataFrame:
@@ -102,40 +126,52 @@ def within_edits(
 
     Takes the `letter_places` of one text, the `letter_kinds` of the other, and by how much the
     first is longer. If each text `aligns_exactly`, the bound is the distance itself. Two longs
-    hold where a column of the alignment table rises and where it falls (Myers, 1999).
+    hold where a column of the alignment table rises and where it falls (Myers, 1999), and a third
+    the rows in which the diagonal to the last cell has risen. That diagonal never falls, and stays
+    level over the spaces that fill up both texts.
     """
-    free = "((((equal & rising) + rising) ^ rising) | equal)"
-    gained = f"(shiftleft(falling | ~({free} | rising), 1) | 1L)"
-    lost = f"shiftleft(rising & {free}, 1)"
-    # Past the end of the text `equal` is null, and the column stays as it is.
-    next_column = (
-        f"coalesce(({lost} | ~(equal | falling | {gained})) & {_WINDOW_BITS}, rising) AS rising",
-        f"coalesce({gained} & (equal | falling), falling) AS falling",
-    )
-
-    def fewest_after(n: int) -> Column:
-        # Distances never fall along the diagonal to the last cell, nor by more than 1 per row.
-        read = f"least(array_size(pair.kinds), {n})"
-        row = f"greatest({read} + pair.surplus, 0)"
-        above = f"(shiftleft(1L, least({row}, {_WINDOW})) - 1)"
-        in_window = f"{read} + bit_count(rising & {above}) - bit_count(falling & {above})"
-        return F.expr(f"{in_window} - greatest({row} - {_WINDOW}, 0)")
-
-    # `aggregate` would be interpreted. Selects are compiled, and each on its own if it works on
-    # all its input columns, which is why the pair travels as one.
-    given = {"places": F.col(places), "kinds": F.col(kinds), "surplus": surplus, "most": most}
-    pair = F.struct("whole", *(value.alias(name) for name, value in given.items()))
-    table = pairs.selectExpr("struct(*) AS whole").select("whole", "whole.*")
-    table = table.select(pair.alias("pair"))
-    column = (f"{_WINDOW_BITS} AS rising", "0L AS falling")
+    level = "((((equal & rising) + rising) ^ rising) | equal | falling)"
+    gained = f"(shiftleft(falling | ~({level} | rising), 1) | 1L)"
+    lost = f"shiftleft(rising & {level}, 1)"
+
+    def equal_to(n: int) -> str:
+        digits = (f"(place{d} ^ shiftright(shiftleft(kind{d}, {63 - n}), 63))" for d in _DIGITS)
+        return f"{' & '.join(digits)} AS equal"
+
+    def column_after(n: int) -> tuple[str, ...]:
+        diagonal = f"shiftrightunsigned(shiftleft({2**n}L, longer_by), shorter_by)"
+        return (
+            f"({lost} | ~({level} | {gained})) & {_WINDOW_BITS} AS rising",
+            f"{gained} & {level} AS falling",
+            f"risen | (~{level} & {diagonal}) AS risen",
+        )
+
+    def shift(rows: Column) -> Column:
+        return F.least(F.greatest(rows.cast("int"), F.lit(0)), F.lit(_WINDOW))
+
+    # The steps read only plain numbers that cannot be null, so they compile to code without tests.
+    numbers = {
+        **{f"place{d}": F.expr(f"coalesce(get({places}, {d}), 0)") for d in _DIGITS},
+        **{f"kind{d}": F.expr(f"coalesce(get({kinds}, {d}), 0)") for d in _DIGITS},
+        "longer_by": shift(surplus),
+        "shorter_by": shift(-surplus),
+        "gap": F.abs(surplus.cast("double")),
+        "most": most,
+    }
+    carried = {f"carried{n}": F.col(name) for n, name in enumerate(pairs.columns)}
+    table = pairs.select(*(value.alias(name) for name, value in (carried | numbers).items()))
+    column = (f"{_WINDOW_BITS} AS rising", "0L AS falling", "0L AS risen")
+    fewest = "gap + bit_count(risen & all_rows)"
+    # `aggregate` would be interpreted, while selects are compiled.
     for n in range(_WINDOW + 1):
-        equal = f"get(pair.places, get(pair.kinds, {n})) AS equal"
-        table, column = table.selectExpr("pair", equal, *column), next_column
+        table = table.selectExpr(*carried, *numbers, equal_to(n), *column)
+        column = column_after(n)
         if n in _STOPS:
-            table = table.withColumn("fewest_edits", once(fewest_after(n)))
+            # A generator begins a new method, and a filter that reads it cannot be pushed down.
+            table = table.selectExpr("*", f"explode(array({_WINDOW_BITS})) AS all_rows")
             # From a plain comparison Spark infers a null test, which copies `most` into the join.
-            table = table.where("(fewest_edits > pair.most) IS NOT TRUE")
-    return table.select("pair.whole.*", "fewest_edits")
+            table = table.where(f"({fewest} > most) IS NOT TRUE")
+    return table.selectExpr(*carried, f"int({fewest})").toDF(*pairs.columns, "fewest_edits")
 
 
 def aligns_exactly(text: str) -> Column:

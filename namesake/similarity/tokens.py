@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from namesake.functions.bounds import (
     aligns_exactly,
-    letter_bits,
+    letter_counts,
+    letter_edits,
     letter_kinds,
     letter_places,
-    missing_letters,
     unmarked_words,
     within_edits,
     word_marks,
@@ -36,8 +36,9 @@ from namesake.plans.staging import Staged, materialize, stage
 SMALL_BLOCK = 256
 # How many promising candidates are scored first per wanted pair, to find a score to beat.
 _SEEDS = 3
-# They are sought among about this many keys of a block. The search proper visits all of them.
-SEED_BLOCK = 128
+# They are sought among about this many keys of a block per band of so many lengths. The search
+# proper visits all keys.
+_SEED_BAND, _BAND_LENGTHS = 32, 8
 # The floors that the search for the strongest pairs overall tries in turn. The larger the input,
 # the sooner one of them gives enough pairs.
 _FALLING_FLOORS = (0.85, 0.78, 0.7, 0.6, 0.45, 0.35)
@@ -74,7 +75,7 @@ class TokenIndex:
                 "entry": F.monotonically_increasing_id(),
                 "registry_n_tokens": F.array_size("registry_tokens"),
                 "registry_words": word_marks("registry_tokens"),
-                "registry_letters": letter_bits("registry_key"),
+                "registry_letters": letter_counts("registry_key"),
             }
         )
         self._postings = stage(listed.withColumn("token", F.explode("registry_tokens")))
@@ -133,8 +134,7 @@ class TokenIndex:
             probes.select(*_PROBE_BITS, "floor", "places", probe.alias("probe")),
             self._with_kinds().select(*_ENTRY_BITS, "kinds", listed.alias("listed")),
         )
-        lengths = F.col("source_length"), F.col("registry_length")
-        most = self._scoring.most_edits(*lengths, _most_overlap(), F.col("floor"))
+        most = self._scoring.most_edits(*_lengths(), _most_overlap(), F.col("floor"))
         # Few pairs outlast the alignment, so the columns of either side stay packed until then.
         packed = pairs.select(
             "probe", "listed", "places", "kinds", _surplus().alias("surplus"), most.alias("most")
@@ -215,10 +215,13 @@ class TokenIndex:
         )
 
     def _thinned(self) -> Staged:
-        """The postings, with each large block thinned out to about `SEED_BLOCK` of them."""
-        large = self._blocks.frame.where(F.col("count") > SEED_BLOCK).select(*_BLOCK, "count")
-        sized = balanced_join(self._postings.frame, large, _BLOCK, "left")
-        is_drawn = f"count IS NULL OR pmod(xxhash64(entry, token), count) < {SEED_BLOCK}"
+        """The postings, thinned out band by band, so that keys of a rare length get seeds too."""
+        band = [*_BLOCK, "band"]
+        by_length = F.expr(f"registry_length DIV {_BAND_LENGTHS}")
+        banded = self._postings.frame.withColumn("band", by_length)
+        large = banded.groupBy(band).count().where(F.col("count") > _SEED_BAND)
+        sized = balanced_join(banded, large, band, "left")
+        is_drawn = f"count IS NULL OR pmod(xxhash64(entry, token), count) < {_SEED_BAND}"
         return replace(self._postings, frame=sized.where(is_drawn))
 
     def _entries(self) -> DataFrame:
@@ -336,14 +339,21 @@ def _is_exact() -> Column:
     return aligns_exactly("source_key") & aligns_exactly("registry_key")
 
 
+def _real(count: str) -> Column:
+    """A count as a double. Checking integer sums for overflow would take most of a join's time."""
+    return F.col(count).cast("double")
+
+
+def _lengths() -> tuple[Column, Column]:
+    return _real("source_length"), _real("registry_length")
+
+
 def _surplus() -> Column:
-    return F.expr("source_length - registry_length")
+    return _real("source_length") - _real("registry_length")
 
 
 def _fewest_edits() -> Column:
-    """Each character that only the longer key has takes an edit."""
-    missing = missing_letters("source_letters", "registry_letters", _surplus())
-    return missing - F.least(_surplus(), F.lit(0))
+    return letter_edits("source_letters", "registry_letters", _surplus())
 
 
 def _around(side: str) -> list[Column]:
@@ -355,19 +365,20 @@ def _around(side: str) -> list[Column]:
 
 def _likely_edits() -> Column:
     """A guess from the fewest edits and from those that rewrite all around the shared word."""
-    rewriting = "greatest(source_before, registry_before) + greatest(source_after, registry_after)"
-    return 0.25 * _fewest_edits() + 0.5 * F.expr(rewriting)
+    before = F.greatest("source_before", "registry_before")
+    after = F.greatest("source_after", "registry_after")
+    return 0.25 * _fewest_edits() + 0.5 * before + 0.5 * after
 
 
 def _most_shared() -> Column:
     """A pair first met at some word shares at most that word and the later ones."""
-    later = F.col("n_later") - unmarked_words("later_words", "registry_words")
+    later = _real("n_later") - unmarked_words("later_words", "registry_words")
     return F.least(later + 1, "registry_n_tokens")
 
 
 def _most_overlap() -> Column:
     """The `_overlap` of `_most_shared`, in a form that counts those words only once."""
-    both = F.expr("n_tokens + registry_n_tokens")
+    both = _real("n_tokens") + _real("registry_n_tokens")
     return F.try_divide(both, both - _most_shared()) - 1
 
 
@@ -376,7 +387,7 @@ def _overlap(shared: Column) -> Column:
 
 
 def _likeness(distance: Column) -> Column:
-    return edit_likeness(distance, F.col("source_length"), F.col("registry_length"))
+    return edit_likeness(distance, *_lengths())
 
 
 def _with_jaccard(pairs: DataFrame) -> DataFrame:
@@ -417,7 +428,7 @@ def _describe_source(source: DataFrame) -> DataFrame:
 
 
 def _with_letters(keys: DataFrame) -> DataFrame:
-    return keys.withColumn("source_letters", letter_bits("source_key"))
+    return keys.withColumn("source_letters", letter_counts("source_key"))
 
 
 def _probes(keys: DataFrame) -> DataFrame:

@@ -90,3 +90,25 @@ def test_no_runners_up_are_sought_for_a_key_with_a_strong_match(spark):
     assert {row.source_key for row in found} == {weak}
     best = sorted(brute_force.fuzzy_score(weak, other) for other in crowd)[-3:]
     assert sorted(row.score for row in found)[-3:] == pytest.approx(best)
+
+
+def test_a_key_of_a_rare_length_gets_a_score_to_beat(spark):
+    rng = random.Random(6)
+
+    def made_up(n, length):
+        return [f"A{''.join(rng.choices(string.ascii_uppercase, k=length))} BAY" for _ in range(n)]
+
+    rare, crowd = made_up(20, 45), made_up(30_000, 8)
+    index = TokenIndex(frame(spark, zip(crowd + rare), "registry_key string"))
+    found = index.leading(frame(spark, [(f"{rare[0][:-5]}É BAY",)], "source_key string"), 1)
+    assert [row.registry_key for row in found.collect()] == [rare[0]]
+
+
+def test_a_meeting_of_two_keys_pays_for_no_overflow_checks(spark, capsys):
+    keys = spark.range(0, 60, 1, 1).selectExpr("concat('A', id, ' BAY') AS source_key")
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "true"}
+    with large_data_methods(spark), session_settings(spark, fixed_plan):
+        TokenIndex(keys.toDF("registry_key")).scored_at_least(keys, 0.3).explain("codegen")
+    code = capsys.readouterr().out
+    conditions = re.findall(r"(?s)while \(smj_iterator.*?continue;", code)
+    assert conditions and not any("Exact(" in condition for condition in conditions)
