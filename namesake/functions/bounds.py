@@ -5,6 +5,8 @@ Collisions only weaken these bounds, so no pair is ever dismissed wrongly.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ _MARKS = ("first", "second", "third", "fourth")
 _COUNTS = ("low", "middle", "high")
 # The binary digits of the 32 kinds of characters.
 _DIGITS = range(5)
-# The leading characters that are aligned: one per bit of a long, with room left for a sum.
+# The characters of a text that are aligned at once: one per bit of a long, with room for a sum.
 _WINDOW = 62
 _WINDOW_BITS = f"{2**_WINDOW - 1}L"
+# The leading characters that are aligned in all. Half-way, the window slides to the last of them.
+_REACH = 80
+_HALF_WAY, _SLIDE = _REACH // 2, _REACH - _WINDOW
 # After this many characters, pairs that already need too many edits are dropped. The steps from
 # one stop to the next become one method, which must stay small enough for the JVM to compile.
-_STOPS = (*range(0, _WINDOW, 8), _WINDOW)
+_STOPS = range(0, _REACH + 1, 8)
 
 
 def word_bits(words: str) -> Column:
@@ -106,12 +111,11 @@ def letter_edits(one: str, other: str, surplus: Column) -> Column:
 def letter_kinds(text: str) -> Column:
     """The leading characters of a text, given as SQL, each as one of 32 kinds.
 
-    Each of five longs holds one binary digit of them all. Spaces fill up a short text.
+    Each of five longs holds one binary digit of a window of them, filled up with spaces. A text
+    that is longer than that has five more, for the window after its slide.
     """
-    return F.expr(
-        f"""transform(array(reverse({_kinds(text)})), kinds -> transform(sequence(0, 4),
-            n -> aggregate(kinds, 0L, (bits, kind) -> shiftleft(bits, 1) | getbit(kind, n))))[0]"""
-    )
+    first, slid = _digits(text, 0), _digits(text, _SLIDE)
+    return F.expr(f"concat({first}, IF(length({text}) > {_WINDOW}, {slid}, array()))")
 
 
 def letter_places(text: str) -> Column:
@@ -125,63 +129,118 @@ def within_edits(
     """The pairs that may be at most `most` edits apart, with the lower bound `fewest_edits`.
 
     Takes the `letter_places` of one text, the `letter_kinds` of the other, and by how much the
-    first is longer. If each text `aligns_exactly`, the bound is the distance itself. Two longs
-    hold where a column of the alignment table rises and where it falls (Myers, 1999), and a third
-    the rows in which the diagonal to the last cell has risen. That diagonal never falls, and stays
-    level over the spaces that fill up both texts.
-    """
-    level = "((((equal & rising) + rising) ^ rising) | equal | falling)"
-    gained = f"(shiftleft(falling | ~({level} | rising), 1) | 1L)"
-    lost = f"shiftleft(rising & {level}, 1)"
-
-    def equal_to(n: int) -> str:
-        digits = (f"(place{d} ^ shiftright(shiftleft(kind{d}, {63 - n}), 63))" for d in _DIGITS)
-        return f"{' & '.join(digits)} AS equal"
-
-    def column_after(n: int) -> tuple[str, ...]:
-        diagonal = f"shiftrightunsigned(shiftleft({2**n}L, longer_by), shorter_by)"
-        return (
-            f"({lost} | ~({level} | {gained})) & {_WINDOW_BITS} AS rising",
-            f"{gained} & {level} AS falling",
-            f"risen | (~{level} & {diagonal}) AS risen",
-        )
-
-    def shift(rows: Column) -> Column:
-        return F.least(F.greatest(rows.cast("int"), F.lit(0)), F.lit(_WINDOW))
+    first is longer. Also adds `detour`, from which `is_distance` tells whether the bound is exact.
 
+    Two longs hold where a column of the alignment table rises and where it falls (Myers, 1999), and
+    a third the rows in which the diagonal to the last cell has risen. That diagonal never falls,
+    and stays level over the spaces that fill up both texts.
+    """
+    surplus = surplus.cast("double")
     # The steps read only plain numbers that cannot be null, so they compile to code without tests.
-    numbers = {
+    given = {
         **{f"place{d}": F.expr(f"coalesce(get({places}, {d}), 0)") for d in _DIGITS},
         **{f"kind{d}": F.expr(f"coalesce(get({kinds}, {d}), 0)") for d in _DIGITS},
-        "longer_by": shift(surplus),
-        "shorter_by": shift(-surplus),
-        "gap": F.abs(surplus.cast("double")),
+        **_diagonal_from(surplus),
+        "places": F.col(places),
+        "kinds": F.col(kinds),
+        "surplus": surplus,
         "most": most,
+        "spent": F.abs(surplus),
+        "detour": F.lit(math.inf),
     }
     carried = {f"carried{n}": F.col(name) for n, name in enumerate(pairs.columns)}
-    table = pairs.select(*(value.alias(name) for name, value in (carried | numbers).items()))
+    table = pairs.select(*(value.alias(name) for name, value in (carried | given).items()))
     column = (f"{_WINDOW_BITS} AS rising", "0L AS falling", "0L AS risen")
-    fewest = "gap + bit_count(risen & all_rows)"
+    fewest = "least(spent + bit_count(risen & all_rows), detour)"
     # `aggregate` would be interpreted, while selects are compiled.
-    for n in range(_WINDOW + 1):
-        table = table.selectExpr(*carried, *numbers, equal_to(n), *column)
-        column = column_after(n)
+    for n in range(_REACH + 1):
         if n in _STOPS:
             # A generator begins a new method, and a filter that reads it cannot be pushed down.
+            table = table.selectExpr(*carried, *given, *column)
             table = table.selectExpr("*", f"explode(array({_WINDOW_BITS})) AS all_rows")
             # From a plain comparison Spark infers a null test, which copies `most` into the join.
             table = table.where(f"({fewest} > most) IS NOT TRUE")
-    return table.selectExpr(*carried, f"int({fewest})").toDF(*pairs.columns, "fewest_edits")
+            column = ("rising", "falling", "risen")
+        if n == _HALF_WAY:
+            table = table.withColumns(_after_slide())
+        if n < _REACH:
+            equal = _equal_to(n if n < _HALF_WAY else n - _SLIDE)
+            table = table.selectExpr(*carried, *given, equal, *column)
+            column = _next_column(n % _HALF_WAY)
+    aligned = table.selectExpr(*carried, f"int({fewest})", "detour")
+    return aligned.toDF(*pairs.columns, "fewest_edits", "detour")
+
+
+def aligns_exactly(text: str, longest: int = _WINDOW) -> Column:
+    """Whether a text column is at most `longest`, and its kinds tell its characters apart."""
+    return F.col(text).rlike(rf"\A[A-Z ]{{0,{longest}}}+\z")
+
 
+def is_distance(one: str, other: str) -> Column:
+    """Whether `within_edits` gave two text columns' distance; always if each `aligns_exactly`."""
+    in_reach = aligns_exactly(one, _REACH) & aligns_exactly(other, _REACH)
+    return F.expr("fewest_edits < detour") & in_reach
 
-def aligns_exactly(text: str) -> Column:
-    """Whether the `letter_kinds` of a text column are all of it, and tell its characters apart."""
-    return F.col(text).rlike(rf"\A[A-Z ]{{0,{_WINDOW}}}+\z")
 
+def _equal_to(bit: int) -> str:
+    digits = (f"(place{d} ^ shiftright(shiftleft(kind{d}, {63 - bit}), 63))" for d in _DIGITS)
+    return f"{' & '.join(digits)} AS equal"
 
-def _kinds(text: str) -> str:
-    letters = f"array_remove(split(left({text}, {_WINDOW}), ''), '')"
-    return f"transform({letters}, letter -> tinyint(ascii(letter) & 31))"
+
+def _next_column(step: int) -> tuple[str, ...]:
+    level = "((((equal & rising) + rising) ^ rising) | equal | falling)"
+    gained = f"(shiftleft(falling | ~({level} | rising), 1) | 1L)"
+    lost = f"shiftleft(rising & {level}, 1)"
+    diagonal = f"shiftrightunsigned(shiftleft({2**step}L, down), up)"
+    return (
+        f"({lost} | ~({level} | {gained})) & {_WINDOW_BITS} AS rising",
+        f"{gained} & {level} AS falling",
+        f"risen | (~{level} & {diagonal}) AS risen",
+    )
+
+
+def _diagonal_from(row: Column) -> dict[str, Column]:
+    """The two shifts that lead to a row of the window, or out of it."""
+    return {
+        name: F.least(F.greatest(rows.cast("int"), F.lit(0)), F.lit(_WINDOW))
+        for name, rows in (("down", row), ("up", -row))
+    }
+
+
+def _after_slide() -> dict[str, Column]:
+    """The state for the second half. The window stays where it is if it holds the first text.
+
+    A slide leaves out the alignments that are not in both windows half-way. None of those takes
+    fewer edits than `detour`: the way to a window's edge, and from there to the diagonal.
+    """
+    slides = f"array_size(places) > {len(_DIGITS)}"
+    slide = f"IF({slides}, {_SLIDE}, 0)"
+
+    def edits_to(row: int) -> str:
+        above = f"{2**row - 1}L"
+        return f"{_HALF_WAY}D + bit_count(rising & {above}) - bit_count(falling & {above})"
+
+    nearer_edge = f"least({edits_to(_SLIDE)} + surplus, {edits_to(_WINDOW)} - surplus)"
+    state = {
+        "rising": f"shiftright(rising | ~{_WINDOW_BITS}, {slide}) & {_WINDOW_BITS}",
+        "falling": f"shiftright(falling & {_WINDOW_BITS}, {slide})",
+        "risen": "0L",
+        "spent": "spent + bit_count(risen & all_rows)",
+        "detour": f"IF({slides}, {nearer_edge} + {_WINDOW - _HALF_WAY}, detour)",
+    }
+    for d in _DIGITS:
+        slid = len(_DIGITS) + d
+        state[f"place{d}"] = f"coalesce(get(places, {slid}), place{d})"
+        state[f"kind{d}"] = f"coalesce(get(kinds, {slid}), shiftright(kind{d}, {_SLIDE}))"
+    diagonal = _diagonal_from(F.expr(f"surplus + {_HALF_WAY} - {slide}"))
+    return {name: F.expr(value) for name, value in state.items()} | diagonal
+
+
+def _digits(text: str, skipped: int) -> str:
+    letters = f"array_remove(split(substring({text}, {skipped + 1}, {_WINDOW}), ''), '')"
+    kinds = f"transform({letters}, letter -> ascii(letter))"
+    return f"""transform(array(reverse({kinds})), kinds -> transform(sequence(0, {_DIGITS[-1]}),
+        n -> aggregate(kinds, 0L, (bits, kind) -> shiftleft(bits, 1) | getbit(kind, n))))[0]"""
 
 
 def _missing(one: str, other: str, *parts: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesake.functions.bounds import (
-    aligns_exactly,
+    is_distance,
     letter_counts,
     letter_edits,
     letter_kinds,
@@ -140,7 +140,7 @@ class TokenIndex:
             "probe", "listed", "places", "kinds", _surplus().alias("surplus"), most.alias("most")
         )
         close = within_edits(packed, "places", "kinds", F.col("surplus"), F.col("most"))
-        close = close.select("probe.*", "listed.*", "fewest_edits")
+        close = close.select("probe.*", "listed.*", "fewest_edits", "detour")
         return self._reaching_floor(close, source.columns, F.col("fewest_edits"), _is_exact())
 
     def strongest(self, source: DataFrame, n: int) -> DataFrame:
@@ -336,7 +336,7 @@ def _first_met() -> Column:
 
 
 def _is_exact() -> Column:
-    return aligns_exactly("source_key") & aligns_exactly("registry_key")
+    return is_distance("source_key", "registry_key")
 
 
 def _real(count: str) -> Column:

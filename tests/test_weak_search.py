@@ -112,3 +112,50 @@ def test_a_meeting_of_two_keys_pays_for_no_overflow_checks(spark, capsys):
     code = capsys.readouterr().out
     conditions = re.findall(r"(?s)while \(smj_iterator.*?continue;", code)
     assert conditions and not any("Exact(" in condition for condition in conditions)
+
+
+def test_keys_longer_than_a_window_are_not_all_compared_as_texts(spark, monkeypatch):
+    compared, find = [], TokenIndex._reaching_floor
+
+    def count_and_find(index, hopeful, columns, fewest_edits, is_exact):
+        compared.append(hopeful.where(~is_exact).count())
+        return find(index, hopeful, columns, fewest_edits, is_exact)
+
+    monkeypatch.setattr(TokenIndex, "_reaching_floor", count_and_find)
+    rng, letters = random.Random(4), 18 * "AEIO"
+    texts = [f"A BAY {''.join(rng.sample(letters, 72))}" for _ in range(301)]
+    key, crowd = texts[0], texts[1:]
+
+    index = TokenIndex(frame(spark, zip(crowd), "registry_key string"))
+    found = index.leading(frame(spark, [(key,)], "source_key string"), 1).collect()
+    best = max(brute_force.fuzzy_score(key, other) for other in crowd)
+    assert max(row.score for row in found) == pytest.approx(best)
+    assert compared == [0]
+
+
+def test_an_alignment_that_leaves_the_window_is_bounded_and_not_taken_as_exact(spark):
+    rng = random.Random(5)
+    texts = [
+        "".join(rng.choices(letters, k=length))
+        for letters in ("AB ", string.ascii_uppercase)
+        for length in (55, 62, 63, 71, 80, 81, 95)
+    ]
+    turned = [(a, a[n:] + a[:n]) for a in texts for n in range(0, 40, 3)]
+    moved = [(a, b[cut:]) for a, b in turned for cut in (0, 9, 24)]
+    measured = [(*p, brute_force.edit_distance(*p)) for a, b in moved for p in ((a, b), (b, a))]
+    surplus = F.length("a") - F.length("b")
+    pairs = frame(spark, measured, "a string, b string, edits int").withColumns(
+        {
+            "places": bounds.letter_places("a"),
+            "kinds": bounds.letter_kinds("b"),
+            "one": bounds.letter_bits("a"),
+            "other": bounds.letter_bits("b"),
+        }
+    )
+    pairs = pairs.withColumn("by_letters", bounds.letter_edits("one", "other", surplus))
+    aligned = bounds.within_edits(pairs, "places", "kinds", surplus, F.col("edits"))
+    kept = aligned.withColumn("exact", bounds.is_distance("a", "b")).collect()
+    assert_same_rows([row[:3] for row in kept], measured)
+    assert all(row.by_letters <= row.edits for row in kept)
+    assert all(row.fewest_edits == row.edits for row in kept if row.exact)
+    assert {row.exact for row in kept if len(row.a) == len(row.b) == 80} == {True, False}
