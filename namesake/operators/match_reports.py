@@ -12,7 +12,7 @@ from namesake.functions.names import name_canonical
 from namesake.functions.scores import comparable
 from namesake.operators.cascade import FUZZY, Cascade
 from namesake.operators.keys import BUILT_IN, Stopwords, distinct_names
-from namesake.plans.joins import balanced_join, staged_for_join
+from namesake.plans.joins import balanced_join, narrowed, staged_for_join
 from namesake.plans.layout import side_by_side
 from namesake.plans.ranking import keep_first, top_per_key
 from namesake.plans.staging import materialize, stage
@@ -143,11 +143,8 @@ def score_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of the best fuzzy scores, `per_name` and `per_record`."""
     scores = stage(best.where(F.col("method") == FUZZY).select("source_name", "score"))
-    per_record = (
-        balanced_join(records.select("record_id", "source_name"), scores, "source_name")
-        .select("record_id", "score")
-        .distinct()
-    )
+    named = narrowed(records.select("record_id", "source_name"), scores, "source_name")
+    per_record = balanced_join(named, scores, "source_name").select("record_id", "score").distinct()
     quantiles = F.percentile_approx("score", [n / 100 for n in percents], _QUANTILE_ACCURACY)
     return (
         scores.frame.selectExpr("'per_name' AS population", "score")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _ALL_TILES_PER_TASK = 32
 MAX_TILED_KEYS = 500_000
 # The sample is dense enough to draw this many rows from the side of a square tile.
 _SAMPLES_PER_TILE_SIDE = 10
+_HASH_ROW_BYTES = 16
 
 
 def balanced_join(
@@ -55,6 +57,17 @@ def staged_for_join(left: DataFrame, right: Staged) -> DataFrame:
     return left if fits_broadcast(right) else materialize(left)
 
 
+def narrowed(left: DataFrame, right: Staged, key: str) -> DataFrame:
+    """`left` without most of the rows whose `key` is not in `right`, and without a shuffle.
+
+    The keys' hashes can often be broadcast where `right` cannot. If they cannot, all rows stay.
+    """
+    hashes = right.select(F.xxhash64(key).alias("_key_hash"))
+    if not fits_broadcast(replace(hashes, n_bytes=_HASH_ROW_BYTES * right.n_rows)):
+        return left
+    return left.join(F.broadcast(hashes.frame), F.xxhash64(key) == F.col("_key_hash"), "semi")
+
+
 def fits_broadcast(table: Staged) -> bool:
     """Whether the measured size allows a broadcast, and the session has not turned them off."""
     threshold = table.frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
