@@ -12,8 +12,9 @@ from namesake.learning import classifiers, evaluation
 from namesake.learning.abbreviations import mine_abbreviations
 from namesake.learning.linkage import link_without_verdicts
 from namesake.operators.keys import record_counts
+from namesake.plans.joins import narrowed
 from namesake.plans.layout import side_by_side
-from namesake.plans.staging import materialize, scratch_path
+from namesake.plans.staging import materialize, scratch_path, stage
 from namesake.queries import TEST_FROM
 from namesake.sources.tables import read_table
 
@@ -82,12 +83,10 @@ def review_queue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: inputs.cascade.best(inputs.source, inputs.overrides),
         lambda: classifiers.MatchModel.train(inputs.table("review_labels"), path),
     )
-    queue = (
-        best.where(~inputs.cascade.is_accepted())
-        .select("source_name", "source_key", "registry_name", "score")
-        .join(record_counts(inputs.records), "source_name")
-    )
-    return classifiers.rank_for_review(queue, model)
+    weak = best.where(~inputs.cascade.is_accepted())
+    queue = stage(weak.select("source_name", "source_key", "registry_name", "score"))
+    counts = record_counts(narrowed(inputs.records, queue, "source_name"))
+    return classifiers.rank_for_review(queue.frame.join(counts, "source_name"), model)
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from namesake.operators import match_reports
 from namesake.plans import joins
 from namesake.plans.staging import stage
+from namesake.queries import learning
 from tests.support.compare import assert_same_rows, frame
 
 
@@ -30,3 +31,15 @@ def test_narrowing_neither_loses_nor_doubles_a_row_with_a_partner(spark, monkeyp
     left = frame(spark, zip(["a", "a", "b", None]), "key string")
     right = stage(frame(spark, zip(["a", "a", "c"]), "key string"))
     assert_same_rows(joins.narrowed(left, right, "key"), zip(["a", "a", *others]))
+
+
+def test_ranking_counts_only_the_records_of_queued_names(spark, odd_dir, monkeypatch):
+    counted, count = set(), learning.record_counts
+
+    def note_and_count(records):
+        counted.update(row.source_name for row in records.collect())
+        return count(records)
+
+    monkeypatch.setattr(learning, "record_counts", note_and_count)
+    ranked = learning.review_queue_ranking(spark, odd_dir).collect()
+    assert ranked and counted == {row.source_name for row in ranked}
