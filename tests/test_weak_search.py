@@ -148,8 +148,8 @@ def test_an_alignment_that_leaves_the_window_is_bounded_and_not_taken_as_exact(s
         {
             "places": bounds.letter_places("a"),
             "kinds": bounds.letter_kinds("b"),
-            "one": bounds.letter_bits("a"),
-            "other": bounds.letter_bits("b"),
+            "one": bounds.letter_counts("a"),
+            "other": bounds.letter_counts("b"),
         }
     )
     pairs = pairs.withColumn("by_letters", bounds.letter_edits("one", "other", surplus))
